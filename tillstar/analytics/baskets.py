@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.operators import cooccurrence
 from tillstar.operators.joins import lookup
 from tillstar.session import concurrently, stage
@@ -40,6 +41,7 @@ def _count_baskets(members: DataFrame) -> int:
     return members.where("is_first").count()
 
 
+@job
 def basket_product_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """The pairs of products that share at least three baskets, with confidence and lift."""
     members = basket_members(Star(spark, source).sales)
@@ -54,6 +56,7 @@ def basket_product_pairs(spark: SparkSession, source: Location) -> DataFrame:
     return pairs.withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("baskets_b")})
 
 
+@job
 def frequent_product_sets(spark: SparkSession, source: Location) -> DataFrame:
     """All sets of two to four products that often share a basket, as candidates for bundles."""
     members = basket_members(Star(spark, source).sales)
@@ -67,6 +70,7 @@ def frequent_product_sets(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def product_copurchase_rank(spark: SparkSession, source: Location) -> DataFrame:
     """How central each product is among those bought together: its neighbours and its PageRank."""
     members = basket_members(Star(spark, source).sales).where("basket_size > 1")

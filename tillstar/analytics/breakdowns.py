@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import money
 from tillstar.functions.text import full_name
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import value_ranks
 from tillstar.operators.totals import mean_amount, roll_up, sum_sales, summed_totals, total_amount
@@ -16,6 +17,7 @@ from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
 
 
+@job
 def report_seller_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Every seller's sales, distinct customers and rank by revenue; equal revenues share a rank."""
     star = Star(spark, source)
@@ -35,6 +37,7 @@ def report_seller_sales(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def category_sales_cube(spark: SparkSession, source: Location) -> DataFrame:
     """Sales and distinct customers by year, pet category and product category, with every subtotal.
 
@@ -59,6 +62,7 @@ def category_sales_cube(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def store_geography_rollup(spark: SparkSession, source: Location) -> DataFrame:
     """Revenue and average check per store, city, country and overall, each as a share of its parent."""
     star = Star(spark, source)
@@ -82,6 +86,7 @@ def store_geography_rollup(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def customer_country_distribution(spark: SparkSession, source: Location) -> DataFrame:
     """Buying customers and their spending per country, and how many of their sales were made abroad."""
     star = Star(spark, source)
@@ -105,6 +110,7 @@ def customer_country_distribution(spark: SparkSession, source: Location) -> Data
     )
 
 
+@job
 def supplier_price_profile(spark: SparkSession, source: Location) -> DataFrame:
     """Every supplier's range of list prices, its revenue and its share of its country's revenue."""
     star = Star(spark, source)

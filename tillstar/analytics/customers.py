@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals, value_ranks
 from tillstar.operators.totals import sum_sales
@@ -39,6 +40,7 @@ def recency_frequency_spending(star: Star) -> DataFrame:
     )
 
 
+@job
 def customer_rfm_scores(spark: SparkSession, source: Location) -> DataFrame:
     """Score every customer 1 to 5 on recency, frequency and spending by the exact share who do worse."""
     customers = recency_frequency_spending(Star(spark, source))
@@ -52,6 +54,7 @@ def customer_rfm_scores(spark: SparkSession, source: Location) -> DataFrame:
     return scored
 
 
+@job
 def customer_cohort_retention(spark: SparkSession, source: Location) -> DataFrame:
     """For the customers who first bought in a month, how many of them buy in each month from then on."""
     # One customer's set of months is bounded by the calendar.
@@ -75,6 +78,7 @@ def customer_cohort_retention(spark: SparkSession, source: Location) -> DataFram
     )
 
 
+@job
 def customer_running_spend(spark: SparkSession, source: Location) -> DataFrame:
     """Each sale's number in its customer's history, the spending so far and the days since the last visit."""
     visit = [CUSTOMER, "sale_date"]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import order_statistics
 from tillstar.schema import BUSINESS_IDS, DATES, RAW_TABLE, STORES
@@ -38,6 +39,7 @@ def _checks(star: Star) -> DataFrame:
     return star.sales.where(money.is_usable(F.col("sale_total_price")))
 
 
+@job
 def store_check_percentiles(spark: SparkSession, source: Location) -> DataFrame:
     """Each store's exact quartiles and 99th percentile of the check, interpolated between neighbours."""
 
@@ -59,6 +61,7 @@ def store_check_percentiles(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def approx_check_quantiles(spark: SparkSession, source: Location) -> DataFrame:
     """Estimates of the median and upper quantiles of the check per month, each an amount of that month."""
     star = Star(spark, source)
@@ -73,6 +76,7 @@ def approx_check_quantiles(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def approx_distinct_customers(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Estimated distinct customers per store and year, per store, per year and overall.
 
@@ -93,6 +97,7 @@ def approx_distinct_customers(spark: SparkSession, source: Location, target: Loc
     )
 
 
+@job
 def approx_frequent_values(spark: SparkSession, source: Location) -> DataFrame:
     """The ids and names that dominate the landing table, from one pass and a sketch of bounded size."""
     cells = read_table(spark, source, RAW_TABLE).unpivot([], list(WATCHED_COLUMNS), "column_name", "value")
@@ -113,6 +118,7 @@ def approx_frequent_values(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def stratified_sales_sample(spark: SparkSession, source: Location, seed: int = 0) -> DataFrame:
     """A repeatable sample of exactly one sale in twenty, rounded up, per store, with its weights.
 

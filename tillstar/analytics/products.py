@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import first_rows, running_totals, value_ranks
 from tillstar.operators.totals import sum_sales
@@ -21,6 +22,7 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
+@job
 def top_products_per_category(spark: SparkSession, source: Location) -> DataFrame:
     """The three products with the most units sold in each category and year; ties go to the lower key."""
     star = Star(spark, source)
@@ -35,6 +37,7 @@ def top_products_per_category(spark: SparkSession, source: Location) -> DataFram
     return best.select(*group, "position", PRODUCTS.key, "product_name", "total_quantity_sold")
 
 
+@job
 def product_abc_classes(spark: SparkSession, source: Location) -> DataFrame:
     """Class every product with positive revenue as A, B or C by its place in the cumulative revenue."""
     products = (
@@ -70,6 +73,7 @@ def _mean_ranks(products: DataFrame, value: str) -> DataFrame:
     return ranks.selectExpr("product_category", value, f"rows_below + (rows_equal + 1) / 2 AS {value}_rank")
 
 
+@job
 def rating_sales_correlation(spark: SparkSession, source: Location) -> DataFrame:
     """Per category, how units sold go with rating (Pearson and Spearman) and with the number of reviews."""
     star = Star(spark, source)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import money
 from tillstar.functions.calendar import UNDATED, WEEKDAYS
+from tillstar.jobs import job
 from tillstar.operators.totals import roll_up, sum_sales
 from tillstar.schema import DATES, PRODUCTS, STORES
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
 
 
+@job
 def monthly_sales_growth(spark: SparkSession, source: Location) -> DataFrame:
     """Each category's monthly revenue against the month and the year before, with the year to date."""
     star = Star(spark, source)
@@ -36,6 +38,7 @@ def monthly_sales_growth(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def store_moving_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Each store's revenue for every day from its first sale to its last, with 7- and 28-day totals."""
     star = Star(spark, source)
@@ -67,6 +70,7 @@ def store_moving_sales(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def weekday_sales_pivot(spark: SparkSession, source: Location) -> DataFrame:
     """Each store's revenue with one column per weekday and one for sales without a known weekday."""
     star = Star(spark, source)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.operators.cleansing import typed
 from tillstar.operators.dimensions import attribute_order
 from tillstar.operators.joins import lookup, union_all
@@ -40,6 +41,7 @@ def _latest(sightings: DataFrame) -> DataFrame:
     return winners.select(_PRODUCT, "winner.*", "landed")
 
 
+@job
 def upsert_current_products(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Upsert the till feed into `current_products`; a late message never overwrites newer values.
 
@@ -74,11 +76,13 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+@job
 def customer_history(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `customer_history`: one version per change of attributes, with its period of validity."""
     return replace_table(customer_versions(read_table(spark, source, RAW_TABLE)), target, CUSTOMER_HISTORY_TABLE)
 
 
+@job
 def price_as_of_sale(spark: SparkSession, source: Location) -> DataFrame:
     """Give each till message the lowest list price of the last earlier day its product was seen on."""
     store = open_store(spark, source)

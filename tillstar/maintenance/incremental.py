@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import require_equal_counts
 from tillstar.functions.calendar import MONTH_COLUMNS, date_key, month_parts
 from tillstar.functions.text import digest
+from tillstar.jobs import job
 from tillstar.operators import dimensions
 from tillstar.operators.cleansing import typed
 from tillstar.operators.joins import union_all
@@ -70,6 +71,7 @@ def extend_dimension(load: Load, sales: DataFrame, dimension: Dimension) -> Data
     return load.read(dimension.table)
 
 
+@job
 def merge_dim_customers(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Add the landing table's unknown customer tuples to the stored dimension; no key ever changes."""
     warehouse = open_warehouse(spark, target)
@@ -99,6 +101,7 @@ def _append_batch(load: Load, raw: DataFrame) -> list[int]:
     return [highest + 1, highest + landed]
 
 
+@job
 def append_sales_to_star(
     spark: SparkSession, source: Location, target: Location | None = None, batch_id: str | None = None
 ) -> DataFrame:
@@ -129,6 +132,7 @@ def merge_months(stored: DataFrame, raw: DataFrame) -> DataFrame:
     return month_rows(roll_up(union_all([before, added]), MONTH_COLUMNS, action.alias("action")), "action", *_CARRIED)
 
 
+@job
 def refresh_time_report(
     spark: SparkSession, source: Location, target: Location | None = None, batch_id: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import UNDATED, month_label
+from tillstar.jobs import job
 from tillstar.operators.dimensions import build_dimension
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import sum_sales, total_amount
@@ -18,6 +19,7 @@ KEY_MAP_TABLE = "product_key_map"
 BY_MONTH_TABLE = "sales_by_month"
 
 
+@job
 def renumber_product_keys(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Give products dense keys in attribute order again, and return each sale's old and new key.
 
@@ -43,6 +45,7 @@ def replace_month(warehouse: Warehouse, month: str, sales: DataFrame) -> None:
         load.replace_partitions(BY_MONTH_TABLE, sales.withColumn("sale_month", F.lit(month)), "sale_month", [month])
 
 
+@job
 def write_sales_by_month(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Store the sales as one folder per month, rewrite the latest month, and summarize each folder."""
     star, warehouse = Star(spark, source), open_warehouse(spark, target)

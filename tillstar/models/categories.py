@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import folded
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.schema import PRODUCTS
 from tillstar.session import concurrently, materialize, stage
@@ -59,6 +60,7 @@ def predict_left_out(texts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fill_product_category(spark: SparkSession, source: Location) -> DataFrame:
     """Each product's known category beside the one its text suggests, to fill gaps and question labels."""
     products = (

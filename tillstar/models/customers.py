@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import CUSTOMER, customer_sales, recency_frequency_spending
+from tillstar.jobs import job
 from tillstar.session import materialize
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
@@ -26,6 +27,7 @@ def _log_features(*columns: str) -> Column:
     return array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in columns)))
 
 
+@job
 def customer_segments(spark: SparkSession, source: Location, seed: int = 1) -> DataFrame:
     """Put every customer in one of five k-means segments of recency, frequency and spending."""
     customers = recency_frequency_spending(Star(spark, source))
@@ -60,6 +62,7 @@ def _snapshots(visits: DataFrame) -> DataFrame:
     )
 
 
+@job
 def repeat_purchase_model(spark: SparkSession, source: Location) -> DataFrame:
     """Each customer's chance of buying again within 90 days, beside what happened in the latest 90.
 

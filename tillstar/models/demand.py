@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.schema import PRODUCTS
 from tillstar.session import materialize
 from tillstar.sources.star import Star
@@ -47,6 +48,7 @@ def _forecast_category(sales: pa.Table) -> pa.Table:
     )
 
 
+@job
 def category_demand_forecast(spark: SparkSession, source: Location) -> DataFrame:
     """Daily units for the next four weeks, for each category with at least a year of history.
 
@@ -71,6 +73,7 @@ def category_demand_forecast(spark: SparkSession, source: Location) -> DataFrame
     )
 
 
+@job
 def price_elasticity(spark: SparkSession, source: Location) -> DataFrame:
     """Per category, the line of ln(units on a sale line) on ln(paid price / list price)."""
     star = Star(spark, source)

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.operators.components import with_component
 from tillstar.operators.joins import lookup
 from tillstar.quality.customers import MAX_ACCOUNTS_PER_EMAIL
@@ -96,6 +97,7 @@ def master_records(matched: DataFrame) -> DataFrame:
     return matched.groupBy("master_key").agg(F.count("*").alias("merged_rows"), *map(F.expr, map(surviving, _FIELDS)))
 
 
+@job
 def customer_record_matching(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Store one master record per person, and return every customer row's key beside its master."""
     customers = Star(spark, source).dimension(CUSTOMERS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.baskets import PAIR_MIN_BASKETS, basket_members
 from tillstar.analytics.customers import CUSTOMER, customer_sales
+from tillstar.jobs import job
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordering import first_rows, number_rows
@@ -72,6 +73,7 @@ def recommend(owned: DataFrame, rules: DataFrame, popularity: DataFrame) -> Data
     return first_rows(scored, [CUSTOMER], [F.desc("score"), _PRODUCT], RECOMMENDATIONS)
 
 
+@job
 def product_recommendations(spark: SparkSession, source: Location) -> DataFrame:
     """Ten new products per customer, learned without the latest 90 days and checked against them."""
     sales = customer_sales(Star(spark, source)).where(F.isnotnull(_PRODUCT))

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import MissingColumns, require_equal_counts
+from tillstar.jobs import job
 from tillstar.operators.cleansing import type_sales
 from tillstar.schema import RAW_TABLE
 from tillstar.session import concurrently, materialize, stage
@@ -35,6 +36,7 @@ def _describe_refusals(refused: DataFrame) -> str:
     )
 
 
+@job
 def load_csv_to_raw(
     spark: SparkSession, source: str, target: Location | None = None, strict: bool = False
 ) -> DataFrame:
@@ -61,11 +63,13 @@ def load_csv_to_raw(
     return landed
 
 
+@job
 def type_raw_sales(spark: SparkSession, source: Location) -> DataFrame:
     """The landing table with its numbers and dates typed; unreadable text gives null."""
     return type_sales(read_table(spark, source, RAW_TABLE))
 
 
+@job
 def export_raw_to_csv(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Export the landing table as CSV files, and return what the load job reads from them.
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.operators.conform import conform
 from tillstar.operators.joins import union_all
 from tillstar.operators.totals import sum_sales
@@ -79,6 +80,7 @@ def _headline_figures(report: Report, stored: DataFrame) -> DataFrame:
     )
 
 
+@job
 def publish_reports(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace the six report tables, and return the key and totals of every row that was stored."""
     store = open_target(spark, target)
@@ -93,31 +95,37 @@ def _publish_one(spark: SparkSession, source: Location, target: Location | None,
     return rows
 
 
+@job
 def report_product_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return the ten products with the highest revenue."""
     return _publish_one(spark, source, target, reports.PRODUCT_SALES)
 
 
+@job
 def report_customer_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return the ten customers who spent most, with their average check."""
     return _publish_one(spark, source, target, reports.CUSTOMER_SALES)
 
 
+@job
 def report_time_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return sales, units, revenue and average check by month."""
     return _publish_one(spark, source, target, reports.TIME_SALES)
 
 
+@job
 def report_store_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return the five stores with the highest revenue, with their average check."""
     return _publish_one(spark, source, target, reports.STORE_SALES)
 
 
+@job
 def report_supplier_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return the five suppliers with the highest revenue, with their number of products."""
     return _publish_one(spark, source, target, reports.SUPPLIER_SALES)
 
 
+@job
 def report_product_quality(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish and return rating, reviews and sales of every sold product, best rated first."""
     return _publish_one(spark, source, target, reports.PRODUCT_QUALITY)
@@ -128,12 +136,14 @@ def _store_one(spark: SparkSession, source: Location, target: Location | None, r
         return store_report(load, report, compute_report(Star(spark, source), report))
 
 
+@job
 def conform_report_to_sink(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish the customer report for all customers and return it as stored: no number is null."""
     unlimited = replace(reports.CUSTOMER_SALES, table="report_all_customers", build=reports.all_customers)
     return _store_one(spark, source, target, unlimited)
 
 
+@job
 def preview_report(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Five rows of the published product report, which is published first if it has not been yet."""
     report = reports.PRODUCT_SALES

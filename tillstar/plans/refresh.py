@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import ConfigurationError, MissingTable, require_equal_counts
+from tillstar.jobs import job
 from tillstar.plans.landing import load_csv_to_raw
 from tillstar.plans.publishing import write_reports
 from tillstar.plans.reports import REPORTS, TIME_SALES
@@ -36,6 +37,7 @@ def verify_mart(store: Store) -> dict[str, int]:
     return counts
 
 
+@job
 def full_refresh(
     spark: SparkSession,
     source: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import require_equal_counts
 from tillstar.functions.calendar import date_key
+from tillstar.jobs import job
 from tillstar.operators.cleansing import typed
 from tillstar.operators.dimensions import (
     build_dimension,
@@ -125,6 +126,7 @@ def summarize_star(star: Star) -> DataFrame:
     return union_all([dimensions, fact])
 
 
+@job
 def build_star_schema(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Rebuild the whole star from the landing table and summarize the tables as they were stored."""
     store = open_target(spark, target)
@@ -138,36 +140,43 @@ def _replace_dimension(
     return replace_table(dimension_of(read_landing(spark, source), dimension), target, dimension.table)
 
 
+@job
 def build_dim_customers(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_customers` by the distinct customer tuples, keyed 1..n in attribute order."""
     return _replace_dimension(spark, source, target, CUSTOMERS)
 
 
+@job
 def build_dim_sellers(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_sellers` by the distinct seller tuples, keyed 1..n in attribute order."""
     return _replace_dimension(spark, source, target, SELLERS)
 
 
+@job
 def build_dim_products(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_products` by the distinct product tuples, keyed 1..n in attribute order."""
     return _replace_dimension(spark, source, target, PRODUCTS)
 
 
+@job
 def build_dim_stores(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_stores` by the distinct store tuples, keyed 1..n in attribute order."""
     return _replace_dimension(spark, source, target, STORES)
 
 
+@job
 def build_dim_suppliers(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_suppliers` by the distinct supplier tuples, keyed 1..n in attribute order."""
     return _replace_dimension(spark, source, target, SUPPLIERS)
 
 
+@job
 def build_dim_dates(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `dim_dates` by the days on which something was sold, keyed yyyyMMdd."""
     return _replace_dimension(spark, source, target, DATES)
 
 
+@job
 def build_fact_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `fact_sales` alone. Its keys agree with dimensions built from the same landing table."""
     raw = read_landing(spark, source)
@@ -179,6 +188,7 @@ def build_fact_sales(spark: SparkSession, source: Location, target: Location | N
     return fact
 
 
+@job
 def lookup_dimension_keys(spark: SparkSession, source: Location) -> DataFrame:
     """Give each landing row the keys it has in the stored dimensions; null where its tuple is new."""
     star = Star(spark, source)
@@ -191,6 +201,7 @@ def lookup_dimension_keys(spark: SparkSession, source: Location) -> DataFrame:
     return sales.select(*shown, *(dimension.key for dimension in DIMENSIONS))
 
 
+@job
 def flatten_star(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `wide_sales`, the table for analysts: every sale with the attributes of all dimensions."""
     star = Star(spark, source)

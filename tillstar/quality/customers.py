@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import folded, full_name
+from tillstar.jobs import job
 from tillstar.operators.cleansing import typed
 from tillstar.operators.components import with_component
 from tillstar.operators.joins import lookup
@@ -19,12 +20,14 @@ from tillstar.sources.stores import Location, read_table
 MAX_ACCOUNTS_PER_EMAIL = 20
 
 
+@job
 def customer_near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
     """All pairs of customer rows at one postal code whose names are at most two edits apart."""
     customers = Star(spark, source).dimension(CUSTOMERS).withColumn("name", folded(full_name("customer")))
     return near_duplicates(customers, CUSTOMERS.key, ["customer_country", "customer_postal_code"], "name")
 
 
+@job
 def customer_identity_clusters(spark: SparkSession, source: Location) -> DataFrame:
     """Group the accounts that shared email addresses tie together, through chains of any length."""
     account = "sale_customer_id"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.sources import csv_exports
 from tillstar.sources.stores import Location, read_table
 
@@ -16,11 +17,13 @@ def _exports(spark: SparkSession, source: Location) -> DataFrame:
     return files.withColumn("names", csv_exports.header_names(F.col("content")))
 
 
+@job
 def csv_header_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Per export: which landing columns its header lacks, which it adds, and whether it would load."""
     return csv_exports.audit_headers(_exports(spark, source))
 
 
+@job
 def csv_ragged_records(spark: SparkSession, source: Location) -> DataFrame:
     """The records with more or fewer fields than their header, which a load would cut or fill."""
     records = _exports(spark, source).withColumn("expected_fields", F.size("names")).select(

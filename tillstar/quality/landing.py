@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import require_equal_counts
 from tillstar.functions.parsing import PARSED_COLUMNS, PARSERS, parsed
+from tillstar.jobs import job
 from tillstar.operators.cleansing import type_sales, typed
 from tillstar.operators.joins import union_all
 from tillstar.schema import CUSTOMERS, PRODUCTS, RAW_COLUMNS, RAW_TABLE, RAW_TYPES, SELLERS, Dimension
@@ -32,6 +33,7 @@ def _is_unreadable(column_name: Column, text: Column) -> Column:
     return text.isNotNull() & reduce(or_, map(as_kind, PARSERS))
 
 
+@job
 def raw_column_profile(spark: SparkSession, source: Location) -> DataFrame:
     """Per landing column: nulls, blanks, distinct values, greatest length and values typing would lose.
 
@@ -60,6 +62,7 @@ def with_bad_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, F.concat_ws(",", *faults).alias("bad_columns"))
 
 
+@job
 def quarantine_bad_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Split the landing rows into typed `accepted_sales` and `quarantined_sales`, and return the latter."""
     raw = read_table(spark, source, RAW_TABLE)
@@ -76,6 +79,7 @@ def quarantine_bad_sales(spark: SparkSession, source: Location, target: Location
     return quarantined
 
 
+@job
 def dedupe_raw_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `distinct_raw_sales`: each landing row once, with its number of exact `copies`."""
     distinct = read_table(spark, source, RAW_TABLE).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
@@ -101,6 +105,7 @@ def _conflicts(raw: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+@job
 def business_id_conflicts(spark: SparkSession, source: Location) -> DataFrame:
     """The business ids that the star would split over several keys, and the attributes that differ."""
     raw = read_table(spark, source, RAW_TABLE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
+from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import order_statistics
 from tillstar.schema import PRODUCTS
@@ -16,6 +17,7 @@ OUTLIER_MIN_SALES = 20
 OUTLIER_SPREADS = 3
 
 
+@job
 def price_mismatch_audit(spark: SparkSession, source: Location) -> DataFrame:
     """The sales whose paid amount differs, in cents, from list price times quantity."""
     star = Star(spark, source)
@@ -36,6 +38,7 @@ def price_mismatch_audit(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def expired_product_sales(spark: SparkSession, source: Location) -> DataFrame:
     """The purchases of goods after their expiry date or, failing that, before their release date."""
     star = Star(spark, source)
@@ -57,6 +60,7 @@ def expired_product_sales(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@job
 def sale_amount_outliers(spark: SparkSession, source: Location) -> DataFrame:
     """The sales more than three interquartile ranges outside the exact quartiles of their product."""
     product = ["sale_product_id"]

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import job
 from tillstar.operators.joins import union_all
 from tillstar.operators.key_usage import key_usage
 from tillstar.schema import DIMENSIONS, RAW_TABLE, STAR_TABLES
@@ -35,12 +36,14 @@ def count_tables(store: Store, tables: Sequence[str]) -> DataFrame:
     return union_all(concurrently(store.spark, *(partial(counted, table) for table in tables)))
 
 
+@job
 def audit_table_counts(spark: SparkSession, source: Location) -> DataFrame:
     """Confirm that the landing table and the seven tables of the star exist, and count their rows."""
     star = Star(spark, source)
     return count_tables(star.store, [RAW_TABLE, *map(star.stored_name, STAR_TABLES)])
 
 
+@job
 def star_integrity_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Per dimension: sales without a key or a row, rows without a sale, and tuples stored twice."""
     star = Star(spark, source)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import shifted, utc_date
+from tillstar.jobs import job
 from tillstar.operators.joins import union_all
 from tillstar.operators.totals import roll_up, sum_sales, total_amount
 from tillstar.schema import MEASURES
@@ -35,6 +36,7 @@ _STORE_DAY = ["sale_date", "store_name", "store_city"]
 _FIRST_OPEN_DAY = "first open sales day"
 
 
+@job
 def stream_close_sales_days(
     spark: SparkSession,
     source: str,

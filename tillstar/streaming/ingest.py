@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import date_key, utc_date
+from tillstar.jobs import job
 from tillstar.maintenance.incremental import ensure_copies, extend_dimension
 from tillstar.operators.dimensions import highest_key, with_dimension_key
 from tillstar.plans.landing import REFUSED_TABLE, refused_exports
@@ -27,6 +28,7 @@ _FED_DIMENSIONS = (CUSTOMERS, PRODUCTS)
 _KEYS_BEFORE_FEED = "highest keys before the feed"
 
 
+@job
 def stream_csv_to_raw(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def stream_csv_to_raw(
     return warehouse.read(RAW_TABLE)
 
 
+@job
 def stream_dedupe_sales(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -71,6 +74,7 @@ def _keys_before_feed(warehouse: Warehouse) -> dict[str, int]:
     return warehouse.mark(_KEYS_BEFORE_FEED)
 
 
+@job
 def stream_sales_to_star(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

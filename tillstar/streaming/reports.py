@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import MONTH_COLUMNS, month_label, month_parts
+from tillstar.jobs import job
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.totals import sum_sales, total_amount
 from tillstar.plans.reports import month_rows
@@ -21,6 +22,7 @@ HOURS_TABLE = "hourly_store_sales"
 TOP_PRODUCTS = 10
 
 
+@job
 def stream_time_report(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def stream_time_report(
     return warehouse.read(MONTHS_TABLE).drop("sale_month")
 
 
+@job
 def stream_top_products(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def stream_top_products(
     return warehouse.read(TOP_PRODUCTS_TABLE)
 
 
+@job
 def stream_hourly_store_sales(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import shifted, time_slot
+from tillstar.jobs import job
 from tillstar.operators.joins import tiled_join, union_all
 from tillstar.session import concurrently, materialize
 from tillstar.sources.stores import Location, open_warehouse
@@ -80,6 +81,7 @@ def _add_matches(load: Load, lines: DataFrame, earlier: DataFrame | None) -> Non
     load.replace_partitions(MATCHES_TABLE, rows, "return_day", touched)
 
 
+@job
 def stream_match_returns(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import shifted, time_slot
+from tillstar.jobs import job
 from tillstar.operators.totals import TOTALS, roll_up, sum_sales, total_amount
 from tillstar.schema import MEASURES
 from tillstar.sources.stores import Location, open_warehouse
@@ -45,6 +46,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return roll_up(numbered, [_CUSTOMER, "visit"], *bounds).select(*_SPAN)
 
 
+@job
 def stream_customer_visits(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
