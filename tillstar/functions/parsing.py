@@ -10,7 +10,7 @@ from tillstar.schema import RAW_TYPES
 DATE_FORMAT = "M/d/yyyy"
 
 _PADDING = r"[\x00-\x20]*"
-_PLAIN_INT = r"\A[0-9]{1,9}\z"
+_PLAIN_INT = r"\A[0-9]+\z"
 _ANY_INT = rf"\A{_PADDING}(?<sign>[+-]?)(?=[0-9.])(?<whole>[0-9]*)(?:\.[0-9]*)?{_PADDING}\z"
 _DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
@@ -18,9 +18,7 @@ _DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 def parse_int(text: Column) -> Column:
     """A signed 32-bit number; padding is ignored and a fraction is cut off (`12.7` is 12)."""
     whole_part = F.regexp_replace(text, _ANY_INT, "${sign}0${whole}")
-    return F.when(text.rlike(_PLAIN_INT), text.cast("int")).when(
-        text.rlike(_ANY_INT), whole_part.try_cast("int")
-    )
+    return F.when(text.rlike(_PLAIN_INT), text).when(text.rlike(_ANY_INT), whole_part).try_cast("int")
 
 
 def parse_double(text: Column) -> Column:

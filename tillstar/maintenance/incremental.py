@@ -22,8 +22,9 @@ from tillstar.operators import dimensions
 from tillstar.operators.cleansing import typed
 from tillstar.operators.joins import union_all
 from tillstar.operators.totals import TOTALS, roll_up, sum_sales
+from tillstar.plans.landing import read_landing
 from tillstar.plans.reports import month_rows, monthly_totals
-from tillstar.plans.star import landed_attributes, numbered_sales, read_landing
+from tillstar.plans.star import landed_attributes, numbered_sales
 from tillstar.schema import (
     ATTRIBUTE_DIMENSIONS,
     CUSTOMERS,

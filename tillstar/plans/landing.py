@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillstar.errors import MissingColumns, require_equal_counts
 from tillstar.jobs import job
 from tillstar.operators.cleansing import type_sales
-from tillstar.schema import RAW_TABLE
-from tillstar.session import concurrently, materialize, stage
-from tillstar.sources.csv_exports import ExportFolder, audit_headers, write_exports
+from tillstar.schema import RAW_COLUMNS, RAW_TABLE, require_columns
+from tillstar.session import concurrently
+from tillstar.sources.csv_exports import read_exports, write_exports
 from tillstar.sources.stores import Location, open_target, open_warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -20,20 +20,30 @@ log = logging.getLogger(__name__)
 REFUSED_TABLE = "refused_exports"
 EXPORT_MARK = "latest_csv_export"
 
-# A message names this many refused files; the table of refusals has them all.
-_NAMED_IN_MESSAGE = 20
+# Errors and the log name this many refused files; the table of refusals has them all.
+_NAMED_REFUSALS = 20
 
 
-def refused_exports(exports: ExportFolder) -> DataFrame:
-    """The header audit of the files that give no rows."""
-    return audit_headers(exports.headers()).where("NOT accepted").drop("accepted", "in_order")
+def read_landing(spark: SparkSession, source: Location) -> DataFrame:
+    """The stored landing table: the landing columns in their order, as text. None may be missing."""
+    raw = read_table(spark, source, RAW_TABLE)
+    require_columns(raw, RAW_COLUMNS, RAW_TABLE)
+    return raw.selectExpr(*(f"CAST({name} AS string)" for name in RAW_COLUMNS))
+
+
+def _reason(refusal: Row) -> str:
+    if refusal.header_fields == 0:
+        return "has no header"
+    return f"lacks {refusal.missing_columns}" if refusal.missing_columns else "repeats a column"
 
 
 def _describe_refusals(refused: DataFrame) -> str:
-    return "; ".join(
-        f"{row.file_name} lacks {row.missing_columns}" if row.missing_columns else f"{row.file_name} repeats a column"
-        for row in refused.orderBy("file_name").take(_NAMED_IN_MESSAGE)
-    )
+    """A line on each of the first refused files; empty if there are none."""
+    first = refused.orderBy("file_name").take(_NAMED_REFUSALS + 1)
+    lines = [f"{refusal.file_name} {_reason(refusal)}" for refusal in first[:_NAMED_REFUSALS]]
+    if len(first) > _NAMED_REFUSALS:
+        lines.append("and more")
+    return "\n".join(lines)
 
 
 @job
@@ -45,20 +55,18 @@ def load_csv_to_raw(
     A file whose header does not name every landing column exactly once gives no rows and is listed in
     `refused_exports`. With `strict`, such a file stops the job before anything is written.
     """
-    exports = ExportFolder(spark, source)
-    refused = materialize(refused_exports(exports))
-    if problems := _describe_refusals(refused):
-        message = f"{refused.count()} exports refused: {problems}"
-        if strict:
-            raise MissingColumns(message)
-        log.warning(message)
+    exports = read_exports(spark, source)
+    if strict and (problems := _describe_refusals(exports.refused())):
+        raise MissingColumns(f"exports refused:\n{problems}")
 
     with open_target(spark, target).load() as load:
-        landed, _ = concurrently(
-            spark,
-            lambda: load.replace(RAW_TABLE, exports.rows().drop("file_name")),
-            lambda: load.replace(REFUSED_TABLE, refused),
-        )
+
+        def report_refusals() -> None:
+            if problems := _describe_refusals(load.replace(REFUSED_TABLE, exports.refused())):
+                log.warning("exports refused and listed in %s:\n%s", REFUSED_TABLE, problems)
+
+        rows = exports.rows().drop("file_name")
+        landed, _ = concurrently(spark, lambda: load.replace(RAW_TABLE, rows), report_refusals)
     log.info("%s: %d rows", RAW_TABLE, landed.count())
     return landed
 
@@ -66,7 +74,7 @@ def load_csv_to_raw(
 @job
 def type_raw_sales(spark: SparkSession, source: Location) -> DataFrame:
     """The landing table with its numbers and dates typed; unreadable text gives null."""
-    return type_sales(read_table(spark, source, RAW_TABLE))
+    return type_sales(read_landing(spark, source))
 
 
 @job
@@ -76,12 +84,12 @@ def export_raw_to_csv(spark: SparkSession, source: Location, target: Location |
     Only the empty string does not survive: it comes back as null. Once the row count is verified,
     the new folder takes the place of the previous one in the warehouse mark `latest_csv_export`.
     """
-    raw = read_table(spark, source, RAW_TABLE)
+    raw = read_landing(spark, source)
     warehouse = open_warehouse(spark, target)
     folder = warehouse.root / f"csv_exports/{uuid.uuid4().hex}"
     with warehouse.load() as load:
         _, expected = concurrently(spark, lambda: write_exports(raw, folder), raw.count)
-        read_back = stage(ExportFolder(spark, folder).rows().drop("file_name"))
+        read_back = read_exports(spark, folder).rows().drop("file_name")
         require_equal_counts(folder, read_back.count(), expected)
         load.mark(EXPORT_MARK, folder)
     log.info("%s: %d rows", folder, expected)

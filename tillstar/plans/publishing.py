@@ -16,9 +16,9 @@ from tillstar.operators.totals import sum_sales
 from tillstar.plans import reports
 from tillstar.plans.reports import Report
 from tillstar.session import concurrently, materialize
-from tillstar.sources.database import DatabaseLoad
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_store, open_target
+from tillstar.sources.tables import TableLoad
 from tillstar.sources.warehouse import Load
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def compute_report(star: Star, report: Report) -> DataFrame:
     return report.build(star, sum_sales(star.sales, report.grain))
 
 
-def store_report(load: Load | DatabaseLoad, report: Report, rows: DataFrame) -> DataFrame:
+def store_report(load: Load | TableLoad, report: Report, rows: DataFrame) -> DataFrame:
     """Replace a report's table by `rows` under its declared schema, and log how many there are."""
     stored = load.replace(report.table, conform(rows, report.schema, report.table))
     log.info("%s: %d rows", report.table, stored.count())

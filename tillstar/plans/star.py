@@ -22,6 +22,7 @@ from tillstar.operators.dimensions import (
 from tillstar.operators.joins import union_all
 from tillstar.operators.key_usage import key_usage
 from tillstar.operators.ordering import number_rows
+from tillstar.plans.landing import read_landing
 from tillstar.schema import (
     ATTRIBUTE_DIMENSIONS,
     BUSINESS_IDS,
@@ -38,11 +39,10 @@ from tillstar.schema import (
     STORES,
     SUPPLIERS,
     Dimension,
-    require_columns,
 )
 from tillstar.session import concurrently
 from tillstar.sources.star import Star
-from tillstar.sources.stores import Location, open_target, read_table, replace_table
+from tillstar.sources.stores import Location, open_target, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +53,6 @@ _GROWING = (CUSTOMERS, PRODUCTS)
 _STEADY = (SELLERS, STORES, SUPPLIERS, DATES)
 
 
-def read_landing(spark: SparkSession, source: Location) -> DataFrame:
-    """The stored landing table, which must have all landing columns."""
-    raw = read_table(spark, source, RAW_TABLE)
-    require_columns(raw, RAW_COLUMNS, RAW_TABLE)
-    return raw
-
-
 def landed_attributes(raw: DataFrame, dimension: Dimension) -> DataFrame:
     """The typed landing columns from which a dimension is made."""
     return typed(raw, *(name for name in dimension.attributes if name in RAW_COLUMNS))

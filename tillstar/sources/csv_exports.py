@@ -1,102 +1,70 @@
 """Till exports: CSV files that each bring a header of their own.
 
-Spark's CSV source takes the column names from one file and reads all others by position, so a file
-with swapped columns would land its values in the wrong places; it also expects one kind of line end
-per file. Here every file is read by its own header, with built-in string functions only. Fields are
-separated by commas and may be enclosed in double quotes, inside which a quote is doubled and commas
-and line breaks are data. Records end in LF or CRLF. Empty lines and a byte-order mark are ignored.
+`spark.read.csv` takes the column names from one file and reads all others by position, so a file with
+swapped columns would land its values in the wrong places. With quoted line breaks it also cannot split
+a file, and expects one kind of line end in it. Here files are therefore cut into records first, and
+Spark's CSV parser gets each record with its fields in landing order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_text import data_records, header_names, header_record
+from tillstar.operators.headers import audit_headers, landing_rows, with_positions
 from tillstar.operators.joins import lookup, union_all
 from tillstar.schema import RAW_COLUMNS
 from tillstar.session import stage
 
 SUFFIX = ".csv"
-PATTERN = f"*{SUFFIX}"
 
-# A file up to this size is taken apart inside one task; a larger one is read in parallel splits.
+# A file up to this size is read by one task, without a shuffle; a larger one is read in parallel splits.
 SMALL_FILE_BYTES = 32 << 20
 
-# All repetition is possessive, so matching takes linear time and constant stack on any input.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?!\A\uFEFF)(?:[^"\r\n]++|(?<=\A|\A\uFEFF|[,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
-_FIELD = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+,'
-_SURROUNDING_SPACE = r"(?U)\A\s+|\s+\z"
+# Quoted text of this length is taken for a quote that was never closed.
+LONGEST_FIELD_BYTES = 16 << 20
 
+# Up to this many large files are picked by name, which keeps a scan from opening any others.
+_PICKED_BY_NAME = 10_000
 
-def _records(content: Column) -> Column:
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+_ONLY_EXPORTS = {"pathGlobFilter": f"*{SUFFIX}"}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def fields(record: Column) -> Column:
-    """The fields of a record without their enclosing quotes. Inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _names(header: Column) -> Column:
-    def cleaned(name: Column) -> Column:
-        return F.regexp_replace(F.replace(name, F.lit('""'), F.lit('"')), _SURROUNDING_SPACE, "")
-
-    return F.coalesce(F.transform(fields(header), cleaned), F.array())
-
-
-def header_names(content: Column) -> Column:
-    """The stripped names in the first record of a file; none if it has no record."""
-    return _names(F.regexp_substr(content, F.lit(_RECORD)))
-
-
-def data_records(content: Column) -> Column:
-    """The records of a file after its header, without their line ends."""
-    return F.slice(_records(content), 2, F.octet_length(content))
-
-
-def _required() -> Column:
-    return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
-
-
-def _known_names() -> Column:
-    return F.filter("names", lambda name: F.array_contains(_required(), name))
+def _file_name() -> Column:
+    """The name of the file that a row comes from, without URL escapes."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def _is_accepted() -> Column:
-    return F.sort_array(_known_names()) == F.sort_array(_required())
+def _is_large() -> Column:
+    return F.col("_metadata.file_size") > SMALL_FILE_BYTES
 
 
-def audit_headers(headers: DataFrame) -> DataFrame:
-    """Compare each file's header `names` with the landing columns, which must occur exactly once."""
-    extra = F.filter("names", lambda name: ~F.array_contains(_required(), name))
-    return headers.select(
-        "file_name",
-        F.size("names").alias("header_fields"),
-        F.array_join(F.array_except(_required(), "names"), ",").alias("missing_columns"),
-        F.array_join(extra, ",").alias("extra_columns"),
-        _is_accepted().alias("accepted"),
-        (_known_names() == _required()).alias("in_order"),
-    )
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(str(folder), "binaryFile", **_ONLY_EXPORTS)
 
 
-def _with_positions(headers: DataFrame) -> DataFrame:
-    """The accepted files, each with the position of every landing column in its records."""
-    positions = F.transform(_required(), lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return headers.where(_is_accepted()).withColumn("positions", positions).drop("names")
+def _with_small_contents(files: DataFrame) -> DataFrame:
+    """`file_name` and `content` of each file. A large file is not opened, and its content is null."""
+    name = _file_name().alias("file_name")
+    small = files.where(~_is_large()).select(name, F.col("content").cast("string"))
+    return union_all([small, files.where(_is_large()).select(name)])
 
 
-def _landing_columns(records: DataFrame) -> DataFrame:
-    values = (
-        f"""nullif(replace(get(fields, positions[{index}]), '""', '"'), '') AS {name}"""
-        for index, name in enumerate(RAW_COLUMNS)
+def _odd_lines_before(lines: DataFrame) -> DataFrame:
+    """Per file and split, the number of `odd` lines in the splits before it, as `carried`."""
+    splits = lines.groupBy("file_name", "split").agg(
+        F.sum("odd").alias("odd"), F.sum(F.octet_length("line")).alias("bytes")
     )
-    return records.withColumn("fields", fields(F.col("record"))).selectExpr("file_name", *values)
+    carried = F.sum("odd").over(Window.partitionBy("file_name").orderBy("split")) - F.col("odd")
+    is_runaway = (carried % 2 == 1) & (F.col("odd") == 0) & (F.col("bytes") > LONGEST_FIELD_BYTES)
+    failure = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
+    return splits.select("file_name", "split", F.when(is_runaway, failure).otherwise(carried).alias("carried"))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
@@ -107,15 +75,9 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     lines = lines.withColumn("odd", quotes % 2)
-    earlier_splits = Window.partitionBy("file_name").orderBy("split")
-    carried = (
-        lines.groupBy("file_name", "split")
-        .agg(F.sum("odd").alias("odd"))
-        .select("file_name", "split", (F.sum("odd").over(earlier_splits) - F.col("odd")).alias("carried"))
-    )
-    so_far = F.sum("odd").over(Window.partitionBy("file_name", "split").orderBy("line_no"))
-    counted = lines.join(carried, ["file_name", "split"]).withColumns(
-        {"odd_so_far": F.col("carried") + so_far, "place": F.struct("split", "line_no")}
+    within_split = F.sum("odd").over(Window.partitionBy("file_name", "split").orderBy("line_no"))
+    counted = lines.join(_odd_lines_before(lines), ["file_name", "split"]).withColumns(
+        {"odd_so_far": F.col("carried") + within_split, "place": F.struct("split", "line_no")}
     )
     is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
     rejoined = (
@@ -131,80 +93,77 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_name() -> Column:
-    """The name of the file that a row of a file source comes from, without URL escapes."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
-class ExportFolder:
-    """The exports in a folder, or only those called `names`.
+class Exports:
+    """Some or all exports of `folder`. Their headers are read at once, their records on demand.
 
-    As everywhere in Spark, files whose names begin with a dot or an underscore are hidden.
+    `files` is what `read_exports` lists or what one micro-batch of `watch_exports` holds. As everywhere
+    in Spark, files whose names begin with a dot or an underscore are hidden.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        names: Sequence[str] | None = None,
-        small_file_bytes: int = SMALL_FILE_BYTES,
-    ):
-        self._spark = spark
+    def __init__(self, files: DataFrame, folder: str):
+        self._spark = files.sparkSession
         self._folder = str(folder)
-        self._listing = spark.read.format("binaryFile").load(self._folder, pathGlobFilter=PATTERN)
-        chosen = F.lit(True) if names is None else file_name().isin(list(names))
-        is_small = F.col("_metadata.file_size") <= small_file_bytes
-        self._is_large = chosen & ~is_small
-        self._small_files = (
-            self._listing.where(chosen & is_small)
-            .select(file_name().alias("file_name"), F.col("content").cast("string"))
-            .withColumn("names", header_names(F.col("content")))
+        self._files = files.withColumns(
+            {"is_large": F.isnull("content"), "names": header_names(header_record(F.col("content")))}
         )
-
-    def headers(self) -> DataFrame:
-        """`file_name` and header `names` of the chosen files and of all that are zero bytes long."""
-        parts = [self._small_files.drop("content"), self._empty_files()]
+        self._headers = stage(self._files.drop("content"))
+        self._large_lines = self._read_lines(self._headers.where("is_large").select("file_name"))
         if self._large_lines is not None:
-            parts.append(self._large_headers.drop("header_place"))
-        return union_all(parts)
+            first_records = _records_of_lines(self._large_lines.where("split = 0")).groupBy("file_name")
+            names = header_names(F.min_by("record", "place"))
+            self._large_headers = stage(first_records.agg(F.min("place").alias("header_place"), names.alias("names")))
 
     def rows(self) -> DataFrame:
-        """`file_name` and the landing columns of every data record in the accepted files.
-
-        Values stay untrimmed text. Empty and absent fields are null; surplus fields are dropped.
-        """
+        """`file_name` and the landing columns of every data record in the accepted files."""
         record = F.explode(data_records(F.col("content"))).alias("record")
-        parts = [_with_positions(self._small_files).select("file_name", "positions", record)]
+        records = [with_positions(self._files.where("NOT is_large")).select("file_name", "positions", record)]
+        if self._large_lines is not None:
+            layouts = with_positions(self._large_headers)
+            accepted = lookup(_records_of_lines(self._large_lines), layouts, ["file_name"], "inner")
+            records.append(accepted.where("place > header_place"))
+        return landing_rows(union_all(records))
+
+    def refused(self) -> DataFrame:
+        """The header audit of the files that are not accepted, and of all in the folder that are zero bytes long."""
+        headers = [self._headers.where("NOT is_large"), self._empty_files()]
         if self._large_lines is not None:
-            layouts = _with_positions(self._large_headers)
-            records = lookup(_records_of_lines(self._large_lines), layouts, ["file_name"], "inner")
-            parts.append(records.where("place > header_place"))
-        return _landing_columns(union_all(parts))
+            headers.append(self._large_headers)
+        return audit_headers(union_all(headers)).where("NOT accepted").drop("accepted", "in_order")
 
     def _empty_files(self) -> DataFrame:
-        """Scans skip files of zero bytes, so these are found in the listing."""
-        listed = [unquote(uri.rpartition("/")[2]) for uri in self._listing.inputFiles()]
-        everything = self._spark.createDataFrame(pa.table({"file_name": pa.array(listed, pa.string())}))
-        scanned = self._listing.select(file_name().alias("file_name"))
-        return everything.join(scanned, "file_name", "anti").withColumn("names", F.array())
-
-    @cached_property
-    def _large_lines(self) -> DataFrame | None:
-        if self._listing.where(self._is_large).isEmpty():
+        """Scans skip files of zero bytes, so these are the ones that are listed but not scanned."""
+        files = _list_files(self._spark, self._folder)
+        names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
+        scanned = files.select(_file_name().alias("file_name"))
+        return listed.join(scanned, "file_name", "anti").withColumn("names", F.array())
+
+    def _read_lines(self, large_files: DataFrame) -> DataFrame | None:
+        names = [row.file_name for row in large_files.take(_PICKED_BY_NAME + 1)]
+        if not names:
             return None
-        text = self._spark.read.text(self._folder, lineSep="\n", pathGlobFilter=PATTERN)
-        return text.where(self._is_large).select(
-            file_name().alias("file_name"),
+        text = self._spark.read.text(self._folder, lineSep="\n", **_ONLY_EXPORTS)
+        lines = text.where(_is_large()).select(
+            _file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
+        line_no = F.monotonically_increasing_id()
+        if len(names) <= _PICKED_BY_NAME:
+            return lines.where(F.col("file_name").isin(names)).withColumn("line_no", line_no)
+        return lookup(lines.withColumn("line_no", line_no), large_files, ["file_name"], "semi")
+
 
-    @cached_property
-    def _large_headers(self) -> DataFrame:
-        first_records = _records_of_lines(self._large_lines.where("split = 0")).groupBy("file_name")
-        header = F.min_by("record", "place")
-        return stage(first_records.agg(F.min("place").alias("header_place"), _names(header).alias("names")))
+def read_exports(spark: SparkSession, folder: str) -> Exports:
+    """All exports that are in `folder` now."""
+    return Exports(_with_small_contents(_list_files(spark, folder)), folder)
+
+
+def watch_exports(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
+    """The exports that arrive in `folder` as a stream, each once. `options` are those of Spark's file source."""
+    return _with_small_contents(
+        spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS, **options)
+    )
 
 
 def write_exports(rows: DataFrame, folder: str, records_per_file: int = 20_000) -> None:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from typing import Any
+import uuid
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillstar.errors import MissingTable
+from tillstar.errors import ConfigurationError, MissingTable
+from tillstar.sources.tables import TableStore
 
-MARKS_TABLE = "load_marks"
+CONNECTIONS = 8
 
 # Added to a table without any integer column, so that it can be read in slices; hidden on reading.
 _ROW_ID = "load_row_id"
 
 # Taking keys modulo a prime first also spreads those that rise in even steps.
-_PRIME = 1_000_003
+_PRIME = 1_009
 
 # What Spark reports when a database cannot resolve the table in a query.
 _UNRESOLVED = "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR"
@@ -31,27 +30,17 @@ def _first_integer_column(rows: DataFrame) -> str | None:
     return next((field.name for field in rows.schema if isinstance(field.dataType, IntegralType)), None)
 
 
-class Database:
+class Database(TableStore):
     """The database at `url`. `options` are Spark's JDBC options and carry the credentials.
 
-    A read or write opens at most `connections` connections. Tables are replaced one by one, so
-    readers can see a load half done; running the job again completes it.
+    Reading or writing one table opens as many connections as the option `numPartitions` says.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
-    ):
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self._url = url
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
-        self._connections = connections
-
-    def exists(self, table: str) -> bool:
-        try:
-            self._open(table)
-        except MissingTable:
-            return False
-        return True
+        self._connections = int(self._options.pop("numPartitions", CONNECTIONS))
 
     def read(self, table: str) -> DataFrame:
         """A whole table, in even slices however its keys are spread."""
@@ -70,26 +59,6 @@ class Database:
         # A shuffle, unlike `coalesce`, lets the work ahead of the write use the whole cluster.
         rows.repartition(self._connections).write.jdbc(self._url, table, mode, self._options)
 
-    def mark(self, name: str) -> Any:
-        """The value that a finished load recorded under `name`, or None."""
-        if not self.exists(MARKS_TABLE):
-            return None
-        recorded = self._open(MARKS_TABLE).where(F.col("mark").isin(name)).orderBy(F.desc("recorded_at"))
-        latest = recorded.first()
-        return latest and json.loads(latest["value"])
-
-    @contextmanager
-    def load(self) -> Iterator[DatabaseLoad]:
-        """Replace tables, and record the load's marks if the block ends without an error."""
-        load = DatabaseLoad(self)
-        yield load
-        for name, value in load.marks.items():
-            row = self.spark.sql(
-                "SELECT unix_micros(now()) AS recorded_at, :name AS mark, :value AS value",
-                {"name": name, "value": json.dumps(value)},
-            )
-            self.write(MARKS_TABLE, row, "append")
-
     def _open(self, table: str, slices: list[str] | None = None) -> DataFrame:
         try:
             return self.spark.read.jdbc(self._url, table, predicates=slices, properties=self._options)
@@ -99,17 +68,12 @@ class Database:
             raise MissingTable(f"no table {table} in the database") from error
 
 
-class DatabaseLoad:
-    """The changes of one job to a database."""
-
-    def __init__(self, database: Database):
-        self._database = database
-        self.marks: dict[str, Any] = {}
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
-        self._database.write(table, rows, "overwrite")
-        return self._database.read(table)
-
-    def mark(self, name: str, value: Any) -> None:
-        self.marks[name] = value
+def in_process_database(spark: SparkSession) -> Database:
+    """A new in-memory Derby database. It opens no port, so only a single-process session sees it."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ConfigurationError("executors cannot reach an in-process database; give a JDBC target")
+    # Derby would otherwise leave its log in the working directory.
+    getattr(spark._jvm, "java.lang.System").setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"numPartitions": "4"})

@@ -7,31 +7,15 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.errors import ConfigurationError, MissingTable
+from tillstar.errors import ConfigurationError
 from tillstar.session import new_folder
 from tillstar.sources.database import Database
+from tillstar.sources.tables import Catalog, TableStore
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-class Catalog:
-    """Tables and views in a namespace of the Spark catalog, or in the current one. Read-only."""
-
-    def __init__(self, spark: SparkSession, namespace: str = ""):
-        self.spark = spark
-        self._prefix = f"{namespace}." if namespace else ""
-
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._prefix + table)
-
-    def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise MissingTable(f"no table {self._prefix}{table} in the catalog")
-        return self.spark.table(self._prefix + table)
-
-
-Store = Warehouse | Database | Catalog
+Store = Warehouse | TableStore
 Location = str | PathLike | Store
 
 
@@ -47,15 +31,12 @@ def open_store(spark: SparkSession, location: Location) -> Store:
     return Warehouse(spark, location)
 
 
-def open_target(spark: SparkSession, location: Location | None) -> Warehouse | Database:
+def open_target(spark: SparkSession, location: Location | None) -> Store:
     """The store that a job writes to; without a location, a new warehouse in the shared folder."""
     if location is None:
         location = new_folder(spark, "warehouse")
         log.info("no target given, writing to %s", location)
-    store = open_store(spark, location)
-    if isinstance(store, Catalog):
-        raise ConfigurationError("a catalog can be read but not written")
-    return store
+    return open_store(spark, location)
 
 
 def open_warehouse(spark: SparkSession, location: Location | None) -> Warehouse:
