@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_text import data_records, header_names, header_record, written_fields
 from tillstar.jobs import job
-from tillstar.sources import csv_exports
+from tillstar.operators.headers import audit_headers
+from tillstar.sources.csv_exports import SUFFIX
 from tillstar.sources.stores import Location, read_table
 
 ARCHIVE_TABLE = "csv_files"
 
 
 def _exports(spark: SparkSession, source: Location) -> DataFrame:
-    files = read_table(spark, source, ARCHIVE_TABLE).where(F.col("file_name").endswith(csv_exports.SUFFIX))
-    return files.withColumn("names", csv_exports.header_names(F.col("content")))
+    files = read_table(spark, source, ARCHIVE_TABLE).where(F.col("file_name").endswith(SUFFIX))
+    return files.withColumn("names", header_names(header_record(F.col("content"))))
 
 
 @job
 def csv_header_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Per export: which landing columns its header lacks, which it adds, and whether it would load."""
-    return csv_exports.audit_headers(_exports(spark, source))
+    return audit_headers(_exports(spark, source))
 
 
 @job
@@ -29,11 +31,11 @@ def csv_ragged_records(spark: SparkSession, source: Location) -> DataFrame:
     records = _exports(spark, source).withColumn("expected_fields", F.size("names")).select(
         "file_name",
         "expected_fields",
-        F.posexplode(csv_exports.data_records(F.col("content"))).alias("index", "record"),
+        F.posexplode(data_records(F.col("content"))).alias("index", "record"),
     )
     return records.select(
         "file_name",
         (F.col("index") + 1).cast("bigint").alias("record_no"),
         "expected_fields",
-        F.size(csv_exports.fields(F.col("record"))).alias("found_fields"),
+        F.size(written_fields(F.col("record"))).alias("found_fields"),
     ).where("found_fields != expected_fields")

@@ -11,10 +11,10 @@ from tillstar.functions.calendar import date_key, utc_date
 from tillstar.jobs import job
 from tillstar.maintenance.incremental import ensure_copies, extend_dimension
 from tillstar.operators.dimensions import highest_key, with_dimension_key
-from tillstar.plans.landing import REFUSED_TABLE, refused_exports
+from tillstar.plans.landing import REFUSED_TABLE
 from tillstar.schema import BUSINESS_IDS, CUSTOMERS, MEASURES, PRODUCTS, RAW_TABLE
 from tillstar.session import concurrently
-from tillstar.sources import csv_exports
+from tillstar.sources.csv_exports import Exports, watch_exports
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load, Warehouse
@@ -23,7 +23,6 @@ from tillstar.streaming.runner import CATCH_UP, Pace, read_messages, run_stream
 TYPED_SALES_TABLE = "feed_sales"
 FEED_FACT_TABLE = "feed_fact_sales"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FED_DIMENSIONS = (CUSTOMERS, PRODUCTS)
 _KEYS_BEFORE_FEED = "highest keys before the feed"
 
@@ -37,14 +36,11 @@ def stream_csv_to_raw(
     Files whose header is not in order are added to `refused_exports` instead.
     """
     warehouse = open_warehouse(spark, target)
-    # The stream only discovers names, `files_per_batch` at a time; the batch reader opens the files.
-    arrivals = spark.readStream.load(
-        str(source), "binaryFile", _FILE_SCHEMA, pathGlobFilter=csv_exports.PATTERN, maxFilesPerTrigger=pace.files_per_batch
-    ).select(csv_exports.file_name().alias("file_name"))
+    arrivals = watch_exports(spark, source, {"maxFilesPerTrigger": pace.files_per_batch})
 
     def land(load: Load, files: DataFrame) -> None:
-        exports = csv_exports.ExportFolder(spark, source, [row.file_name for row in files.collect()])
-        refused = refused_exports(exports)
+        exports = Exports(files, source)
+        refused = exports.refused()
         if load.exists(REFUSED_TABLE):
             refused = refused.join(load.read(REFUSED_TABLE), "file_name", "anti")
         concurrently(spark, lambda: load.append(RAW_TABLE, exports.rows()), lambda: load.append(REFUSED_TABLE, refused))
