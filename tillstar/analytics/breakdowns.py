@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions import money
+from tillstar.functions import bitmaps, money
 from tillstar.functions.text import full_name
 from tillstar.jobs import job
 from tillstar.operators.joins import lookup
@@ -46,13 +48,16 @@ def category_sales_cube(spark: SparkSession, source: Location) -> DataFrame:
     star = Star(spark, source)
     axes = ["year", "pet_category", "product_category"]
     sales = star.describe(star.describe(star.sales, DATES, axes[0]), PRODUCTS, *axes[1:])
-    # The cube copies its input eight times, so it gets one row per customer and cell, not per sale.
-    cells = sum_sales(sales, [*axes, "sale_customer_id"]).cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("sale_customer_id").alias("customers_count"),
-        *summed_totals(),
+    # Distinct customers are exact bitmaps of 64 ids per word. Those add up like the totals, so the
+    # cube, which copies its input eight times, gets one row per cell and word rather than per sale.
+    word = bitmaps.word_of("sale_customer_id").alias("word")
+    words = sum_sales(sales, [*axes, word], bitmaps.bits_of("sale_customer_id").alias("bits"))
+    subsets = [[*subset, "word"] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    cube = words.groupingSets(subsets, "word", *axes).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), F.bit_or("bits").alias("bits"), *summed_totals()
     )
-    return cells.select(
+    customers = F.expr("sum(bit_count(coalesce(bits, 0))) AS customers_count")
+    return roll_up(cube, ["rolled_up", *axes], customers).select(
         "rolled_up",
         *axes,
         "orders_count",

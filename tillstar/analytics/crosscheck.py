@@ -217,3 +217,12 @@ WITH RECURSIVE {_BASKETS}, products AS (
     WHERE iteration < 20 GROUP BY iteration, product_b, even_share
 )
 SELECT product_a AS sale_product_id, neighbours, score FROM scores JOIN products USING (product_a) WHERE iteration = 20"""
+
+RETURN_RATES = f"""
+SELECT sale_product_id,
+    coalesce(sum(sale_quantity) FILTER (sale_quantity > 0), 0)::BIGINT AS units_sold,
+    coalesce(-sum(sale_quantity) FILTER (sale_quantity < 0), 0)::BIGINT AS units_returned,
+    {money("coalesce(-sum(amount) FILTER (sale_quantity < 0), 0)")} AS refunded,
+    units_returned / nullif(units_sold, 0) AS return_rate
+FROM {SALES} WHERE sale_product_id IS NOT NULL AND sale_quantity != 0
+GROUP BY sale_product_id"""

@@ -12,6 +12,7 @@ from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import order_statistics
 from tillstar.schema import BUSINESS_IDS, DATES, RAW_TABLE, STORES
+from tillstar.session import stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, read_table, replace_table
 
@@ -126,16 +127,15 @@ def stratified_sales_sample(spark: SparkSession, source: Location, seed: int = 0
     in turn until the quota is met, so only the drawn lanes are shuffled and no window sees a store.
     """
     sales = Star(spark, source).sales.select("sale_key", STORES.key, DATES.key, "sale_total_price")
-    stores = sales.groupBy(STORES.key).agg(F.count("*").alias("store_rows"))
+    stores = stage(sales.groupBy(STORES.key).agg(F.count("*").alias("store_rows")))
     quota = F.ceil(F.col("store_rows") / SAMPLE_ONE_IN)
     lot = F.xxhash64(F.lit(seed), "sale_key")
     laned = lookup(sales, stores, [STORES.key]).withColumn("lane", F.pmod(lot, F.ceil(F.sqrt("store_rows"))))
 
     lane = [STORES.key, "lane"]
     rows_before = F.sum("count").over(Window.partitionBy(STORES.key).orderBy("lane")) - F.col("count")
-    drawn_lanes = (
-        laned.groupBy(*lane, "store_rows").count().select(*lane, (quota - rows_before).alias("open_places"))
-    ).where("open_places > 0")
+    lanes = laned.groupBy(*lane, "store_rows").count().select(*lane, (quota - rows_before).alias("open_places"))
+    drawn_lanes = stage(lanes.where("open_places > 0"))
     return (
         lookup(laned, drawn_lanes, lane, "inner")
         .withColumn("place", F.row_number().over(Window.partitionBy(*lane).orderBy(lot, "sale_key")))

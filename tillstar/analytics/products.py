@@ -95,3 +95,23 @@ def rating_sales_correlation(spark: SparkSession, source: Location) -> DataFrame
         _correlation("product_reviews", "units").alias("reviews_pearson"),
         _correlation("rating_rank", "units_rank").alias("rating_spearman"),
     )
+
+
+@job
+def product_return_rates(spark: SparkSession, source: Location) -> DataFrame:
+    """How much of each product comes back: a measure of quality that, unlike ratings, the tills supply.
+
+    Products go by business id, since a change of price or stock between sale and return changes the key.
+    """
+    quantity = F.col("sale_quantity")
+    units = (
+        Star(spark, source)
+        .sales.where("sale_product_id IS NOT NULL AND sale_quantity != 0")
+        .groupBy("sale_product_id")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+            (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+            money.reported(money.or_zero(money.exact_sum(F.when(quantity < 0, -money.usable())))).alias("refunded"),
+        )
+    )
+    return units.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))

@@ -17,6 +17,7 @@ from tillstar.jobs import Job, all_jobs
 from tillstar.plans.refresh import STAGES
 from tillstar.session import build_session
 from tillstar.sources.database import Database
+from tillstar.sources.json_batches import HttpReceiver
 from tillstar.sources.stores import Location, replace_table
 from tillstar.streaming.runner import CATCH_UP, Pace
 
@@ -27,8 +28,12 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _http_receiver(path: str) -> HttpReceiver:
+    return HttpReceiver(**json.loads(Path(path).read_text()))
+
+
 # How each job parameter is given on the command line. An option that is left out keeps the job's default.
-_OPTIONS = {
+OPTIONS = {
     "target": {"help": "where the job keeps its tables: a folder or a jdbc: URL"},
     "strict": {"action": "store_true", "help": "fail before writing if any export is refused"},
     "stage": {"choices": list(STAGES), "help": "run only this stage"},
@@ -36,6 +41,7 @@ _OPTIONS = {
     "batch_id": {"help": "the name of the batch; by default it is known by its contents"},
     "seed": {"type": int, "help": "the seed of random choices"},
     "grace": {"type": _hours, "metavar": "HOURS", "help": "how long after its end a day stays open"},
+    "receiver": {"type": _http_receiver, "metavar": "FILE", "help": "JSON object that describes an HTTP receiver"},
 }
 
 
@@ -45,8 +51,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
     command.set_defaults(function=function)
     command.add_argument("--source", required=True, help="a folder, a jdbc: URL or catalog:<namespace>")
     parameters = inspect.signature(function).parameters
-    for parameter in (each for each in parameters if each in _OPTIONS):
-        command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
+    for parameter in (each for each in parameters if each in OPTIONS):
+        command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[parameter])
     if "pace" in parameters:
         command.add_argument("--interval", help='keep running, with a batch every so often, e.g. "1 minute"')
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
@@ -70,7 +76,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     def located(location: str) -> Location:
         return Database(spark, location, jdbc_options) if location.startswith("jdbc:") else location
 
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     if "target" in options:
         options["target"] = located(options["target"])
     if "interval" in arguments:

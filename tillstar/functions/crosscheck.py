@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from tillstar.schema import RAW_TYPES, Dimension
+from tillstar.schema import RAW_COLUMNS, RAW_TYPES, Dimension
 
 _UNITS_PER_CENT = f"{10**16}::HUGEINT"
 
@@ -96,3 +96,10 @@ EXPORTS = r"""(
             ) IF record != ''
         ] AS records
         FROM csv_files WHERE file_name LIKE '%.csv'))"""
+
+# The rows of the exports whose header names every landing column exactly once.
+ACCEPTED_ROWS = f"""(
+    SELECT file_name, {listed(RAW_COLUMNS, "nullif(fields[list_position(names, '{0}')], '') AS {0}")}
+    FROM (
+        SELECT file_name, names, unnest(records[2:]) AS fields FROM {EXPORTS}
+        WHERE list_sort([name FOR name IN names IF name IN {RAW_COLUMNS}]) = {sorted(RAW_COLUMNS)}))"""

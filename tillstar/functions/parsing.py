@@ -10,25 +10,34 @@ from tillstar.schema import RAW_TYPES
 DATE_FORMAT = "M/d/yyyy"
 
 _PADDING = r"[\x00-\x20]*"
-_PLAIN_INT = r"\A[0-9]+\z"
-_ANY_INT = rf"\A{_PADDING}(?<sign>[+-]?)(?=[0-9.])(?<whole>[0-9]*)(?:\.[0-9]*)?{_PADDING}\z"
+_INT = rf"\A{_PADDING}([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?{_PADDING}\z"
+_SIGN_AND_WHOLE_PART = r"$1\0$2"
 _DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
-def parse_int(text: Column) -> Column:
-    """A signed 32-bit number; padding is ignored and a fraction is cut off (`12.7` is 12)."""
-    whole_part = F.regexp_replace(text, _ANY_INT, "${sign}0${whole}")
-    return F.when(text.rlike(_PLAIN_INT), text).when(text.rlike(_ANY_INT), whole_part).try_cast("int")
+def parse_int(column: str) -> Column:
+    """A signed 32-bit number; padding is ignored and a fraction is cut off (`12.7` is 12).
 
+    Spark's cast differs only in refusing fractions and in taking U+007F for padding. It is ten times
+    faster than the pattern, so it gets the texts that begin with a digit and have neither.
+    """
+    text = f"`{column}`"
+    return F.expr(rf"""
+        try_cast(CASE
+            WHEN {text} >= '0' AND {text} < ':' AND NOT contains({text}, '.') AND NOT contains({text}, '\u007F')
+                THEN {text}
+            WHEN {text} RLIKE r'{_INT}' THEN regexp_replace({text}, r'{_INT}', r'{_SIGN_AND_WHOLE_PART}')
+        END AS int)""")
 
-def parse_double(text: Column) -> Column:
+
+def parse_double(column: str) -> Column:
     """A decimal number with optional exponent, or NaN or an infinity; padding is ignored."""
-    return text.try_cast("double")
+    return F.col(column).try_cast("double")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """A real day written as month/day/year with a four-digit year, and nothing else."""
-    return F.when(text.rlike(_DATE), F.try_to_date(text, DATE_FORMAT))
+    return F.when(F.col(column).rlike(_DATE), F.try_to_date(column, DATE_FORMAT))
 
 
 PARSERS = {"int": parse_int, "double": parse_double, "date": parse_date}
@@ -37,4 +46,4 @@ PARSED_COLUMNS = tuple(name for name, kind in RAW_TYPES.items() if kind in PARSE
 
 def parsed(column: str) -> Column:
     """The typed value of one of the landing columns that stand for a number or a date."""
-    return PARSERS[RAW_TYPES[column]](F.col(column))
+    return PARSERS[RAW_TYPES[column]](column)

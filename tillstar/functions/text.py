@@ -22,3 +22,8 @@ def digest(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of a tuple. Unlike plain `xxhash64`, it tells which of the values are null."""
     values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
     return F.expr(f"xxhash64({seed}, {values})")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that depends on all rows of a group, repeats included, and not on their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(digest(columns).cast("decimal(28,0)")))

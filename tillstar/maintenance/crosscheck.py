@@ -15,7 +15,7 @@ from tillstar.functions.crosscheck import (
     same_tuple,
     with_amount,
 )
-from tillstar.schema import ATTRIBUTE_DIMENSIONS, CUSTOMERS, PRODUCTS, Dimension
+from tillstar.schema import ATTRIBUTE_DIMENSIONS, CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension
 
 
 def _merged(dimension: Dimension) -> str:
@@ -33,6 +33,20 @@ def _merged_key(dimension: Dimension) -> str:
     return f"(SELECT min({dimension.key}) FROM ({_merged(dimension)}) stored WHERE {match})"
 
 
+def _dangling(dimension: Dimension) -> str:
+    return f"""
+SELECT '{dimension.table}' AS table_name, {dimension.key} AS added_key, count(*) AS orders_count
+FROM mart_sales ANTI JOIN mart_{dimension.entity}s USING ({dimension.key})
+WHERE {dimension.key} IS NOT NULL GROUP BY ALL"""
+
+
+DANGLING_KEYS = f"""
+SELECT table_name, added_key,
+    CASE WHEN table_name = 'dim_dates' AND added_key BETWEEN 10000101 AND 99991231
+        THEN try_strptime(added_key::VARCHAR, '%Y%m%d')::DATE END AS sale_date,
+    orders_count
+FROM ({" UNION ALL ".join(map(_dangling, DIMENSIONS))})"""
+
 MERGED_CUSTOMERS = _merged(CUSTOMERS)
 
 FACT_ROWS_AFTER_APPEND = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import require_equal_counts
 from tillstar.functions.calendar import MONTH_COLUMNS, date_key, month_parts
-from tillstar.functions.text import digest
+from tillstar.functions.text import fingerprint
 from tillstar.jobs import job
 from tillstar.operators import dimensions
 from tillstar.operators.cleansing import typed
@@ -29,7 +29,6 @@ from tillstar.schema import (
     ATTRIBUTE_DIMENSIONS,
     CUSTOMERS,
     DATES,
-    DIMENSIONS,
     FACT_COLUMNS,
     FACT_TABLE,
     MEASURES,
@@ -37,7 +36,7 @@ from tillstar.schema import (
     STAR_TABLES,
     Dimension,
 )
-from tillstar.session import concurrently
+from tillstar.session import concurrently, stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load, Warehouse
@@ -51,9 +50,8 @@ _CARRIED = ("amount", "amounts_count")
 
 
 def batch_fingerprint(raw: DataFrame) -> str:
-    """A name for a batch that depends on all its rows and not on their order. Costs one scan."""
-    rows, hashes = raw.agg(F.count("*"), F.sum(digest(RAW_COLUMNS).cast("decimal(28,0)"))).first()
-    return f"{rows}:{hashes}"
+    """A name for a batch that follows from its contents. Costs one scan."""
+    return raw.agg(fingerprint(RAW_COLUMNS)).first()[0]
 
 
 def ensure_copies(star: Star, warehouse: Warehouse, tables: Sequence[str]) -> None:
@@ -67,9 +65,15 @@ def ensure_copies(star: Star, warehouse: Warehouse, tables: Sequence[str]) -> No
 
 
 def extend_dimension(load: Load, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Append the members that typed `sales` bring to a stored dimension, and return all of it."""
-    load.append(dimension.table, dimensions.new_members(sales, load.read(dimension.table), dimension))
-    return load.read(dimension.table)
+    """Append the members that typed `sales` bring to a stored dimension; return each of their tuples once, keyed."""
+    stored = load.read(dimension.table)
+    matched, highest = concurrently(
+        stored.sparkSession,
+        lambda: stage(dimensions.match_members(sales, stored, dimension)),
+        lambda: dimensions.highest_key(stored, dimension.key),
+    )
+    added = load.append(dimension.table, dimensions.new_members(matched, dimension, highest))
+    return matched.where(F.isnotnull(dimension.key)).unionByName(added)
 
 
 @job
@@ -77,25 +81,34 @@ def merge_dim_customers(spark: SparkSession, source: Location, target: Location
     """Add the landing table's unknown customer tuples to the stored dimension; no key ever changes."""
     warehouse = open_warehouse(spark, target)
     ensure_copies(Star(spark, source), warehouse, [CUSTOMERS.table])
-    highest = dimensions.highest_key(warehouse.read(CUSTOMERS.table), CUSTOMERS.key)
+    stored = warehouse.read(CUSTOMERS.table)
+    highest = dimensions.highest_key(stored, CUSTOMERS.key)
+    matched = dimensions.match_members(landed_attributes(read_landing(spark, source), CUSTOMERS), stored, CUSTOMERS)
     with warehouse.load() as load:
-        merged = extend_dimension(load, landed_attributes(read_landing(spark, source), CUSTOMERS), CUSTOMERS)
-    return merged.withColumn("is_new", F.col(CUSTOMERS.key) > highest)
+        load.append(CUSTOMERS.table, dimensions.new_members(matched, CUSTOMERS, highest))
+    return warehouse.read(CUSTOMERS.table).withColumn("is_new", F.col(CUSTOMERS.key) > highest)
 
 
 def _append_batch(load: Load, raw: DataFrame) -> list[int]:
     """Extend the dimensions, append the sales, and return their first and last `sale_key`."""
-    spark = raw.sparkSession
     highest = dimensions.highest_key(load.read(FACT_TABLE), "sale_key")
 
     def extend(dimension: Dimension) -> DataFrame:
         return extend_dimension(load, landed_attributes(raw, dimension), dimension)
 
-    steps = [partial(extend, dimension) for dimension in DIMENSIONS]
-    landed, numbered, *extended = concurrently(spark, raw.count, partial(numbered_sales, raw, highest), *steps)
-    stored = dict(zip(DIMENSIONS, extended))
-    members = {each: dimensions.distinct_members(stored[each], each) for each in ATTRIBUTE_DIMENSIONS}
-    keyed = dimensions.with_dimension_key(dimensions.digests_to_keys(numbered, members), stored[DATES], DATES)
+    def extend_dates() -> DataFrame:
+        load.append(DATES.table, dimensions.new_days(landed_attributes(raw, DATES), load.read(DATES.table)))
+        return load.read(DATES.table)
+
+    landed, numbered, dates, *members = concurrently(
+        raw.sparkSession,
+        raw.count,
+        partial(numbered_sales, raw, highest),
+        extend_dates,
+        *(partial(extend, dimension) for dimension in ATTRIBUTE_DIMENSIONS),
+    )
+    keyed = dimensions.digests_to_keys(numbered, dict(zip(ATTRIBUTE_DIMENSIONS, members)))
+    keyed = dimensions.with_dimension_key(keyed, dates, DATES)
     facts = keyed.withColumn(DATES.key, F.coalesce(DATES.key, date_key(F.col("sale_date"))))
     require_equal_counts("the appended sales", load.append(FACT_TABLE, facts.select(*FACT_COLUMNS)).count(), landed)
     log.info("%s: %d rows appended", FACT_TABLE, landed)

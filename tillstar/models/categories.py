@@ -69,7 +69,8 @@ def fill_product_category(spark: SparkSession, source: Location) -> DataFrame:
         .select(PRODUCTS.key, *_TEXT, folded("product_category").alias("known_category"))
         .fillna("", _TEXT)
     )
-    texts = materialize(products.groupBy(*_TEXT).agg(F.min(PRODUCTS.key).alias("text_id"), F.expr(_WORDS).alias("words")))
+    distinct_texts = products.groupBy(*_TEXT).agg(F.min(PRODUCTS.key).alias("text_id"))
+    texts = materialize(distinct_texts.withColumn("words", F.expr(_WORDS)))
     products = materialize(lookup(products, texts, _TEXT).select(PRODUCTS.key, "text_id", "known_category"))
     labels = products.selectExpr("text_id", "known_category AS category").dropna().distinct()
     return lookup(products, predict_left_out(texts.drop(*_TEXT), labels), ["text_id"]).drop("text_id")

@@ -49,6 +49,9 @@ def _snapshots(visits: DataFrame) -> DataFrame:
         "visits_last_year": "count_if(age BETWEEN 0 AND 364)",
         "visits_last_horizon": f"count_if(age BETWEEN 0 AND {HORIZON_DAYS - 1})",
     }
+    # The visits that a customer would have made since their last one, had they kept their pace.
+    missed_visits = F.expr(f"recency_days * visits / (tenure_days - recency_days + {HORIZON_DAYS})")
+    features = _log_features(*habits, "missed_visits")
     return (
         visits.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
         .withColumn("age", F.datediff(cutoff, "sale_date") - F.col("lag"))
@@ -58,7 +61,8 @@ def _snapshots(visits: DataFrame) -> DataFrame:
             F.expr(f"any(age BETWEEN -{HORIZON_DAYS} AND -1) AS bought_again"),
         )
         .where("visits > 0")
-        .select(CUSTOMER, "lag", "recency_days", "bought_again", _log_features(*habits).alias("features"))
+        .withColumn("missed_visits", missed_visits)
+        .select(CUSTOMER, "lag", "recency_days", "bought_again", features.alias("features"))
     )
 
 

@@ -19,7 +19,7 @@ from tillstar.jobs import job
 from tillstar.operators.components import with_component
 from tillstar.operators.joins import lookup
 from tillstar.quality.customers import MAX_ACCOUNTS_PER_EMAIL
-from tillstar.schema import CUSTOMERS
+from tillstar.schema import CUSTOMERS, RAW_TYPES
 from tillstar.session import materialize
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_target
@@ -38,6 +38,7 @@ PERSONAL_FIELDS = ("customer_first_name", "customer_age", "customer_email")
 
 _FIELDS = CUSTOMERS.attributes
 _NAMES = ("customer_first_name", "customer_last_name")
+_UNKNOWN = "('', 'null')"
 
 
 def _weighted_values(customers: DataFrame, row_count: int) -> DataFrame:
@@ -46,7 +47,7 @@ def _weighted_values(customers: DataFrame, row_count: int) -> DataFrame:
     values = (
         customers.selectExpr(CUSTOMERS.key, f"stack({len(_FIELDS)}, {cells}) AS (field, text)")
         .withColumn("text", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}@]", ""))
-        .where("text NOT IN ('', 'null')")
+        .where(f"text NOT IN {_UNKNOWN}")
         .select(CUSTOMERS.key, "field", F.xxhash64("field", "text").alias("value"))
     )
     is_personal_email = f"field = {_FIELDS.index('customer_email')} AND count <= {MAX_ACCOUNTS_PER_EMAIL}"
@@ -56,7 +57,9 @@ def _weighted_values(customers: DataFrame, row_count: int) -> DataFrame:
         for column in ("value", "bits")
         for index in range(len(_FIELDS))
     )
-    weighted = lookup(values, values.groupBy("value").count(), ["value"]).withColumn("bits", bits)
+    # A value that only one row has can be part of no match.
+    shared = values.groupBy("value").count().where("count > 1")
+    weighted = lookup(values, shared, ["value"], "inner").withColumn("bits", bits)
     return weighted.groupBy(CUSTOMERS.key).agg(*per_field)
 
 
@@ -88,13 +91,16 @@ def master_keys(customers: DataFrame) -> DataFrame:
 
 
 def master_records(matched: DataFrame) -> DataFrame:
-    """One record per `master_key`: names as first recorded, everything else as last recorded."""
+    """One tidied record per `master_key`: names as first recorded, everything else as last recorded."""
 
     def surviving(name: str) -> str:
         pick = "min_by" if name in _NAMES else "max_by"
-        return f"{pick}({name}, {CUSTOMERS.key}) FILTER (WHERE trim({name}) != '') AS {name}"
+        value = f"trim({name})" if RAW_TYPES[name] == "string" else name
+        return f"{pick}({value}, {CUSTOMERS.key}) FILTER (WHERE lower(trim({name})) NOT IN {_UNKNOWN}) AS {name}"
 
-    return matched.groupBy("master_key").agg(F.count("*").alias("merged_rows"), *map(F.expr, map(surviving, _FIELDS)))
+    survivors = (F.expr(surviving(name)) for name in _FIELDS)
+    masters = matched.groupBy("master_key").agg(F.count("*").alias("merged_rows"), *survivors)
+    return masters.withColumn("customer_email", F.lower("customer_email"))
 
 
 @job

@@ -24,6 +24,7 @@ PRIOR_BASKETS = 10
 MIN_CONFIDENCE = 0.04
 
 _PRODUCT = "sale_product_id"
+_PLACES_PER_RUN = 1_000
 
 
 def association_rules(history: DataFrame) -> DataFrame:
@@ -45,6 +46,14 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
     return ranked.select(_PRODUCT, "place", (F.col("count") / ranked.agg(F.sum("count")).scalar()).alias("share"))
 
 
+def _places_to_score(customers: DataFrame) -> DataFrame:
+    """Each `place` from 1 to a customer's number of `products` plus ten; a long run is made by many tasks."""
+    last = f"products + {RECOMMENDATIONS}"
+    runs = customers.selectExpr("*", f"explode(sequence(1L, {last}, {_PLACES_PER_RUN}L)) AS first_place")
+    places = f"sequence(first_place, least(first_place + {_PLACES_PER_RUN - 1}, {last}))"
+    return runs.repartition(CUSTOMER, "first_place").selectExpr(CUSTOMER, f"explode({places}) AS place")
+
+
 def recommend(owned: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each customer's best products among those they do not own.
 
@@ -58,10 +67,8 @@ def recommend(owned: DataFrame, rules: DataFrame, popularity: DataFrame) -> Data
         .join(rules, _PRODUCT)
         .selectExpr(CUSTOMER, f"companion AS {_PRODUCT}", "confidence * lines / all_lines AS pull")
     )
-    popular = (
-        customers.selectExpr(CUSTOMER, f"explode(sequence(1, products + {RECOMMENDATIONS})) AS place")
-        .transform(lookup, popularity, ["place"], "inner")
-        .selectExpr(CUSTOMER, _PRODUCT, "0D AS pull")
+    popular = lookup(_places_to_score(customers), popularity, ["place"], "inner").selectExpr(
+        CUSTOMER, _PRODUCT, "0D AS pull"
     )
     unseen = (
         union_all([pointed_to, popular, owned])

@@ -8,12 +8,15 @@ from pyspark.sql.types import NumericType, StructField, StructType
 from tillstar.schema import require_columns
 
 
-def _conformed(field: StructField) -> str:
+def _conformed(field: StructField, given: StructField) -> str:
     kind = field.dataType.simpleString()
     value = f"CAST(`{field.name}` AS {kind})"
     if not field.nullable:
         default = "0" if isinstance(field.dataType, NumericType) else "''"
         value = f"coalesce({value}, CAST({default} AS {kind}))"
+    elif not given.nullable:
+        # The same value, in a form that keeps Spark from storing the column as NOT NULL.
+        value = f"get(array_repeat({value}, 1), 0)"
     return f"{value} AS `{field.name}`"
 
 
@@ -24,4 +27,4 @@ def conform(rows: DataFrame, schema: StructType | str, table: str = "the report"
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     require_columns(rows, declared.names, table)
-    return rows.selectExpr(*map(_conformed, declared))
+    return rows.selectExpr(*(_conformed(field, rows.schema[field.name]) for field in declared))

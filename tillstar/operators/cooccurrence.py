@@ -8,13 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import TILE_ROWS, lookup, tiled_join, union_all
+from tillstar.functions import bitmaps
+from tillstar.operators.joins import TILE_ROWS, broadcast_if_few, lookup, tiled_join, union_all
 from tillstar.operators.ordering import first_rows
 from tillstar.session import materialize
 
 # Each basket that an item sets aside costs one lookup per candidate pair of that item.
 _MOST_SET_ASIDE = 16
 
+# Up to this size, listing a basket's links once is cheaper than summing over it in every iteration.
+LISTED_BASKET = 16
+
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def _as(members: DataFrame, item: str) -> DataFrame:
     return members.select("basket", F.col("item").alias(item))
@@ -100,11 +106,8 @@ def neighbour_counts(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
     """
     largest = F.max(F.struct("basket_size", "basket")).alias("largest")
     items = materialize(members.groupBy("item").agg(largest).select("item", "largest.*"))
-    words = materialize(
-        members.groupBy("basket", F.shiftright("item", 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(item & 63))) AS bits")
-        )
-    )
+    per_word = members.groupBy("basket", bitmaps.word_of("item").alias("word"))
+    words = materialize(per_word.agg(bitmaps.bits_of("item").alias("bits")))
     others = members.join(items, ["item", "basket"], "anti").select("item", "basket")
     united = tiled_join(others, words, ["basket"], tile_rows).groupBy("item", "word").agg(F.bit_or("bits").alias("met"))
     return (
@@ -116,27 +119,36 @@ def neighbour_counts(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
     )
 
 
-def page_rank(members: DataFrame, iterations: int, damping: float, checkpoint_every: int = 4) -> DataFrame:
+def page_rank(members: DataFrame, iterations: int, damping: float, listed_basket: int = LISTED_BASKET) -> DataFrame:
     """The PageRank `score` of each `item`, two items being linked once for every basket they share.
 
-    Baskets must hold at least two items. The links are never listed: items pay into their baskets and
-    then draw each basket's total, which is linear in the number of members. What an item would draw
-    from itself is taken off by one more basket that it has alone.
+    Baskets must hold at least two items. Only the links of small baskets are listed. A larger one is a
+    pool that each of its items pays into and draws the total of, which is linear in its size; a negative
+    link takes off what an item would draw from itself.
     """
-    items = materialize(
-        members.groupBy("item").agg(F.expr("sum(basket_size - 1) AS links"), F.count("*").alias("baskets"))
-    )
-    shared = lookup(members, items, ["item"]).selectExpr("item", "basket", "false AS own", "links", "1L AS draws")
-    own = items.selectExpr("item", "item AS basket", "true AS own", "links", "-baskets AS draws")
-    flows = materialize(union_all([shared, own]))
-
-    even_share = 1 / max(items.count(), 1)
+    items = materialize(members.groupBy("item").agg(F.expr("1 / sum(basket_size - 1) AS share")))
+    item_count = items.count()
+    is_listed = F.col("basket_size") <= listed_basket
+    giving = lookup(members, broadcast_if_few(items, item_count), ["item"]).withColumnRenamed("item", "giver")
+    pooled = materialize(giving.where(~is_listed).select("basket", "giver", "share"))
+    has_pools = not pooled.isEmpty()
+
+    listed = giving.where(is_listed).join(_as(members.where(is_listed), "item"), "basket").where("giver != item")
+    own = pooled.selectExpr("giver", "giver AS item", "-share AS share")
+    links = materialize(union_all([listed, own]).groupBy("giver", "item").agg(F.sum("share").alias("share")))
+
+    even_share = 1 / max(item_count, 1)
     scores = items.select("item", F.lit(even_share).alias("score"))
-    paid = F.expr("sum(score / links) AS paid")
-    score = (F.expr("sum(paid * draws)") * damping + (1 - damping) * even_share).alias("score")
+    given = F.col("share") * F.col("score")
+    score = (F.sum("amount") * damping + (1 - damping) * even_share).alias("score")
     for iteration in range(1, iterations + 1):
-        pots = lookup(flows, scores, ["item"], "inner").groupBy("basket", "own").agg(paid)
-        scores = lookup(flows, pots, ["basket", "own"], "inner").groupBy("item").agg(score)
-        if iteration % checkpoint_every == 0:
+        givers = broadcast_if_few(scores.toDF("giver", "score"), item_count)
+        received = lookup(links, givers, ["giver"]).select("item", given.alias("amount"))
+        if has_pools:
+            pools = lookup(pooled, givers, ["giver"]).groupBy("basket").agg(F.sum(given).alias("amount"))
+            received = received.union(lookup(pooled, pools, ["basket"]).select("giver", "amount"))
+        scores = received.groupBy("item").agg(score)
+        # With pools the scores are used twice, so the plan would double with every iteration.
+        if has_pools or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores

@@ -1,0 +1,74 @@
+"""Put the lines of large CSV files together as records, without any task seeing a whole file.
+
+A line starts a record unless it lies inside quotes, which it does if an odd number of quotes precede it
+in its file. A split cannot know how many the splits before it hold, so it counts its records for both
+cases. One small row per split then settles which count applies.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstar.session import stage
+
+# Quoted text of this length is taken for a quote that was never closed.
+LONGEST_FIELD_BYTES = 16 << 20
+
+# With or without a byte-order mark and the first half of a CRLF.
+_EMPTY_LINES = ["", "\r", "\ufeff", "\ufeff\r"]
+
+_SPLIT = ["file_name", "split"]
+_RECORD = ["file_name", "record_no"]
+_STARTS = "if(begins_quoted, starts_if_quoted, starts_if_plain)"
+
+
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Add whether a line is `flipped` against the start of its split, and the records started so far."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    is_filled = ~F.col("line").isin(_EMPTY_LINES)
+    return (
+        lines.withColumn("odd", quotes % 2)
+        .withColumn("flipped", (F.sum("odd").over(so_far) - F.col("odd")) % 2 == 1)
+        .withColumns(
+            {
+                "starts_if_plain": F.count_if(is_filled & ~F.col("flipped")).over(so_far),
+                "starts_if_quoted": F.count_if(is_filled & F.col("flipped")).over(so_far),
+                "bytes": F.octet_length("line"),
+            }
+        )
+    )
+
+
+def _carry_across_splits(counted: DataFrame) -> DataFrame:
+    """Per split, whether it `begins_quoted` and the number of `records_before` it."""
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = counted.groupBy(*_SPLIT).agg(
+        *(F.sum(name).alias(name) for name in ("odd", "bytes")),
+        *(F.max(name).alias(name) for name in ("starts_if_plain", "starts_if_quoted")),
+    )
+    is_runaway = F.col("begins_quoted") & (F.col("odd") == 0) & (F.col("bytes") > LONGEST_FIELD_BYTES)
+    failure = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
+    records_before = F.coalesce(F.sum(F.expr(_STARTS)).over(before), F.lit(0))
+    return splits.withColumn("begins_quoted", (F.sum("odd").over(before) % 2).eqNullSafe(1)).select(
+        *_SPLIT, "begins_quoted", F.when(is_runaway, failure).otherwise(records_before).alias("records_before")
+    )
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Each `record` with its `file_name` and its `record_no`, which is 0 for the header.
+
+    `lines` holds every `line` with its `file_name`, the offset of its `split` and a `line_no` that rises
+    within the split. Only the lines of records with a quoted line break are regrouped.
+    """
+    counted = stage(_count_within_splits(lines))
+    numbered = counted.join(_carry_across_splits(counted), _SPLIT).withColumn(
+        "record_no", F.col("records_before") + F.expr(_STARTS) - 1
+    )
+    is_whole = F.expr("odd = 0 AND flipped = begins_quoted")
+    whole = numbered.where(is_whole & ~F.col("line").isin(_EMPTY_LINES))
+    parts = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
+    rejoined = numbered.where(~is_whole).groupBy(*_RECORD).agg(F.array_join(parts["line"], "\n").alias("line"))
+    records = whole.select(*_RECORD, "line").unionByName(rejoined)
+    return records.select(*_RECORD, F.regexp_replace("line", r"\r\z", "").alias("record"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import date_parts
 from tillstar.functions.text import digest
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import DATES, Dimension
 
@@ -39,15 +39,31 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def new_members(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows that the `stored` dimension needs to cover `sales`, keyed above all it holds."""
-    if dimension == DATES:
-        unknown = build_dimension(sales, DATES).join(_day_keys(stored), "sale_date", "anti")
-        # A stored row may have lost its date but still own the key, which has to stay unique.
-        return lookup(unknown, stored.select(DATES.key), [DATES.key], "anti").select(*DATES.columns)
-    tuples = sales.select(*dimension.attributes).distinct()
-    unknown = lookup(tuples, stored.select(*dimension.attributes), dimension.attributes, "anti")
-    return _with_keys(unknown, dimension, after=highest_key(stored, dimension.key))
+def match_members(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct tuples of typed `sales`, each with its lowest key in `stored`, or null if it is new.
+
+    Grouping both sides together takes one shuffle, and a hot tuple is combined before it.
+    """
+    sold = sales.select(*dimension.attributes, F.lit(True).alias("is_sold"))
+    return (
+        union_all([stored.select(*dimension.columns), sold])
+        .groupBy(*dimension.attributes)
+        .agg(F.min(dimension.key).alias(dimension.key), F.some("is_sold").alias("is_sold"))
+        .where("is_sold")
+        .select(*dimension.columns)
+    )
+
+
+def new_members(matched: DataFrame, dimension: Dimension, after: int) -> DataFrame:
+    """The tuples for which `match_members` found no key, keyed from `after + 1` in attribute order."""
+    return _with_keys(matched.where(F.isnull(dimension.key)), dimension, after)
+
+
+def new_days(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that the `stored` date dimension needs to cover typed `sales`."""
+    unknown = build_dimension(sales, DATES).join(_day_keys(stored), "sale_date", "anti")
+    # A stored row may have lost its date but still own the key, which has to stay unique.
+    return lookup(unknown, stored.select(DATES.key), [DATES.key], "anti").select(*DATES.columns)
 
 
 def _lowest_keys(stored: DataFrame, key: str, identity: Iterable[Column | str]) -> DataFrame:
@@ -92,8 +108,3 @@ def digests_to_keys(digested: DataFrame, stored: Mapping[Dimension, DataFrame])
         keys = members.withColumns(digests).select(dimension.key, *digests)
         digested = digested.join(keys, list(digests), "left").drop(*digests)
     return digested
-
-
-def distinct_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """A dimension in which a repeated tuple is left only under its lowest key."""
-    return _lowest_keys(stored, dimension.key, dimension.attributes)

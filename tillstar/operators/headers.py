@@ -37,6 +37,11 @@ def audit_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def refusals(headers: DataFrame) -> DataFrame:
+    """The audit of the files that are not loaded."""
+    return audit_headers(headers).where("NOT accepted").drop("accepted", "in_order")
+
+
 def with_positions(headers: DataFrame) -> DataFrame:
     """The accepted files with the `positions` of the landing columns; null if all are in their usual place."""
     is_usual = F.slice("names", 1, len(RAW_COLUMNS)) == _required()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tillstar.session import materialize
 
 TILE_ROWS = 512
-_BROADCAST_KEYS = 500_000
+
+# Some tens of megabytes, for rows of a few numbers.
+BROADCAST_ROWS = 500_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +21,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def broadcast_if_few(numbers: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if its counted rows allow; else it is shuffled."""
+    return F.broadcast(numbers) if row_count <= BROADCAST_ROWS else numbers
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per value of `on`, nulls matching nulls.
 
@@ -49,8 +56,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     crowded_keys = crowded.count()
     if crowded_keys == 0:
         return left.join(right, list(on))
-    if crowded_keys <= _BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_few(crowded, crowded_keys)
 
     # An explicit number keeps adaptive execution from merging the tiles again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,9 +7,11 @@ the ranges are checkpointed: after the loss of an executor they still agree with
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ from tillstar.session import materialize
 # `monotonically_increasing_id` keeps the partition above these bits and the row within it below.
 _ROW_BITS = 33
 
+BANDS = 1_000
+
+
+def _array_of(numbers: Iterable[float], kind: str) -> Column:
+    """One text literal, folded to an array by the optimizer, instead of a JVM call per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0) -> DataFrame:
     """Add the bigint column `name`, running from `after + 1` without gaps.
@@ -31,9 +40,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    # One text literal, folded to an array by the optimizer, instead of a JVM call per partition.
-    first_numbers = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return placed.withColumn(name, first_numbers[partition] + F.col(name) % (1 << _ROW_BITS))
+    return placed.withColumn(name, _array_of(starts, "bigint")[partition] + F.col(name) % (1 << _ROW_BITS))
 
 
 def running_totals(
@@ -79,6 +86,14 @@ def running_totals(
     return lookup(placed, F.broadcast(carried), piece).withColumns(totals).drop(*piece, "_pieces")
 
 
+def with_band(rows: DataFrame, column: str, name: str, bands: int = BANDS) -> DataFrame:
+    """Add `name`, which cuts the rows into about equally large bands that rise with a numeric `column`."""
+    shares = [number / bands for number in range(1, bands)]
+    estimate = F.percentile_approx(F.col(column).cast("double"), _array_of(shares, "double"), 2 * bands)
+    bounds = sorted(set(rows.agg(estimate).first()[0] or [0.0]))
+    return Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name).transform(rows)
+
+
 def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct `value`, placing it among the group's rows, nulls lowest.
 

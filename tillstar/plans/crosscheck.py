@@ -154,6 +154,19 @@ PUBLISHED_HEADLINES = " UNION ALL ".join(
     ]
 )
 
+_REPORTS = {
+    "report_product_sales": TOP_PRODUCTS,
+    "report_customer_sales": TOP_CUSTOMERS,
+    "report_time_sales": SALES_BY_MONTH,
+    "report_store_sales": TOP_STORES,
+    "report_supplier_sales": TOP_SUPPLIERS,
+    "report_product_quality": PRODUCT_QUALITY,
+}
+
+REPORT_SIZES = " UNION ALL ".join(
+    f"SELECT '{table}' AS report_name, count(*) AS row_count FROM ({rows})" for table, rows in _REPORTS.items()
+)
+
 PRODUCT_CATALOGUE = """
 SELECT product_key, product_name, product_description, product_rating, count(*) AS orders_count
 FROM mart_sales LEFT JOIN mart_products USING (product_key)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillstar.errors import MissingColumns, require_equal_counts
 from tillstar.jobs import job
 from tillstar.operators.cleansing import type_sales
+from tillstar.operators.headers import refusals
 from tillstar.schema import RAW_COLUMNS, RAW_TABLE, require_columns
 from tillstar.session import concurrently
-from tillstar.sources.csv_exports import read_exports, write_exports
+from tillstar.sources.csv_exports import read_exports, write_exports, zero_byte_exports
 from tillstar.sources.stores import Location, open_target, open_warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -55,14 +56,15 @@ def load_csv_to_raw(
     A file whose header does not name every landing column exactly once gives no rows and is listed in
     `refused_exports`. With `strict`, such a file stops the job before anything is written.
     """
-    exports = read_exports(spark, source)
-    if strict and (problems := _describe_refusals(exports.refused())):
+    exports, empty = concurrently(spark, lambda: read_exports(spark, source), lambda: zero_byte_exports(spark, source))
+    refused = refusals(exports.headers.unionByName(empty))
+    if strict and (problems := _describe_refusals(refused)):
         raise MissingColumns(f"exports refused:\n{problems}")
 
     with open_target(spark, target).load() as load:
 
         def report_refusals() -> None:
-            if problems := _describe_refusals(load.replace(REFUSED_TABLE, exports.refused())):
+            if problems := _describe_refusals(load.replace(REFUSED_TABLE, refused)):
                 log.warning("exports refused and listed in %s:\n%s", REFUSED_TABLE, problems)
 
         rows = exports.rows().drop("file_name")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +48,27 @@ def store_report(load: Load | TableLoad, report: Report, rows: DataFrame) -> Dat
     return stored
 
 
-def write_reports(spark: SparkSession, source: Location, target: Location | None) -> None:
-    """Replace all six report tables in one load."""
-    star = Star(spark, source)
+def for_each_report(star: Star, publish: Callable[[Report, DataFrame], Any]) -> list[Any]:
+    """Hand the rows of all six reports to `publish`, side by side, and return what it returned."""
     sales = star.sales
-    with open_target(spark, target).load() as load:
 
-        def publish(report: Report, totals: DataFrame) -> None:
-            store_report(load, report, report.build(star, totals))
+    def publish_one(report: Report, totals: DataFrame) -> Any:
+        return publish(report, report.build(star, totals))
+
+    def publish_together(group: tuple[Report, ...]) -> list[Any]:
+        totals = sum_sales(sales, sorted({key for report in group for key in report.grain}))
+        if len(group) > 1:
+            totals = materialize(totals)
+        return concurrently(sales.sparkSession, *(partial(publish_one, report, totals) for report in group))
 
-        def publish_together(group: tuple[Report, ...]) -> None:
-            totals = sum_sales(sales, sorted({key for report in group for key in report.grain}))
-            if len(group) > 1:
-                totals = materialize(totals)
-            concurrently(spark, *(partial(publish, report, totals) for report in group))
+    groups = concurrently(sales.sparkSession, *(partial(publish_together, group) for group in _SHARED_SCANS))
+    return list(chain.from_iterable(groups))
 
-        concurrently(spark, *(partial(publish_together, group) for group in _SHARED_SCANS))
+
+def write_reports(spark: SparkSession, source: Location, target: Location | None) -> None:
+    """Replace all six report tables in one load."""
+    with open_target(spark, target).load() as load:
+        for_each_report(Star(spark, source), partial(store_report, load))
 
 
 def _headline_figures(report: Report, stored: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def _leaders(star: Star, totals: DataFrame, dimension: Dimension, labels: tuple[
     """
     best = totals.orderBy(total_amount().desc_nulls_last(), dimension.key).limit(count).toArrow()
     members = star.dimension(dimension).where(F.col(dimension.key).isin(best[dimension.key].to_pylist()))
-    return totals.sparkSession.createDataFrame(best).join(
-        F.broadcast(members.select(dimension.key, *labels)), dimension.key, "left"
-    )
+    leaders = totals.sparkSession.createDataFrame(best).coalesce(1)
+    return leaders.join(F.broadcast(members.select(dimension.key, *labels)), dimension.key, "left")
 
 
 def top_products(star: Star, totals: DataFrame) -> DataFrame:

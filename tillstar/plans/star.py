@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import require_equal_counts
+from tillstar.functions import bitmaps
 from tillstar.functions.calendar import date_key
+from tillstar.functions.money import or_zero
 from tillstar.jobs import job
 from tillstar.operators.cleansing import typed
 from tillstar.operators.dimensions import (
@@ -108,13 +110,20 @@ def summarize_star(star: Star) -> DataFrame:
             F.sum(F.when(own_key.isNotNull(), F.col("sales")).otherwise(0)).alias("linked_sales"),
         )
     )
-    fact = star.sales.agg(
-        F.lit(FACT_TABLE).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("sale_key").alias("distinct_keys"),
+    # Counting distinct keys in bitmaps shuffles one row for every 64 sales.
+    words = star.sales.groupBy(bitmaps.word_of("sale_key")).agg(
+        F.count("*").alias("sales"),
+        bitmaps.bits_of("sale_key").alias("bits"),
         F.min("sale_key").alias("min_key"),
         F.max("sale_key").alias("max_key"),
-        F.count("*").alias("linked_sales"),
+    )
+    fact = words.agg(
+        F.lit(FACT_TABLE).alias("table_name"),
+        or_zero(F.sum("sales")).alias("row_count"),
+        or_zero(F.sum(F.bit_count("bits"))).alias("distinct_keys"),
+        F.min("min_key").alias("min_key"),
+        F.max("max_key").alias("max_key"),
+        or_zero(F.sum("sales")).alias("linked_sales"),
     )
     return union_all([dimensions, fact])
 

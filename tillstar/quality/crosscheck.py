@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from tillstar.functions.crosscheck import DATED_SALES, EXPORTS, LANDED, SALES, cents, listed, parse, units
+from tillstar.functions.crosscheck import (
+    ACCEPTED_ROWS,
+    DATED_SALES,
+    EXPORTS,
+    LANDED,
+    SALES,
+    cents,
+    listed,
+    parse,
+    units,
+)
 from tillstar.functions.parsing import PARSED_COLUMNS
 from tillstar.schema import CUSTOMERS, DIMENSIONS, PRODUCTS, RAW_COLUMNS, RAW_TYPES, SELLERS, Dimension
 
@@ -137,3 +147,8 @@ WITH RECURSIVE uses AS (
 )
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT sale_customer_id, min(reached) AS cluster_id FROM reach GROUP BY ALL)"""
+
+RESENT_EXPORTS = f"""
+SELECT file_name, min(file_name) OVER (PARTITION BY contents) AS original_file, len(contents) AS records_count
+FROM (SELECT file_name, list_sort(list([{listed(RAW_COLUMNS)}])) AS contents FROM {ACCEPTED_ROWS} GROUP BY ALL)
+QUALIFY file_name != original_file"""

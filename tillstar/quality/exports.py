@@ -1,41 +1,64 @@
-"""Check till exports before they are loaded, from a table with one row per file."""
+"""Check till exports before they are loaded.
+
+The source of these jobs is the drop folder itself, or a store that archives the files in `csv_files`.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import data_records, header_names, header_record, written_fields
+from tillstar.functions.csv_text import written_fields
+from tillstar.functions.text import fingerprint
 from tillstar.jobs import job
 from tillstar.operators.headers import audit_headers
-from tillstar.sources.csv_exports import SUFFIX
-from tillstar.sources.stores import Location, read_table
+from tillstar.operators.joins import lookup
+from tillstar.schema import RAW_COLUMNS
+from tillstar.session import materialize
+from tillstar.sources.csv_exports import Exports, archived_exports, read_exports, zero_byte_exports
+from tillstar.sources.stores import Location, open_store
+from tillstar.sources.warehouse import Warehouse
 
 ARCHIVE_TABLE = "csv_files"
 
 
-def _exports(spark: SparkSession, source: Location) -> DataFrame:
-    files = read_table(spark, source, ARCHIVE_TABLE).where(F.col("file_name").endswith(SUFFIX))
-    return files.withColumn("names", header_names(header_record(F.col("content"))))
+def _open_exports(spark: SparkSession, source: Location) -> Exports:
+    store = open_store(spark, source)
+    if not isinstance(store, Warehouse) or store.exists(ARCHIVE_TABLE):
+        return archived_exports(store.read(ARCHIVE_TABLE))
+    exports = read_exports(spark, store.root.uri)
+    return replace(exports, headers=exports.headers.unionByName(zero_byte_exports(spark, store.root.uri)))
 
 
 @job
 def csv_header_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Per export: which landing columns its header lacks, which it adds, and whether it would load."""
-    return audit_headers(_exports(spark, source))
+    return audit_headers(_open_exports(spark, source).headers)
 
 
 @job
 def csv_ragged_records(spark: SparkSession, source: Location) -> DataFrame:
     """The records with more or fewer fields than their header, which a load would cut or fill."""
-    records = _exports(spark, source).withColumn("expected_fields", F.size("names")).select(
-        "file_name",
-        "expected_fields",
-        F.posexplode(data_records(F.col("content"))).alias("index", "record"),
+    return (
+        _open_exports(spark, source)
+        .records(lambda files: files.withColumn("expected_fields", F.size("names")).drop("names"))
+        .withColumn("found_fields", F.size(written_fields(F.col("record"))))
+        .where("found_fields != expected_fields")
+        .select("file_name", "record_no", "expected_fields", "found_fields")
     )
-    return records.select(
-        "file_name",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        "expected_fields",
-        F.size(written_fields(F.col("record"))).alias("found_fields"),
-    ).where("found_fields != expected_fields")
+
+
+@job
+def resent_exports(spark: SparkSession, source: Location) -> DataFrame:
+    """The exports that would land the very same rows as another one, and so count its sales twice.
+
+    Order of records and columns, quoting and line ends do not matter. Among equal files, the first by
+    name is the `original_file` and all others are listed.
+    """
+    per_file = _open_exports(spark, source).rows().groupBy("file_name")
+    files = materialize(per_file.agg(F.count("*").alias("records_count"), fingerprint(RAW_COLUMNS).alias("contents")))
+    originals = files.groupBy("contents").agg(F.min("file_name").alias("original_file"))
+    copies = lookup(files, originals, ["contents"]).where("file_name != original_file")
+    return copies.select("file_name", "original_file", "records_count")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import require_equal_counts
 from tillstar.functions.parsing import PARSED_COLUMNS, PARSERS, parsed
 from tillstar.jobs import job
-from tillstar.operators.cleansing import type_sales, typed
+from tillstar.operators.cleansing import TYPED_COLUMNS, typed
 from tillstar.operators.joins import union_all
 from tillstar.schema import CUSTOMERS, PRODUCTS, RAW_COLUMNS, RAW_TABLE, RAW_TYPES, SELLERS, Dimension
 from tillstar.session import concurrently
@@ -25,12 +25,14 @@ ACCEPTED_TABLE = "accepted_sales"
 DISTINCT_TABLE = "distinct_raw_sales"
 
 
-def _is_unreadable(column_name: Column, text: Column) -> Column:
+def _is_unreadable() -> Column:
+    """Whether a `text` cannot be read as the type of the landing column in `column_name`."""
+
     def as_kind(kind: str) -> Column:
         columns = [name for name in PARSED_COLUMNS if RAW_TYPES[name] == kind]
-        return column_name.isin(columns) & PARSERS[kind](text).isNull()
+        return F.col("column_name").isin(columns) & PARSERS[kind]("text").isNull()
 
-    return text.isNotNull() & reduce(or_, map(as_kind, PARSERS))
+    return F.isnotnull("text") & reduce(or_, map(as_kind, PARSERS))
 
 
 @job
@@ -52,26 +54,33 @@ def raw_column_profile(spark: SparkSession, source: Location) -> DataFrame:
         rows_where(F.trim(text) == "").alias("blank_count"),
         F.count(text).alias("distinct_count"),
         F.max(F.length(text)).alias("max_length"),
-        rows_where(_is_unreadable(F.col("column_name"), text)).alias("unreadable_count"),
+        rows_where(_is_unreadable()).alias("unreadable_count"),
     )
 
 
-def with_bad_columns(raw: DataFrame) -> DataFrame:
-    """Add `bad_columns`, the comma-separated names of a row's unreadable numbers and dates."""
-    faults = [F.when(F.isnotnull(name) & F.isnull(parsed(name)), name) for name in PARSED_COLUMNS]
-    return raw.select(*RAW_COLUMNS, F.concat_ws(",", *faults).alias("bad_columns"))
+def split_by_readability(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with unreadable numbers or dates, as text and with their `bad_columns`, and all others typed."""
+    values = {f"{name}_value": parsed(name) for name in PARSED_COLUMNS}
+    faults = ", ".join(f"if({name} IS NOT NULL AND {name}_value IS NULL, '{name}', NULL)" for name in PARSED_COLUMNS)
+    # Spark pushes no filter past the row id, which spares it from parsing every value a second time.
+    checked = raw.withColumns({**values, "raw_row_id": F.monotonically_increasing_id()}).withColumn(
+        "bad_columns", F.expr(f"concat_ws(',', {faults})")
+    )
+    typed_columns = [f"{name}_value AS {name}" if name in TYPED_COLUMNS else name for name in RAW_COLUMNS]
+    return (
+        checked.where("bad_columns != ''").select(*RAW_COLUMNS, "bad_columns"),
+        checked.where("bad_columns = ''").selectExpr(*typed_columns, "raw_row_id", "id_value AS source_id"),
+    )
 
 
 @job
 def quarantine_bad_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Split the landing rows into typed `accepted_sales` and `quarantined_sales`, and return the latter."""
     raw = read_table(spark, source, RAW_TABLE)
-    checked = with_bad_columns(raw)
+    unreadable, readable = split_by_readability(raw)
     with open_target(spark, target).load() as load:
         quarantined, accepted = concurrently(
-            spark,
-            lambda: load.replace(QUARANTINE_TABLE, checked.where("bad_columns != ''")),
-            lambda: load.replace(ACCEPTED_TABLE, type_sales(checked.where("bad_columns = ''"))),
+            spark, lambda: load.replace(QUARANTINE_TABLE, unreadable), lambda: load.replace(ACCEPTED_TABLE, readable)
         )
         bad, good, landed = concurrently(spark, quarantined.count, accepted.count, raw.count)
         require_equal_counts(f"{QUARANTINE_TABLE} and {ACCEPTED_TABLE}", bad + good, landed)

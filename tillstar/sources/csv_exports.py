@@ -4,38 +4,73 @@
 swapped columns would land its values in the wrong places. With quoted line breaks it also cannot split
 a file, and expects one kind of line end in it. Here files are therefore cut into records first, and
 Spark's CSV parser gets each record with its fields in landing order.
+
+As everywhere in Spark, files whose names begin with a dot or an underscore are hidden.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import data_records, header_names, header_record
-from tillstar.operators.headers import audit_headers, landing_rows, with_positions
+from tillstar.operators.csv_lines import records_of_lines
+from tillstar.operators.headers import landing_rows, with_positions
 from tillstar.operators.joins import lookup, union_all
 from tillstar.schema import RAW_COLUMNS
-from tillstar.session import stage
+from tillstar.session import materialize
 
 SUFFIX = ".csv"
 
 # A file up to this size is read by one task, without a shuffle; a larger one is read in parallel splits.
 SMALL_FILE_BYTES = 32 << 20
 
-# Quoted text of this length is taken for a quote that was never closed.
-LONGEST_FIELD_BYTES = 16 << 20
-
-# Up to this many large files are picked by name, which keeps a scan from opening any others.
-_PICKED_BY_NAME = 10_000
+# Spark gives a task only some thirty files, however small; they are packed up to this size instead.
+TASK_BYTES = 128 << 20
 
 _ONLY_EXPORTS = {"pathGlobFilter": f"*{SUFFIX}"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+@dataclass(frozen=True)
+class Exports:
+    """A set of exports. Every frame has the column `file_name`.
+
+    `headers` holds the header `names` of all files, `texts` the `content` of the small ones, and
+    `large_records` the data records of the large ones, if there are any.
+    """
+
+    headers: DataFrame
+    texts: DataFrame
+    large_records: DataFrame | None = None
+
+    def records(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every data `record` with its `record_no` from 1 and with what `describe` says about its file.
+
+        `describe` turns the column `names` into columns of its own, once per file, and may filter files.
+        """
+        numbered = F.posexplode(data_records(F.col("content"))).alias("record_no", "record")
+        small = describe(_with_names(self.texts)).select("*", numbered).drop("content")
+        small = small.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        if self.large_records is None:
+            return small
+        return small.unionByName(lookup(self.large_records, describe(self.headers), ["file_name"], "inner"))
+
+    def rows(self) -> DataFrame:
+        """`file_name` and the landing columns of every data record in the accepted files."""
+        return landing_rows(self.records(with_positions))
+
+
+def _with_names(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("names", header_names(header_record(F.col("content"))))
+
+
 def _file_name() -> Column:
     """The name of the file that a row comes from, without URL escapes."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -56,114 +91,70 @@ def _with_small_contents(files: DataFrame) -> DataFrame:
     return union_all([small, files.where(_is_large()).select(name)])
 
 
-def _odd_lines_before(lines: DataFrame) -> DataFrame:
-    """Per file and split, the number of `odd` lines in the splits before it, as `carried`."""
-    splits = lines.groupBy("file_name", "split").agg(
-        F.sum("odd").alias("odd"), F.sum(F.octet_length("line")).alias("bytes")
+def _read_lines(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
+    text = spark.read.text(str(folder), lineSep="\n", **_ONLY_EXPORTS).where(is_wanted)
+    return text.select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
-    carried = F.sum("odd").over(Window.partitionBy("file_name").orderBy("split")) - F.col("odd")
-    is_runaway = (carried % 2 == 1) & (F.col("odd") == 0) & (F.col("bytes") > LONGEST_FIELD_BYTES)
-    failure = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
-    return splits.select("file_name", "split", F.when(is_runaway, failure).otherwise(carried).alias("carried"))
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together again where a quoted line break parted a record.
+def _open(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> Exports:
+    """Read the headers of `files`. `lines_of` reads the lines of the large ones among them."""
+    sized = _with_names(files).select("file_name", "names", F.octet_length("content").alias("bytes"))
+    index = materialize(sized.hint("rebalance"))
+    small_bytes, large_files = index.selectExpr("coalesce(sum(bytes), 0)", "count_if(bytes IS NULL)").first()
 
-    A line with an odd number of quotes opens or closes such a record, so counting those lines, first
-    per split and then within it, tells every line which record it belongs to.
-    """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = lines.withColumn("odd", quotes % 2)
-    within_split = F.sum("odd").over(Window.partitionBy("file_name", "split").orderBy("line_no"))
-    counted = lines.join(_odd_lines_before(lines), ["file_name", "split"]).withColumns(
-        {"odd_so_far": F.col("carried") + within_split, "place": F.struct("split", "line_no")}
-    )
-    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
-    rejoined = (
-        counted.where(~is_whole)
-        .groupBy("file_name", F.expr("(odd_so_far + 1) DIV 2"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
-        .select("file_name", F.col("parts")[0]["place"].alias("place"), F.array_join("parts.line", "\n").alias("line"))
-    )
-    return (
-        union_all([counted.where(is_whole), rejoined])
-        .select("file_name", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where("record != ''")
-    )
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(small_bytes / TASK_BYTES))
+    texts = files.where("content IS NOT NULL").coalesce(tasks)
+    headers = index.where("bytes IS NOT NULL").drop("bytes")
+    if not large_files:
+        return Exports(headers, texts)
 
+    records = records_of_lines(lines_of(index.where("bytes IS NULL").select("file_name")))
+    first_records = records.where("record_no = 0").selectExpr("file_name", "record AS content")
+    large_headers = materialize(_with_names(first_records).drop("content"))
+    return Exports(headers.unionByName(large_headers), texts, records.where("record_no > 0"))
 
-class Exports:
-    """Some or all exports of `folder`. Their headers are read at once, their records on demand.
 
-    `files` is what `read_exports` lists or what one micro-batch of `watch_exports` holds. As everywhere
-    in Spark, files whose names begin with a dot or an underscore are hidden.
-    """
+def read_exports(spark: SparkSession, folder: str) -> Exports:
+    """The exports that are in `folder` now, apart from `zero_byte_exports`."""
+    files = _with_small_contents(_list_files(spark, folder))
+    return _open(files, lambda _: _read_lines(spark, folder, _is_large()))
 
-    def __init__(self, files: DataFrame, folder: str):
-        self._spark = files.sparkSession
-        self._folder = str(folder)
-        self._files = files.withColumns(
-            {"is_large": F.isnull("content"), "names": header_names(header_record(F.col("content")))}
-        )
-        self._headers = stage(self._files.drop("content"))
-        self._large_lines = self._read_lines(self._headers.where("is_large").select("file_name"))
-        if self._large_lines is not None:
-            first_records = _records_of_lines(self._large_lines.where("split = 0")).groupBy("file_name")
-            names = header_names(F.min_by("record", "place"))
-            self._large_headers = stage(first_records.agg(F.min("place").alias("header_place"), names.alias("names")))
 
-    def rows(self) -> DataFrame:
-        """`file_name` and the landing columns of every data record in the accepted files."""
-        record = F.explode(data_records(F.col("content"))).alias("record")
-        records = [with_positions(self._files.where("NOT is_large")).select("file_name", "positions", record)]
-        if self._large_lines is not None:
-            layouts = with_positions(self._large_headers)
-            accepted = lookup(_records_of_lines(self._large_lines), layouts, ["file_name"], "inner")
-            records.append(accepted.where("place > header_place"))
-        return landing_rows(union_all(records))
-
-    def refused(self) -> DataFrame:
-        """The header audit of the files that are not accepted, and of all in the folder that are zero bytes long."""
-        headers = [self._headers.where("NOT is_large"), self._empty_files()]
-        if self._large_lines is not None:
-            headers.append(self._large_headers)
-        return audit_headers(union_all(headers)).where("NOT accepted").drop("accepted", "in_order")
-
-    def _empty_files(self) -> DataFrame:
-        """Scans skip files of zero bytes, so these are the ones that are listed but not scanned."""
-        files = _list_files(self._spark, self._folder)
-        names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
-        scanned = files.select(_file_name().alias("file_name"))
-        return listed.join(scanned, "file_name", "anti").withColumn("names", F.array())
-
-    def _read_lines(self, large_files: DataFrame) -> DataFrame | None:
-        names = [row.file_name for row in large_files.take(_PICKED_BY_NAME + 1)]
-        if not names:
-            return None
-        text = self._spark.read.text(self._folder, lineSep="\n", **_ONLY_EXPORTS)
-        lines = text.where(_is_large()).select(
-            _file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
-        )
-        line_no = F.monotonically_increasing_id()
-        if len(names) <= _PICKED_BY_NAME:
-            return lines.where(F.col("file_name").isin(names)).withColumn("line_no", line_no)
-        return lookup(lines.withColumn("line_no", line_no), large_files, ["file_name"], "semi")
+def zero_byte_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty header `names` of the files in `folder` that are listed, but too short for Spark to scan."""
+    files = _list_files(spark, folder)
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    scanned = files.select(_file_name().alias("file_name")).coalesce(spark.sparkContext.defaultParallelism)
+    return listed.join(scanned, "file_name", "anti").withColumn("names", F.array().cast("array<string>"))
 
 
-def read_exports(spark: SparkSession, folder: str) -> Exports:
-    """All exports that are in `folder` now."""
-    return Exports(_with_small_contents(_list_files(spark, folder)), folder)
+def archived_exports(archive: DataFrame) -> Exports:
+    """The exports in a table that keeps each file as a row of `file_name` and `content`."""
+    texts = archive.where(F.col("file_name").endswith(SUFFIX)).select("file_name", "content")
+    return Exports(_with_names(texts).drop("content"), texts)
 
 
-def watch_exports(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
-    """The exports that arrive in `folder` as a stream, each once. `options` are those of Spark's file source."""
-    return _with_small_contents(
-        spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS, **options)
-    )
+def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that arrive in `folder`, each once. `arrived_exports` reads its batches."""
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_small_contents(files.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS))
+
+
+def arrived_exports(batch: DataFrame, folder: str) -> Exports:
+    """The exports in one micro-batch of `watch_exports`."""
+
+    def lines_of(large_files: DataFrame) -> DataFrame:
+        # No more names than a batch has files.
+        names = [row.file_name for row in large_files.collect()]
+        return _read_lines(batch.sparkSession, folder, _file_name().isin(names))
+
+    return _open(batch, lines_of)
 
 
 def write_exports(rows: DataFrame, folder: str, records_per_file: int = 20_000) -> None:

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillstar.errors import ConfigurationError, MissingTable
+from tillstar.errors import ConfigurationError, MissingTable, require_equal_counts
+from tillstar.session import materialize
 from tillstar.sources.tables import TableStore
 
 CONNECTIONS = 8
+WRITE_ATTEMPTS = 3
 
 # Added to a table without any integer column, so that it can be read in slices; hidden on reading.
 _ROW_ID = "load_row_id"
@@ -52,12 +54,28 @@ class Database(TableStore):
         slices = [f"{slice_number} = {number}" for number in range(self._connections)]
         return self._open(table, slices).drop(_ROW_ID)
 
-    def write(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Write `rows` in one of Spark's save modes, with one transaction per connection."""
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Recreate a table from `rows`, which are computed before the old table is dropped.
+
+        Each task writes in one transaction. One that is lost right after its commit is run again and
+        doubles its rows; the database's own count shows that, and the table is then written anew.
+        """
         if _first_integer_column(rows) is None:
             rows = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
-        # A shuffle, unlike `coalesce`, lets the work ahead of the write use the whole cluster.
-        rows.repartition(self._connections).write.jdbc(self._url, table, mode, self._options)
+        computed = materialize(rows)
+        expected = computed.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(table, computed, "overwrite")
+            stored = self._open(f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0]
+            if stored == expected:
+                break
+        require_equal_counts(table, stored, expected)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, "append")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        rows.coalesce(self._connections).write.jdbc(self._url, table, mode, self._options)
 
     def _open(self, table: str, slices: list[str] | None = None) -> DataFrame:
         try:

@@ -2,100 +2,99 @@
 
 from __future__ import annotations
 
+import logging
 import urllib.request
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillstar.errors import MissingTable
 from tillstar.session import materialize
-from tillstar.sources.files import Folder
+from tillstar.sources.files import Folder, put_file
+
+log = logging.getLogger(__name__)
 
 BATCH_ROWS = 50_000
 BATCH_BYTES = 16 << 20
 
+# Takes the id and the body of one batch. A retry repeats both and must add no row.
+Send = Callable[[str, bytes], None]
 
-class Receiver(Protocol):
-    """The target of a delivery. It is pickled after `reset` and sent to the tasks."""
-
-    def reset(self, spark: SparkSession) -> None:
-        """Make the target empty. Called once, before any batch."""
-
-    def send(self, batch_id: str, body: bytes) -> None:
-        """Take one batch. A retry repeats the id with the same body and must add no row."""
 
+class Receiver(Protocol):
+    """The target of deliveries."""
 
-def put_file(folder_uri: str, name: str, body: bytes) -> None:
-    """Write a file from within a task, so that it appears whole and a retry only replaces it."""
-    if folder_uri.startswith("file:"):
-        system, folder = LocalFileSystem(), folder_uri.removeprefix("file:")
-    else:
-        system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft) as stream:
-        stream.write(body)
-    system.move(draft, f"{folder}/{name}")
+    def recreate(self, table: str, schema: StructType) -> Send:
+        """Make `table` an empty table with these columns, and return the function that tasks send batches with."""
 
 
 class FolderReceiver:
     """Keeps each batch as a file on shared storage. Every delivery starts a new, empty subfolder."""
 
-    def __init__(self, folder: str):
-        self._folder = str(folder)
-        self._delivery_uri = ""
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._root = Folder(spark, folder)
+
+    def recreate(self, table: str, schema: StructType) -> Send:
+        previous = int((self._latest(table) or "0").rpartition("-")[2])
+        delivery = f"{table}/delivery-{previous + 1:08d}"
+        self._root.create_text(f"{delivery}/_schema.json", schema.json())
+        uri = self._root / delivery
+        return lambda batch_id, body: put_file(uri, f"{batch_id}.jsonl", body)
 
-    def reset(self, spark: SparkSession) -> None:
-        root = Folder(spark, self._folder)
-        latest = root.find_last("delivery-*") or "delivery-0"
-        delivery = f"delivery-{int(latest.removeprefix('delivery-')) + 1:08d}"
-        root.create_text(f"{delivery}/_STARTED", "")
-        self._delivery_uri = root / delivery
+    def lines(self, table: str) -> DataFrame:
+        """What the receiver holds of a table: the lines of its latest delivery, as `json_row`."""
+        if (delivery := self._latest(table)) is None:
+            raise MissingTable(f"no delivery of {table} in {self._root.uri}")
+        return self._spark.read.text(self._root / delivery).toDF("json_row")
 
-    def send(self, batch_id: str, body: bytes) -> None:
-        put_file(self._delivery_uri, f"{batch_id}.jsonl", body)
+    def _latest(self, table: str) -> str | None:
+        return self._root.find_last(f"{table}/delivery-*")
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """What the receiver holds: the lines of the latest delivery, as `json_row`."""
-        root = Folder(spark, self._folder)
-        return spark.read.text(root / root.find_last("delivery-*")).toDF("json_row")
 
+def _column_definition(column: StructField) -> str:
+    kind = "VARCHAR" if isinstance(column.dataType, StringType) else column.dataType.simpleString().upper()
+    return f"{column.name} {kind} {'NULL' if column.nullable else 'NOT NULL'}"
 
+
+@dataclass(frozen=True)
 class HttpReceiver:
-    """Posts each batch to `load_url`, after one empty post to each of `reset_urls`.
+    """Posts each of `statements` to `statement_url` to recreate a table, and then its batches to `load_url`.
 
-    The batch id is sent as the `Idempotency-Key` header and takes the place of `{batch_id}` in the
-    URL, for servers that expect their deduplication token there. Credentials go in `headers`.
+    `{table}` is filled in everywhere, and `{columns}` in statements with the SQL column definitions. The
+    batch id is sent as the `Idempotency-Key` header and takes the place of `{batch_id}` in `load_url`,
+    for servers that expect their deduplication token there. Credentials go in `headers`.
     """
 
-    def __init__(
-        self,
-        load_url: str,
-        reset_urls: Sequence[str] = (),
-        headers: Mapping[str, str] | None = None,
-        timeout_seconds: float = 300,
-    ):
-        self._load_url = load_url
-        self._reset_urls = tuple(reset_urls)
-        self._headers = dict(headers or {})
-        self._timeout_seconds = timeout_seconds
+    load_url: str
+    statement_url: str
+    statements: Sequence[str] = ("DROP TABLE IF EXISTS {table}", "CREATE TABLE {table} ({columns})")
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    timeout_seconds: float = 300
+
+    def recreate(self, table: str, schema: StructType) -> Send:
+        columns = ", ".join(map(_column_definition, schema))
+        for statement in self.statements:
+            text = statement.format(table=table, columns=columns)
+            self.post(self.statement_url.format(table=table), text.encode(), {"Content-Type": "text/plain"})
 
-    def reset(self, spark: SparkSession) -> None:
-        for url in self._reset_urls:
-            self._post(url, b"", {})
+        def send(batch_id: str, body: bytes) -> None:
+            headers = {"Content-Type": "application/x-ndjson", "Idempotency-Key": batch_id}
+            self.post(self.load_url.format(table=table, batch_id=batch_id), body, headers)
 
-    def send(self, batch_id: str, body: bytes) -> None:
-        headers = {"Content-Type": "application/x-ndjson", "Idempotency-Key": batch_id}
-        self._post(self._load_url.replace("{batch_id}", batch_id), body, headers)
+        return send
 
-    def _post(self, url: str, body: bytes, headers: dict[str, str]) -> None:
-        request = urllib.request.Request(url, body, self._headers | headers)
-        urllib.request.urlopen(request, timeout=self._timeout_seconds).close()
+    def post(self, url: str, body: bytes, headers: Mapping[str, str]) -> None:
+        """One request. Any answer but success raises, which makes Spark run the task again."""
+        request = urllib.request.Request(url, body, {**headers, **self.headers})
+        urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
 def encode_json_rows(rows: DataFrame) -> DataFrame:
@@ -116,22 +115,26 @@ def cut_batches(lines: Iterable[bytes], max_rows: int, max_bytes: int) -> Iterat
         yield batch
 
 
-def deliver(rows: DataFrame, receiver: Receiver, max_rows: int = BATCH_ROWS, max_bytes: int = BATCH_BYTES) -> int:
-    """Replace what `receiver` holds by `rows`, sent from all tasks at once, and return their number.
+def deliver(
+    rows: DataFrame, receiver: Receiver, table: str, max_rows: int = BATCH_ROWS, max_bytes: int = BATCH_BYTES
+) -> int:
+    """Replace a table of `receiver` by `rows`, sent from all tasks at once, and return their number.
 
-    The lines are checkpointed first. So the target is emptied only once the rows are known to exist,
+    The lines are checkpointed first. So the table is emptied only once the rows are known to exist,
     and a task that is run again cuts the very same batches under the very same ids.
     """
     line = F.concat("json_row", F.lit("\n")).cast("binary").alias("line")
     lines = materialize(encode_json_rows(rows).select(line))
     delivery = uuid.uuid4().hex
-    receiver.reset(rows.sparkSession)
+    send = receiver.recreate(table, rows.schema)
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         texts = (text for chunk in chunks for text in chunk.column(0).to_pylist())
         for number, batch in enumerate(cut_batches(texts, max_rows, max_bytes)):
-            receiver.send(f"{delivery}-{partition:06d}-{number:06d}", b"".join(batch))
+            send(f"{delivery}-{partition:06d}-{number:06d}", b"".join(batch))
             yield pa.record_batch({"sent": [len(batch)]})
 
-    return lines.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    sent = lines.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    log.info("%s: %d rows delivered", table, sent)
+    return sent

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.joins import lookup
 from tillstar.schema import DATES, FACT_TABLE, Dimension
 from tillstar.sources.stores import Location, open_store
 
@@ -39,9 +38,11 @@ class Star:
         return self._dimensions[dimension]
 
     def describe(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
-        """Add attributes to rows that carry the dimension's key; null where the key has no row."""
-        members = self.dimension(dimension).select(dimension.key, *attributes)
-        return lookup(rows, members.where(f"{dimension.key} IS NOT NULL"), [dimension.key])
+        """Add attributes to rows that carry the dimension's key; null where the key has no row.
+
+        Spark broadcasts the dimension if its size allows, and otherwise splits the partition of a hot key.
+        """
+        return rows.join(self.dimension(dimension).select(dimension.key, *attributes), dimension.key, "left")
 
     def dated(self, rows: DataFrame) -> DataFrame:
         """The rows whose date key stands for a known day, with that day as `sale_date`."""

@@ -29,8 +29,12 @@ class TableStore(ABC):
         """A whole table. Raises `MissingTable` if there is none."""
 
     @abstractmethod
-    def write(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Write `rows` in one of Spark's save modes."""
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table, with their columns and no others."""
+
+    @abstractmethod
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to a table, creating it if need be."""
 
     def exists(self, table: str) -> bool:
         try:
@@ -58,7 +62,7 @@ class TableStore(ABC):
                 "SELECT unix_micros(now()) AS recorded_at, :name AS mark, :value AS value",
                 {"name": name, "value": json.dumps(value)},
             )
-            self.write(MARKS_TABLE, row, "append")
+            self.append(MARKS_TABLE, row)
 
 
 class TableLoad:
@@ -70,7 +74,7 @@ class TableLoad:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, with their columns and no others, and return them as stored."""
-        self._store.write(table, rows, "overwrite")
+        self._store.overwrite(table, rows)
         return self._store.read(table)
 
     def mark(self, name: str, value: Any) -> None:
@@ -93,5 +97,8 @@ class Catalog(TableStore):
             raise MissingTable(f"no table {self._prefix}{table} in the catalog")
         return self.spark.table(self._prefix + table)
 
-    def write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).saveAsTable(self._prefix + table)
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self._prefix + table, mode="overwrite")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self._prefix + table, mode="append")

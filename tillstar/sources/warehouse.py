@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -95,10 +96,12 @@ class Warehouse:
         self._manifest = manifest
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        partition_by = self._manifest["tables"][table]["partition_by"]
-        with self.load() as load:
-            load.replace(table, self.read(table), partition_by)
+        """Rewrite those partitions of a table, or all of an unpartitioned one, that lie in several folders."""
+        scattered = [name for name, count in Counter(map(_partition_of, self.folders(table))).items() if count > 1]
+        if scattered:
+            partition_by = self._manifest["tables"][table]["partition_by"]
+            with self.load() as load:
+                load.replace_partitions(table, self.read(table, scattered), partition_by, scattered)
 
 
 class Load:
@@ -128,7 +131,7 @@ class Load:
         return _scan(self._spark, self._root, {**entry, "folders": written})
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[str]
+        self, table: str, rows: DataFrame, partition_by: str | None, partitions: Collection[str]
     ) -> DataFrame:
         """Put `rows` in the place of the named partitions, leaving all others untouched."""
         if entry := self._tables.get(table):

@@ -64,6 +64,7 @@ WITH booked AS (
     SELECT * REPLACE (coalesce(sale_date, sent_at::DATE) AS sale_date), max(sent_at) OVER () AS clock FROM {_MESSAGES}
 )
 SELECT sale_date, store_name, store_city,
-    CASE WHEN sent_at >= sale_date + 2 THEN 'correction' WHEN clock >= sale_date + 2 THEN 'final' ELSE 'open' END AS status,
+    CASE WHEN sent_at >= sale_date + 2 THEN 'correction'
+        WHEN clock >= sale_date + 2 THEN 'final' ELSE 'open' END AS status,
     count(*) AS orders_count, {QUANTITY} AS total_quantity, {TOTAL} AS total_sales_amount
 FROM booked GROUP BY ALL"""

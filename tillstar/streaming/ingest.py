@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import require_equal_counts
 from tillstar.functions.calendar import date_key, utc_date
 from tillstar.jobs import job
 from tillstar.maintenance.incremental import ensure_copies, extend_dimension
-from tillstar.operators.dimensions import highest_key, with_dimension_key
+from tillstar.operators.dimensions import digest_attributes, digests_to_keys, highest_key
+from tillstar.operators.headers import refusals
 from tillstar.plans.landing import REFUSED_TABLE
 from tillstar.schema import BUSINESS_IDS, CUSTOMERS, MEASURES, PRODUCTS, RAW_TABLE
 from tillstar.session import concurrently
-from tillstar.sources.csv_exports import Exports, watch_exports
+from tillstar.sources.csv_exports import arrived_exports, watch_exports, zero_byte_exports
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load, Warehouse
@@ -33,19 +36,26 @@ def stream_csv_to_raw(
 ) -> DataFrame:
     """Append each export that arrives in the folder `source` to the landing table, once.
 
-    Files whose header is not in order are added to `refused_exports` instead.
+    Files whose header does not name every landing column once are added to `refused_exports` instead.
     """
     warehouse = open_warehouse(spark, target)
-    arrivals = watch_exports(spark, source, {"maxFilesPerTrigger": pace.files_per_batch})
+    batches = count()
 
-    def land(load: Load, files: DataFrame) -> None:
-        exports = Exports(files, source)
-        refused = exports.refused()
+    def record_refusals(load: Load, headers: DataFrame) -> None:
+        # A stream that only catches up has fixed its files at the start, so one look for empty ones is enough.
+        if next(batches) == 0 or pace.interval:
+            headers = headers.unionByName(zero_byte_exports(spark, source))
+        refused = refusals(headers)
         if load.exists(REFUSED_TABLE):
             refused = refused.join(load.read(REFUSED_TABLE), "file_name", "anti")
-        concurrently(spark, lambda: load.append(RAW_TABLE, exports.rows()), lambda: load.append(REFUSED_TABLE, refused))
+        load.append(REFUSED_TABLE, refused)
+
+    def land(load: Load, files: DataFrame) -> None:
+        exports = arrived_exports(files, source)
+        rows = exports.rows()
+        concurrently(spark, lambda: load.append(RAW_TABLE, rows), lambda: record_refusals(load, exports.headers))
 
-    run_stream(arrivals, warehouse, "exports", land, pace)
+    run_stream(watch_exports(spark, source, pace.files_per_batch), warehouse, "exports", land, pace, stateful=False)
     return warehouse.read(RAW_TABLE)
 
 
@@ -83,10 +93,10 @@ def stream_sales_to_star(
     is_new = {key: F.col(key) > highest for key, highest in _keys_before_feed(warehouse).items()}
 
     def add_facts(load: Load, sales: DataFrame) -> None:
-        extended = concurrently(spark, *(partial(extend_dimension, load, sales, each) for each in _FED_DIMENSIONS))
-        for dimension, members in zip(_FED_DIMENSIONS, extended):
-            sales = with_dimension_key(sales, members, dimension)
-        facts = sales.select(
+        steps = [partial(extend_dimension, load, sales, dimension) for dimension in _FED_DIMENSIONS]
+        arrived, *members = concurrently(spark, sales.count, *steps)
+        keyed = digests_to_keys(digest_attributes(sales, _FED_DIMENSIONS), dict(zip(_FED_DIMENSIONS, members)))
+        facts = keyed.select(
             "message_id",
             *is_new,
             *(is_new[each.key].alias(f"new_{each.entity}") for each in _FED_DIMENSIONS),
@@ -94,7 +104,7 @@ def stream_sales_to_star(
             date_key(F.col("sale_date")).alias("date_key"),
             *MEASURES,
         )
-        load.append(FEED_FACT_TABLE, facts)
+        require_equal_counts("the appended facts", load.append(FEED_FACT_TABLE, facts).count(), arrived)
 
     messages = read_messages(spark, source, pace, "sale_date", *MEASURES, *CUSTOMERS.attributes, *PRODUCTS.attributes)
     run_stream(messages, warehouse, "facts", add_facts, pace)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.calendar import utc_date
 from tillstar.operators.cleansing import typed
@@ -17,15 +20,19 @@ from tillstar.schema import FEED_SCHEMA, FEED_TABLE
 from tillstar.session import staged
 from tillstar.sources.warehouse import Load, Warehouse
 
-# State grows with the number of messages, so it belongs on disk and is checkpointed by its changes.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State grows with the number of messages, so it belongs on disk and is checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark would otherwise start a task for every file of a batch just to learn its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
-_starting = threading.Lock()
+_configuring = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of a message per chunk, so that a flood of redeliveries never reaches a single task."""
+    for chunk in chunks:
+        yield chunk.take(pc.index_in(chunk["message_id"].unique(), chunk["message_id"]))
+
+
 def read_messages(spark: SparkSession, source: str, pace: Pace, *columns: str) -> DataFrame:
     """The feed in the folder `source` as a stream of `message_id`, `sent_at` and the typed `columns`.
 
@@ -48,7 +61,8 @@ def read_messages(spark: SparkSession, source: str, pace: Pace, *columns: str) -
     # The braces make the path a pattern, which may match a single file as well as a folder of files.
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", pace.files_per_batch)
     delivered = feed.parquet(f"{source}/{{{FEED_TABLE}.parquet}}").select("message_id", "sent_at", *columns)
-    return typed(delivered, *delivered.columns).dropDuplicates(["message_id"])
+    messages = typed(delivered, *delivered.columns)
+    return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["message_id"])
 
 
 def utc_day(moment: Column | str) -> Column:
@@ -71,18 +85,23 @@ def upsert(load: Load, table: str, changes: DataFrame, key: Collection[str], par
     load.replace_partitions(table, unchanged.unionByName(changes), partition_by, touched)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the caller left open, just for the start of one query."""
-    with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
+def _run_to_the_end(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a query under those stream settings that the caller left open, and take them back afterwards."""
+    with ExitStack() as cleanup:
+        with _configuring:
+            unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+            cleanup.callback(_take_back, spark, unset)
             for name in unset:
-                spark.conf.unset(name)
+                spark.conf.set(name, STREAM_SETTINGS[name])
+            query = writer.start()
+        cleanup.callback(query.stop)
+        query.awaitTermination()
+
+
+def _take_back(spark: SparkSession, settings: Collection[str]) -> None:
+    with _configuring:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def run_stream(
@@ -92,18 +111,20 @@ def run_stream(
     apply: Callable[[Load, DataFrame], None],
     pace: Pace,
     output_mode: str = "append",
+    stateful: bool = True,
 ) -> None:
     """Run `stream`, handing each micro-batch to `apply` within one atomic load of `warehouse`.
 
-    The load also records the batch number, so a batch that Spark replays after a stop is skipped.
-    `apply` gets the batch as a scratch table: it may read it many times, with adaptive execution.
+    The load also records the batch number, so a batch that Spark replays after a stop is skipped. The
+    batch of a `stateful` stream is computed once, into a scratch table that `apply` may read many times.
     """
     spark = stream.sparkSession
     progress = f"stream {name}"
 
     def process(batch: DataFrame, number: int) -> None:
         # A replayed batch has to be computed too, or the stream's state would miss it.
-        with staged(batch, spark) as rows, warehouse.load() as load:
+        computed = staged(batch, spark) if stateful else nullcontext(batch)
+        with computed as rows, warehouse.load() as load:
             applied = warehouse.mark(progress)
             if applied is None or number > applied:
                 apply(load, rows)
@@ -111,12 +132,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", warehouse.root / f"_streams/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run_to_the_end(spark, writer.option("checkpointLocation", warehouse.root / f"_streams/{name}"))
     if warehouse.mark(progress) is None:
         # Nothing has arrived yet. An empty batch still creates the tables.
         process(spark.createDataFrame([], stream.schema), -1)
