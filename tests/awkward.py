@@ -13,14 +13,16 @@ from tests.support import calendar, write_tables
 from tillstar.schema import ATTRIBUTE_DIMENSIONS, RAW_COLUMNS, RAW_TYPES, Dimension
 
 TEXTS = [None, "", " ", "NULL", "ann", "Ann", "ann ", "anna", "é", "e\u0301", "\uff5e", "🐾", 'a,"b"\\', "x\r\ny\r"]
+NOT_FINITE = [math.nan, math.inf, -math.inf]
 VALUES = {
     "string": TEXTS,
     "int": [None, -1, 0, 7, 12, 2**31 - 1],
-    "double": [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.005, 2.675, 4.5, 19.99, 1.0049999999999997, 2e9, 1e300],
+    "double": [None, *NOT_FINITE, -0.0, 0.0, 1.005, 2.675, 4.5, 19.99, 1.0049999999999997, 2e9, 1e300],
     "date": [None, date(2023, 1, 1), date(2023, 12, 31), date(2024, 2, 29), date(1500, 3, 1)],
 }
+LOOKALIKES = ["\u0663", "7\x7f", "7\u00a0"]
 ODD_SPELLINGS = {
-    "int": ["", "-", ".", "-.5", " +7\t", "12.7", "00012", "1e3", "2147483648", "-2147483648", "\u0663", "7\x7f", "7\u00a0"],
+    "int": ["", "-", ".", "-.5", " +7\t", "12.7", "00012", "1e3", "2147483648", "-2147483648", *LOOKALIKES],
     "double": ["", "1,5", "$1.50", " 4.5d\n", "1e400", "-inf", "NAN", "45e-1", ".5", "5.", "1_0"],
     "date": ["", "2/30/2024", "5/4/24", " 1/1/2023", "1/1/2023\n", "01/01/2023", "2024-05-14", "1/1/2023 10:00"],
 }

@@ -17,6 +17,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On a few rows, the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -58,16 +61,19 @@ def empty(tmp_path_factory) -> Path:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    changed = set()
+    before = {}
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
-        changed.update(settings)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -76,6 +82,12 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def job_log(caplog) -> pytest.LogCaptureFixture:
+    caplog.set_level("INFO", "tillstar")
+    return caplog
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def tables(request) -> Path:
     """Each set of source tables in turn; the awkward rows are also kept spread over many partitions."""

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tillstar.schema import ATTRIBUTE_DIMENSIONS, FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
+from tillstar.sources.warehouse import Load
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32()}
 _MOMENT = pa.timestamp("us", "UTC")
@@ -130,3 +136,50 @@ def executed_plan(rows: DataFrame) -> str:
     """Run `rows` and return the physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column in ascending order."""
+    return sorted(rows.select(name).toArrow()[name].to_pylist())
+
+
+def write_files(folder: Path, contents: Mapping[str, str]) -> Path:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in contents.items():
+        (folder / name).write_bytes(text.encode())
+    return folder
+
+
+def archived_files(tables: Path) -> dict[str, str]:
+    """The exports in the table `csv_files`, by name."""
+    return dict(open_duckdb(tables).sql("SELECT file_name, content FROM csv_files").fetchall())
+
+
+def landed_rows(contents: Mapping[str, str]) -> list[tuple]:
+    """The file name and the landing columns of every record that should be loaded, by Python's CSV reader."""
+    rows = []
+    for name, text in contents.items():
+        header, *records = [*filter(None, csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")))] or [[]]
+        names = [field.strip() for field in header]
+        if name.endswith(".csv") and all(names.count(required) == 1 for required in RAW_COLUMNS):
+            by_name = (dict(zip(names, record)) for record in records)
+            rows += [(name, *(values.get(required) or None for required in RAW_COLUMNS)) for values in by_name]
+    return rows
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stop_before_writing(table: str) -> Iterator[None]:
+    """Expect the job in the block to reach the write of `table`, and stop it there."""
+    append = Load.append
+
+    def append_or_stop(load: Load, name: str, *arguments):
+        if name == table:
+            raise Stopped
+        return append(load, name, *arguments)
+
+    with mock.patch.object(Load, "append", append_or_stop), pytest.raises(Stopped):
+        yield
