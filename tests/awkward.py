@@ -93,7 +93,7 @@ def awkward_exports(rng: random.Random, rows: list[dict]) -> dict[str, str]:
         "quoted.csv": "\ufeff" + export(columns, quoting=csv.QUOTE_ALL).removesuffix("\n"),
         "blank lines.csv": "\ufeff\n\r\n" + plain + "\r\n\n" + "," * 49 + "\n \n" + '""\n',
         "shuffled.csv": export(rng.sample([*columns, "note", "note", 'a "b",\nc', ""], 54)),
-        "padded.csv": export([f" {name}\t" for name in columns]),
+        "padded [1].csv": export([f" {name}\t" for name in columns]),
         "header only.csv": export_text(columns, []),
         "lacking.csv": export(columns[1:-1]),
         "wrong case.csv": export(["ID", *columns[1:]]),

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,20 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
-from tillstar.session import build_session
+from tillstar.session import build_session, concurrently
+
+# On a few rows, the time goes into compiling code and starting processes.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Keep even a few rows spread over all partitions, as they would be on a cluster.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +32,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # On a few rows, the JVM's optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -28,7 +40,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC and with daylight saving, so that any result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    with build_session("tillstar tests", settings) as session:
+    with build_session("tillstar tests", QUICK_START | settings) as session:
         yield session
 
 
@@ -78,8 +90,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def many_partitions(configure) -> None:
-    """Keep even a few rows spread over all partitions, as they would be on a cluster."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_PARTITIONS)
 
 
 @pytest.fixture
@@ -88,9 +99,19 @@ def job_log(caplog) -> pytest.LogCaptureFixture:
     return caplog
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def tables(request) -> Path:
-    """Each set of source tables in turn; the awkward rows are also kept spread over many partitions."""
-    if request.param == "awkward":
-        request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_all_tables(spark, sample, awkward, empty) -> Callable[[Callable[[SparkSession, Path], None]], None]:
+    """Run a check on the sample, the awkward and the empty tables side by side."""
+    spread = spark.newSession()
+    for name, value in MANY_PARTITIONS.items():
+        spread.conf.set(name, value)
+
+    def run_one(check: Callable[[SparkSession, Path], None], session: SparkSession, tables: Path) -> None:
+        try:
+            check(session, tables)
+        except Exception as error:
+            error.add_note(f"on the tables in {tables}")
+            raise
+
+    cases = [(spark, sample), (spread, awkward), (spark, empty)]
+    return lambda check: concurrently(spark, *(partial(run_one, check, *case) for case in cases))

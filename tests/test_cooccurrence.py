@@ -1,4 +1,4 @@
-"""Basket counts equal brute force, both for ordinary baskets and on the paths kept for huge ones."""
+"""Basket counts equal brute force, both for ordinary baskets and on the paths kept for large ones."""
 
 import random
 from collections import Counter
@@ -8,59 +8,69 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
-from tillstar.operators.cooccurrence import frequent_pairs, frequent_sets, neighbour_counts, page_rank
+from tillstar.operators import cooccurrence, pair_counts
+from tillstar.operators.cooccurrence import frequent_sets, page_rank
+from tillstar.operators.pair_counts import frequent_pairs, neighbour_counts
 from tillstar.session import stage
 
 _rng = random.Random(5)
 ITEMS = [-65, -64, -1, 2**40, *range(55, 85)]
 BASKETS = [sorted(_rng.sample(ITEMS, size)) for size in [1] * 5 + [2, 3, 4] * 25 + [9, 12, 15, 20, 20, 22]]
 BASKETS += [BASKETS[7]] * 3 + [[500, 501]]
-LINKS = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))
+GIANT = list(range(65, 110))
 
-with_either_path = pytest.mark.parametrize("size_limit", [1_000, 5])
 
+@pytest.fixture(params=["listed", "in tiles", "with a giant"])
+def baskets(request, monkeypatch, configure):
+    if request.param != "listed":
+        monkeypatch.setattr(pair_counts, "TILE_PAIRS", 60)
+        monkeypatch.setattr(cooccurrence, "FEW_LINKS", 60)
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    return [*BASKETS, GIANT] if request.param == "with a giant" else BASKETS
 
-@pytest.fixture(scope="module")
-def members(spark):
-    rows = [(number, item, len(basket)) for number, basket in enumerate(BASKETS) for item in basket]
+
+@pytest.fixture
+def members(spark, baskets):
+    rows = [(number, item, len(basket)) for number, basket in enumerate(baskets) for item in basket]
     return stage(spark.createDataFrame(rows, "basket bigint, item bigint, basket_size bigint"))
 
 
-def count_sets(size, min_baskets):
-    counts = Counter(items for basket in BASKETS for items in combinations(basket, size))
+def count_sets(baskets, size, min_baskets):
+    counts = Counter(items for basket in baskets for items in combinations(basket, size))
     return {items: count for items, count in counts.items() if count >= min_baskets}
 
 
-@with_either_path
+def count_links(baskets):
+    return Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+
 @pytest.mark.parametrize("min_baskets", [1, 3])
-def test_frequent_pairs(members, min_baskets, size_limit):
-    expected = [(*pair, count) for pair, count in count_sets(2, min_baskets).items()]
-    assert_same_rows(frequent_pairs(members, min_baskets, size_limit), expected)
+def test_frequent_pairs(baskets, members, min_baskets):
+    expected = [(*pair, count) for pair, count in count_sets(baskets, 2, min_baskets).items()]
+    assert_same_rows(frequent_pairs(members, min_baskets), expected)
 
 
-@with_either_path
-def test_frequent_sets(members, size_limit):
-    expected = [(list(items), count) for size in (2, 3, 4) for items, count in count_sets(size, 4).items()]
+def test_frequent_sets(baskets, members):
+    expected = [(list(items), count) for size in (2, 3, 4) for items, count in count_sets(baskets, size, 4).items()]
     assert {len(items) for items, _ in expected} == {2, 3, 4}
-    assert_same_rows(frequent_sets(members, 4, 4, size_limit), expected)
+    assert_same_rows(frequent_sets(members, 4, 4), expected)
 
 
-@with_either_path
-def test_neighbour_counts(members, size_limit):
-    expected = Counter(item for item, _ in LINKS)
-    assert_same_rows(neighbour_counts(members.where("basket_size > 1"), size_limit), list(expected.items()))
+def test_neighbour_counts(baskets, members):
+    expected = Counter(item for item, _ in count_links(baskets))
+    assert_same_rows(neighbour_counts(members), list(expected.items()))
 
 
-@with_either_path
-def test_page_rank(members, size_limit):
-    weights = Counter(giver for giver, _ in LINKS.elements())
+def test_page_rank(baskets, members):
+    links = count_links(baskets)
+    weights = Counter(giver for giver, _ in links.elements())
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(5):
         received = Counter()
-        for (giver, item), weight in LINKS.items():
+        for (giver, item), weight in links.items():
             received[item] += scores[giver] * weight / weights[giver]
         scores = {item: 0.15 / len(weights) + 0.85 * amount for item, amount in received.items()}
-    assert_same_rows(page_rank(members.where("basket_size > 1"), 5, 0.85, size_limit), list(scores.items()))
+    assert_same_rows(page_rank(members.where("basket_size > 1"), 5, 0.85), list(scores.items()))
 
 
 def test_a_basket_with_billions_of_pairs_is_never_paired_with_itself(spark):

@@ -34,12 +34,15 @@ def test_nulls_are_left_out_and_odd_numbers_are_text(spark):
     assert column(encode_json_rows(rows), "json_row") == [r'{"b":"NaN","c":"-Infinity","d":"a\n\"b\""}']
 
 
-def test_the_catalogue_survives_the_round_trip(spark, tables):
-    received = load_report_json_batches(spark, tables)
-    assert_matches_sql(received.drop("field_names", "json_row"), tables, PRODUCT_CATALOGUE)
-    for row in received.collect():
-        present = [name for name in received.columns[:-2] if row[name] is not None]
-        assert list(json.loads(row.json_row)) == row.field_names.split(",") == present
+def test_the_catalogue_survives_the_round_trip(on_all_tables):
+    def check(spark, tables):
+        received = load_report_json_batches(spark, tables)
+        assert_matches_sql(received.drop("field_names", "json_row"), tables, PRODUCT_CATALOGUE)
+        for row in received.collect():
+            present = [name for name in received.columns[:-2] if row[name] is not None]
+            assert list(json.loads(row.json_row)) == row.field_names.split(",") == present
+
+    on_all_tables(check)
 
 
 def test_a_delivery_replaces_the_last_one_and_sends_no_empty_batch(spark, tmp_path):

@@ -7,6 +7,7 @@ from tests.support import (
     archived_files,
     assert_matches_sql,
     assert_same_rows,
+    column,
     landed_rows,
     tuples,
     write_files,
@@ -66,6 +67,13 @@ def test_every_file_is_read_by_its_own_header(spark, awkward, drop_folder, tmp_p
     assert f"raw_sales: {len(expected)} rows" in job_log.text
 
 
+def test_a_pattern_may_span_folders_whose_files_share_names(spark, tmp_path, either_way):
+    for day in ("1", "2"):
+        write_files(tmp_path / f"day {day}", {"export.csv": export_text(HEADER, [[day, "x" * 300]]), "empty.csv": ""})
+    assert column(load_csv_to_raw(spark, tmp_path / "day*" / "*.csv", tmp_path), "id") == ["1", "2"]
+    assert column(Warehouse(spark, tmp_path).read(REFUSED_TABLE), "file_name") == ["day 1/empty.csv", "day 2/empty.csv"]
+
+
 def test_audits_also_read_the_drop_folder_itself(spark, awkward, drop_folder, either_way):
     assert_matches_sql(csv_header_audit(spark, drop_folder), awkward, crosscheck.HEADER_AUDIT)
     assert_matches_sql(csv_ragged_records(spark, drop_folder), awkward, crosscheck.RAGGED_RECORDS)

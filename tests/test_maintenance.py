@@ -20,14 +20,17 @@ from tillstar.sources.stores import read_table, replace_table
 from tillstar.sources.warehouse import Warehouse
 
 
-def test_appended_sales_get_stored_keys_and_continue_the_numbering(spark, tables):
-    fact = incremental.append_sales_to_star(spark, tables)
-    assert_matches_sql(fact.drop("sale_key"), tables, crosscheck.FACT_ROWS_AFTER_APPEND)
-    stored = Star(spark, tables).sales
-    assert_same_rows(fact.where("NOT is_new").drop("is_new"), stored)
-    first = max(column(stored, "sale_key"), default=0) + 1
-    new_keys = column(fact.where("is_new"), "sale_key")
-    assert new_keys == list(range(first, first + len(new_keys)))
+def test_appended_sales_get_stored_keys_and_continue_the_numbering(on_all_tables):
+    def check(spark, tables):
+        fact = incremental.append_sales_to_star(spark, tables)
+        assert_matches_sql(fact.drop("sale_key"), tables, crosscheck.FACT_ROWS_AFTER_APPEND)
+        stored = Star(spark, tables).sales
+        assert_same_rows(fact.where("NOT is_new").drop("is_new"), stored)
+        first = max(column(stored, "sale_key"), default=0) + 1
+        new_keys = column(fact.where("is_new"), "sale_key")
+        assert new_keys == list(range(first, first + len(new_keys)))
+
+    on_all_tables(check)
 
 
 def test_a_batch_is_appended_once_despite_stops_and_repeats(spark, tmp_path):

@@ -52,8 +52,11 @@ def test_integers_equal_a_plain_reading_of_random_text(spark):
     assert_same_rows(parse_all(spark, "int", texts), [(text, read(text)) for text in texts])
 
 
-def test_typing_keeps_every_row_under_an_id_of_its_own(spark, tables):
-    sales = type_raw_sales(spark, tables)
-    assert_matches_sql(sales.drop("raw_row_id"), tables, TYPED_SALES)
-    ids = column(sales, "raw_row_id")
-    assert len(set(ids)) == len(ids)
+def test_typing_keeps_every_row_under_an_id_of_its_own(on_all_tables):
+    def check(spark, tables):
+        sales = type_raw_sales(spark, tables)
+        assert_matches_sql(sales.drop("raw_row_id"), tables, TYPED_SALES)
+        ids = column(sales, "raw_row_id")
+        assert len(set(ids)) == len(ids)
+
+    on_all_tables(check)

@@ -14,10 +14,13 @@ from tillstar.sources.star import Star
 from tillstar.sources.warehouse import Warehouse
 
 
-def test_fact_rows_have_dense_keys_and_the_positions_of_their_tuples(spark, tables):
-    fact = build_fact_sales(spark, tables)
-    assert_matches_sql(fact.drop("sale_key"), tables, FACT_ROWS)
-    assert column(fact, "sale_key") == list(range(1, fact.count() + 1))
+def test_fact_rows_have_dense_keys_and_the_positions_of_their_tuples(on_all_tables):
+    def check(spark, tables):
+        fact = build_fact_sales(spark, tables)
+        assert_matches_sql(fact.drop("sale_key"), tables, FACT_ROWS)
+        assert column(fact, "sale_key") == list(range(1, fact.count() + 1))
+
+    on_all_tables(check)
 
 
 def test_a_stopped_rebuild_leaves_the_old_star_and_a_rerun_loses_nothing(spark, awkward, tmp_path, job_log):

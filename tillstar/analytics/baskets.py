@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs import job
-from tillstar.operators import cooccurrence
+from tillstar.operators.cooccurrence import frequent_sets, page_rank
 from tillstar.operators.joins import lookup
+from tillstar.operators.pair_counts import frequent_pairs, neighbour_counts
 from tillstar.session import concurrently, stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
@@ -29,7 +30,7 @@ RANK_DAMPING = 0.85
 
 def basket_members(sales: DataFrame) -> DataFrame:
     """One row per basket and product. A basket is named after its lowest `sale_key`."""
-    lines = sales.withColumnRenamed("sale_product_id", "item").dropna(subset=[*BASKET, "item"])
+    lines = sales.withColumn("item", F.col("sale_product_id").cast("bigint")).dropna(subset=[*BASKET, "item"])
     members = lines.groupBy(*BASKET, "item").agg(F.min("sale_key").alias("sale_key"))
     baskets = members.groupBy(*BASKET).agg(F.min("sale_key").alias("basket"), F.count("*").alias("basket_size"))
     return stage(
@@ -46,7 +47,7 @@ def basket_product_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """The pairs of products that share at least three baskets, with confidence and lift."""
     members = basket_members(Star(spark, source).sales)
     pairs, all_baskets = concurrently(
-        spark, lambda: cooccurrence.frequent_pairs(members, PAIR_MIN_BASKETS), lambda: _count_baskets(members)
+        spark, lambda: frequent_pairs(members, PAIR_MIN_BASKETS), lambda: _count_baskets(members)
     )
     pairs = pairs.toDF("product_a", "product_b", "baskets_together")
     per_product = members.groupBy("item").count()
@@ -62,7 +63,7 @@ def frequent_product_sets(spark: SparkSession, source: Location) -> DataFrame:
     members = basket_members(Star(spark, source).sales)
     all_baskets = _count_baskets(members)
     min_baskets = max(SET_MIN_BASKETS, math.ceil(all_baskets / SET_ONE_IN))
-    return cooccurrence.frequent_sets(members, min_baskets, LARGEST_SET).select(
+    return frequent_sets(members, min_baskets, LARGEST_SET).select(
         F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("baskets_count"),
@@ -76,7 +77,7 @@ def product_copurchase_rank(spark: SparkSession, source: Location) -> DataFrame:
     members = basket_members(Star(spark, source).sales).where("basket_size > 1")
     neighbours, scores = concurrently(
         spark,
-        lambda: stage(cooccurrence.neighbour_counts(members)),
-        lambda: cooccurrence.page_rank(members, RANK_ITERATIONS, RANK_DAMPING),
+        lambda: stage(neighbour_counts(members)),
+        lambda: page_rank(members, RANK_ITERATIONS, RANK_DAMPING),
     )
     return neighbours.join(scores, "item").withColumnRenamed("item", "sale_product_id")

@@ -170,7 +170,8 @@ SELECT sale_key, sale_customer_id, sale_date, row_number() OVER history AS purch
 FROM {DATED_SALES} WHERE sale_customer_id IS NOT NULL
 WINDOW history AS (PARTITION BY sale_customer_id ORDER BY sale_date, sale_key),
     earlier_days AS (
-        PARTITION BY sale_customer_id ORDER BY sale_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+        PARTITION BY sale_customer_id ORDER BY sale_date
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 
 CHECK_PERCENTILES = """
 SELECT store_key, count(*) AS amounts_count,
@@ -179,7 +180,8 @@ SELECT store_key, count(*) AS amounts_count,
 FROM mart_sales WHERE abs(sale_total_price) <= 1e15 GROUP BY ALL"""
 
 _BASKETS = """members AS (
-    SELECT DISTINCT dense_rank() OVER (ORDER BY sale_customer_id, store_key, date_key) AS basket, sale_product_id AS item
+    SELECT DISTINCT dense_rank() OVER (ORDER BY sale_customer_id, store_key, date_key) AS basket,
+        sale_product_id AS item
     FROM mart_sales WHERE sale_customer_id IS NOT NULL AND date_key IS NOT NULL AND sale_product_id IS NOT NULL
 ), links AS (
     SELECT a.item AS product_a, b.item AS product_b, count(*) AS baskets_together
@@ -216,7 +218,8 @@ WITH RECURSIVE {_BASKETS}, products AS (
     FROM scores JOIN links USING (product_a) JOIN products USING (product_a)
     WHERE iteration < 20 GROUP BY iteration, product_b, even_share
 )
-SELECT product_a AS sale_product_id, neighbours, score FROM scores JOIN products USING (product_a) WHERE iteration = 20"""
+SELECT product_a AS sale_product_id, neighbours, score
+FROM scores JOIN products USING (product_a) WHERE iteration = 20"""
 
 RETURN_RATES = f"""
 SELECT sale_product_id,

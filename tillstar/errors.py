@@ -18,7 +18,7 @@ class MissingTable(MartError):
 
 
 class LoadConflict(MartError):
-    """Another writer changed the warehouse while a load was under way."""
+    """The warehouse has moved on from the state that a load starts from."""
 
 
 class RowCountMismatch(MartError):

@@ -28,11 +28,11 @@ _WORDS = r"""array_union(array(''), split(lower(concat_ws(' ', product_name, pro
 
 def predict_left_out(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The `predicted_category` of each `text_id`, from its `words` and the other texts' `labels`."""
-    words = texts.select("text_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+    word = F.explode("words").alias("word")
     counts, vocabulary = concurrently(
         texts.sparkSession,
-        lambda: stage(words.join(labels, "text_id").groupBy("word", "category").count()),
-        words.select("word").distinct().count,
+        lambda: stage(texts.join(labels, "text_id").select(word, "category").groupBy("word", "category").count()),
+        texts.select(word).distinct().count,
     )
     categories = counts.groupBy("category").agg(
         F.expr("sum(count) AS category_words"), F.expr("sum(count) FILTER (WHERE word = '') AS category_texts")

@@ -57,8 +57,9 @@ def _weighted_values(customers: DataFrame, row_count: int) -> DataFrame:
         for column in ("value", "bits")
         for index in range(len(_FIELDS))
     )
-    # A value that only one row has can be part of no match.
-    shared = values.groupBy("value").count().where("count > 1")
+    # A value that only one row has can be part of no match. Spark would size both sides of this join
+    # by the table before it was stacked, so it is not left to choose a broadcast.
+    shared = values.groupBy("value").count().where("count > 1").hint("shuffle_hash")
     weighted = lookup(values, shared, ["value"], "inner").withColumn("bits", bits)
     return weighted.groupBy(CUSTOMERS.key).agg(*per_field)
 

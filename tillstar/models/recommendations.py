@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillstar.analytics.baskets import PAIR_MIN_BASKETS, basket_members
 from tillstar.analytics.customers import CUSTOMER, customer_sales
 from tillstar.jobs import job
-from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordering import first_rows, number_rows
+from tillstar.operators.pair_counts import frequent_pairs
 from tillstar.session import concurrently, materialize, stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
@@ -23,6 +23,10 @@ TEST_DAYS = 90
 PRIOR_BASKETS = 10
 MIN_CONFIDENCE = 0.04
 
+# Meeting in a huge basket says little, so a companion must also make up this share of everything that
+# was bought with the product. It follows that no product has more than a hundred rules.
+MIN_COMPANION_SHARE = 0.01
+
 _PRODUCT = "sale_product_id"
 _PLACES_PER_RUN = 1_000
 
@@ -33,8 +37,10 @@ def association_rules(history: DataFrame) -> DataFrame:
     both_ways = frequent_pairs(members, PAIR_MIN_BASKETS).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)", "baskets"
     )
+    items = members.groupBy("item").agg(F.count("*").alias("count"), F.expr("sum(basket_size - 1) AS companions"))
     return (
-        lookup(both_ways, members.groupBy("item").count(), ["item"])
+        lookup(both_ways, items, ["item"])
+        .where(F.col("baskets") >= F.col("companions") * MIN_COMPANION_SHARE)
         .selectExpr(f"item AS {_PRODUCT}", "companion", f"baskets / (count + {PRIOR_BASKETS}) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )

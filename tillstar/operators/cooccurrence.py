@@ -1,4 +1,4 @@
-"""Exact counts of items that share baskets, built so that a huge basket is not paired with itself.
+"""Frequent sets and PageRank of the items that share baskets.
 
 The input is a materialized table of `members`: one row per `basket` and `item`, with `basket_size`.
 """
@@ -8,62 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import bitmaps
-from tillstar.operators.joins import TILE_ROWS, broadcast_if_few, lookup, tiled_join, union_all
-from tillstar.operators.ordering import first_rows
-from tillstar.session import materialize
+from tillstar.operators.joins import broadcast_if_few, lookup, union_all
+from tillstar.operators.pair_counts import LISTED_BASKET, frequent_pairs
+from tillstar.session import materialize, stage
 
-# Each basket that an item sets aside costs one lookup per candidate pair of that item.
-_MOST_SET_ASIDE = 16
-
-# Up to this size, listing a basket's links once is cheaper than summing over it in every iteration.
-LISTED_BASKET = 16
+# Up to this many links in all large baskets, listing them is cheaper than a second join per iteration.
+FEW_LINKS = 250_000
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def _as(members: DataFrame, item: str) -> DataFrame:
-    return members.select("basket", F.col("item").alias(item))
-
-
-def _count_pairs(joined: DataFrame) -> DataFrame:
-    return joined.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-
-
-def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = TILE_ROWS) -> DataFrame:
-    """`item_a` < `item_b` and their number of shared `baskets`, where that is at least `min_baskets`.
-
-    Items too rare to be in such a pair are dropped first. Every other item then sets aside up to
-    `min_baskets - 1` of its largest large baskets. A frequent pair still meets in a basket that
-    neither item set aside, so it is found without them, and they are only consulted for the pairs found.
-    """
-    common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    eligible = lookup(members, common, ["item"], "semi")
-    if members.where(F.col("basket_size") > large_basket).isEmpty():
-        shared = _as(eligible, "item_a").join(_as(eligible, "item_b").hint("merge"), "basket")
-        return _count_pairs(shared).where(F.col("baskets") >= min_baskets)
-
-    spare = min(min_baskets - 1, _MOST_SET_ASIDE)
-    in_large = eligible.where(F.col("basket_size") > large_basket)
-    set_aside = materialize(first_rows(in_large, ["item"], [F.desc("basket_size"), "basket"], spare))
-    kept = materialize(eligible.join(set_aside, ["basket", "item"], "anti"))
-    shared = tiled_join(_as(kept, "item_a"), _as(kept, "item_b"), ["basket"], large_basket)
-    candidates = materialize(_count_pairs(shared).where(F.col("baskets") >= min_baskets - spare))
-
-    uncounted = union_all(
-        tiled_join(candidates.drop("baskets"), _as(set_aside, own), [own], large_basket).join(
-            _as(in_large, other), ["basket", other], "semi"
-        )
-        for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
-    )
-    return (
-        union_all([candidates, _count_pairs(uncounted.distinct())])
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-
-
 def _grow(branches: DataFrame) -> DataFrame:
     """Move each of a branch's `rest` items to its `prefix`, leaving the items after it as the rest."""
     return (
@@ -72,15 +26,15 @@ def _grow(branches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, largest: int, large_basket: int = TILE_ROWS) -> DataFrame:
+def frequent_sets(members: DataFrame, min_baskets: int, largest: int) -> DataFrame:
     """All sorted sets of two to `largest` `items` that lie in at least `min_baskets` `baskets`.
 
     Sets grow level by level, and within a basket only by items that made the same prefix frequent on
     the level before. A list of items is thus bounded by the number of frequent items, which a support
     that is a share of all baskets keeps from growing with the data.
     """
-    pairs = frequent_pairs(members, min_baskets, large_basket)
-    levels = [materialize(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
+    pairs = frequent_pairs(members, min_baskets)
+    levels = [stage(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
     paired = levels[0].select(F.explode(F.array_append("prefix", F.col("item"))).alias("item")).distinct()
     baskets = lookup(members, paired, ["item"], "semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
     alike = baskets.where("size(items) > 2").groupBy(F.sort_array("items").alias("rest"))
@@ -94,48 +48,29 @@ def frequent_sets(members: DataFrame, min_baskets: int, largest: int, large_bask
         merged = pruned.groupBy("prefix", "rest").agg(F.sum("copies").alias("copies")).where("size(rest) > 1")
         branches = _grow(materialize(merged))
         counted = branches.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
-        levels.append(materialize(counted.agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)))
+        levels.append(stage(counted.agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)))
     return union_all(levels).selectExpr("array_append(prefix, item) AS items", "baskets")
 
 
-def neighbour_counts(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Per integer `item`, the exact number of other items it shares a basket with, as `neighbours`.
-
-    An item's largest basket counts by its size alone. Its other baskets are united as bitmaps of 64
-    items per word, and only the bits that the largest one lacks are added.
-    """
-    largest = F.max(F.struct("basket_size", "basket")).alias("largest")
-    items = materialize(members.groupBy("item").agg(largest).select("item", "largest.*"))
-    per_word = members.groupBy("basket", bitmaps.word_of("item").alias("word"))
-    words = materialize(per_word.agg(bitmaps.bits_of("item").alias("bits")))
-    others = members.join(items, ["item", "basket"], "anti").select("item", "basket")
-    united = tiled_join(others, words, ["basket"], tile_rows).groupBy("item", "word").agg(F.bit_or("bits").alias("met"))
-    return (
-        items.join(united, "item", "left")
-        .transform(lookup, words, ["basket", "word"])
-        .groupBy("item", "basket_size")
-        .agg(F.expr("sum(bit_count(coalesce(met, 0L) & ~coalesce(bits, 0L))) AS elsewhere"))
-        .selectExpr("item", "basket_size - 1 + elsewhere AS neighbours")
-    )
-
-
-def page_rank(members: DataFrame, iterations: int, damping: float, listed_basket: int = LISTED_BASKET) -> DataFrame:
+def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank `score` of each `item`, two items being linked once for every basket they share.
 
     Baskets must hold at least two items. Only the links of small baskets are listed. A larger one is a
     pool that each of its items pays into and draws the total of, which is linear in its size; a negative
     link takes off what an item would draw from itself.
     """
-    items = materialize(members.groupBy("item").agg(F.expr("1 / sum(basket_size - 1) AS share")))
-    item_count = items.count()
-    is_listed = F.col("basket_size") <= listed_basket
+    size = F.col("basket_size")
+    large_links = F.sum(F.when(size > LISTED_BASKET, size - 1)).alias("large_links")
+    items = materialize(members.groupBy("item").agg((1 / F.sum(size - 1)).alias("share"), large_links))
+    item_count, has_pools = items.agg(F.count("*"), F.sum("large_links") > FEW_LINKS).first()
+
+    is_listed = size <= LISTED_BASKET if has_pools else F.lit(True)
     giving = lookup(members, broadcast_if_few(items, item_count), ["item"]).withColumnRenamed("item", "giver")
     pooled = materialize(giving.where(~is_listed).select("basket", "giver", "share"))
-    has_pools = not pooled.isEmpty()
-
-    listed = giving.where(is_listed).join(_as(members.where(is_listed), "item"), "basket").where("giver != item")
+    listed = giving.where(is_listed).join(members.where(is_listed).select("basket", "item").hint("merge"), "basket")
     own = pooled.selectExpr("giver", "giver AS item", "-share AS share")
-    links = materialize(union_all([listed, own]).groupBy("giver", "item").agg(F.sum("share").alias("share")))
+    links = union_all([listed.where("giver != item"), own])
+    links = materialize(links.groupBy("giver", "item").agg(F.sum("share").alias("share")))
 
     even_share = 1 / max(item_count, 1)
     scores = items.select("item", F.lit(even_share).alias("score"))

@@ -51,7 +51,7 @@ def _describe_refusals(refused: DataFrame) -> str:
 def load_csv_to_raw(
     spark: SparkSession, source: str, target: Location | None = None, strict: bool = False
 ) -> DataFrame:
-    """Replace the landing table by the records of the CSV exports in the folder `source`.
+    """Replace the landing table by the records of the CSV exports in `source`, a folder or a glob pattern.
 
     A file whose header does not name every landing column exactly once gives no rows and is listed in
     `refused_exports`. With `strict`, such a file stops the job before anything is written.

@@ -10,6 +10,7 @@ from tillstar.jobs import job
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import order_statistics
 from tillstar.schema import PRODUCTS
+from tillstar.session import stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location
 
@@ -71,11 +72,12 @@ def sale_amount_outliers(spark: SparkSession, source: Location) -> DataFrame:
     )
     positions = {"q1": lambda rows: F.ceil(rows / 4), "q3": lambda rows: F.ceil(rows * 3 / 4)}
     quartiles = order_statistics(amounts, product, "cents", positions)
+    quartiles = stage(quartiles.where(F.col("group_rows") >= OUTLIER_MIN_SALES))
 
     cents, q1, q3 = F.col("cents"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * OUTLIER_SPREADS
     return (
-        lookup(amounts, quartiles.where(F.col("group_rows") >= OUTLIER_MIN_SALES), product, "inner")
+        lookup(amounts, quartiles, product, "inner")
         .where(~cents.between(q1 - margin, q3 + margin))
         .select(
             "sale_key",

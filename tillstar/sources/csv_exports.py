@@ -11,12 +11,12 @@ As everywhere in Spark, files whose names begin with a dot or an underscore are
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import data_records, header_names, header_record
@@ -25,16 +25,20 @@ from tillstar.operators.headers import landing_rows, with_positions
 from tillstar.operators.joins import lookup, union_all
 from tillstar.schema import RAW_COLUMNS
 from tillstar.session import materialize
+from tillstar.sources.files import Folder
 
 SUFFIX = ".csv"
 
-# A file up to this size is read by one task, without a shuffle; a larger one is read in parallel splits.
+# A file up to this size is read by one task; a larger one is read in parallel splits.
 SMALL_FILE_BYTES = 32 << 20
 
-# Spark gives a task only some thirty files, however small; they are packed up to this size instead.
+# Spark gives a task only some thirty files. If they are tiny on average, that would leave many tiny
+# files behind, so their texts are shuffled into full tasks before they are parsed.
+TINY_FILE_BYTES = 256 << 10
 TASK_BYTES = 128 << 20
 
 _ONLY_EXPORTS = {"pathGlobFilter": f"*{SUFFIX}"}
+_PATH_STEP = "[^/]+/+"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -71,9 +75,12 @@ def _with_names(texts: DataFrame) -> DataFrame:
     return texts.withColumn("names", header_names(header_record(F.col("content"))))
 
 
-def _file_name() -> Column:
-    """The name of the file that a row comes from, without URL escapes."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _file_name(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path of a file below the fixed part of `folder`, which may be a glob pattern over several folders."""
+    fixed_part = re.split(r"[*?\[{]", Folder(spark, folder) / "")[0]
+    depth = len(re.findall(_PATH_STEP, fixed_part))
+    below = F.regexp_replace(uri, rf"\A({_PATH_STEP}){{0,{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _is_large() -> Column:
@@ -84,9 +91,9 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(str(folder), "binaryFile", **_ONLY_EXPORTS)
 
 
-def _with_small_contents(files: DataFrame) -> DataFrame:
+def _with_small_contents(files: DataFrame, folder: str) -> DataFrame:
     """`file_name` and `content` of each file. A large file is not opened, and its content is null."""
-    name = _file_name().alias("file_name")
+    name = _file_name(files.sparkSession, folder)
     small = files.where(~_is_large()).select(name, F.col("content").cast("string"))
     return union_all([small, files.where(_is_large()).select(name)])
 
@@ -94,23 +101,37 @@ def _with_small_contents(files: DataFrame) -> DataFrame:
 def _read_lines(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
     text = spark.read.text(str(folder), lineSep="\n", **_ONLY_EXPORTS).where(is_wanted)
     return text.select(
-        _file_name().alias("file_name"),
+        _file_name(spark, folder),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
 
 
+def _small_texts(files: DataFrame, sizes: Row) -> DataFrame:
+    """The text of each small file once, in tasks that are worth starting."""
+    texts = files.where("content IS NOT NULL")
+    if sizes.small_bytes < sizes.small_files * TINY_FILE_BYTES:
+        busy_cores = min(files.sparkSession.sparkContext.defaultParallelism, sizes.small_files)
+        texts = texts.repartition(max(busy_cores, math.ceil(sizes.small_bytes / TASK_BYTES)), "file_name")
+    # Spark reads the files of a micro-batch again for each name among them that looks like a glob pattern.
+    return texts.dropDuplicates(["file_name"]) if sizes.read_twice else texts
+
+
 def _open(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> Exports:
     """Read the headers of `files`. `lines_of` reads the lines of the large ones among them."""
-    sized = _with_names(files).select("file_name", "names", F.octet_length("content").alias("bytes"))
-    index = materialize(sized.hint("rebalance"))
-    small_bytes, large_files = index.selectExpr("coalesce(sum(bytes), 0)", "count_if(bytes IS NULL)").first()
-
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(small_bytes / TASK_BYTES))
-    texts = files.where("content IS NOT NULL").coalesce(tasks)
-    headers = index.where("bytes IS NOT NULL").drop("bytes")
-    if not large_files:
+    per_file = _with_names(files).groupBy("file_name", "names", F.octet_length("content").alias("bytes"))
+    index = materialize(per_file.agg(F.count("*").alias("reads")))
+    sizes = index.selectExpr(
+        "coalesce(sum(bytes), 0) AS small_bytes",
+        "count(bytes) AS small_files",
+        "count_if(bytes IS NULL) AS large_files",
+        "any(reads > 1) AS read_twice",
+    ).first()
+
+    texts = _small_texts(files, sizes)
+    headers = index.where("bytes IS NOT NULL").select("file_name", "names")
+    if not sizes.large_files:
         return Exports(headers, texts)
 
     records = records_of_lines(lines_of(index.where("bytes IS NULL").select("file_name")))
@@ -121,16 +142,16 @@ def _open(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> Expor
 
 def read_exports(spark: SparkSession, folder: str) -> Exports:
     """The exports that are in `folder` now, apart from `zero_byte_exports`."""
-    files = _with_small_contents(_list_files(spark, folder))
+    files = _with_small_contents(_list_files(spark, folder), folder)
     return _open(files, lambda _: _read_lines(spark, folder, _is_large()))
 
 
 def zero_byte_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The empty header `names` of the files in `folder` that are listed, but too short for Spark to scan."""
     files = _list_files(spark, folder)
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    scanned = files.select(_file_name().alias("file_name")).coalesce(spark.sparkContext.defaultParallelism)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = uris.select(_file_name(spark, folder, "uri"))
+    scanned = files.select(_file_name(spark, folder)).coalesce(spark.sparkContext.defaultParallelism)
     return listed.join(scanned, "file_name", "anti").withColumn("names", F.array().cast("array<string>"))
 
 
@@ -143,7 +164,7 @@ def archived_exports(archive: DataFrame) -> Exports:
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the files that arrive in `folder`, each once. `arrived_exports` reads its batches."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_small_contents(files.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS))
+    return _with_small_contents(files.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS), folder)
 
 
 def arrived_exports(batch: DataFrame, folder: str) -> Exports:
@@ -152,7 +173,7 @@ def arrived_exports(batch: DataFrame, folder: str) -> Exports:
     def lines_of(large_files: DataFrame) -> DataFrame:
         # No more names than a batch has files.
         names = [row.file_name for row in large_files.collect()]
-        return _read_lines(batch.sparkSession, folder, _file_name().isin(names))
+        return _read_lines(batch.sparkSession, folder, _file_name(batch.sparkSession, folder).isin(names))
 
     return _open(batch, lines_of)
 

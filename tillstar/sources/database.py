@@ -1,15 +1,14 @@
-"""Tables in a relational database, written and read in parallel over JDBC."""
+"""Tables in a relational database that speaks standard SQL, written and read in parallel over JDBC."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillstar.errors import ConfigurationError, MissingTable, require_equal_counts
 from tillstar.session import materialize
@@ -18,18 +17,20 @@ from tillstar.sources.tables import TableStore
 CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
-# Added to a table without any integer column, so that it can be read in slices; hidden on reading.
-_ROW_ID = "load_row_id"
-
 # Taking keys modulo a prime first also spreads those that rise in even steps.
 _PRIME = 1_009
 
-# What Spark reports when a database cannot resolve the table in a query.
-_UNRESOLVED = "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR"
+# The class of SQLSTATE codes with which a database refuses a query on a table that it does not know.
+_UNRESOLVED = "42"
 
 
-def _first_integer_column(rows: DataFrame) -> str | None:
-    return next((field.name for field in rows.schema if isinstance(field.dataType, IntegralType)), None)
+def _spread_by(schema: StructType) -> str:
+    """A SQL number that varies between rows: the first integer column, or else the length of all text."""
+    for column in schema:
+        if isinstance(column.dataType, IntegralType):
+            return f'COALESCE("{column.name}", 0)'
+    texts = (column.name for column in schema if isinstance(column.dataType, StringType))
+    return " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in texts) or "0"
 
 
 class Database(TableStore):
@@ -45,14 +46,9 @@ class Database(TableStore):
         self._connections = int(self._options.pop("numPartitions", CONNECTIONS))
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, in even slices however its keys are spread."""
-        whole = self._open(table)
-        key = _first_integer_column(whole)
-        if key is None:
-            return whole
-        slice_number = f'MOD(ABS(MOD(COALESCE("{key}", 0), {_PRIME})), {self._connections})'
-        slices = [f"{slice_number} = {number}" for number in range(self._connections)]
-        return self._open(table, slices).drop(_ROW_ID)
+        """A whole table, in even slices however its keys are spread. Every row is in exactly one slice."""
+        slice_number = f"MOD(ABS(MOD({_spread_by(self._open(table).schema)}, {_PRIME})), {self._connections})"
+        return self._open(table, [f"{slice_number} = {number}" for number in range(self._connections)])
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Recreate a table from `rows`, which are computed before the old table is dropped.
@@ -60,8 +56,6 @@ class Database(TableStore):
         Each task writes in one transaction. One that is lost right after its commit is run again and
         doubles its rows; the database's own count shows that, and the table is then written anew.
         """
-        if _first_integer_column(rows) is None:
-            rows = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
         computed = materialize(rows)
         expected = computed.count()
         for _ in range(WRITE_ATTEMPTS):
@@ -75,16 +69,22 @@ class Database(TableStore):
         self._write(table, rows, "append")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.coalesce(self._connections).write.jdbc(self._url, table, mode, self._options)
+        rows.coalesce(self._connections).write.options(**self._options).jdbc(self._url, table, mode)
 
     def _open(self, table: str, slices: list[str] | None = None) -> DataFrame:
         try:
-            return self.spark.read.jdbc(self._url, table, predicates=slices, properties=self._options)
-        except (Py4JJavaError, PySparkException) as error:
-            if _UNRESOLVED not in str(error):
+            return self.spark.read.options(**self._options).jdbc(self._url, table, predicates=slices)
+        except Py4JJavaError as error:
+            if not self._sql_state(error).startswith(_UNRESOLVED):
                 raise
             raise MissingTable(f"no table {table} in the database") from error
 
+    def _sql_state(self, error: Py4JJavaError) -> str:
+        gateway, cause = self.spark.sparkContext._gateway, error.java_exception
+        while cause is not None and not is_instance_of(gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        return "" if cause is None else cause.getSQLState() or ""
+
 
 def in_process_database(spark: SparkSession) -> Database:
     """A new in-memory Derby database. It opens no port, so only a single-process session sees it."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import MONTH_COLUMNS, month_label, month_parts
 from tillstar.jobs import job
-from tillstar.operators.ordering import number_rows
 from tillstar.operators.totals import sum_sales, total_amount
 from tillstar.plans.reports import month_rows
 from tillstar.schema import MEASURES
@@ -55,8 +54,8 @@ def stream_top_products(
     best_first = [F.desc_nulls_last("total_sales_amount"), "sale_product_id"]
 
     def store(load: Load, leaders: DataFrame) -> None:
-        ranked = number_rows(leaders, "position", best_first)
-        load.replace(TOP_PRODUCTS_TABLE, ranked.select(F.col("position").cast("int"), *leaders.columns))
+        position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
+        load.replace(TOP_PRODUCTS_TABLE, leaders.coalesce(1).sortWithinPartitions(*best_first).select(position, "*"))
 
     run_stream(products.orderBy(*best_first).limit(TOP_PRODUCTS), warehouse, "top_products", store, pace, "complete")
     return warehouse.read(TOP_PRODUCTS_TABLE)

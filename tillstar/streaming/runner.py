@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.errors import LoadConflict, MissingTable
 from tillstar.functions.calendar import utc_date
 from tillstar.operators.cleansing import typed
 from tillstar.operators.joins import lookup
 from tillstar.schema import FEED_SCHEMA, FEED_TABLE
 from tillstar.session import staged
+from tillstar.sources.files import Folder
 from tillstar.sources.warehouse import Load, Warehouse
 
 STREAM_SETTINGS = {
@@ -32,6 +34,13 @@ STREAM_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# On a local disk, Hadoop's other file API starts several processes for every checkpoint file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _configuring = threading.Lock()
 
 
@@ -40,7 +49,7 @@ class Pace:
     """How a stream advances. Without an `interval`, such as "1 minute", it catches up and returns."""
 
     interval: str | None = None
-    files_per_batch: int = 2_000
+    files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
@@ -58,9 +67,12 @@ def read_messages(spark: SparkSession, source: str, pace: Pace, *columns: str) -
     Each message appears once. There is no watermark: a redelivery is recognized however long after
     its first copy it comes, and no message is dropped for being late.
     """
+    folder = Folder(spark, source)
+    if not folder.exists(f"{FEED_TABLE}.parquet"):
+        raise MissingTable(f"no table {FEED_TABLE} in {folder.uri}")
     # The braces make the path a pattern, which may match a single file as well as a folder of files.
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", pace.files_per_batch)
-    delivered = feed.parquet(f"{source}/{{{FEED_TABLE}.parquet}}").select("message_id", "sent_at", *columns)
+    delivered = feed.parquet(folder / f"{{{FEED_TABLE}.parquet}}").select("message_id", "sent_at", *columns)
     messages = typed(delivered, *delivered.columns)
     return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["message_id"])
 
@@ -85,14 +97,14 @@ def upsert(load: Load, table: str, changes: DataFrame, key: Collection[str], par
     load.replace_partitions(table, unchanged.unionByName(changes), partition_by, touched)
 
 
-def _run_to_the_end(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Run a query under those stream settings that the caller left open, and take them back afterwards."""
+def _run_to_the_end(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
+    """Run a query under those of `settings` that the caller left open, and take them back afterwards."""
     with ExitStack() as cleanup:
         with _configuring:
-            unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+            unset = [name for name in settings if spark.conf.get(name, None) is None]
             cleanup.callback(_take_back, spark, unset)
             for name in unset:
-                spark.conf.set(name, STREAM_SETTINGS[name])
+                spark.conf.set(name, settings[name])
             query = writer.start()
         cleanup.callback(query.stop)
         query.awaitTermination()
@@ -126,13 +138,16 @@ def run_stream(
         computed = staged(batch, spark) if stateful else nullcontext(batch)
         with computed as rows, warehouse.load() as load:
             applied = warehouse.mark(progress)
-            if applied is None or number > applied:
+            if applied is not None and number < applied:
+                raise LoadConflict(f"the checkpoint of {progress} is older than its tables")
+            if number != applied:
                 apply(load, rows)
                 load.mark(progress, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    _run_to_the_end(spark, writer.option("checkpointLocation", warehouse.root / f"_streams/{name}"))
+    settings = STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if warehouse.root.uri.startswith("file:") else {})
+    _run_to_the_end(spark, writer.option("checkpointLocation", warehouse.root / f"_streams/{name}"), settings)
     if warehouse.mark(progress) is None:
         # Nothing has arrived yet. An empty batch still creates the tables.
         process(spark.createDataFrame([], stream.schema), -1)
