@@ -8,7 +8,7 @@ import uuid
 from pathlib import Path
 
 import tillstar
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_files
 from tillstar import cli
 from tillstar.jobs import all_jobs
 from tillstar.plans.crosscheck import STORED_CUSTOMERS
@@ -55,7 +55,10 @@ def test_an_http_receiver_is_described_in_a_file(tmp_path):
     assert arguments.receiver == HttpReceiver(**described)
 
 
-def test_a_job_that_cannot_run_says_why_and_fails(tmp_path):
-    command = [sys.executable, "-m", "tillstar", "build_star_schema", "--source", tmp_path, "--target", tmp_path]
+def test_a_job_that_cannot_run_says_why_fails_and_leaves_no_scratch(tmp_path):
+    drop, shared = write_files(tmp_path / "drop", {"odd.csv": "note"}), write_files(tmp_path / "shared", {"kept": ""})
+    words = ["load_csv_to_raw", "--source", drop, "--strict", "--conf", f"spark.checkpoint.dir={shared}"]
+    command = [sys.executable, "-m", "tillstar", *words]
     ended = subprocess.run(command, cwd=Path(tillstar.__file__).parents[1], capture_output=True, text=True, timeout=300)
-    assert ended.returncode == 1 and "no table raw_sales" in ended.stderr
+    assert ended.returncode == 1 and "odd.csv lacks id," in ended.stderr
+    assert [path.name for path in shared.iterdir()] == ["kept"]

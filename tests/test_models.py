@@ -168,7 +168,7 @@ def test_categories_are_wrong_far_less_often_than_the_commonest(spark, large_sam
     assert (labelled.predicted_category != labelled.known_category).mean() <= (1 - commonest_share) / 2
 
 
-def test_a_text_is_judged_without_its_own_labels(spark, tmp_path):
+def test_a_text_is_classified_without_its_own_labels(spark, tmp_path):
     texts = [(f"{colour} ball", " Toy") for colour in ("red", "blue", "green")]
     texts += [(f"{meat} kibble", "FOOD") for meat in ("beef", "duck", "fish")]
     texts += [("odd ball", "food")] * 30 + [("lamb kibble", ""), (None, None)]

@@ -28,6 +28,11 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _http_receiver(path: str) -> HttpReceiver:
     return HttpReceiver(**json.loads(Path(path).read_text()))
 
@@ -59,6 +64,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
     command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON object with user, password and so on")
     command.add_argument("--save-to", metavar="LOCATION", help="also store the result as a table named after the job")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    command.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    with build_session(f"tillstar {arguments.job}") as spark:
+    with build_session(f"tillstar {arguments.job}", dict(arguments.conf)) as spark:
         try:
             run(spark, arguments)
         except MartError as error:

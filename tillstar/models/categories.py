@@ -1,7 +1,7 @@
 """Learn product categories from names and descriptions with naive Bayes.
 
 The model is a table of word counts per category. Subtracting what one text added to it gives the exact
-model of all other texts, so every text is judged without its own labels at the cost of one training.
+model of all other texts, so every text is classified without its own labels at the cost of one training.
 """
 
 from __future__ import annotations

@@ -73,4 +73,4 @@ def full_refresh(
         with store.load() as load:
             load.mark(_PROGRESS, {"run": run, "pending": pending[position:]})
     verify_mart(store)
-    return store.read(TIME_SALES.table)
+    return TIME_SALES.in_order(store.read(TIME_SALES.table))

@@ -18,6 +18,7 @@ from tillstar.sources.files import ScratchFolder
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.log.level": "WARN",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,8 +34,16 @@ _choosing_folder = threading.Lock()
 
 
 def build_session(name: str = "tillstar", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Cluster sizing is left to spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session with the recommended settings, whose checkpoints go when the application ends.
+
+    Cluster sizing is left to spark-submit.
+    """
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        checkpoints = ScratchFolder(spark, shared)
+        spark.sparkContext.setCheckpointDir(checkpoints.uri)
+        checkpoints.remove_at_exit()
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -55,8 +55,8 @@ def stream_close_sales_days(
     def close_days(load: Load, messages: DataFrame) -> None:
         first_open = F.lit(warehouse.mark(_FIRST_OPEN_DAY)).cast("date")
         reason = F.when(day < first_open_when_sent, "sent late").when(day < first_open, "arrived late")
-        judged = messages.withColumn("reason", reason)
-        totals = sum_sales(judged.where("reason IS NULL"), _STORE_DAY)
+        marked = messages.withColumn("reason", reason)
+        totals = sum_sales(marked.where("reason IS NULL"), _STORE_DAY)
         if load.exists(OPEN_TABLE):
             totals = roll_up(totals.unionByName(load.read(OPEN_TABLE)), _STORE_DAY)
         totals = materialize(totals)
@@ -68,7 +68,7 @@ def stream_close_sales_days(
             spark,
             lambda: load.append(FINAL_TABLE, totals.where(is_closed)),
             lambda: load.replace(OPEN_TABLE, totals.where(~is_closed)),
-            lambda: load.append(CORRECTIONS_TABLE, judged.where("reason IS NOT NULL")),
+            lambda: load.append(CORRECTIONS_TABLE, marked.where("reason IS NOT NULL")),
         )
 
     messages = read_messages(spark, source, pace, *_STORE_DAY, *MEASURES)
