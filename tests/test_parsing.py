@@ -9,8 +9,11 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, column
 from tillstar.functions.parsing import PARSERS
+from tillstar.operators.cleansing import type_sales
 from tillstar.plans.crosscheck import TYPED_SALES
 from tillstar.plans.landing import type_raw_sales
+from tillstar.quality.landing import ACCEPTED_TABLE, quarantine_bad_sales
+from tillstar.sources.stores import read_table
 
 READABLE = {
     "int": {"+7": 7, "00012": 12, "12.7": 12, "-12.7": -12, "5.": 5, ".5": 0, ".": 0, "\t8 ": 8, "9\x00": 9},
@@ -60,3 +63,9 @@ def test_typing_keeps_every_row_under_an_id_of_its_own(on_all_tables):
         assert len(set(ids)) == len(ids)
 
     on_all_tables(check)
+
+
+def test_every_row_is_either_quarantined_or_accepted_with_its_types(spark, awkward, tmp_path):
+    quarantined = quarantine_bad_sales(spark, awkward, tmp_path)
+    both = read_table(spark, tmp_path, ACCEPTED_TABLE).unionByName(type_sales(quarantined))
+    assert_matches_sql(both.drop("raw_row_id"), awkward, TYPED_SALES)

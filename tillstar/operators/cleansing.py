@@ -6,21 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import PARSED_COLUMNS, parsed
+from tillstar.functions.wide_rows import NARROW_ROW, in_own_method
 from tillstar.schema import RAW_COLUMNS, require_columns
 
 # The columns that are typed in place. `id` stays text and gives its number to `source_id`.
 TYPED_COLUMNS = tuple(name for name in PARSED_COLUMNS if name != "id")
 
 
-def _typed_column(name: str) -> Column | str:
-    if name == "source_id":
-        return parsed("id").alias(name)
-    return parsed(name).alias(name) if name in TYPED_COLUMNS else name
-
-
 def typed(raw: DataFrame, *columns: str) -> DataFrame:
     """Select `columns` with numbers and dates parsed; `source_id` may be among them."""
-    return raw.select(*map(_typed_column, columns))
+
+    def typed_column(name: str) -> Column | str:
+        if name != "source_id" and name not in TYPED_COLUMNS:
+            return name
+        value = parsed("id" if name == "source_id" else name)
+        return (in_own_method(value) if len(columns) > NARROW_ROW else value).alias(name)
+
+    return raw.select(*map(typed_column, columns))
 
 
 def type_sales(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import date_parts
 from tillstar.functions.text import digest
+from tillstar.functions.wide_rows import in_own_method
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import DATES, Dimension
@@ -94,7 +95,7 @@ def digest_attributes(sales: DataFrame, dimensions: Iterable[Dimension]) -> Data
     for dimension in dimensions:
         digests |= _digests(dimension)
         attributes += dimension.attributes
-    return sales.withColumns(digests).drop(*attributes)
+    return sales.withColumns({name: in_own_method(value) for name, value in digests.items()}).drop(*attributes)
 
 
 def digests_to_keys(digested: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:

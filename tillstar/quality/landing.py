@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import require_equal_counts
 from tillstar.functions.parsing import PARSED_COLUMNS, PARSERS, parsed
+from tillstar.functions.wide_rows import in_own_method
 from tillstar.jobs import job
 from tillstar.operators.cleansing import TYPED_COLUMNS, typed
 from tillstar.operators.joins import union_all
@@ -60,16 +61,15 @@ def raw_column_profile(spark: SparkSession, source: Location) -> DataFrame:
 
 def split_by_readability(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with unreadable numbers or dates, as text and with their `bad_columns`, and all others typed."""
-    values = {f"{name}_value": parsed(name) for name in PARSED_COLUMNS}
+    values = {f"{name}_value": in_own_method(parsed(name)) for name in PARSED_COLUMNS}
     faults = ", ".join(f"if({name} IS NOT NULL AND {name}_value IS NULL, '{name}', NULL)" for name in PARSED_COLUMNS)
-    # Spark pushes no filter past the row id, which spares it from parsing every value a second time.
-    checked = raw.withColumns({**values, "raw_row_id": F.monotonically_increasing_id()}).withColumn(
-        "bad_columns", F.expr(f"concat_ws(',', {faults})")
-    )
+    # Spark pushes no filter past `explode`, which spares it from parsing every value a second time.
+    checked = raw.withColumns(values).selectExpr("*", f"explode(array(concat_ws(',', {faults}))) AS bad_columns")
     typed_columns = [f"{name}_value AS {name}" if name in TYPED_COLUMNS else name for name in RAW_COLUMNS]
+    identity = ["monotonically_increasing_id() AS raw_row_id", "id_value AS source_id"]
     return (
         checked.where("bad_columns != ''").select(*RAW_COLUMNS, "bad_columns"),
-        checked.where("bad_columns = ''").selectExpr(*typed_columns, "raw_row_id", "id_value AS source_id"),
+        checked.where("bad_columns = ''").selectExpr(*typed_columns, *identity),
     )
 
 
