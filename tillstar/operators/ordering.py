@@ -8,9 +8,10 @@ the ranges are checkpointed: after the loss of an executor they still agree with
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,6 @@ _ROW_BITS = 33
 BANDS = 1_000
 
 
-def _array_of(numbers: Iterable[float], kind: str) -> Column:
-    """One text literal, folded to an array by the optimizer, instead of a JVM call per number."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
-
-
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0) -> DataFrame:
     """Add the bigint column `name`, running from `after + 1` without gaps.
 
@@ -37,10 +33,15 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     """
     ordered = rows.orderBy(*order) if order else rows
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    return placed.withColumn(name, _array_of(starts, "bigint")[partition] + F.col(name) % (1 << _ROW_BITS))
+    placed = placed.withColumn("_partition", F.shiftright(name, _ROW_BITS))
+
+    # One row per partition, however many rows those hold.
+    sizes = placed.groupBy("_partition").count().toArrow().sort_by("_partition")
+    offsets = rows.sparkSession.createDataFrame(
+        pa.table({"_partition": sizes[0], "_rows_before": pc.subtract(pc.cumulative_sum(sizes[1]), sizes[1])})
+    )
+    number = after + F.col("_rows_before") + F.col(name) % (1 << _ROW_BITS) + 1
+    return placed.join(F.broadcast(offsets), "_partition").withColumn(name, number).drop(*offsets.columns)
 
 
 def running_totals(
@@ -88,8 +89,8 @@ def running_totals(
 
 def with_band(rows: DataFrame, column: str, name: str, bands: int = BANDS) -> DataFrame:
     """Add `name`, which cuts the rows into about equally large bands that rise with a numeric `column`."""
-    shares = [number / bands for number in range(1, bands)]
-    estimate = F.percentile_approx(F.col(column).cast("double"), _array_of(shares, "double"), 2 * bands)
+    shares = ", ".join(f"{number / bands}D" for number in range(1, bands))
+    estimate = F.expr(f"percentile_approx(double(`{column}`), array({shares}), {2 * bands})")
     bounds = sorted(set(rows.agg(estimate).first()[0] or [0.0]))
     return Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name).transform(rows)
 

@@ -42,7 +42,7 @@ from tillstar.schema import (
     SUPPLIERS,
     Dimension,
 )
-from tillstar.session import concurrently
+from tillstar.session import concurrently, stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_target, replace_table
 
@@ -182,7 +182,11 @@ def build_dim_dates(spark: SparkSession, source: Location, target: Location | No
 def build_fact_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `fact_sales` alone. Its keys agree with dimensions built from the same landing table."""
     raw = read_landing(spark, source)
-    steps = [partial(dimension_of, raw, dimension) for dimension in ATTRIBUTE_DIMENSIONS]
+
+    def scratch_copy(dimension: Dimension) -> DataFrame:
+        return stage(dimension_of(raw, dimension))
+
+    steps = [partial(scratch_copy, dimension) for dimension in ATTRIBUTE_DIMENSIONS]
     numbered, *dimensions = concurrently(spark, partial(numbered_sales, raw), *steps)
     with open_target(spark, target).load() as load:
         fact = load.replace(FACT_TABLE, fact_of(numbered, dict(zip(ATTRIBUTE_DIMENSIONS, dimensions))))
