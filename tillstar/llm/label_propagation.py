@@ -18,7 +18,9 @@ from tillstar.llm.joins import salt
 from tillstar.operators.ordering import running_totals
 from tillstar.session import stage
 
-PASSES = 10
+# Passes end after this many, or as soon as one would join less than this share of the links.
+PASSES = 20
+MIN_GAIN_SHARE = 0.0005
 
 _PLACED = ("node", "weight", "salts", "shard")
 
@@ -77,8 +79,8 @@ def _quotas(demand: list[Row], capacities: Sequence[int], follows: bool) -> list
     return [max(quota, 0) for quota in quotas]
 
 
-def _moved(wishes: DataFrame, demand: list[Row], capacities: Sequence[int]) -> DataFrame | None:
-    """The placement after one pass, or None if the quotas leave nothing to gain.
+def _moved(wishes: DataFrame, demand: list[Row], capacities: Sequence[int], min_gain: float) -> DataFrame | None:
+    """The placement after one pass, or None if the quotas leave no more than `min_gain` links to be joined.
 
     Neighbours that moved at once would only trade places. So a pass moves either the nodes that follow
     a lower neighbour or the others, whichever promise more.
@@ -92,7 +94,7 @@ def _moved(wishes: DataFrame, demand: list[Row], capacities: Sequence[int]) -> D
         return sum(min(row.gain, row.gain * quotas[row.shard] // row.weight) for row in arrivals(follows))
 
     follows = max((True, False), key=promise)
-    if promise(follows) == 0:
+    if promise(follows) <= min_gain:
         return None
     quotas = _quotas(demand, capacities, follows)
     contested = [row.shard for row in arrivals(follows) if row.weight > quotas[row.shard]]
@@ -146,12 +148,13 @@ def balance_shards(nodes: DataFrame, links: DataFrame, shards: int, passes: int
     total = nodes.agg(F.sum("weight")).first()[0] or 0
     capacities = [stop - start for start, stop in pairwise(total * shard // shards for shard in range(shards + 1))]
     edges = stage(_edges(links))
+    min_gain = MIN_GAIN_SHARE * edges.count() / 2
     salts = edges.groupBy(F.col("neighbour").alias("node")).agg(F.collect_set("salt").alias("salts"))
     first_shard = F.pmod(F.hash("node"), F.lit(shards))
     placed = nodes.select("node", "weight").join(salts, "node").withColumn("shard", first_shard)
     for passes_left in range(passes, -1, -1):
         wishes = stage(_wishes(placed, edges))
         demand = _demand(wishes)
-        if passes_left == 0 or (placed := _moved(wishes, demand, capacities)) is None:
+        if passes_left == 0 or (placed := _moved(wishes, demand, capacities, min_gain)) is None:
             break
     return _filled(nodes, _trimmed(wishes, demand, capacities), capacities)
