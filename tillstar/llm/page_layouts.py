@@ -14,6 +14,7 @@ from tillstar.llm.page_tree import HINT_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 _NESTED_BLOCKS = (("figure", "figcaption"), ("blockquote", "p"), ("section", "p"), ("div", "p"))
+_INTERRUPTIONS = ("advert", "advert", "sidebar", "form", "notice", "menu")
 _NEUTRAL_CLASSES = ("", "container", "wrapper", "row", "col-8", "inner", "box", "x7f")
 
 
@@ -118,7 +119,7 @@ class _Composer:
             case 7:
                 return self._own(self._draw.choice(("pre", "blockquote")), 30)
             case 8 | 9 | 10:
-                return self._clutter(self._draw.choice(("advert", "advert", "sidebar", "form", "notice", "menu")), False)
+                return self._clutter(self._draw.choice(_INTERRUPTIONS), may_be_bare=False)
             case _:
                 return self._own(paragraph, self._draw.choice((2, words, words, words)))
 
@@ -145,11 +146,14 @@ class _Composer:
         if "<main>" not in middle and self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._chance(self._semantic) else self._region("content", middle, True)
         columns = [self._any_of(0.2, "sidebar"), middle, self._any_of(0.3, "sidebar", "advert")]
-        if self._chance(0.08):
-            columns = [f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"]
-        elif self._chance(0.3):
-            columns = [self._div("".join(columns))]
         top, bottom = self._any_of(0.6, "header", "menu"), self._any_of(0.8, "footer")
+        if self._chance(0.12) and self.main:
+            top, bottom = (edge or self._words(8) for edge in (top, bottom if self._chance(0.4) else ""))
+            columns[0] = columns[0] or self._links(2)
+            rows = [top] * self._chance(0.6) + ["<td>".join(columns), bottom]
+            return f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
+        if self._chance(0.3):
+            columns = [self._div("".join(columns))]
         body = self._any_of(0.2, "notice") + top + self._any_of(0.3, "advert") + "".join(columns) + bottom
         if self._chance(0.04) and "<h1>" in middle:
             return f"<form>{body}</form>"
