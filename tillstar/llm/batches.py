@@ -33,8 +33,8 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that hands slices of strings or bytes to `compute`, which gives a value for each."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(compute(part), result) for part in slices(texts, slice_bytes)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(compute(part), result) for texts in batches for part in slices(texts, slice_bytes))
 
     # Spark would copy a deterministic call into every filter on its result, and so run it twice.
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()

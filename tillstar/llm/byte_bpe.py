@@ -6,6 +6,7 @@ a training job can map into memory as it is.
 
 from __future__ import annotations
 
+import hashlib
 from itertools import pairwise
 
 import numpy as np
@@ -13,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, text_function
+from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, text_function, with_fields
 from tillstar.llm.prefix_arrays import BatchEncoder
 from tillstar.llm.prefix_table import PrefixTable, Vocabulary
 from tillstar.llm.pretokens import split_texts
 
 ID_TYPE = np.dtype("<u4")
 
+_SLICE_BYTES = 4 << 20
+
 
 def _encode(texts: pa.Array, encoder: BatchEncoder) -> pa.Array:
     """The packed ids of each text. Each distinct pre-token is solved once."""
@@ -28,18 +31,33 @@ def _encode(texts: pa.Array, encoder: BatchEncoder) -> pa.Array:
     return join_runs(from_flat_bytes(ids.astype(ID_TYPE), offsets), pieces.numbers, pieces.offsets)
 
 
-def _with_ids(rows: DataFrame, token_ids: Column) -> DataFrame:
-    n_tokens = (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long")
-    return rows.withColumn("token_ids", token_ids).withColumn("n_tokens", n_tokens)
+def _decode(packed: pa.Array, spellings: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(packed)
+    return join_runs(spellings, data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+
 
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens`. Each pre-token is encoded by itself, and no string is special.
 
-    Null and empty texts have no ids, and repeated rows get equal ones.
+    With `round_trip`, the same task decodes the ids again and adds the digest `decoded_sha256`, which
+    takes far less memory than a second pass. Null and empty texts have no ids, and repeated rows get
+    equal ones.
     """
-    encoder = BatchEncoder(vocabulary)
-    return _with_ids(docs, text_function(lambda texts: _encode(texts, encoder), pa.binary())("text"))
+    encoder, spellings = BatchEncoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
+    result = pa.struct({"token_ids": pa.binary()} | ({"decoded_sha256": pa.string()} if round_trip else {}))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        columns = [_encode(texts, encoder)]
+        if round_trip:
+            decoded = _decode(columns[0], spellings).to_pylist()
+            columns.append(pa.array([hashlib.sha256(data).hexdigest() for data in decoded], pa.string()))
+        return pa.StructArray.from_arrays(columns, type=result)
+
+    return _counted(with_fields(docs, text_function(encode, result, _SLICE_BYTES)("text")))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -48,12 +66,8 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty ids give no bytes. An id beyond the vocabulary fails the job.
     """
     spellings = pa.array(vocabulary.tokens, pa.binary())
-
-    def decode(packed: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(packed)
-        return join_runs(spellings, data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
-
-    return encoded.withColumn("decoded", text_function(decode, pa.binary())("token_ids"))
+    decode = text_function(lambda packed: _decode(packed, spellings), pa.binary(), _SLICE_BYTES)
+    return encoded.withColumn("decoded", decode("token_ids"))
 
 
 def _leading_matches(one: np.ndarray, other: np.ndarray) -> int:
@@ -89,4 +103,4 @@ def edit_tokens(encoded: DataFrame, vocabulary: Vocabulary, start: Column, stop:
 
     start = F.greatest(F.coalesce(start, F.lit(2**31 - 1)), F.lit(0))
     arguments = F.coalesce("token_ids", F.lit(b"")), start, F.greatest(start, stop), F.coalesce(new, F.lit(""))
-    return _with_ids(encoded, F.arrow_udf(edit, "binary").asNondeterministic()(*arguments))
+    return _counted(encoded.withColumn("token_ids", F.arrow_udf(edit, "binary").asNondeterministic()(*arguments)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.byte_bpe import decode_tokens, encode_texts
+from tillstar.llm.byte_bpe import encode_texts
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.html_extraction import extract_main_text, fit_extractor
 from tillstar.llm.licenses import BASE_PHRASES, scan_licenses
@@ -121,8 +121,7 @@ def document_token_counts(spark: SparkSession, source: Location, tokenizers: str
 def with_round_trip(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Encode the texts and decode the ids again; `ids_sha256` and `decoded_sha256` are the digests of both."""
     vocabulary = Vocabulary(read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizers)))
-    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return encode_texts(docs, vocabulary, round_trip=True).withColumn("ids_sha256", F.sha2("token_ids", 256))
 
 
 def document_encodings(spark: SparkSession, source: Location, tokenizers: str | None = None) -> DataFrame:
