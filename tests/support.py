@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import ATTRIBUTE_DIMENSIONS, FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from tillstar.sources.warehouse import Load
@@ -174,12 +174,34 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_writing(table: str) -> Iterator[None]:
     """Expect the job in the block to reach the write of `table`, and stop it there."""
-    append = Load.append
+    write = Load._write
 
-    def append_or_stop(load: Load, name: str, *arguments):
+    def write_or_stop(load: Load, name: str, *arguments, **options):
         if name == table:
             raise Stopped
-        return append(load, name, *arguments)
+        return write(load, name, *arguments, **options)
 
-    with mock.patch.object(Load, "append", append_or_stop), pytest.raises(Stopped):
+    with mock.patch.object(Load, "_write", write_or_stop), pytest.raises(Stopped):
         yield
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files in a folder and below it."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def plainly_read(folder: Path) -> pa.Table:
+    """What a tool that knows nothing of this library finds in a table's folder."""
+    return duckdb.connect().read_parquet(list(map(str, data_files(folder)))).to_arrow_table()
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and bytes that the stages of `action` write to shuffles, by the session's own metrics."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = list(map(context.statusStore().lastStageAttempt, ids))
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)

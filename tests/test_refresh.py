@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import export_text
-from tests.support import assert_same_rows, stop_before_writing, write_files
+from tests.support import assert_same_rows, data_files, stop_before_writing, write_files
 from tillstar.errors import ConfigurationError, MissingTable, RowCountMismatch
 from tillstar.plans.refresh import ALL_TABLES, full_refresh, verify_mart
 from tillstar.schema import FACT_TABLE, RAW_COLUMNS, RAW_TABLE
@@ -38,7 +38,7 @@ def test_the_mart_can_live_in_another_system(spark, drop_folder, store, job_log)
 def test_a_restart_goes_on_with_the_unfinished_stage(spark, drop_folder, tmp_path):
     with stop_before_writing(FACT_TABLE):
         full_refresh(spark, drop_folder, tmp_path)
-    landed = Warehouse(spark, tmp_path).folders(RAW_TABLE)
+    landed = data_files(tmp_path / RAW_TABLE)
     with pytest.raises(MissingTable, match="dim_customers"):
         verify_mart(Warehouse(spark, tmp_path))
 
@@ -46,7 +46,7 @@ def test_a_restart_goes_on_with_the_unfinished_stage(spark, drop_folder, tmp_pat
         full_refresh(spark, drop_folder, tmp_path, run_id="another run")
 
     assert_same_rows(full_refresh(spark, drop_folder, tmp_path), MONTHS)
-    assert Warehouse(spark, tmp_path).folders(RAW_TABLE) == landed
+    assert data_files(tmp_path / RAW_TABLE) == landed
 
     with stop_before_writing(RAW_TABLE):
         full_refresh(spark, drop_folder, tmp_path)

@@ -67,8 +67,7 @@ def test_all_reports_are_replaced_together_under_their_declared_schemas(spark, s
 
     publishing.write_reports(spark, shop, tmp_path)
     for report, row_count in zip(REPORTS, (7, 1, 3, 1, 1, 7)):
-        [folder] = Warehouse(spark, tmp_path).folders(report.table)
-        stored = pq.read_table(tmp_path / folder)
+        stored = pq.read_table(tmp_path / report.table)
         assert spark.createDataFrame(stored).schema == StructType.fromDDL(report.schema)
         assert stored.num_rows == row_count
         assert f"{report.table}: {row_count} rows" in job_log.text

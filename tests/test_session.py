@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import Stopped, column
 from tillstar.errors import ConfigurationError
-from tillstar.session import concurrently, materialize, shared_folder, staged
+from tillstar.session import concurrently, materialize, scratch_scope, shared_folder, stage
 from tillstar.sources.database import in_process_database
 
 CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -28,10 +28,12 @@ def test_materialized_rows_are_read_from_reliable_storage(spark):
     assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
 
 
-def test_a_scratch_table_goes_with_its_block_and_takes_nothing_else(spark):
+def test_scratch_tables_go_with_their_scope_and_take_nothing_else(spark):
     before = set(os.listdir(shared_folder(spark)))
-    with pytest.raises(Stopped), staged(spark.range(3), spark) as rows:
-        assert column(rows, "id") == [0, 1, 2]
+    with pytest.raises(Stopped), scratch_scope(spark):
+        tables = concurrently(spark, lambda: stage(spark.range(3)), lambda: materialize(spark.range(3)))
+        assert [column(rows, "id") for rows in tables] == [[0, 1, 2]] * 2
+        assert len(os.listdir(shared_folder(spark))) == len(before) + 2
         raise Stopped
     assert set(os.listdir(shared_folder(spark))) == before
 

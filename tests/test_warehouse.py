@@ -1,17 +1,20 @@
-"""Loads take effect all at once or not at all, and never touch what is already stored."""
+"""Tables are plain Parquet at fixed addresses, and a stopped load either changes nothing or is finished later."""
+
+from unittest import mock
 
 import pytest
 
-from tests.support import Stopped, column, tuples
-from tillstar.errors import LoadConflict, MissingTable
+from tests.support import Stopped, assert_same_rows, column, data_files, plainly_read, tuples
+from tillstar.errors import ConfigurationError, LoadConflict, MissingTable
 from tillstar.maintenance.repair import compact_warehouse
 from tillstar.quality.tables import audit_table_counts
-from tillstar.sources.stores import replace_table
+from tillstar.sources.files import Folder
+from tillstar.sources.stores import open_warehouse, replace_table
 from tillstar.sources.warehouse import Warehouse
 
 
 def numbers(spark, *bounds):
-    return spark.range(*bounds, numPartitions=1).selectExpr("id", "string(id % 2) AS parity")
+    return spark.range(*bounds, numPartitions=2).selectExpr("id", "string(id % 2) AS parity")
 
 
 def test_readers_see_a_load_only_once_it_has_ended(spark, tmp_path):
@@ -21,21 +24,63 @@ def test_readers_see_a_load_only_once_it_has_ended(spark, tmp_path):
         load.replace("second", numbers(spark, 1))
         load.mark("batch", [1, "a"])
         during = Warehouse(spark, tmp_path)
+        assert (during.tables(), during.mark("batch"), column(during.read("first"), "id")) == (["first"], None, [0, 1])
     after = Warehouse(spark, tmp_path)
-
-    assert (during.tables(), during.mark("batch"), column(during.read("first"), "id")) == (["first"], None, [0, 1])
     assert (after.tables(), after.mark("batch"), tuples(after.read("first"))) == (["first", "second"], [1, "a"], [(5,)])
 
 
+def test_other_tools_find_only_the_latest_rows_and_nothing_else_is_touched(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    replace_table(numbers(spark, 9), tmp_path, "numbers")
+    replace_table(spark.range(5, 7), tmp_path, "numbers")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "numbers")), [(5,), (6,)])
+    assert_same_rows(plainly_read(tmp_path), [(5,), (6,)])
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+@pytest.mark.parametrize("name", ["", ".", "..", "a/b", "_loads"])
+def test_no_table_name_reaches_beyond_its_own_folder(spark, tmp_path, name):
+    with pytest.raises(ConfigurationError, match="not a table name"):
+        replace_table(spark.range(1), tmp_path / "mart", name)
+
+
 def test_a_stopped_load_changes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     replace_table(numbers(spark, 2), warehouse, "numbers")
+    before = data_files(tmp_path)
     with pytest.raises(Stopped), warehouse.load() as load:
         load.append("numbers", numbers(spark, 2, 4))
         raise Stopped
     for reader in (warehouse, Warehouse(spark, tmp_path)):
         assert column(reader.read("numbers"), "id") == [0, 1]
-    assert len(warehouse.superseded_folders()) == 1
+    assert data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 5, 10])
+def test_a_load_stopped_while_it_moves_files_is_finished_by_the_next_writer(spark, tmp_path, moves_before_the_stop):
+    with Warehouse(spark, tmp_path).load() as load:
+        load.replace("numbers", numbers(spark, 4), "parity")
+    move, remaining = Folder.move_into, iter(range(moves_before_the_stop))
+
+    def move_or_stop(*arguments):
+        if next(remaining, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move_into", move_or_stop), pytest.raises(Stopped):
+        with Warehouse(spark, tmp_path).load() as load:
+            load.replace_partitions("numbers", numbers(spark, 11, 18, 2), "parity", ["1"])
+            load.append("numbers", numbers(spark, 20, 22), "parity")
+    with pytest.raises(LoadConflict, match="being replaced"):
+        Warehouse(spark, tmp_path).read("numbers")
+    assert column(open_warehouse(spark, tmp_path).read("numbers"), "id") == [0, 2, 11, 13, 15, 17, 20, 21]
+
+
+def test_an_append_drops_no_column_of_either_side(spark, tmp_path):
+    replace_table(numbers(spark, 1), tmp_path, "numbers")
+    with Warehouse(spark, tmp_path).load() as load:
+        load.append("numbers", spark.sql("SELECT 'new' AS note, 7 AS id"))
+    assert_same_rows(plainly_read(tmp_path / "numbers"), [(0, "0", None), (7, None, "new")])
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -47,16 +92,14 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("parity", 2)])
-def test_compaction_keeps_the_rows_and_deletes_nothing(spark, tmp_path, partition_by, folders):
-    for start in (0, 4):
+def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path, partition_by, folders):
+    for start in (0, 4, 8):
         with Warehouse(spark, tmp_path).load() as load:
             load.append("numbers", numbers(spark, start, start + 4), partition_by)
-    before = Warehouse(spark, tmp_path)
-
-    assert compact_warehouse(spark, tmp_path).count() == 2
-    after = Warehouse(spark, tmp_path)
-    assert len(after.folders("numbers")) == folders
-    assert column(after.read("numbers"), "id") == column(before.read("numbers"), "id") == list(range(8))
+    assert tuples(compact_warehouse(spark, tmp_path)) == [("numbers", 6)]
+    assert compact_warehouse(spark, tmp_path).isEmpty()
+    assert len({path.parent for path in data_files(tmp_path)}) == folders
+    assert column(Warehouse(spark, tmp_path).read("numbers"), "id") == list(range(12))
 
 
 def test_a_missing_table_stops_a_read_but_not_the_audit(spark, tmp_path):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import ConfigurationError
 from tillstar.functions.calendar import UNDATED, month_label
 from tillstar.jobs import job
 from tillstar.operators.dimensions import build_dimension
@@ -23,24 +26,28 @@ BY_MONTH_TABLE = "sales_by_month"
 def renumber_product_keys(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Give products dense keys in attribute order again, and return each sale's old and new key.
 
-    The dimension, the map from old to new keys and the fact table are replaced together. The fact
-    table keeps `old_product_key`, since a sale whose product row is missing gets no new key.
+    The dimension, the map from old to new keys and the fact table are replaced together, under the
+    names they have in the source, so the job can run in place. The fact table keeps `old_product_key`,
+    since a sale whose product row is missing gets no new key.
     """
-    star = Star(spark, source)
+    warehouse, star = open_warehouse(spark, target), Star(spark, source)
     old_key, new_key = "old_product_key", "new_product_key"
     products = star.dimension(PRODUCTS).withColumnRenamed(PRODUCTS.key, old_key)
     sales = star.sales.select(*FACT_COLUMNS).withColumnRenamed(PRODUCTS.key, old_key)
-    with open_warehouse(spark, target).load() as load:
-        renumbered = load.replace(PRODUCTS.table, build_dimension(products, PRODUCTS))
+    with warehouse.load() as load:
+        renumbered = load.replace(star.stored_name(PRODUCTS.table), build_dimension(products, PRODUCTS))
         matched = lookup(products, renumbered, PRODUCTS.attributes)
         key_map = load.replace(KEY_MAP_TABLE, matched.select(old_key, F.col(PRODUCTS.key).alias(new_key)))
         repointed = lookup(sales, key_map, [old_key]).withColumnRenamed(new_key, PRODUCTS.key)
-        fact = load.replace(FACT_TABLE, repointed.select(*FACT_COLUMNS, old_key))
+        load.replace(star.stored_name(FACT_TABLE), repointed.select(*FACT_COLUMNS, old_key))
+    fact = warehouse.read(star.stored_name(FACT_TABLE))
     return fact.select("sale_key", old_key, F.col(PRODUCTS.key).alias(new_key))
 
 
 def replace_month(warehouse: Warehouse, month: str, sales: DataFrame) -> None:
     """Make `sales` the rows of one month (yyyy-MM) of `sales_by_month`; other months are not touched."""
+    if not re.fullmatch(rf"-?\d+-\d\d|{UNDATED}", month):
+        raise ConfigurationError(f"{month!r} is not a month")
     with warehouse.load() as load:
         load.replace_partitions(BY_MONTH_TABLE, sales.withColumn("sale_month", F.lit(month)), "sale_month", [month])
 
@@ -55,8 +62,9 @@ def write_sales_by_month(spark: SparkSession, source: Location, target: Location
     with warehouse.load() as load:
         load.replace(BY_MONTH_TABLE, labelled.select(*star.sales.columns, "sale_month"), "sale_month")
 
-    if dated := [name for name in warehouse.partitions(BY_MONTH_TABLE) if name != UNDATED]:
-        replace_month(warehouse, dated[-1], warehouse.read(BY_MONTH_TABLE, dated[-1:]))
+    stored, label = warehouse.read(BY_MONTH_TABLE), F.col("sale_month")
+    if latest := stored.where(label != UNDATED).agg(F.max(label)).first()[0]:
+        replace_month(warehouse, latest, stored.where(label == latest))
 
     key_range = [F.min("sale_key").alias("min_sale_key"), F.max("sale_key").alias("max_sale_key")]
     return sum_sales(warehouse.read(BY_MONTH_TABLE), ["sale_month"], *key_range).select(

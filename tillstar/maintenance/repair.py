@@ -16,6 +16,8 @@ from tillstar.session import concurrently, materialize
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_warehouse
 
+SMALL_FILE_BYTES = 8 << 20
+
 
 def _day_spelled_by(key: Column) -> Column:
     return F.when(key.between(1000_01_01, 9999_12_31), F.try_to_date(key.cast("string"), "yyyyMMdd"))
@@ -26,9 +28,10 @@ def repair_dangling_keys(spark: SparkSession, source: Location, target: Location
     """Add a stand-in row for every key that sales use and their dimension lacks, so no inner join loses a sale.
 
     A stand-in has null attributes, except that a date key which spells a real day gets its calendar
-    values. The six dimensions are replaced together. Returns the added keys and how many sales use each.
+    values. The six dimensions are replaced together, under the names they have in the source, so the job
+    can run in place. Returns the added keys and how many sales use each.
     """
-    star = Star(spark, source)
+    warehouse, star = open_warehouse(spark, target), Star(spark, source)
     stored = {dimension: star.dimension(dimension) for dimension in DIMENSIONS}
     dangling = materialize(
         key_usage(star.sales, stored)
@@ -47,18 +50,24 @@ def repair_dangling_keys(spark: SparkSession, source: Location, target: Location
         stand_ins = stand_ins.withColumns({**date_parts(F.col("sale_date")), dimension.key: key})
         return union_all([stored[dimension], stand_ins]).select(*stored[dimension].columns)
 
-    with open_warehouse(spark, target).load() as load:
-        concurrently(spark, *(partial(load.replace, dimension.table, mended(dimension)) for dimension in DIMENSIONS))
+    with warehouse.load() as load:
+        concurrently(spark, *(partial(load.replace, star.stored_name(each.table), mended(each)) for each in DIMENSIONS))
     return dangling
 
 
 @job
 def compact_warehouse(spark: SparkSession, source: Location) -> DataFrame:
-    """Rewrite the tables that appends have scattered, and list each `folder` that no table uses any more.
-
-    Nothing is deleted: a retention policy may remove the listed folders once their last readers are done.
-    """
-    warehouse = open_warehouse(spark, source)
+    """Rewrite the tables that appends have scattered over small files; return their numbers of files before."""
+    warehouse, compacted = open_warehouse(spark, source), []
     for table in warehouse.tables():
-        warehouse.compact(table)
-    return spark.createDataFrame([(folder,) for folder in warehouse.superseded_folders()], "folder string")
+        rows = warehouse.read(table)
+        folder = F.regexp_extract("file_path", "(.*)/", 1)
+        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        count, folders, mean_size = files.agg(F.count("*"), F.count_distinct(folder), F.avg("file_size")).first()
+        if count > folders and mean_size < SMALL_FILE_BYTES:
+            last = rows.columns[-1]
+            partition_by = last if warehouse.root.find_last(f"{warehouse.folder(table)}/{last}=*") else None
+            with warehouse.load() as load:
+                load.replace(table, rows if partition_by else rows.hint("rebalance"), partition_by)
+            compacted.append((table, count))
+    return spark.createDataFrame(compacted, "table_name string, files_before bigint")

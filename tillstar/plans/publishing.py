@@ -140,8 +140,10 @@ def report_product_quality(spark: SparkSession, source: Location, target: Locati
 
 
 def _store_one(spark: SparkSession, source: Location, target: Location | None, report: Report) -> DataFrame:
-    with open_target(spark, target).load() as load:
-        return store_report(load, report, compute_report(Star(spark, source), report))
+    store = open_target(spark, target)
+    with store.load() as load:
+        store_report(load, report, compute_report(Star(spark, source), report))
+    return store.read(report.table)
 
 
 @job

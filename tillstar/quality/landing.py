@@ -78,14 +78,15 @@ def quarantine_bad_sales(spark: SparkSession, source: Location, target: Location
     """Split the landing rows into typed `accepted_sales` and `quarantined_sales`, and return the latter."""
     raw = read_table(spark, source, RAW_TABLE)
     unreadable, readable = split_by_readability(raw)
-    with open_target(spark, target).load() as load:
+    store = open_target(spark, target)
+    with store.load() as load:
         quarantined, accepted = concurrently(
             spark, lambda: load.replace(QUARANTINE_TABLE, unreadable), lambda: load.replace(ACCEPTED_TABLE, readable)
         )
         bad, good, landed = concurrently(spark, quarantined.count, accepted.count, raw.count)
         require_equal_counts(f"{QUARANTINE_TABLE} and {ACCEPTED_TABLE}", bad + good, landed)
     log.info("%d of %d landing rows quarantined", bad, landed)
-    return quarantined
+    return store.read(QUARANTINE_TABLE)
 
 
 @job

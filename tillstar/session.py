@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,7 @@ SETTINGS = {
 }
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar[tuple[SparkSession, ExitStack] | None] = ContextVar("scratch scope", default=None)
 
 
 def build_session(name: str = "tillstar", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,7 +52,7 @@ def build_session(name: str = "tillstar", settings: Mapping[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -57,7 +60,10 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not context.master.startswith("local"):
                 raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="tillstar-")
+            temporary = ScratchFolder(spark, f"file:{os.path.realpath(tempfile.gettempdir())}")
+            temporary.make_folder("")
+            temporary.remove_at_exit()
+            folder = temporary.uri
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -69,40 +75,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
+    """Compute `rows` once into reliable storage, which outlives any executor.
+
+    That is a checkpoint, except within a `scratch_scope`, which could not remove one.
+    """
+    if _scope.get():
+        return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[ScratchFolder, DataFrame]:
-    folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.uri)
-    return folder, spark.read.schema(rows.schema).parquet(folder.uri)
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table that goes when the application ends.
+    """Compute `rows` once into a scratch Parquet table that goes with the `scratch_scope`, or else the application.
 
     Unlike a checkpoint it has a known size, so Spark can decide up front how to join it.
     """
-    folder, table = _write_scratch(rows, rows.sparkSession)
-    folder.remove_at_exit()
-    return table
+    spark, cleanup = _scope.get() or (rows.sparkSession, None)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if cleanup:
+        cleanup.callback(folder.remove)
+    rows.write.parquet(folder.uri)
+    if not cleanup:
+        folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like `stage`, but read through the session `spark` and removed when the block ends."""
-    folder, table = _write_scratch(rows, spark)
-    try:
-        yield table
-    finally:
-        folder.remove()
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Read what is staged within the block through the session `spark`, and remove it when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set((spark, cleanup)))
+        yield
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

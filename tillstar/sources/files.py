@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+from tillstar.errors import ConfigurationError
+
+
+def require_table_name(table: str) -> None:
+    """Replacing a table overwrites its subfolder, so refuse a name that could stand for any other folder."""
+    if not re.fullmatch(r"[A-Za-z]\w*", table):
+        raise ConfigurationError(f"{table!r} is not a table name")
+
 
 class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to it."""
@@ -26,6 +36,24 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.isFile(self._path(name))
+
+    def is_folder(self, name: str) -> bool:
+        return self._system.isDirectory(self._path(name))
+
+    def make_folder(self, name: str) -> None:
+        self._system.mkdirs(self._path(name))
+
+    def move_into(self, source: str, target: str) -> None:
+        """Move what the folder `source` holds to the same places below `target`. Nothing there is replaced."""
+        if not self.exists(target):
+            if not self._system.rename(self._path(source), self._path(target)):
+                raise OSError(f"cannot move {self / source} to {self / target}")
+        elif self.is_folder(source):
+            for name in [entry.getPath().getName() for entry in self._system.listStatus(self._path(source))]:
+                self.move_into(f"{source}/{name}", f"{target}/{name}")
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         return [self._name_of(entry) for entry in self._system.globStatus(self._path(pattern)) or []]
@@ -70,12 +98,16 @@ class ScratchFolder(Folder):
         self._system.deleteOnExit(self._path_class(self.uri))
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder as Python reaches it within a task, and the folder's path on it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def put_file(folder_uri: str, name: str, body: bytes) -> None:
     """Write a file from within a task, so that it appears whole and a retry only replaces it."""
-    if folder_uri.startswith("file:"):
-        system, folder = LocalFileSystem(), folder_uri.removeprefix("file:")
-    else:
-        system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    system, folder = task_file_system(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
         stream.write(body)

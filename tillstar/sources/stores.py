@@ -32,11 +32,17 @@ def open_store(spark: SparkSession, location: Location) -> Store:
 
 
 def open_target(spark: SparkSession, location: Location | None) -> Store:
-    """The store that a job writes to; without a location, a new warehouse in the shared folder."""
+    """The store that a job writes to; without a location, a new warehouse in the shared folder.
+
+    A load that was stopped while it put its files in place is finished first.
+    """
     if location is None:
         location = new_folder(spark, "warehouse")
         log.info("no target given, writing to %s", location)
-    return open_store(spark, location)
+    store = open_store(spark, location)
+    if isinstance(store, Warehouse):
+        store.finish_last_load()
+    return store
 
 
 def open_warehouse(spark: SparkSession, location: Location | None) -> Warehouse:
@@ -54,5 +60,7 @@ def read_table(spark: SparkSession, location: Location, table: str) -> DataFrame
 
 def replace_table(rows: DataFrame, location: Location | None, table: str) -> DataFrame:
     """Replace one whole table and return it as stored."""
-    with open_target(rows.sparkSession, location).load() as load:
-        return load.replace(table, rows)
+    store = open_target(rows.sparkSession, location)
+    with store.load() as load:
+        load.replace(table, rows)
+    return store.read(table)

@@ -6,12 +6,14 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import MissingTable
+from tillstar.session import concurrently, materialize
 
 MARKS_TABLE = "load_marks"
 
@@ -30,7 +32,7 @@ class TableStore(ABC):
 
     @abstractmethod
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table, with their columns and no others."""
+        """Make the materialized `rows` the whole table, with their columns and no others."""
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame) -> None:
@@ -54,9 +56,10 @@ class TableStore(ABC):
 
     @contextmanager
     def load(self) -> Iterator[TableLoad]:
-        """Replace tables, and record the load's marks if the block ends without an error."""
-        load = TableLoad(self)
+        """Collect new tables, and write them and then the load's marks if the block ends without an error."""
+        load = TableLoad()
         yield load
+        concurrently(self.spark, *(partial(self.overwrite, *each) for each in load.tables.items()))
         for name, value in load.marks.items():
             row = self.spark.sql(
                 "SELECT unix_micros(now()) AS recorded_at, :name AS mark, :value AS value",
@@ -68,14 +71,14 @@ class TableStore(ABC):
 class TableLoad:
     """The changes of one job to a `TableStore`."""
 
-    def __init__(self, store: TableStore):
-        self._store = store
+    def __init__(self):
+        self.tables: dict[str, DataFrame] = {}
         self.marks: dict[str, Any] = {}
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, with their columns and no others, and return them as stored."""
-        self._store.overwrite(table, rows)
-        return self._store.read(table)
+        """Compute the `rows` that are to be the whole table and return them, so that they can be checked first."""
+        self.tables[table] = materialize(rows)
+        return self.tables[table]
 
     def mark(self, name: str, value: Any) -> None:
         """Record a small JSON value once all tables are written."""

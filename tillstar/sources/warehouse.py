@@ -1,19 +1,17 @@
-"""Parquet tables in a folder, changed by loads that take effect all at once or not at all.
+"""Plain Parquet tables in a folder, each at the fixed address `<root>/<table>`, and loads that survive a stop.
 
-Spark writes every result into a new folder, `<table>/<random name>`. A load ends by adding one small
-file to `_manifests/` that lists the folders each table now consists of. Until then readers see the
-previous state, and a job that stops half way leaves nothing to repair. Nothing is ever overwritten or
-deleted; `superseded_folders` tells a retention policy what may go.
+A load writes its results beside the tables and then notes, in one small file, what goes where and which
+marks it sets. Only then are the files put in place. A job that stops before the note has changed
+nothing, and one that stops after it is finished by the next writer.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,139 +19,178 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.errors import LoadConflict, MissingTable
-from tillstar.sources.files import Folder
+from tillstar.operators.joins import union_all
+from tillstar.session import concurrently
+from tillstar.sources.files import Folder, ScratchFolder, require_table_name
 
-_PARTITION = "part"
+_LOADS = "_loads"
 
+# Files alone tell neither the type of a partition column nor the columns of an empty partitioned table.
+_SCHEMA = "_schema.json"
 
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]
 
+def _declared_schema(root: Folder, folder: str) -> StructType | None:
+    name = f"{folder}/{_SCHEMA}"
+    return StructType.fromJson(json.loads(root.read_text(name))) if root.exists(name) else None
 
-def _scan(spark: SparkSession, root: Folder, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
-    wanted = (root / f for f in entry["folders"] if partitions is None or _partition_of(f) in partitions)
-    return spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*wanted)
+
+def _scan(spark: SparkSession, root: Folder, folder: str) -> DataFrame:
+    schema = _declared_schema(root, folder)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(root / folder)
 
 
 class Warehouse:
-    """The tables below `root` as they were when it was opened, plus the changes made through it.
+    """The tables below `root`. One that is already there as `<table>.parquet` keeps that address.
 
-    A plain `<table>.parquet` file or folder in `root` is a table as well. One writer at a time.
+    One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        latest = self.root.find_last("_manifests/*.json")
-        empty = {"number": 0, "tables": {}, "marks": {}}
-        self._manifest = json.loads(self.root.read_text(latest)) if latest else empty
+        latest = self.root.find_last(f"{_LOADS}/*.json")
+        self._note = json.loads(self.root.read_text(latest)) if latest else {"number": 0, "marks": {}, "changes": {}}
+
+    def folder(self, table: str) -> str:
+        """Where a table lies below `root`."""
+        return f"{table}.parquet" if self.root.exists(f"{table}.parquet") else table
+
+    def address(self, table: str) -> str:
+        """Where other tools find a table's Parquet files."""
+        return self.root / self.folder(table)
 
     def tables(self) -> list[str]:
-        plain = (name.removesuffix(".parquet") for name in self.root.find("*.parquet"))
-        return sorted({*self._manifest["tables"], *plain})
+        written = (name.partition("/")[0] for name in self.root.find(f"*/{_SCHEMA}"))
+        return sorted({name.removesuffix(".parquet") for name in (*written, *self.root.find("*.parquet"))})
 
     def exists(self, table: str) -> bool:
-        return table in self._manifest["tables"] or self.root.exists(f"{table}.parquet")
+        return self.root.exists(self.folder(table))
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A whole table, or only the named partitions of it."""
-        if table in self._manifest["tables"]:
-            return _scan(self.spark, self.root, self._manifest["tables"][table], partitions)
+    def read(self, table: str) -> DataFrame:
+        """A whole table. The frame is good until the table is next replaced."""
+        if table in self._note["changes"] and not self._is_published():
+            raise LoadConflict(f"{table} in {self.root.uri} is being replaced; if its job has stopped, run it again")
         if not self.exists(table):
             raise MissingTable(f"no table {table} in {self.root.uri}")
-        return self.spark.read.parquet(self.root / f"{table}.parquet")
-
-    def folders(self, table: str) -> list[str]:
-        """The folders below `root` that hold a loaded table, for readers other than this library."""
-        return list(self._manifest["tables"].get(table, {}).get("folders", []))
-
-    def partitions(self, table: str) -> list[str]:
-        """The values by which a partitioned table is stored, in ascending order."""
-        return sorted(set(map(_partition_of, self.folders(table))))
+        return _scan(self.spark, self.root, self.folder(table))
 
     def mark(self, name: str) -> Any:
-        """The value that a finished load recorded under `name`, or None."""
-        return self._manifest["marks"].get(name)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders written for tables of this warehouse that no table uses any more."""
-        tables = self._manifest["tables"]
-        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in self.folders(table)}
-        return [self.root / f for table in tables for f in self.root.find(f"{table}/*") if f not in used]
+        """The value that a load recorded under `name`, or None."""
+        return self._note["marks"].get(name)
 
     @contextmanager
     def load(self) -> Iterator[Load]:
-        """Collect changes, and publish them together if the block ends without an error."""
-        manifest = copy.deepcopy(self._manifest)
-        yield Load(self.spark, self.root, manifest)
-        if manifest == self._manifest:
-            return
-        manifest["number"] += 1
+        """Collect changes, and publish them all if the block ends without an error."""
+        self.finish_last_load()
+        staging = ScratchFolder(self.spark, self.root / _LOADS)
+        load = Load(self, staging.uri.removeprefix(self.root / ""))
         try:
-            self.root.create_text(f"_manifests/{manifest['number']:012d}.json", json.dumps(manifest))
-        except FileExistsError as error:
-            raise LoadConflict(f"{self.root.uri} was changed by another writer") from error
-        self._manifest = manifest
-
-    def compact(self, table: str) -> None:
-        """Rewrite those partitions of a table, or all of an unpartitioned one, that lie in several folders."""
-        scattered = [name for name, count in Counter(map(_partition_of, self.folders(table))).items() if count > 1]
-        if scattered:
-            partition_by = self._manifest["tables"][table]["partition_by"]
-            with self.load() as load:
-                load.replace_partitions(table, self.read(table, scattered), partition_by, scattered)
+            yield load
+        except BaseException:
+            staging.remove()
+            raise
+        if load.changes or load.marks:
+            number, marks = self._note["number"] + 1, self._note["marks"] | load.marks
+            note = {"number": number, "marks": marks, "staging": load.staging, "changes": load.changes}
+            try:
+                self.root.create_text(f"{_LOADS}/{number:012d}.json", json.dumps(note))
+            except FileExistsError as error:
+                staging.remove()
+                raise LoadConflict(f"{self.root.uri} was changed by another writer") from error
+            self._note = note
+            self.finish_last_load()
+            staging.remove()
+
+    def finish_last_load(self) -> None:
+        """Put in place what the latest load has noted. Every step may be repeated after a stop."""
+        if not self._is_published():
+            concurrently(self.spark, *(partial(self._publish, *each) for each in self._note["changes"].items()))
+            self.root.make_folder(f"{self._note['staging']}/_published")
+
+    def _is_published(self) -> bool:
+        staging = self._note.get("staging")
+        return not (self._note["changes"] and self.root.exists(staging)) or self.root.exists(f"{staging}/_published")
+
+    def _publish(self, table: str, changes: list[dict]) -> None:
+        root, address = self.root, self.folder(table)
+        for change in (each for each in changes if root.exists(each["folder"])):
+            staged, emptied = change["folder"], f"{change['folder']}.emptied"
+            if change["replaces"] and root.exists(address) and not root.exists(emptied):
+                concurrently(self.spark, *(partial(self._empty, address, part, change) for part in change["replaces"]))
+                root.make_folder(emptied)
+            root.move_into(staged, address)
+
+    def _empty(self, address: str, partition: str, change: dict) -> None:
+        """Have Spark overwrite a table, or one partition of it, with no rows."""
+        if self.root.exists(address + partition):
+            nothing = self.spark.createDataFrame([], _declared_schema(self.root, change["folder"])).limit(0)
+            columns = change["partition_by"]
+            writer = nothing.drop(*columns).write if partition else nothing.write.partitionBy(*columns)
+            writer.parquet(self.root / (address + partition), mode="overwrite")
 
 
 class Load:
-    """The unpublished changes to a warehouse. Different tables may be written side by side."""
+    """The unpublished changes to a warehouse. Different tables may be written side by side.
 
-    def __init__(self, spark: SparkSession, root: Folder, manifest: dict):
-        self._spark = spark
-        self._root = root
-        self._tables = manifest["tables"]
-        self._marks = manifest["marks"]
+    The frames that it returns are good until the load ends.
+    """
+
+    def __init__(self, warehouse: Warehouse, staging: str):
+        self._warehouse = warehouse
+        self._pending: dict[str, DataFrame] = {}
+        self.staging = staging
+        self.changes: dict[str, list[dict]] = {}
+        self.marks: dict[str, Any] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, with a folder per value of `partition_by`; return them as stored."""
-        self._tables.pop(table, None)
-        return self.append(table, rows, partition_by)
+        """Make `rows` the whole table, with a folder per value of `partition_by`; return them as written."""
+        self._pending[table] = self._write(table, _gathered(rows, partition_by), partition_by, replaces=[""])
+        return self._pending[table]
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add `rows` to a table, creating it if need be, and return them as stored."""
-        entry = self._tables.get(table)
-        if entry is None:
-            entry = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": []}
-        else:
-            fields = StructType.fromJson(entry["schema"])
-            rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in fields))
-        written = self._write(f"{table}/{uuid.uuid4().hex}", rows, entry["partition_by"])
-        self._tables[table] = {**entry, "folders": entry["folders"] + written}
-        return _scan(self._spark, self._root, {**entry, "folders": written})
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str | None, partitions: Collection[str]
-    ) -> DataFrame:
-        """Put `rows` in the place of the named partitions, leaving all others untouched."""
-        if entry := self._tables.get(table):
-            entry["folders"] = [f for f in entry["folders"] if _partition_of(f) not in partitions]
-        return self.append(table, rows, partition_by)
+        """Add `rows` to a table, creating it if need be, and return them as written.
+
+        A table that lacks some of their columns, or is a single file, is rewritten first to make room.
+        """
+        if not self.exists(table):
+            return self.replace(table, rows, partition_by)
+        stored = self.read(table)
+        is_file = table not in self._pending and self._warehouse.root.is_file(self._warehouse.folder(table))
+        if is_file or not set(rows.columns) <= set(stored.columns):
+            stored = self.replace(table, union_all([stored, rows.limit(0)]), partition_by)
+        given = {name: f"`{name}`" for name in rows.columns}
+        fitted = rows.selectExpr(*(f"CAST({given.get(n, 'NULL')} AS {kind}) AS `{n}`" for n, kind in stored.dtypes))
+        written = self._write(table, _gathered(fitted, partition_by), partition_by, replaces=[])
+        self._pending[table] = stored.unionByName(written)
+        return written
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[str]) -> None:
+        """Put `rows`, unshuffled, in the place of the named days or months of a table, and touch no others."""
+        others = self.read(table).where(~F.col(partition_by).isin(*partitions))
+        folders = [f"/{partition_by}={partition}" for partition in partitions]
+        self._pending[table] = others.union(self._write(table, rows.select(others.columns), partition_by, folders))
 
     def exists(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._pending or self._warehouse.exists(table)
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or the named partitions of it, as it will be once this load is published."""
-        return _scan(self._spark, self._root, self._tables[table], partitions)
+    def read(self, table: str) -> DataFrame:
+        """A table as it will be once this load is published."""
+        return self._pending[table] if table in self._pending else self._warehouse.read(table)
 
     def mark(self, name: str, value: Any) -> None:
         """Record a small JSON value, such as the name of a batch, together with the changes."""
-        self._marks[name] = value
-
-    def _write(self, folder: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        if partition_by is None:
-            rows.write.parquet(self._root / folder)
-            return [folder]
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        labelled = rows.withColumn(_PARTITION, F.col(partition_by)).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(self._root / folder)
-        return self._root.find(f"{folder}/{_PARTITION}=*")
+        self.marks[name] = value
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None, replaces: list[str]) -> DataFrame:
+        root, folder = self._warehouse.root, f"{self.staging}/{uuid.uuid4().hex}"
+        require_table_name(table)
+        columns = [partition_by] if partition_by else []
+        rows.write.partitionBy(*columns).parquet(root / folder)
+        root.create_text(f"{folder}/{_SCHEMA}", rows.schema.json())
+        self.changes.setdefault(table, []).append({"folder": folder, "partition_by": columns, "replaces": replaces})
+        return _scan(self._warehouse.spark, root, folder)
+
+
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rebalancing gives a small partition one file and splits a hot one over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
