@@ -1,5 +1,7 @@
 """Loading and checking a folder of exports, against Python's CSV reader."""
 
+import random
+
 import pytest
 
 from tests.awkward import export_text
@@ -9,16 +11,15 @@ from tests.support import (
     assert_same_rows,
     column,
     landed_rows,
+    shuffled_by,
     tuples,
     write_files,
 )
 from tillstar.errors import MissingColumns
-from tillstar.operators import csv_lines
-from tillstar.plans.landing import EXPORT_MARK, REFUSED_TABLE, export_raw_to_csv, load_csv_to_raw, read_landing
+from tillstar.plans.landing import EXPORT_FOLDER, REFUSED_TABLE, export_raw_to_csv, load_csv_to_raw, read_landing
 from tillstar.quality import crosscheck
 from tillstar.quality.exports import csv_header_audit, csv_ragged_records, resent_exports
 from tillstar.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
-from tillstar.sources import csv_exports
 from tillstar.sources.stores import replace_table
 from tillstar.sources.warehouse import Warehouse
 
@@ -30,19 +31,6 @@ def drop_folder(awkward, tmp_path):
     return write_files(tmp_path / "drop folder", archived_files(awkward))
 
 
-@pytest.fixture
-def in_splits(monkeypatch, configure):
-    """Treat all but the shortest files as large, and cut them into splits of a few lines."""
-    monkeypatch.setattr(csv_exports, "SMALL_FILE_BYTES", 1_000)
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "8"})
-
-
-@pytest.fixture(params=["whole", "in splits"])
-def either_way(request):
-    if request.param == "in splits":
-        request.getfixturevalue("in_splits")
-
-
 def without_file_names(contents):
     return [row[1:] for row in landed_rows(contents)]
 
@@ -54,7 +42,7 @@ def test_sample_exports_are_landed(spark, sample, tmp_path):
     assert_same_rows(landed, without_file_names(contents))
 
 
-def test_every_file_is_read_by_its_own_header(spark, awkward, drop_folder, tmp_path, either_way, job_log):
+def test_every_file_is_read_by_its_own_header(spark, awkward, drop_folder, tmp_path, job_log):
     expected = without_file_names(archived_files(awkward))
     assert_same_rows(load_csv_to_raw(spark, drop_folder, tmp_path), expected)
     assert dict(tuples(Warehouse(spark, tmp_path).read(REFUSED_TABLE).select("file_name", "missing_columns"))) == {
@@ -67,30 +55,75 @@ def test_every_file_is_read_by_its_own_header(spark, awkward, drop_folder, tmp_p
     assert f"raw_sales: {len(expected)} rows" in job_log.text
 
 
-def test_a_pattern_may_span_folders_whose_files_share_names(spark, tmp_path, either_way):
+def test_a_pattern_may_span_folders_whose_files_share_names(spark, tmp_path):
     for day in ("1", "2"):
         write_files(tmp_path / f"day {day}", {"export.csv": export_text(HEADER, [[day, "x" * 300]]), "empty.csv": ""})
     assert column(load_csv_to_raw(spark, tmp_path / "day*" / "*.csv", tmp_path), "id") == ["1", "2"]
     assert column(Warehouse(spark, tmp_path).read(REFUSED_TABLE), "file_name") == ["day 1/empty.csv", "day 2/empty.csv"]
 
 
-def test_audits_also_read_the_drop_folder_itself(spark, awkward, drop_folder, either_way):
+def test_audits_also_read_the_drop_folder_itself(spark, awkward, drop_folder):
     assert_matches_sql(csv_header_audit(spark, drop_folder), awkward, crosscheck.HEADER_AUDIT)
     assert_matches_sql(csv_ragged_records(spark, drop_folder), awkward, crosscheck.RAGGED_RECORDS)
 
 
-def test_a_quoted_text_may_span_many_splits(spark, tmp_path, either_way):
+def test_a_quoted_text_may_span_many_lines(spark, tmp_path):
     text = 'a line, "quoted"\r\n\n\\' * 1_000
     contents = {"long.csv": export_text(HEADER, [["1", text, "x"], ["#2", text[:900], text], ["3"]], "\r\n")}
     assert_same_rows(load_csv_to_raw(spark, write_files(tmp_path, contents)), without_file_names(contents))
 
 
-def test_a_quote_that_is_never_closed_stops_the_load_of_a_large_file(spark, tmp_path, in_splits, monkeypatch):
-    monkeypatch.setattr(csv_lines, "LONGEST_FIELD_BYTES", 300)
+def test_any_text_survives_in_any_place_and_with_either_line_end(spark, tmp_path):
+    # NUL is left out: Spark's parser drops one that stands next to a quote.
+    draw, characters = random.Random(0), [*'a,"\\# \t\r\n\x01\uffff\ufeff\u2028', "\r\n", "k25"]
+
+    def record():
+        return ["".join(draw.choices(characters, k=draw.randrange(4))) for _ in range(draw.choice([2, 50, 50, 53]))]
+
+    def export(header):
+        lines = [header, *(record() for _ in range(300))]
+        return "".join(export_text(fields, [], draw.choice(["\n", "\r\n", "\r\n\r\n\n"])) for fields in lines)
+
+    contents = {"usual.csv": export(HEADER), "reversed.csv": export(["note", *HEADER[::-1]])}
+    assert_same_rows(load_csv_to_raw(spark, write_files(tmp_path, contents)), without_file_names(contents))
+
+
+@pytest.mark.parametrize("description_length", [50, 3_500], ids=["1 MB", "35 MB"])
+def test_a_quote_inside_a_plain_field_is_text_at_any_size_and_no_text_is_shuffled(spark, tmp_path, description_length):
+    names = ['5" bowl' if number in (17, 9_000) else "lead" for number in range(10_000)]
+    lines = "".join(f"{number},{name},{'x' * description_length}\n" for number, name in enumerate(names))
+    folder = write_files(tmp_path / "drop", {"sales.csv": export_text(HEADER, []) + lines})
+    rows, _ = shuffled_by(spark, lambda: load_csv_to_raw(spark, folder, tmp_path))
+    assert rows < 20
+    landed = Warehouse(spark, tmp_path).read(RAW_TABLE).select(HEADER[:2])
+    assert_same_rows(landed, [(str(number), name) for number, name in enumerate(names)])
+    assert set(column(csv_ragged_records(spark, folder), "found_fields")) == {3}
+
+
+def test_a_broken_file_affects_only_its_own_rows(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    write_files(tmp_path, {"broken.csv": export_text(HEADER, []) + '1,"open\n' + "2,plain\n" * 500})
-    with pytest.raises(Exception, match="broken.csv has a quote that is never closed"):
-        load_csv_to_raw(spark, tmp_path)
+    contents = {
+        "good.csv": export_text(HEADER, [["good"]] * 3),
+        "unclosed.csv": export_text(HEADER, []) + 'open,"never closed\n' + "2,plain\n" * 500,
+        "endless record.csv": export_text(HEADER, [["lost"], ["x"] * 50_000]),
+        "only carriage returns.csv": export_text(HEADER, [["x"] * 50] * 1_000, "\r"),
+    }
+    landed = load_csv_to_raw(spark, write_files(tmp_path / "drop", contents), tmp_path)
+    assert column(landed, "id") == ["good", "good", "good", "open"]
+    assert dict(tuples(Warehouse(spark, tmp_path).read(REFUSED_TABLE).select("file_name", "problem"))) == {
+        "endless record.csv": "cannot be parsed",
+        "only carriage returns.csv": "has no header",
+    }
+
+
+def test_hidden_files_are_refused_and_a_strict_load_names_every_refusal(spark, tmp_path, job_log):
+    contents = dict.fromkeys(["a.csv", "_b.csv", ".c.csv"], export_text(HEADER, [["1"]]))
+    folder = write_files(tmp_path / "drop", contents | {f"odd {number}.csv": "note" for number in range(30)})
+    with pytest.raises(MissingColumns, match="all 32 refused exports"):
+        load_csv_to_raw(spark, folder, strict=True)
+    assert all(f"refused: {path.name} " in job_log.text for path in folder.iterdir() if path.name != "a.csv")
+    assert load_csv_to_raw(spark, folder, tmp_path).count() == 1
+    assert column(Warehouse(spark, tmp_path).read(REFUSED_TABLE), "file_name")[:2] == [".c.csv", "_b.csv"]
 
 
 def test_a_strict_load_fails_before_writing(spark, drop_folder, tmp_path):
@@ -108,11 +141,11 @@ def test_a_rerun_replaces_the_table(spark, tmp_path):
         assert Warehouse(spark, tmp_path).read(RAW_TABLE).count() == 2
 
 
-def test_exports_are_plain_csv_and_take_the_place_of_earlier_ones(spark, awkward, empty, tmp_path):
-    export_raw_to_csv(spark, empty, tmp_path)
+def test_exports_are_plain_csv_and_take_the_place_of_earlier_ones(spark, awkward, tmp_path):
+    export_raw_to_csv(spark, awkward, tmp_path)
     read_back = export_raw_to_csv(spark, awkward, tmp_path)
-    folder = tmp_path / Warehouse(spark, tmp_path).mark(EXPORT_MARK).removeprefix("file:")
-    written = {path.name: path.read_bytes().decode() for path in folder.glob("*.csv")}
+    written = {path.name: path.read_bytes().decode() for path in (tmp_path / EXPORT_FOLDER).rglob("*.csv")}
+    assert read_back.count() == read_landing(spark, awkward).count()
     assert_same_rows(read_back, without_file_names(written))
 
 

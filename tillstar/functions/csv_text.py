@@ -1,4 +1,4 @@
-"""Find the header, the records and the fields in the text of a CSV file.
+"""Find the header, the records and the fields in a column that holds the text of a CSV file.
 
 Fields are separated by commas and may be enclosed in double quotes, inside which a quote is doubled and
 commas and line breaks are data. Records end in LF or CRLF. Empty lines and a byte-order mark are ignored.
@@ -22,11 +22,6 @@ _ENCLOSED = r'(?s)\A"(.*)"\z'
 _SURROUNDING_SPACE = r"(?U)\A\s+|\s+\z"
 
 
-def header_record(content: Column) -> Column:
-    """The first record of a file; null if it has none."""
-    return F.regexp_substr(content, F.lit(_RECORD))
-
-
 def data_records(content: Column) -> Column:
     """The records of a file after its header, without their line ends."""
     return F.slice(F.regexp_extract_all(content, F.lit(_RECORD), 0), 2, F.octet_length(content))
@@ -37,11 +32,18 @@ def written_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def header_names(header: Column) -> Column:
-    """The names in a header record, unquoted and stripped of white space; none if the record is null."""
+def field_value(field: Column) -> Column:
+    """What a written field stands for: without its enclosing quotes, and with doubled ones made single."""
+    unquoted = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def stripped(name: Column) -> Column:
+    """A header name without surrounding white space."""
+    return F.regexp_replace(name, _SURROUNDING_SPACE, "")
 
-    def name_in(field: Column) -> Column:
-        unquoted = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
-        return F.regexp_replace(unquoted, _SURROUNDING_SPACE, "")
 
-    return F.coalesce(F.transform(written_fields(header), name_in), F.array())
+def header_names(content: Column) -> Column:
+    """The names in the first record of a file, unquoted and stripped; none if it has no record."""
+    fields = written_fields(F.regexp_substr(content, F.lit(_RECORD)))
+    return F.coalesce(F.transform(fields, lambda field: stripped(field_value(field))), F.array())

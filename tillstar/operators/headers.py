@@ -1,15 +1,12 @@
-"""Check the header of every export against the landing columns, and read its records by that header."""
+"""Check the header of every export against the landing columns, and find where each of them stands."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import written_fields
 from tillstar.schema import RAW_COLUMNS
 
-_LANDING_DDL = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-
 
 def _required() -> Column:
     return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
@@ -24,7 +21,7 @@ def is_accepted() -> Column:
     return F.sort_array(_known_names()) == F.sort_array(_required())
 
 
-def audit_headers(headers: DataFrame) -> DataFrame:
+def audit_headers(headers: DataFrame, *kept: str) -> DataFrame:
     """Per `file_name`, what its header `names` lack and add, and whether the file would be loaded."""
     extra = F.filter("names", lambda name: ~F.array_contains(_required(), name))
     return headers.select(
@@ -34,31 +31,12 @@ def audit_headers(headers: DataFrame) -> DataFrame:
         F.array_join(extra, ",").alias("extra_columns"),
         is_accepted().alias("accepted"),
         (_known_names() == _required()).alias("in_order"),
+        *kept,
     )
 
 
-def refusals(headers: DataFrame) -> DataFrame:
-    """The audit of the files that are not loaded."""
-    return audit_headers(headers).where("NOT accepted").drop("accepted", "in_order")
-
-
 def with_positions(headers: DataFrame) -> DataFrame:
     """The accepted files with the `positions` of the landing columns; null if all are in their usual place."""
     is_usual = F.slice("names", 1, len(RAW_COLUMNS)) == _required()
     positions = F.transform(_required(), lambda name: (F.array_position("names", name) - 1).cast("int"))
     return headers.where(is_accepted()).withColumn("positions", F.when(~is_usual, positions)).drop("names")
-
-
-def landing_rows(records: DataFrame) -> DataFrame:
-    """`file_name` and the landing columns of each `record`, whose fields stand at `positions`.
-
-    Values stay untrimmed text. Empty and absent fields are null; surplus fields are dropped.
-    """
-    to_rearrange = F.when(F.isnotnull("positions"), written_fields(F.col("record")))
-    rearranged = F.array_join(F.transform("positions", lambda position: F.get("fields", position)), ",", "")
-    in_order = F.when(F.isnull("fields"), F.col("record")).otherwise(rearranged)
-    return (
-        records.withColumn("fields", to_rearrange)
-        .select("file_name", F.from_csv(in_order, _LANDING_DDL, {"escape": '"'}).alias("sale"))
-        .select("file_name", "sale.*")
-    )

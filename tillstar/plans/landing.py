@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import MissingColumns, require_equal_counts
 from tillstar.jobs import job
 from tillstar.operators.cleansing import type_sales
-from tillstar.operators.headers import refusals
 from tillstar.schema import RAW_COLUMNS, RAW_TABLE, require_columns
 from tillstar.session import concurrently
-from tillstar.sources.csv_exports import read_exports, write_exports, zero_byte_exports
+from tillstar.sources.csv_exports import DropFolder, Exports, write_exports
 from tillstar.sources.stores import Location, open_target, open_warehouse, read_table
 
 log = logging.getLogger(__name__)
 
 REFUSED_TABLE = "refused_exports"
-EXPORT_MARK = "latest_csv_export"
+LOADED_TABLE = "loaded_exports"
+EXPORT_FOLDER = "csv_exports"
 
-# Errors and the log name this many refused files; the table of refusals has them all.
-_NAMED_REFUSALS = 20
+# The error of a strict run repeats this many of the refusals in the log.
+_QUOTED_REFUSALS = 100
 
 
 def read_landing(spark: SparkSession, source: Location) -> DataFrame:
@@ -32,19 +31,17 @@ def read_landing(spark: SparkSession, source: Location) -> DataFrame:
     return raw.selectExpr(*(f"CAST({name} AS string)" for name in RAW_COLUMNS))
 
 
-def _reason(refusal: Row) -> str:
-    if refusal.header_fields == 0:
-        return "has no header"
-    return f"lacks {refusal.missing_columns}" if refusal.missing_columns else "repeats a column"
-
-
-def _describe_refusals(refused: DataFrame) -> str:
-    """A line on each of the first refused files; empty if there are none."""
-    first = refused.orderBy("file_name").take(_NAMED_REFUSALS + 1)
-    lines = [f"{refusal.file_name} {_reason(refusal)}" for refusal in first[:_NAMED_REFUSALS]]
-    if len(first) > _NAMED_REFUSALS:
-        lines.append("and more")
-    return "\n".join(lines)
+def _report_refusals(exports: Exports, strict: bool) -> None:
+    """Log every refused file with its missing columns. If there is any, a strict run ends here."""
+    quoted, count = [], 0
+    for count, refusal in enumerate(exports.refusals().orderBy("file_name").toLocalIterator(), start=1):
+        lacking = refusal.header_fields and refusal.missing_columns
+        line = f"{refusal.file_name} {f'lacks {lacking}' if lacking else refusal.problem}"
+        log.warning("export refused: %s", line)
+        if count <= _QUOTED_REFUSALS:
+            quoted.append(line)
+    if strict and count:
+        raise MissingColumns("\n".join([f"the log names all {count} refused exports:", *quoted]))
 
 
 @job
@@ -53,22 +50,23 @@ def load_csv_to_raw(
 ) -> DataFrame:
     """Replace the landing table by the records of the CSV exports in `source`, a folder or a glob pattern.
 
-    A file whose header does not name every landing column exactly once gives no rows and is listed in
-    `refused_exports`. With `strict`, such a file stops the job before anything is written.
+    A file is refused if its header does not name every landing column exactly once, or if its name
+    starts with a dot or an underscore. It then gives no rows and is listed in `refused_exports`; the
+    others are in `loaded_exports`. With `strict`, a refusal stops the job before anything is written.
     """
-    exports, empty = concurrently(spark, lambda: read_exports(spark, source), lambda: zero_byte_exports(spark, source))
-    refused = refusals(exports.headers.unionByName(empty))
-    if strict and (problems := _describe_refusals(refused)):
-        raise MissingColumns(f"exports refused:\n{problems}")
-
-    with open_target(spark, target).load() as load:
-
-        def report_refusals() -> None:
-            if problems := _describe_refusals(load.replace(REFUSED_TABLE, refused)):
-                log.warning("exports refused and listed in %s:\n%s", REFUSED_TABLE, problems)
-
-        rows = exports.rows().drop("file_name")
-        landed, _ = concurrently(spark, lambda: load.replace(RAW_TABLE, rows), report_refusals)
+    exports = DropFolder(spark, source).exports()
+    if strict:
+        _report_refusals(exports, strict)
+    store = open_target(spark, target)
+    with store.load() as load:
+        exports = exports.land(lambda rows: load.replace(RAW_TABLE, rows.drop("file_name")))
+        concurrently(
+            spark,
+            lambda: _report_refusals(exports, strict),
+            lambda: load.replace(REFUSED_TABLE, exports.refusals().hint("rebalance")),
+            lambda: load.replace(LOADED_TABLE, exports.accepted().select("file_name").hint("rebalance")),
+        )
+    landed = store.read(RAW_TABLE)
     log.info("%s: %d rows", RAW_TABLE, landed.count())
     return landed
 
@@ -81,18 +79,14 @@ def type_raw_sales(spark: SparkSession, source: Location) -> DataFrame:
 
 @job
 def export_raw_to_csv(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Export the landing table as CSV files, and return what the load job reads from them.
+    """Replace the folder `csv_exports` in `target` by the landing table as CSV files, and read them back.
 
-    Only the empty string does not survive: it comes back as null. Once the row count is verified,
-    the new folder takes the place of the previous one in the warehouse mark `latest_csv_export`.
+    Only the empty string does not survive: it comes back as null.
     """
     raw = read_landing(spark, source)
-    warehouse = open_warehouse(spark, target)
-    folder = warehouse.root / f"csv_exports/{uuid.uuid4().hex}"
-    with warehouse.load() as load:
-        _, expected = concurrently(spark, lambda: write_exports(raw, folder), raw.count)
-        read_back = read_exports(spark, folder).rows().drop("file_name")
-        require_equal_counts(folder, read_back.count(), expected)
-        load.mark(EXPORT_MARK, folder)
+    folder = open_warehouse(spark, target).root / EXPORT_FOLDER
+    _, expected = concurrently(spark, lambda: write_exports(raw, folder), raw.count)
+    read_back = DropFolder(spark, folder).exports().rows().drop("file_name")
+    require_equal_counts(folder, read_back.count(), expected)
     log.info("%s: %d rows", folder, expected)
     return read_back

@@ -5,45 +5,68 @@ The source of these jobs is the drop folder itself, or a store that archives the
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import written_fields
+from tillstar.functions.csv_text import data_records, field_value, header_names, written_fields
 from tillstar.functions.text import fingerprint
 from tillstar.jobs import job
-from tillstar.operators.headers import audit_headers
+from tillstar.operators.headers import audit_headers, with_positions
 from tillstar.operators.joins import lookup
 from tillstar.schema import RAW_COLUMNS
 from tillstar.session import materialize
-from tillstar.sources.csv_exports import Exports, archived_exports, read_exports, zero_byte_exports
-from tillstar.sources.stores import Location, open_store
+from tillstar.sources.csv_exports import SUFFIX, DropFolder
+from tillstar.sources.stores import Location, open_store, read_table
 from tillstar.sources.warehouse import Warehouse
 
 ARCHIVE_TABLE = "csv_files"
 
 
-def _open_exports(spark: SparkSession, source: Location) -> Exports:
+def _drop_folder(spark: SparkSession, source: Location) -> DropFolder | None:
+    """The source as a drop folder, unless it is an archive."""
     store = open_store(spark, source)
-    if not isinstance(store, Warehouse) or store.exists(ARCHIVE_TABLE):
-        return archived_exports(store.read(ARCHIVE_TABLE))
-    exports = read_exports(spark, store.root.uri)
-    return replace(exports, headers=exports.headers.unionByName(zero_byte_exports(spark, store.root.uri)))
+    is_archive = not isinstance(store, Warehouse) or store.exists(ARCHIVE_TABLE)
+    return None if is_archive else DropFolder(spark, store.root.uri)
+
+
+def _texts(spark: SparkSession, source: Location) -> DataFrame:
+    """Each export as one row of `file_name`, `content` and header `names`."""
+    if folder := _drop_folder(spark, source):
+        whole = spark.read.text(folder.source, wholetext=True)
+        files = whole.select(folder.file_name().alias("file_name"), F.col("value").alias("content"))
+    else:
+        files = read_table(spark, source, ARCHIVE_TABLE).select("file_name", "content")
+    return files.where(F.col("file_name").endswith(SUFFIX)).withColumn("names", header_names(F.col("content")))
+
+
+def _landing_rows(spark: SparkSession, source: Location) -> DataFrame:
+    """`file_name` and the landing columns of the records that a load would take."""
+    if folder := _drop_folder(spark, source):
+        return folder.exports().rows()
+    values = (f"get(fields, coalesce(positions[{at}], {at})) AS {name}" for at, name in enumerate(RAW_COLUMNS))
+    fields = F.transform(written_fields(F.col("record")), lambda field: F.nullif(field_value(field), F.lit("")))
+    records = with_positions(_texts(spark, source)).withColumn("record", F.explode(data_records(F.col("content"))))
+    return records.withColumn("fields", fields).selectExpr("file_name", *values)
 
 
 @job
 def csv_header_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Per export: which landing columns its header lacks, which it adds, and whether it would load."""
-    return audit_headers(_open_exports(spark, source).headers)
+    if folder := _drop_folder(spark, source):
+        audit = audit_headers(folder.exports().headers, "problem")
+        loads = F.isnull("problem")
+        return audit.withColumns({"accepted": loads, "in_order": loads & F.col("in_order")}).drop("problem")
+    return audit_headers(_texts(spark, source))
 
 
 @job
 def csv_ragged_records(spark: SparkSession, source: Location) -> DataFrame:
     """The records with more or fewer fields than their header, which a load would cut or fill."""
     return (
-        _open_exports(spark, source)
-        .records(lambda files: files.withColumn("expected_fields", F.size("names")).drop("names"))
+        _texts(spark, source)
+        .withColumn("expected_fields", F.size("names"))
+        .select("*", F.posexplode(data_records(F.col("content"))).alias("position", "record"))
+        .withColumn("record_no", F.col("position").cast("bigint") + 1)
         .withColumn("found_fields", F.size(written_fields(F.col("record"))))
         .where("found_fields != expected_fields")
         .select("file_name", "record_no", "expected_fields", "found_fields")
@@ -57,7 +80,7 @@ def resent_exports(spark: SparkSession, source: Location) -> DataFrame:
     Order of records and columns, quoting and line ends do not matter. Among equal files, the first by
     name is the `original_file` and all others are listed.
     """
-    per_file = _open_exports(spark, source).rows().groupBy("file_name")
+    per_file = _landing_rows(spark, source).groupBy("file_name")
     files = materialize(per_file.agg(F.count("*").alias("records_count"), fingerprint(RAW_COLUMNS).alias("contents")))
     originals = files.groupBy("contents").agg(F.min("file_name").alias("original_file"))
     copies = lookup(files, originals, ["contents"]).where("file_name != original_file")

@@ -1,187 +1,244 @@
 """Till exports: CSV files that each bring a header of their own.
 
 `spark.read.csv` takes the column names from one file and reads all others by position, so a file with
-swapped columns would land its values in the wrong places. With quoted line breaks it also cannot split
-a file, and expects one kind of line end in it. Here files are therefore cut into records first, and
-Spark's CSV parser gets each record with its fields in landing order.
-
-As everywhere in Spark, files whose names begin with a dot or an underscore are hidden.
+swapped columns would land its values in the wrong places. Here tasks first read just the header of each
+file. One scan with Spark's reader then takes the records by position, and each file's header says
+which position is which column. As values may hold line breaks, a file is read by one task.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import data_records, header_names, header_record
-from tillstar.operators.csv_lines import records_of_lines
-from tillstar.operators.headers import landing_rows, with_positions
-from tillstar.operators.joins import lookup, union_all
+from tillstar.functions.csv_text import stripped
+from tillstar.operators.headers import audit_headers, is_accepted, with_positions
+from tillstar.operators.joins import broadcast_if_few
 from tillstar.schema import RAW_COLUMNS
 from tillstar.session import materialize
-from tillstar.sources.files import Folder
+from tillstar.sources.files import Folder, task_file_system
 
 SUFFIX = ".csv"
 
-# A file up to this size is read by one task; a larger one is read in parallel splits.
-SMALL_FILE_BYTES = 32 << 20
+# A header is looked for in the first of these many bytes of a file, then in the second.
+HEADER_BYTES = (8 << 10, 4 << 20)
 
-# Spark gives a task only some thirty files. If they are tiny on average, that would leave many tiny
-# files behind, so their texts are shuffled into full tasks before they are parsed.
-TINY_FILE_BYTES = 256 << 10
+# Spark gives a task only some thirty files, however tiny. Tasks are merged up to this size.
 TASK_BYTES = 128 << 20
 
+# So many refused files, largest first, are not even opened. The rows of any others are dropped after the scan.
+UNOPENED_FILES = 10_000
+
+# Spark's reader knows one line end per file. Told LF, it cuts at CRLF too: an empty CRLF line is then
+# skipped as a comment, and `_field_with_line_end` finds the carriage return that other lines leave behind.
+_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "comment": "\r",
+    "columnNameOfCorruptRecord": "written",
+}
 _ONLY_EXPORTS = {"pathGlobFilter": f"*{SUFFIX}"}
-_PATH_STEP = "[^/]+/+"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_PATH_STEP = "[^/]+/+"
+_WILDCARD = r"[*?\[\]{}\\]"
+_HIDDEN = r"(^|/)[._][^/]*$"
+_PARSER_GAVE_UP = re.compile(r"error while reading file (\S+)\. .*TextParsingException", re.DOTALL)
 
-@dataclass(frozen=True)
-class Exports:
-    """A set of exports. Every frame has the column `file_name`.
-
-    `headers` holds the header `names` of all files, `texts` the `content` of the small ones, and
-    `large_records` the data records of the large ones, if there are any.
-    """
-
-    headers: DataFrame
-    texts: DataFrame
-    large_records: DataFrame | None = None
-
-    def records(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Every data `record` with its `record_no` from 1 and with what `describe` says about its file.
-
-        `describe` turns the column `names` into columns of its own, once per file, and may filter files.
-        """
-        numbered = F.posexplode(data_records(F.col("content"))).alias("record_no", "record")
-        small = describe(_with_names(self.texts)).select("*", numbered).drop("content")
-        small = small.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-        if self.large_records is None:
-            return small
-        return small.unionByName(lookup(self.large_records, describe(self.headers), ["file_name"], "inner"))
-
-    def rows(self) -> DataFrame:
-        """`file_name` and the landing columns of every data record in the accepted files."""
-        return landing_rows(self.records(with_positions))
-
-
-def _with_names(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("names", header_names(header_record(F.col("content"))))
-
-
-def _file_name(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """The path of a file below the fixed part of `folder`, which may be a glob pattern over several folders."""
-    fixed_part = re.split(r"[*?\[{]", Folder(spark, folder) / "")[0]
-    depth = len(re.findall(_PATH_STEP, fixed_part))
-    below = F.regexp_replace(uri, rf"\A({_PATH_STEP}){{0,{depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _is_large() -> Column:
-    return F.col("_metadata.file_size") > SMALL_FILE_BYTES
-
-
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(str(folder), "binaryFile", **_ONLY_EXPORTS)
-
-
-def _with_small_contents(files: DataFrame, folder: str) -> DataFrame:
-    """`file_name` and `content` of each file. A large file is not opened, and its content is null."""
-    name = _file_name(files.sparkSession, folder)
-    small = files.where(~_is_large()).select(name, F.col("content").cast("string"))
-    return union_all([small, files.where(_is_large()).select(name)])
-
-
-def _read_lines(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
-    text = spark.read.text(str(folder), lineSep="\n", **_ONLY_EXPORTS).where(is_wanted)
-    return text.select(
-        _file_name(spark, folder),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-
-
-def _small_texts(files: DataFrame, sizes: Row) -> DataFrame:
-    """The text of each small file once, in tasks that are worth starting."""
-    texts = files.where("content IS NOT NULL")
-    if sizes.small_bytes < sizes.small_files * TINY_FILE_BYTES:
-        busy_cores = min(files.sparkSession.sparkContext.defaultParallelism, sizes.small_files)
-        texts = texts.repartition(max(busy_cores, math.ceil(sizes.small_bytes / TASK_BYTES)), "file_name")
-    # Spark reads the files of a micro-batch again for each name among them that looks like a glob pattern.
-    return texts.dropDuplicates(["file_name"]) if sizes.read_twice else texts
-
-
-def _open(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> Exports:
-    """Read the headers of `files`. `lines_of` reads the lines of the large ones among them."""
-    per_file = _with_names(files).groupBy("file_name", "names", F.octet_length("content").alias("bytes"))
-    index = materialize(per_file.agg(F.count("*").alias("reads")))
-    sizes = index.selectExpr(
-        "coalesce(sum(bytes), 0) AS small_bytes",
-        "count(bytes) AS small_files",
-        "count_if(bytes IS NULL) AS large_files",
-        "any(reads > 1) AS read_twice",
-    ).first()
-
-    texts = _small_texts(files, sizes)
-    headers = index.where("bytes IS NOT NULL").select("file_name", "names")
-    if not sizes.large_files:
-        return Exports(headers, texts)
-
-    records = records_of_lines(lines_of(index.where("bytes IS NULL").select("file_name")))
-    first_records = records.where("record_no = 0").selectExpr("file_name", "record AS content")
-    large_headers = materialize(_with_names(first_records).drop("content"))
-    return Exports(headers.unionByName(large_headers), texts, records.where("record_no > 0"))
-
-
-def read_exports(spark: SparkSession, folder: str) -> Exports:
-    """The exports that are in `folder` now, apart from `zero_byte_exports`."""
-    files = _with_small_contents(_list_files(spark, folder), folder)
-    return _open(files, lambda _: _read_lines(spark, folder, _is_large()))
 
+class DropFolder:
+    """Where exports arrive: a folder, or a glob pattern of folders that may end in a pattern of file names.
 
-def zero_byte_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The empty header `names` of the files in `folder` that are listed, but too short for Spark to scan."""
-    files = _list_files(spark, folder)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = uris.select(_file_name(spark, folder, "uri"))
-    scanned = files.select(_file_name(spark, folder)).coalesce(spark.sparkContext.defaultParallelism)
-    return listed.join(scanned, "file_name", "anti").withColumn("names", F.array().cast("array<string>"))
+    A file is known by its `file_name`, its path below the part of the pattern that has no wildcard.
+    """
 
+    def __init__(self, spark: SparkSession, source: str):
+        self._spark = spark
+        self.source = Folder(spark, source).uri
+        names_files = self.source.endswith(SUFFIX) and not Folder(spark, source).is_folder("")
+        self._folders, _, self._names = self.source.rpartition("/") if names_files else (self.source, "", f"*{SUFFIX}")
+        self._base = Folder(spark, re.split(_WILDCARD, f"{self._folders}/")[0].rpartition("/")[0])
+        self._above = rf"\A({_PATH_STEP}){{0,{len(re.findall(_PATH_STEP, self._base / ''))}}}"
+
+    def file_name(self) -> Column:
+        """The name of the file that a scanned row comes from."""
+        below = F.regexp_replace("_metadata.file_path", self._above, "")
+        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+    def name_of(self, uri: str) -> str:
+        return unquote(re.sub(self._above, "", uri))
+
+    def files(self) -> DataFrame:
+        """The `file_name` and `bytes` of every export, listed by tasks. Spark's own listing omits some."""
+        base, pattern = self._base.uri, self._names
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = task_file_system(base)
+            for match in (name for batch in batches for name in batch["match"].to_pylist()):
+                entry = system.get_file_info(f"{root}/{match}".rstrip("/"))
+                entries = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path))
+                if found := [each for each in entries if each.is_file and fnmatchcase(each.base_name, pattern)]:
+                    names = [each.path.removeprefix(f"{root}/") for each in found]
+                    yield pa.record_batch({"file_name": names, "bytes": [each.size for each in found]})
+
+        matches = [""] if self._folders == base else self._base.find(self._folders.removeprefix(f"{base}/"))
+        folders = self._spark.createDataFrame(pa.table({"match": pa.array(matches, pa.string())}))
+        return folders.mapInArrow(list_files, "file_name string, bytes bigint")
+
+    def watch(self, files_per_batch: int) -> DataFrame:
+        """A stream of the `file_name` and `bytes` of the exports that arrive, but for the `overlooked` ones."""
+        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        files = reader.load(self.source, "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS)
+        return files.select(self.file_name().alias("file_name"), F.col("length").alias("bytes"))
+
+    def exports(self) -> Exports:
+        """All exports that are there now."""
+        return Exports(self, [self.source], self._with_headers(self.files()))
+
+    def overlooked(self) -> Exports:
+        """The exports that Spark never delivers: empty files, and those whose names it takes for hidden."""
+        return Exports(self, [], self._with_headers(self.files().where(F.expr("bytes = 0") | _is_hidden())))
+
+    def arrived(self, files: DataFrame) -> Exports:
+        """The exports in one micro-batch of `watch`, whose size bounds the names that are collected."""
+        headers = self._with_headers(files.distinct())
+        names = (row.file_name for row in headers.where("problem IS NULL").select("file_name").collect())
+        return Exports(self, [self._base / re.sub(_WILDCARD, r"\\\g<0>", name) for name in names], headers)
+
+    def _with_headers(self, files: DataFrame) -> DataFrame:
+        base = self._base.uri
+
+        def read_headers(names: pa.Array) -> pa.Array:
+            system, root = task_file_system(base)
+            return pa.array([_header(system, f"{root}/{name}") for name in names.to_pylist()], pa.list_(pa.string()))
+
+        problem = (
+            F.when(F.size("names") == 0, "has no header")
+            .when(~is_accepted(), "does not name every column once")
+            .when(_is_hidden(), "has a name that hides it from Spark")
+        )
+        spread = files.repartition(self._spark.sparkContext.defaultParallelism, "file_name")
+        names = F.transform(F.arrow_udf(read_headers, "array<string>")("file_name"), stripped)
+        return materialize(spread.withColumn("names", names)).withColumn("problem", problem)
+
+
+def _is_hidden() -> Column:
+    return F.col("file_name").rlike(_HIDDEN)
+
+
+def _header(system: FileSystem, path: str) -> list[str]:
+    """The fields of a file's first record; none if it has no record, or none that ends within `HEADER_BYTES`."""
+    with system.open_input_file(path) as file:
+        for size in HEADER_BYTES:
+            head = io.StringIO(file.read_at(size, 0).decode("utf-8-sig", "replace"), newline="\n")
+            try:
+                fields = next(filter(None, csv.reader(head)), [])
+            except csv.Error:
+                break
+            if head.read(1) or file.size() <= size:
+                return fields
+    return []
+
+
+def _field_with_line_end(width: int) -> Column:
+    """The position of a record's last field if that has one carriage return more than was `written` in the record."""
+
+    def returns_in(text: str) -> str:
+        return rf"octet_length({text}) - octet_length(replace({text}, '\r'))"
+
+    last = " ".join(f"WHEN fields[{at}] IS NOT NULL THEN {at}" for at in reversed(range(width)))
+    read, written = returns_in("concat_ws('', fields)"), returns_in(r"trim(LEADING '\r\n' FROM written)")
+    return F.expr(rf"""
+        if(endswith(fields[CASE {last} END], '\r') AND (NOT contains(written, '\r') OR {read} > {written}),
+           CASE {last} END, NULL)""")
 
-def archived_exports(archive: DataFrame) -> Exports:
-    """The exports in a table that keeps each file as a row of `file_name` and `content`."""
-    texts = archive.where(F.col("file_name").endswith(SUFFIX)).select("file_name", "content")
-    return Exports(_with_names(texts).drop("content"), texts)
 
+@dataclass(frozen=True)
+class Exports:
+    """Some exports of a drop folder. `headers` has the `names` of each file, and its `problem` if it is refused."""
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive in `folder`, each once. `arrived_exports` reads its batches."""
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_small_contents(files.load(str(folder), "binaryFile", _FILE_SCHEMA, **_ONLY_EXPORTS), folder)
+    folder: DropFolder
+    paths: Sequence[str]
+    headers: DataFrame
 
+    def accepted(self) -> DataFrame:
+        return self.headers.where("problem IS NULL")
 
-def arrived_exports(batch: DataFrame, folder: str) -> Exports:
-    """The exports in one micro-batch of `watch_exports`."""
+    def refusals(self) -> DataFrame:
+        """The audit of the files that are not loaded."""
+        return audit_headers(self.headers.where("problem IS NOT NULL"), "problem").drop("accepted", "in_order")
 
-    def lines_of(large_files: DataFrame) -> DataFrame:
-        # No more names than a batch has files.
-        names = [row.file_name for row in large_files.collect()]
-        return _read_lines(batch.sparkSession, folder, _file_name(batch.sparkSession, folder).isin(names))
+    def rows(self) -> DataFrame:
+        """`file_name` and the landing columns of every data record in the accepted files.
 
-    return _open(batch, lines_of)
+        Values stay untrimmed text. Empty and absent fields are null; surplus fields are dropped.
+        """
+        spark, layouts = self.headers.sparkSession, with_positions(self.accepted())
+        files, size, last = layouts.selectExpr("count(*)", "sum(bytes)", "max(array_max(positions))").first()
+        refused = self.headers.where("problem IS NOT NULL").orderBy(F.desc("bytes")).limit(UNOPENED_FILES)
+        unopened = [row.file_name for row in refused.select("file_name").collect()]
+
+        fields = [*RAW_COLUMNS, *(f"field_{position}" for position in range(len(RAW_COLUMNS), (last or 0) + 1))]
+        # With a spare column, the reader hands over the text of every record that ends within the others.
+        schema = ", ".join(f"{name} string" for name in (*fields, "spare", "written"))
+        scan = spark.read.csv(list(self.paths), schema, **_DIALECT, **_ONLY_EXPORTS)
+        records = scan.select(self.folder.file_name().alias("file_name"), "written", F.array(*fields, "spare"))
+
+        def value(position: str) -> str:
+            field = f"fields[{position}]"
+            return f"if({position} = line_end, nullif(left({field}, length({field}) - 1), ''), {field})"
+
+        values = (f"{value(f'coalesce(positions[{at}], {at})')} AS {name}" for at, name in enumerate(RAW_COLUMNS))
+        return (
+            records.toDF("file_name", "written", "fields")
+            .where(~F.col("file_name").isin(unopened))
+            .join(broadcast_if_few(layouts.select("file_name", "positions"), files), "file_name")
+            .withColumn("line_end", _field_with_line_end(len(fields)))
+            .selectExpr("file_name", *values)
+            .coalesce(max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / TASK_BYTES)))
+        )
+
+    def land(self, write: Callable[[DataFrame], object]) -> Exports:
+        """Hand the rows to `write`, and return the exports as they were finally judged.
+
+        If Spark's parser gives up on a file, as on a record of tens of thousands of fields, that file
+        is refused too and the others are written again.
+        """
+        exports, unparsable = self, set()
+        while True:
+            try:
+                write(exports.rows())
+                return exports
+            except (PySparkException, Py4JJavaError) as error:
+                found = _PARSER_GAVE_UP.search(str(error))
+                if not found or found[1] in unparsable:
+                    raise
+                unparsable.add(found[1])
+                is_unparsable = F.col("file_name").isin(list(map(self.folder.name_of, unparsable)))
+                problem = F.when(is_unparsable, "cannot be parsed").otherwise(F.col("problem"))
+                exports = replace(self, headers=self.headers.withColumn("problem", problem))
 
 
 def write_exports(rows: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
-    """Write the landing columns of `rows` into a new folder, as exports with a header each."""
+    """Make the landing columns of `rows` the contents of `folder`, as exports with a header each."""
     rows.select(*RAW_COLUMNS).write.option("maxRecordsPerFile", records_per_file).csv(
         folder,
+        mode="overwrite",
         header=True,
         escape='"',
         lineSep="\n",
