@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, column, tuples
-from tillstar.errors import ConfigurationError, MissingTable, RowCountMismatch
+from tillstar.errors import ConfigurationError, MissingTable, RowCountMismatch, require_equal_counts
 from tillstar.sources.database import WRITE_ATTEMPTS, Database, in_process_database
 from tillstar.sources.stores import open_warehouse, replace_table
 
@@ -34,6 +34,7 @@ def test_keys_that_rise_in_steps_are_read_in_even_slices(spark, database):
     stored = replace_table(spark.range(0, 16_000, 16), database, "steps")
     sizes = column(stored.selectExpr("spark_partition_id() AS slice").groupBy("slice").count(), "count")
     assert len(sizes) == 4 and sizes[-1] < 300
+    assert [row.id for row in stored.sortWithinPartitions("id").collect()] == list(range(0, 16_000, 16))
 
 
 def test_a_table_of_text_is_read_in_slices_too(spark, database):
@@ -59,6 +60,13 @@ def test_a_table_that_never_comes_out_right_fails_the_job(spark, database, monke
         replace_table(spark.range(5), database, "hopeless")
 
 
+def test_a_load_that_fails_its_check_leaves_the_old_table(spark, database):
+    replace_table(spark.range(2), database, "checked")
+    with pytest.raises(RowCountMismatch), database.load() as load:
+        require_equal_counts("checked", load.replace("checked", spark.range(9)).count(), 8)
+    assert column(database.read("checked"), "id") == [0, 1]
+
+
 def test_the_latest_mark_counts(database):
     assert database.mark("progress") is None
     for value in (["a"], {"b": 1}):

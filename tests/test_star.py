@@ -1,14 +1,23 @@
 """The star holds every landing row once, under keys that lead back to its attributes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, column, stop_before_writing, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, column, shuffled_by, stop_before_writing, write_tables
 from tillstar.errors import RowCountMismatch
 from tillstar.operators import dimensions
 from tillstar.plans.crosscheck import FACT_ROWS, STAR_SUMMARY
 from tillstar.plans.landing import type_raw_sales
-from tillstar.plans.star import ATTRIBUTES, build_fact_sales, flatten_star, summarize_star, write_star
+from tillstar.plans.star import (
+    ATTRIBUTES,
+    build_fact_sales,
+    flatten_star,
+    lookup_dimension_keys,
+    summarize_star,
+    write_star,
+)
 from tillstar.schema import FACT_TABLE, MEASURES, STAR_TABLES
 from tillstar.sources.star import Star
 from tillstar.sources.warehouse import Warehouse
@@ -49,3 +58,13 @@ def test_a_hash_collision_fails_the_load_instead_of_giving_wrong_keys(spark, tmp
     with pytest.raises(RowCountMismatch):
         build_fact_sales(spark, tmp_path, tmp_path)
     assert not Warehouse(spark, tmp_path).exists(FACT_TABLE)
+    with pytest.raises(RowCountMismatch):
+        lookup_dimension_keys(spark, tmp_path)
+
+
+def test_a_lookup_shuffles_the_text_of_distinct_tuples_only(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    descriptions = [random.Random(seed).randbytes(40_000).hex() for seed in range(3)]
+    write_tables(tmp_path, raw_sales=[{"product_description": text} for text in descriptions] * 100)
+    _, size = shuffled_by(spark, lambda: lookup_dimension_keys(spark, tmp_path).collect())
+    assert size < 2 * sum(map(len, descriptions))

@@ -20,7 +20,7 @@ from tillstar.functions.text import fingerprint
 from tillstar.jobs import job
 from tillstar.operators import dimensions
 from tillstar.operators.cleansing import typed
-from tillstar.operators.joins import union_all
+from tillstar.operators.joins import union_all, within_reach
 from tillstar.operators.totals import TOTALS, roll_up, sum_sales
 from tillstar.plans.landing import read_landing
 from tillstar.plans.reports import month_rows, monthly_totals
@@ -55,23 +55,27 @@ def batch_fingerprint(raw: DataFrame) -> str:
 
 
 def ensure_copies(star: Star, warehouse: Warehouse, tables: Sequence[str]) -> None:
-    """Copy those of the star's `tables` that no load has put into the warehouse yet."""
+    """Copy those of the star's `tables` that the warehouse does not have yet."""
     with warehouse.load() as load:
 
         def copy(table: str) -> None:
             load.replace(table, star.read(table))
 
-        concurrently(warehouse.spark, *(partial(copy, table) for table in tables if not warehouse.folders(table)))
+        concurrently(warehouse.spark, *(partial(copy, table) for table in tables if not warehouse.exists(table)))
 
 
 def extend_dimension(load: Load, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Append the members that typed `sales` bring to a stored dimension; return each of their tuples once, keyed."""
+    """Append the members that typed `sales` bring to a stored dimension; return each of their tuples once, keyed.
+
+    Of the stored members, only those that may be among the sales are shuffled.
+    """
     stored = load.read(dimension.table)
-    matched, highest = concurrently(
-        stored.sparkSession,
-        lambda: stage(dimensions.match_members(sales, stored, dimension)),
-        lambda: dimensions.highest_key(stored, dimension.key),
-    )
+
+    def match() -> DataFrame:
+        sold = stage(sales.select(*dimension.attributes).distinct())
+        return stage(dimensions.match_members(sold, within_reach(stored, sold, dimension.attributes), dimension))
+
+    matched, highest = concurrently(stored.sparkSession, match, lambda: dimensions.highest_key(stored, dimension.key))
     added = load.append(dimension.table, dimensions.new_members(matched, dimension, highest))
     return matched.where(F.isnotnull(dimension.key)).unionByName(added)
 
@@ -108,7 +112,7 @@ def _append_batch(load: Load, raw: DataFrame) -> list[int]:
         *(partial(extend, dimension) for dimension in ATTRIBUTE_DIMENSIONS),
     )
     keyed = dimensions.digests_to_keys(numbered, dict(zip(ATTRIBUTE_DIMENSIONS, members)))
-    keyed = dimensions.with_dimension_key(keyed, dates, DATES)
+    keyed = dimensions.with_date_key(keyed, dates)
     facts = keyed.withColumn(DATES.key, F.coalesce(DATES.key, date_key(F.col("sale_date"))))
     require_equal_counts("the appended sales", load.append(FACT_TABLE, facts.select(*FACT_COLUMNS)).count(), landed)
     log.info("%s: %d rows appended", FACT_TABLE, landed)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import require_equal_counts
 from tillstar.functions.calendar import date_parts
 from tillstar.functions.text import digest
 from tillstar.functions.wide_rows import in_own_method
@@ -67,28 +68,25 @@ def new_days(sales: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(unknown, stored.select(DATES.key), [DATES.key], "anti").select(*DATES.columns)
 
 
-def _lowest_keys(stored: DataFrame, key: str, identity: Iterable[Column | str]) -> DataFrame:
-    return stored.groupBy(*identity).agg(F.min(key).alias(key))
-
-
 def _day_keys(dates: DataFrame) -> DataFrame:
-    return _lowest_keys(dates.dropna(subset=[DATES.key, "sale_date"]), DATES.key, ["sale_date"])
+    return dates.dropna(subset=[DATES.key, "sale_date"]).groupBy("sale_date").agg(F.min(DATES.key).alias(DATES.key))
 
 
-def with_dimension_key(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the lowest key of the `stored` rows that equal a sale in all attributes, or null.
-
-    Nulls match nulls, except that an undated sale has no date key. No sale is lost or multiplied.
-    """
-    if dimension == DATES:
-        return lookup(sales, _day_keys(stored), ["sale_date"])
-    return lookup(sales, _lowest_keys(stored, dimension.key, dimension.attributes), dimension.attributes)
+def with_date_key(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add the lowest key that `dates` has for a sale's day; null if it has none or the sale is undated."""
+    return lookup(sales, _day_keys(dates), ["sale_date"])
 
 
 def _digests(dimension: Dimension) -> dict[str, Column]:
     return {f"_{dimension.entity}_digest_{seed}": digest(dimension.attributes, seed) for seed in (1, 2)}
 
 
+def require_distinct_digests(members: DataFrame, dimension: Dimension) -> None:
+    """Fail if two of the distinct tuples in `members` have the same digest."""
+    digests = F.count_distinct(*_digests(dimension).values())
+    require_equal_counts(f"the digests of {dimension.table}", *members.agg(digests, F.count("*")).first())
+
+
 def digest_attributes(sales: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
     """Shrink each attribute tuple to 128 bits, so that no shuffle of sales carries their text."""
     digests, attributes = {}, []

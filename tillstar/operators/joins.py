@@ -38,6 +38,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def within_reach(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the rows whose `on` columns hash like those of some row of `batch`.
+
+    Unless the batch is huge its hashes are broadcast, so `stored` is scanned but not shuffled.
+    """
+    hashes = materialize(batch.select(F.xxhash64(*on).alias("_key_hash")).distinct())
+    return stored.join(broadcast_if_few(hashes, hashes.count()), F.xxhash64(*on) == F.col("_key_hash"), "semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join in which no task gets all the output of one key.
 

@@ -19,7 +19,9 @@ from tillstar.operators.dimensions import (
     build_dimension,
     digest_attributes,
     digests_to_keys,
-    with_dimension_key,
+    match_members,
+    require_distinct_digests,
+    with_date_key,
 )
 from tillstar.operators.joins import union_all
 from tillstar.operators.key_usage import key_usage
@@ -188,22 +190,29 @@ def build_fact_sales(spark: SparkSession, source: Location, target: Location | N
 
     steps = [partial(scratch_copy, dimension) for dimension in ATTRIBUTE_DIMENSIONS]
     numbered, *dimensions = concurrently(spark, partial(numbered_sales, raw), *steps)
-    with open_target(spark, target).load() as load:
-        fact = load.replace(FACT_TABLE, fact_of(numbered, dict(zip(ATTRIBUTE_DIMENSIONS, dimensions))))
-        _check_fact(raw, fact)
-    return fact
+    store = open_target(spark, target)
+    with store.load() as load:
+        _check_fact(raw, load.replace(FACT_TABLE, fact_of(numbered, dict(zip(ATTRIBUTE_DIMENSIONS, dimensions)))))
+    return store.read(FACT_TABLE)
 
 
 @job
 def lookup_dimension_keys(spark: SparkSession, source: Location) -> DataFrame:
-    """Give each landing row the keys it has in the stored dimensions; null where its tuple is new."""
-    star = Star(spark, source)
+    """Give each landing row the keys it has in the stored dimensions; null where its tuple is new.
+
+    Only the distinct tuples are compared by their text. The sales then find them by digest.
+    """
+    star, raw = Star(spark, source), read_landing(spark, source)
+
+    def sold_members(dimension: Dimension) -> DataFrame:
+        members = stage(match_members(landed_attributes(raw, dimension), star.dimension(dimension), dimension))
+        require_distinct_digests(members, dimension)
+        return members
+
+    members = concurrently(spark, *(partial(sold_members, dimension) for dimension in ATTRIBUTE_DIMENSIONS))
     shown = ("source_id", "sale_date", "sale_customer_id", "sale_product_id")
-    sales = typed(read_landing(spark, source), *shown, *ATTRIBUTES)
-    # Each lookup makes the rows narrower, so those that may shuffle come last.
-    for dimension in (*_STEADY, *reversed(_GROWING)):
-        spent = [name for name in dimension.attributes if name not in shown]
-        sales = with_dimension_key(sales, star.dimension(dimension), dimension).drop(*spent)
+    digested = digest_attributes(typed(raw, *shown, *ATTRIBUTES), ATTRIBUTE_DIMENSIONS)
+    sales = with_date_key(digests_to_keys(digested, dict(zip(ATTRIBUTE_DIMENSIONS, members))), star.dimension(DATES))
     return sales.select(*shown, *(dimension.key for dimension in DIMENSIONS))
 
 

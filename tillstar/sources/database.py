@@ -4,35 +4,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from itertools import pairwise
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tillstar.errors import ConfigurationError, MissingTable, require_equal_counts
-from tillstar.session import materialize
 from tillstar.sources.tables import TableStore
 
 CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
-# Taking keys modulo a prime first also spreads those that rise in even steps.
-_PRIME = 1_009
+# A table without an integer column is sliced by the length of this many of its texts.
+_MEASURED_TEXTS = 5
 
 # The class of SQLSTATE codes with which a database refuses a query on a table that it does not know.
 _UNRESOLVED = "42"
 
 
-def _spread_by(schema: StructType) -> str:
-    """A SQL number that varies between rows: the first integer column, or else the length of all text."""
-    for column in schema:
-        if isinstance(column.dataType, IntegralType):
-            return f'COALESCE("{column.name}", 0)'
-    texts = (column.name for column in schema if isinstance(column.dataType, StringType))
-    return " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in texts) or "0"
-
-
 class Database(TableStore):
     """The database at `url`. `options` are Spark's JDBC options and carry the credentials.
 
@@ -46,20 +38,35 @@ class Database(TableStore):
         self._connections = int(self._options.pop("numPartitions", CONNECTIONS))
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, in even slices however its keys are spread. Every row is in exactly one slice."""
-        slice_number = f"MOD(ABS(MOD({_spread_by(self._open(table).schema)}, {_PRIME})), {self._connections})"
-        return self._open(table, [f"{slice_number} = {number}" for number in range(self._connections)])
+        """A whole table, in even slices however its keys are spread. Every row is in exactly one slice.
+
+        The slices are ranges of the first integer column, which an index on it can serve, and one for
+        its nulls. Their bounds are quantiles, found by reading that column alone.
+        """
+        whole = self._open(table)
+        keys, texts = (
+            [f'"{column.name}"' for column in whole.schema if isinstance(column.dataType, kind)]
+            for kind in (IntegralType, StringType)
+        )
+        value = keys[0] if keys else " + ".join(f"COALESCE(LENGTH({text}), 0)" for text in texts[:_MEASURED_TEXTS])
+        if not value or self._connections == 1:
+            return whole
+        shares = [number / self._connections for number in range(1, self._connections)]
+        values = self._open(f"(SELECT {value} AS slice_value FROM {table}) measured")
+        bounds = values.agg(F.percentile_approx("slice_value", shares)).first()[0] or [0]
+        inner = (f"{value} > {low} AND {value} <= {high}" for low, high in pairwise(bounds))
+        slices = [f"{value} <= {bounds[0]}", *inner, f"{value} > {bounds[-1]}"]
+        return self._open(table, [*slices, f"{value} IS NULL"] if keys else slices)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Recreate a table from `rows`, which are computed before the old table is dropped.
+        """Recreate a table from the materialized `rows`.
 
         Each task writes in one transaction. One that is lost right after its commit is run again and
         doubles its rows; the database's own count shows that, and the table is then written anew.
         """
-        computed = materialize(rows)
-        expected = computed.count()
+        expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            self._write(table, computed, "overwrite")
+            self._write(table, rows, "overwrite")
             stored = self._open(f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0]
             if stored == expected:
                 break
