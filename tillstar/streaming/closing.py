@@ -1,8 +1,9 @@
 """Close sales days: publish each day's store totals once, and book whatever comes later as a correction.
 
 A sale belongs to its `sale_date`, or if that is unreadable to the UTC day it was sent on. Time is that
-of the feed, the latest `sent_at` seen, so a replay closes the same days. Every message ends up in
-exactly one of three tables:
+of the feed, so a replay closes the same days. As a till's clock may be years ahead, a day closes only
+once a quorum of the recent messages was sent after its grace period. Every message ends up in exactly
+one of three tables:
 
 * `open_store_days`: running totals of the days whose grace period has not ended,
 * `final_store_days`: totals of closed days, appended once and never changed,
@@ -11,6 +12,8 @@ exactly one of three tables:
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,35 @@ CORRECTIONS_TABLE = "sales_corrections"
 
 GRACE_PERIOD = timedelta(days=1)
 
+# A quorum is this share of the recent messages, and never a single one. Recent are all messages of the
+# batch, and the earlier ones scaled down to count as no more than so many.
+QUORUM_SHARE = 0.02
+REMEMBERED_MESSAGES = 1_000
+
 _STORE_DAY = ["sale_date", "store_name", "store_city"]
 _FIRST_OPEN_DAY = "first open sales day"
+_VOTES = "recent votes for the first open sales day"
+
+
+def _day_with_quorum(votes: Mapping[int, float]) -> int | None:
+    """The latest day that a quorum votes for or beyond."""
+    quorum, reached = max(2, QUORUM_SHARE * sum(votes.values())), 0
+    for day in sorted(votes, reverse=True):
+        if (reached := reached + votes[day]) >= quorum:
+            return day
+    return None
+
+
+def _advance_clock(warehouse: Warehouse, load: Load, proposals: DataFrame) -> int | None:
+    """The first open day, counted from 1970, once each message has voted for the `day` that its own clock gives."""
+    votes = Counter(dict(warehouse.mark(_VOTES) or []))
+    votes.update(dict(proposals.groupBy("day").count().collect()))
+    days = (warehouse.mark(_FIRST_OPEN_DAY), _day_with_quorum(votes))
+    first_open = max((day for day in days if day is not None), default=None)
+    scale = REMEMBERED_MESSAGES / max(votes.total(), REMEMBERED_MESSAGES)
+    load.mark(_VOTES, [(day, count * scale) for day, count in votes.items() if count * scale >= 0.5])
+    load.mark(_FIRST_OPEN_DAY, first_open)
+    return first_open
 
 
 @job
@@ -53,7 +83,7 @@ def stream_close_sales_days(
     first_open_when_sent = utc_date(shifted(F.col("sent_at"), -grace))
 
     def close_days(load: Load, messages: DataFrame) -> None:
-        first_open = F.lit(warehouse.mark(_FIRST_OPEN_DAY)).cast("date")
+        first_open = F.date_from_unix_date(F.lit(warehouse.mark(_FIRST_OPEN_DAY)))
         reason = F.when(day < first_open_when_sent, "sent late").when(day < first_open, "arrived late")
         marked = messages.withColumn("reason", reason)
         totals = sum_sales(marked.where("reason IS NULL"), _STORE_DAY)
@@ -61,9 +91,8 @@ def stream_close_sales_days(
             totals = roll_up(totals.unionByName(load.read(OPEN_TABLE)), _STORE_DAY)
         totals = materialize(totals)
 
-        advanced = messages.agg(F.greatest(first_open, F.max(first_open_when_sent)).cast("string")).first()[0]
-        is_closed = day < F.lit(advanced).cast("date")
-        load.mark(_FIRST_OPEN_DAY, advanced)
+        proposals = messages.select(F.unix_date(first_open_when_sent).alias("day"))
+        is_closed = (F.unix_date(day) < F.lit(_advance_clock(warehouse, load, proposals))).eqNullSafe(True)
         concurrently(
             spark,
             lambda: load.append(FINAL_TABLE, totals.where(is_closed)),

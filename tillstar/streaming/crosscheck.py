@@ -60,8 +60,11 @@ WHERE r.sale_quantity < 0"""
 
 # Holds when the feed arrives as one batch, so that no message finds its day already closed.
 SALES_DAYS = f"""
-WITH booked AS (
-    SELECT * REPLACE (coalesce(sale_date, sent_at::DATE) AS sale_date), max(sent_at) OVER () AS clock FROM {_MESSAGES}
+WITH vouched AS (
+    SELECT sent_at FROM {_MESSAGES} QUALIFY count(*) OVER (ORDER BY sent_at DESC) >= greatest(2, count(*) OVER () / 50)
+), booked AS (
+    SELECT * REPLACE (coalesce(sale_date, sent_at::DATE) AS sale_date), (SELECT max(sent_at) FROM vouched) AS clock
+    FROM {_MESSAGES}
 )
 SELECT sale_date, store_name, store_city,
     CASE WHEN sent_at >= sale_date + 2 THEN 'correction'

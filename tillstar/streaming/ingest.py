@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from tillstar.functions.calendar import date_key, utc_date
 from tillstar.jobs import job
 from tillstar.maintenance.incremental import ensure_copies, extend_dimension
 from tillstar.operators.dimensions import digest_attributes, digests_to_keys, highest_key
-from tillstar.operators.headers import refusals
-from tillstar.plans.landing import REFUSED_TABLE
-from tillstar.schema import BUSINESS_IDS, CUSTOMERS, MEASURES, PRODUCTS, RAW_TABLE
-from tillstar.session import concurrently
-from tillstar.sources.csv_exports import arrived_exports, watch_exports, zero_byte_exports
+from tillstar.operators.joins import within_reach
+from tillstar.plans.landing import LOADED_TABLE, REFUSED_TABLE
+from tillstar.schema import BUSINESS_IDS, CUSTOMERS, MEASURES, PRODUCTS, RAW_COLUMNS, RAW_TABLE
+from tillstar.session import concurrently, scratch_scope, stage
+from tillstar.sources.csv_exports import DropFolder
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load, Warehouse
@@ -30,33 +29,39 @@ _FED_DIMENSIONS = (CUSTOMERS, PRODUCTS)
 _KEYS_BEFORE_FEED = "highest keys before the feed"
 
 
+def _not_listed(files: DataFrame, load: Load, table: str) -> DataFrame:
+    if not load.exists(table):
+        return files
+    return files.join(within_reach(load.read(table), files, ["file_name"]), "file_name", "anti")
+
+
+def _record_refusals(load: Load, refused: DataFrame) -> None:
+    new = stage(_not_listed(refused, load, REFUSED_TABLE).hint("rebalance"))
+    if not (load.exists(REFUSED_TABLE) and new.isEmpty()):
+        load.append(REFUSED_TABLE, new)
+
+
 @job
 def stream_csv_to_raw(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each export that arrives in the folder `source` to the landing table, once.
+    """Append each export that arrives in the folder `source` to the landing table, once, with its `file_name`.
 
-    Files whose header does not name every landing column once are added to `refused_exports` instead.
+    Files are refused and recorded as by `load_csv_to_raw`, and those that it has loaded into the same
+    target are skipped. Rows that were in the table before have no file name.
     """
-    warehouse = open_warehouse(spark, target)
-    batches = count()
-
-    def record_refusals(load: Load, headers: DataFrame) -> None:
-        # A stream that only catches up has fixed its files at the start, so one look for empty ones is enough.
-        if next(batches) == 0 or pace.interval:
-            headers = headers.unionByName(zero_byte_exports(spark, source))
-        refused = refusals(headers)
-        if load.exists(REFUSED_TABLE):
-            refused = refused.join(load.read(REFUSED_TABLE), "file_name", "anti")
-        load.append(REFUSED_TABLE, refused)
+    warehouse, folder = open_warehouse(spark, target), DropFolder(spark, source)
 
     def land(load: Load, files: DataFrame) -> None:
-        exports = arrived_exports(files, source)
-        rows = exports.rows()
-        concurrently(spark, lambda: load.append(RAW_TABLE, rows), lambda: record_refusals(load, exports.headers))
-
-    run_stream(watch_exports(spark, source, pace.files_per_batch), warehouse, "exports", land, pace, stateful=False)
-    return warehouse.read(RAW_TABLE)
+        exports = folder.arrived(_not_listed(files, load, LOADED_TABLE)).land(partial(load.append, RAW_TABLE))
+        refused = exports.refusals().union(folder.overlooked().refusals()) if pace.interval else exports.refusals()
+        loaded = exports.accepted().select("file_name").hint("rebalance")
+        concurrently(spark, lambda: load.append(LOADED_TABLE, loaded), lambda: _record_refusals(load, refused))
+
+    run_stream(folder.watch(pace.files_per_batch), warehouse, "exports", land, pace)
+    with scratch_scope(spark), warehouse.load() as load:
+        _record_refusals(load, folder.overlooked().refusals())
+    return warehouse.read(RAW_TABLE).select("file_name", *RAW_COLUMNS)
 
 
 @job

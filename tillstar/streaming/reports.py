@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import MONTH_COLUMNS, month_label, month_parts
 from tillstar.jobs import job
+from tillstar.operators.joins import union_all
+from tillstar.operators.ordering import first_rows
 from tillstar.operators.totals import sum_sales, total_amount
 from tillstar.plans.reports import month_rows
 from tillstar.schema import MEASURES
+from tillstar.session import concurrently
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load
 from tillstar.streaming.runner import CATCH_UP, Pace, read_messages, run_stream, upsert, utc_day
 
 MONTHS_TABLE = "live_time_sales"
 TOP_PRODUCTS_TABLE = "live_top_products"
+PRODUCT_LOG_TABLE = "product_totals_log"
+CONTENDERS_TABLE = "top_product_contenders"
 HOURS_TABLE = "hourly_store_sales"
 
 TOP_PRODUCTS = 10
+CONTENDERS = 1_000
+
+_PRODUCT = "sale_product_id"
 
 
 @job
@@ -38,26 +47,50 @@ def stream_time_report(
     return warehouse.read(MONTHS_TABLE).drop("sale_month")
 
 
+def _contenders(pool: DataFrame) -> pa.Table:
+    """The best rows of `pool`, down to its `is_floor` row or to a new one that stands in for all that are left out."""
+    best_first = [F.desc_nulls_last("total_sales_amount"), _PRODUCT, "is_floor"]
+    best = pool.fillna({"is_floor": False}).orderBy(*best_first).limit(CONTENDERS + 1).toArrow()
+    floor = [*best["is_floor"].to_pylist()[:CONTENDERS], True].index(True)
+    best = best[: floor + 1].drop_columns("is_floor")
+    return best.append_column("is_floor", pa.array([place == floor for place in range(len(best))], pa.bool_()))
+
+
+def _rank_products(load: Load, changed: DataFrame) -> None:
+    """Update the top list from the `changed` totals and a bounded table of contenders.
+
+    No product outside that table ranks above its floor. Only if returns push nearly all contenders
+    below the floor is the log of all totals read again.
+    """
+    spark, pool = changed.sparkSession, changed.withColumn("is_floor", F.lit(False))
+    if load.exists(CONTENDERS_TABLE):
+        stored = load.read(CONTENDERS_TABLE)
+        outdated = changed.join(F.broadcast(stored), _PRODUCT, "semi").select(_PRODUCT, F.lit(False).alias("is_floor"))
+        pool = union_all([changed, stored.join(F.broadcast(outdated), outdated.columns, "anti")])
+    _, contenders = concurrently(spark, lambda: load.append(PRODUCT_LOG_TABLE, changed), lambda: _contenders(pool))
+    if any(contenders["is_floor"][:TOP_PRODUCTS].to_pylist()):
+        latest = first_rows(load.read(PRODUCT_LOG_TABLE), [_PRODUCT], [F.desc("orders_count")], 1)
+        contenders = _contenders(latest.select(*changed.columns, F.lit(False).alias("is_floor")))
+    leaders = contenders[:TOP_PRODUCTS].drop_columns("is_floor")
+    leaders = leaders.add_column(0, "position", pa.array(range(1, len(leaders) + 1), pa.int32()))
+    for table, rows in ((CONTENDERS_TABLE, contenders), (TOP_PRODUCTS_TABLE, leaders)):
+        load.replace(table, spark.createDataFrame(rows).coalesce(1))
+
+
 @job
 def stream_top_products(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a list of the ten products with the highest revenue. One that drops out keeps its totals."""
     warehouse = open_warehouse(spark, target)
-    sales = read_messages(spark, source, pace, "sale_product_id", *MEASURES).where("sale_product_id IS NOT NULL")
-    products = sum_sales(sales, ["sale_product_id"]).select(
-        "sale_product_id",
+    sales = read_messages(spark, source, pace, _PRODUCT, *MEASURES).where(F.isnotnull(_PRODUCT))
+    products = sum_sales(sales, [_PRODUCT]).select(
+        _PRODUCT,
         "orders_count",
         F.col("total_quantity").alias("total_quantity_sold"),
         total_amount().alias("total_sales_amount"),
     )
-    best_first = [F.desc_nulls_last("total_sales_amount"), "sale_product_id"]
-
-    def store(load: Load, leaders: DataFrame) -> None:
-        position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
-        load.replace(TOP_PRODUCTS_TABLE, leaders.coalesce(1).sortWithinPartitions(*best_first).select(position, "*"))
-
-    run_stream(products.orderBy(*best_first).limit(TOP_PRODUCTS), warehouse, "top_products", store, pace, "complete")
+    run_stream(products, warehouse, "top_products", _rank_products, pace, "update")
     return warehouse.read(TOP_PRODUCTS_TABLE)
 
 

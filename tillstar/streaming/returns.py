@@ -1,19 +1,21 @@
 """Match returns in the till feed with the purchases they may undo.
 
 An outer join of two streams has to give up on a return at some watermark. Here the lines are stored
-instead, so a purchase that arrives at any later time still finds its returns.
+instead, so a purchase that arrives at any later time still finds its returns. A batch meets only the
+stored lines with its own keys, and appends its pairs to `return_matches`. Returns without a purchase
+wait in `unmatched_returns`, of which a day is rewritten only when one of them finds its first.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import shifted, time_slot
 from tillstar.jobs import job
-from tillstar.operators.joins import tiled_join, union_all
+from tillstar.operators.joins import tiled_join, union_all, within_reach
 from tillstar.session import concurrently, materialize
 from tillstar.sources.stores import Location, open_warehouse
 from tillstar.sources.warehouse import Load
@@ -21,11 +23,17 @@ from tillstar.streaming.runner import CATCH_UP, Pace, distinct_values, read_mess
 
 LINES_TABLE = "returnable_lines"
 MATCHES_TABLE = "return_matches"
+UNMATCHED_TABLE = "unmatched_returns"
 
 RETURN_PERIOD = timedelta(days=14)
 
 _SAME = ["sale_customer_id", "sale_product_id", "store_name"]
 _MATCH = ["return_message_id", "purchase_message_id", *_SAME[:2], "returned_at", "purchased_at"]
+_RETURN = [name for name in _MATCH if not name.startswith("purchase")]
+
+
+def _return_day() -> Column:
+    return utc_day("returned_at").alias("return_day")
 
 
 def _returns(lines: DataFrame) -> DataFrame:
@@ -60,42 +68,47 @@ def _days_within_reach(days: set[str]) -> set[str]:
     return {str(date.fromisoformat(day) + timedelta(days=shift)) for day in days for shift in shifts}
 
 
+def _keep_unmatched(load: Load, returns: DataFrame, pairs: DataFrame) -> None:
+    """Add the new `returns` that are in no pair, and take out the stored ones that now are."""
+    rows, touched = returns.select(*_RETURN, _return_day()), set()
+    if load.exists(UNMATCHED_TABLE):
+        stored = load.read(UNMATCHED_TABLE).where(F.col("return_day").isin(distinct_values(pairs, "return_day")))
+        touched = distinct_values(within_reach(stored, pairs, ["return_message_id"]), "return_day")
+        rows = rows.unionByName(stored.where(F.col("return_day").isin(touched)))
+    rows = rows.join(pairs.select("return_message_id").distinct(), "return_message_id", "anti")
+    if touched:
+        load.replace_partitions(UNMATCHED_TABLE, rows, "return_day", touched)
+    else:
+        load.append(UNMATCHED_TABLE, rows, "return_day")
+
+
 def _add_matches(load: Load, lines: DataFrame, earlier: DataFrame | None) -> None:
     """Store the pairs that have a line of this batch in them, and the batch's returns that have none."""
     if earlier is None:
         pairs = match_returns(_returns(lines), _purchases(lines))
     else:
+        earlier = materialize(within_reach(earlier, lines.dropna(), _SAME))
         of_new_returns = match_returns(_returns(lines), _purchases(lines.unionByName(earlier)))
         pairs = of_new_returns.unionByName(match_returns(_returns(earlier), _purchases(lines)))
-    pairs = materialize(pairs)
-    matched = pairs.select("return_message_id").distinct()
-
-    unmatched = _returns(lines).join(matched, "return_message_id", "anti")
-    rows = union_all([pairs, unmatched]).select(*_MATCH, utc_day("returned_at").alias("return_day"))
-    touched = set()
-    if earlier is not None:
-        touched = distinct_values(rows, "return_day")
-        stored = load.read(MATCHES_TABLE, touched)
-        still_unmatched = stored.where("purchase_message_id IS NULL").join(matched, "return_message_id", "anti")
-        rows = union_all([rows, stored.where("purchase_message_id IS NOT NULL"), still_unmatched])
-    load.replace_partitions(MATCHES_TABLE, rows, "return_day", touched)
+    _keep_unmatched(load, _returns(lines), load.append(MATCHES_TABLE, pairs.select("*", _return_day()), "return_day"))
 
 
 @job
 def stream_match_returns(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep `return_matches`: each return with every purchase of the 14 days before it, or with none."""
+    """Give each return with every purchase of the 14 days before it, or with none."""
     warehouse = open_warehouse(spark, target)
 
     def add_lines(load: Load, lines: DataFrame) -> None:
         earlier = None
         if load.exists(LINES_TABLE):
-            earlier = load.read(LINES_TABLE, _days_within_reach(distinct_values(lines, "sent_day")))
+            days = _days_within_reach(distinct_values(lines, "sent_day"))
+            earlier = load.read(LINES_TABLE).where(F.col("sent_day").isin(days))
         concurrently(
             spark, lambda: _add_matches(load, lines, earlier), lambda: load.append(LINES_TABLE, lines, "sent_day")
         )
 
     messages = read_messages(spark, source, pace, *_SAME, "sale_quantity").where("sale_quantity != 0")
     run_stream(messages.withColumn("sent_day", utc_day("sent_at")), warehouse, "returns", add_lines, pace)
-    return warehouse.read(MATCHES_TABLE).drop("return_day")
+    return union_all(map(warehouse.read, (MATCHES_TABLE, UNMATCHED_TABLE))).select(*_MATCH)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import ExitStack, nullcontext
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.errors import LoadConflict, MissingTable
 from tillstar.functions.calendar import utc_date
 from tillstar.operators.cleansing import typed
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_few, lookup
 from tillstar.schema import FEED_SCHEMA, FEED_TABLE
-from tillstar.session import staged
+from tillstar.session import scratch_scope, stage
 from tillstar.sources.files import Folder
 from tillstar.sources.warehouse import Load, Warehouse
 
@@ -55,12 +53,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def _first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one copy of a message per chunk, so that a flood of redeliveries never reaches a single task."""
-    for chunk in chunks:
-        yield chunk.take(pc.index_in(chunk["message_id"].unique(), chunk["message_id"]))
-
-
 def read_messages(spark: SparkSession, source: str, pace: Pace, *columns: str) -> DataFrame:
     """The feed in the folder `source` as a stream of `message_id`, `sent_at` and the typed `columns`.
 
@@ -73,8 +65,7 @@ def read_messages(spark: SparkSession, source: str, pace: Pace, *columns: str) -
     # The braces make the path a pattern, which may match a single file as well as a folder of files.
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", pace.files_per_batch)
     delivered = feed.parquet(folder / f"{{{FEED_TABLE}.parquet}}").select("message_id", "sent_at", *columns)
-    messages = typed(delivered, *delivered.columns)
-    return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["message_id"])
+    return typed(delivered, *delivered.columns).dropDuplicates(["message_id"])
 
 
 def utc_day(moment: Column | str) -> Column:
@@ -93,8 +84,10 @@ def upsert(load: Load, table: str, changes: DataFrame, key: Collection[str], par
         load.replace(table, changes, partition_by)
         return
     touched = distinct_values(changes, partition_by)
-    unchanged = lookup(load.read(table, touched), changes.select(*key), list(key), "anti")
-    load.replace_partitions(table, unchanged.unionByName(changes), partition_by, touched)
+    stored = load.read(table).where(F.col(partition_by).isin(touched))
+    unchanged = lookup(stored, broadcast_if_few(changes.select(*key), changes.count()), list(key), "anti")
+    rows = unchanged.unionByName(changes.hint("rebalance", partition_by))
+    load.replace_partitions(table, rows, partition_by, touched)
 
 
 def _run_to_the_end(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
@@ -123,20 +116,20 @@ def run_stream(
     apply: Callable[[Load, DataFrame], None],
     pace: Pace,
     output_mode: str = "append",
-    stateful: bool = True,
 ) -> None:
     """Run `stream`, handing each micro-batch to `apply` within one atomic load of `warehouse`.
 
     The load also records the batch number, so a batch that Spark replays after a stop is skipped. The
-    batch of a `stateful` stream is computed once, into a scratch table that `apply` may read many times.
+    batch is computed once, into a scratch table that `apply` may read many times. That and all other
+    scratch tables of the batch are removed after it.
     """
     spark = stream.sparkSession
     progress = f"stream {name}"
 
     def process(batch: DataFrame, number: int) -> None:
-        # A replayed batch has to be computed too, or the stream's state would miss it.
-        computed = staged(batch, spark) if stateful else nullcontext(batch)
-        with computed as rows, warehouse.load() as load:
+        with scratch_scope(spark), warehouse.load() as load:
+            # A replayed batch has to be computed too, or the stream's state would miss it.
+            rows = stage(batch)
             applied = warehouse.mark(progress)
             if applied is not None and number < applied:
                 raise LoadConflict(f"the checkpoint of {progress} is older than its tables")

@@ -1,8 +1,9 @@
 """Group each customer's till messages into visits.
 
 Spark's session windows need a watermark, which would drop late messages, and take all messages of a
-customer through one task. Here a batch is first reduced to one span per customer and half hour, and
-those spans are merged with the stored visits that they may extend or join.
+customer through one task. Here a batch is reduced to one span per customer and half hour, and those
+spans are appended to `pending_visit_spans`. Now and then, and whenever the stream has caught up, they
+are merged with the stored visits that they may extend or join. `current_visits` is never behind.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import shifted, time_slot
 from tillstar.jobs import job
+from tillstar.operators.joins import broadcast_if_few
 from tillstar.operators.totals import TOTALS, roll_up, sum_sales, total_amount
 from tillstar.schema import MEASURES
+from tillstar.session import scratch_scope, stage
 from tillstar.sources.stores import Location, open_warehouse
-from tillstar.sources.warehouse import Load
-from tillstar.streaming.runner import CATCH_UP, Pace, read_messages, run_stream, utc_day
+from tillstar.sources.warehouse import Load, Warehouse
+from tillstar.streaming.runner import CATCH_UP, Pace, distinct_values, read_messages, run_stream, utc_day
 
 VISITS_TABLE = "customer_visits"
+PENDING_TABLE = "pending_visit_spans"
+
+BATCHES_PER_MERGE = 60
 
 # A longer pause between two messages of a customer starts a new visit.
 LONGEST_PAUSE = timedelta(minutes=30)
 
+_PENDING_BATCHES = "batches of pending visit spans"
 _CUSTOMER = "sale_customer_id"
 _SPAN = (_CUSTOMER, "visit_start", "visit_end", *TOTALS)
 
@@ -46,25 +53,54 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return roll_up(numbered, [_CUSTOMER, "visit"], *bounds).select(*_SPAN)
 
 
+def _merged(visits: DataFrame, spans: DataFrame) -> DataFrame:
+    """The `visits` with `spans` merged in. Only the visits of the customers who have a span are shuffled."""
+    customers = stage(spans.select(_CUSTOMER).distinct())
+    customers = broadcast_if_few(customers, customers.count())
+    changed = merge_spans(visits.join(customers, _CUSTOMER, "semi").select(*_SPAN).unionByName(spans))
+    changed = changed.withColumn("end_day", utc_day("visit_end")).to(visits.schema).hint("rebalance", "end_day")
+    return visits.join(customers, _CUSTOMER, "anti").unionByName(changed)
+
+
+def current_visits(warehouse: Warehouse) -> DataFrame:
+    """The visits as of the latest batch of a running stream."""
+    return _merged(warehouse.read(VISITS_TABLE), warehouse.read(PENDING_TABLE))
+
+
+def _merge_pending(load: Load) -> None:
+    """Visits are stored by the day they end on. The days that ended before the pending spans began are safe."""
+    spans = load.read(PENDING_TABLE)
+    earliest = spans.agg(utc_day(shifted(F.min("visit_start"), -LONGEST_PAUSE))).first()[0]
+    reopened = load.read(VISITS_TABLE).where(F.col("end_day") >= F.lit(earliest))
+    load.replace_partitions(VISITS_TABLE, _merged(reopened, spans), "end_day", distinct_values(reopened, "end_day"))
+    load.replace(PENDING_TABLE, spans.limit(0))
+    load.mark(_PENDING_BATCHES, 0)
+
+
 @job
 def stream_customer_visits(
     spark: SparkSession, source: str, target: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep `customer_visits` current, giving a check per visit. A late message may join two visits."""
+    """Keep `customer_visits`, giving a check per visit. A late message may join two visits."""
     warehouse = open_warehouse(spark, target)
 
     def add_messages(load: Load, messages: DataFrame) -> None:
-        spans, reopened = _spans(messages), []
-        if load.exists(VISITS_TABLE):
-            # Visits are stored by the day they end on. Those that ended before the batch began are safe.
-            earliest = messages.agg(utc_day(shifted(F.min("sent_at"), -LONGEST_PAUSE))).first()[0]
-            reopened = [day for day in warehouse.partitions(VISITS_TABLE) if earliest and day >= earliest]
-            spans = spans.unionByName(load.read(VISITS_TABLE, reopened).select(*_SPAN))
-        visits = merge_spans(spans).withColumn("end_day", utc_day("visit_end"))
-        load.replace_partitions(VISITS_TABLE, visits, "end_day", reopened)
+        spans = _spans(messages)
+        if not load.exists(VISITS_TABLE):
+            load.replace(VISITS_TABLE, merge_spans(spans).withColumn("end_day", utc_day("visit_end")), "end_day")
+            load.replace(PENDING_TABLE, spans.limit(0))
+            return
+        waiting = (warehouse.mark(_PENDING_BATCHES) or 0) + 1
+        load.append(PENDING_TABLE, spans)
+        load.mark(_PENDING_BATCHES, waiting)
+        if waiting >= BATCHES_PER_MERGE:
+            _merge_pending(load)
 
     messages = read_messages(spark, source, pace, _CUSTOMER, *MEASURES).where(F.isnotnull(_CUSTOMER))
     run_stream(messages, warehouse, "visits", add_messages, pace)
+    if warehouse.mark(_PENDING_BATCHES):
+        with scratch_scope(spark), warehouse.load() as load:
+            _merge_pending(load)
     return warehouse.read(VISITS_TABLE).select(
         _CUSTOMER,
         "visit_start",
