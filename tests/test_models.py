@@ -15,7 +15,7 @@ from tillstar.models.categories import fill_product_category
 from tillstar.models.customers import customer_segments, repeat_purchase_model
 from tillstar.models.demand import category_demand_forecast
 from tillstar.models.matching import MASTERS_TABLE, customer_record_matching
-from tillstar.models.recommendations import product_recommendations
+from tillstar.models.recommendations import association_rules, product_recommendations
 from tillstar.schema import CUSTOMERS, DATES, FACT_TABLE, PRODUCTS
 from tillstar.sources.star import Star
 from tillstar.sources.stores import read_table, replace_table
@@ -136,6 +136,17 @@ def test_recommendations_are_unseen_products_that_beat_popularity(spark, source,
         assert hits > popular_hits
 
 
+def test_a_pair_that_is_always_bought_together_keeps_its_rules_in_large_baskets(spark):
+    sales = spark.range(200 * 110).selectExpr(
+        "id AS sale_key",
+        "id DIV 110 AS sale_customer_id",
+        "1 AS store_key",
+        "1 AS date_key",
+        "if(id % 110 < 2, id % 110, id) AS sale_product_id",
+    )
+    assert_same_rows(association_rules(sales), [(0, 1, 200 / 210), (1, 0, 200 / 210)])
+
+
 def test_recommendations_ignore_the_test_period(spark, sample, other_future):
     one, other = (product_recommendations(spark, tables).drop("bought_later") for tables in (sample, other_future))
     assert_same_rows(one, other)
@@ -203,13 +214,15 @@ def test_a_person_is_merged_despite_slips_but_not_with_their_household(spark, la
     rows = [
         first,
         first | {"customer_first_name": "Otilie", "customer_email": " OQ@mail.example"},
+        first | {"customer_first_name": "Ottillie", "customer_age": None, "customer_email": None},
         first | {"customer_email": None, "customer_postal_code": "Y8 8YY"},
         first | {"customer_first_name": "Barnaby", "customer_age": 12, "customer_email": "bq@mail.example"},
         {},
         {},
+        first | {"customer_first_name": "Barnabe", "customer_age": 70, "customer_email": None},
     ]
     crowd = Star(spark, large_sample).dimension(CUSTOMERS).toArrow().to_pylist()
-    write_tables(tmp_path, mart_customers=crowd + [row | {CUSTOMERS.key: key} for key, row in enumerate(rows, -6)])
+    write_tables(tmp_path, mart_customers=crowd + [row | {CUSTOMERS.key: key} for key, row in enumerate(rows, -8)])
     found = customer_record_matching(spark, tmp_path).where("customer_key < 0").orderBy(CUSTOMERS.key).collect()
-    assert [row.master_key for row in found] == [-6, -6, -6, -3, -2, -1]
+    assert [row.master_key for row in found] == [-8, -8, -8, -8, -4, -3, -2, -1]
     assert {name: found[0][name] for name in first} == first | {"customer_postal_code": "Y8 8YY"}

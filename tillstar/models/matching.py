@@ -4,23 +4,26 @@ This is frequency-weighted record linkage. What an agreement proves is learned f
 a value that one row in 2^b has is b bits of evidence, so a rare surname says much and a placeholder
 email little. Two rows match if they share more evidence than strangers would in a table of this size.
 
-No pair of rows is ever compared. Each row lists the smallest combinations of its values that would be
-enough, and two rows match exactly when they have such a combination in common.
+Candidates come from sorted neighbourhoods (Hernández and Stolfo, 1995): under each of a few blocking
+keys, a row is scored against the next few rows that have the same key. The work is thus linear however
+large a block is, and the many rows of one person still form a chain.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs import job
 from tillstar.operators.components import with_component
 from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import number_rows
+from tillstar.operators.similarity import MAX_EDITS
 from tillstar.quality.customers import MAX_ACCOUNTS_PER_EMAIL
 from tillstar.schema import CUSTOMERS, RAW_TYPES
-from tillstar.session import materialize
+from tillstar.session import stage
 from tillstar.sources.star import Star
 from tillstar.sources.stores import Location, open_target
 
@@ -36,59 +39,89 @@ PERSONAL_EMAIL_BITS = 10
 # Members of a household share all else, so a match must rest on at least one of these.
 PERSONAL_FIELDS = ("customer_first_name", "customer_age", "customer_email")
 
+# A misspelt name proves this much less than the commoner of its two spellings would.
+MISSPELLING_BITS = 2
+
+BLOCKING_KEYS = (
+    ("customer_email",),
+    ("customer_first_name", "customer_last_name"),
+    ("customer_last_name", "customer_postal_code"),
+    ("customer_postal_code", "customer_pet_name"),
+    ("customer_pet_name", "customer_pet_breed", "customer_country", "customer_age"),
+)
+NEIGHBOURS = 4
+
 _FIELDS = CUSTOMERS.attributes
 _NAMES = ("customer_first_name", "customer_last_name")
 _UNKNOWN = "('', 'null')"
 
 
-def _weighted_values(customers: DataFrame, row_count: int) -> DataFrame:
-    """Per row, `value_<i>` (a hash) and `bits_<i>` of each field; case, blanks and punctuation are ignored."""
-    cells = ", ".join(f"{index}, string({name})" for index, name in enumerate(_FIELDS))
-    values = (
-        customers.selectExpr(CUSTOMERS.key, f"stack({len(_FIELDS)}, {cells}) AS (field, text)")
-        .withColumn("text", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}@]", ""))
-        .where(f"text NOT IN {_UNKNOWN}")
-        .select(CUSTOMERS.key, "field", F.xxhash64("field", "text").alias("value"))
-    )
-    is_personal_email = f"field = {_FIELDS.index('customer_email')} AND count <= {MAX_ACCOUNTS_PER_EMAIL}"
+def _plain_values(customers: DataFrame) -> DataFrame:
+    """The fields without case, blanks and punctuation; null where that leaves nothing known."""
+
+    def plain(name: str) -> Column:
+        text = F.regexp_replace(F.lower(F.col(name).cast("string")), r"[^\p{L}\p{N}@]", "")
+        return F.when(~text.isin("", "null"), text).alias(name)
+
+    return customers.select(CUSTOMERS.key, *map(plain, _FIELDS))
+
+
+def _with_bits(plain: DataFrame, row_count: int) -> DataFrame:
+    """Add `bits`, which maps each known field of a row to the evidence that sharing its value would be."""
+    values = plain.unpivot(CUSTOMERS.key, list(_FIELDS), "field", "text").where("text IS NOT NULL")
+    is_personal_email = f"field = 'customer_email' AND count <= {MAX_ACCOUNTS_PER_EMAIL}"
     bits = F.expr(f"log2({row_count} / count) + if({is_personal_email}, {PERSONAL_EMAIL_BITS}, 0)")
-    per_field = (
-        F.expr(f"coalesce(max({column}) FILTER (WHERE field = {index}), 0) AS {column}_{index}")
-        for column in ("value", "bits")
-        for index in range(len(_FIELDS))
-    )
-    # A value that only one row has can be part of no match. Spark would size both sides of this join
-    # by the table before it was stacked, so it is not left to choose a broadcast.
-    shared = values.groupBy("value").count().where("count > 1").hint("shuffle_hash")
-    weighted = lookup(values, shared, ["value"], "inner").withColumn("bits", bits)
-    return weighted.groupBy(CUSTOMERS.key).agg(*per_field)
-
-
-def _sufficient_combinations(weighted: DataFrame, needed_bits: float) -> DataFrame:
-    """Per row, a `signature` of each set of fields that is enough evidence and has no field to spare."""
-
-    def chosen(column: str, otherwise: str) -> list[str]:
-        return [f"if(getbit(fields, {index}) = 1, {column}_{index}, {otherwise})" for index in range(len(_FIELDS))]
-
-    personal = sum(1 << _FIELDS.index(name) for name in PERSONAL_FIELDS)
-    evidence, weakest = " + ".join(chosen("bits", "0")), f"least({', '.join(chosen('bits', 'NULL'))})"
-    values = ", ".join(chosen("value", "0"))
-    return (
-        weighted.selectExpr("*", f"explode(sequence(1, {2 ** len(_FIELDS) - 1})) AS fields")
-        .where(f"fields & {personal} != 0")
-        .where(f"{evidence} >= {needed_bits}D AND {evidence} - {weakest} < {needed_bits}D")
-        .selectExpr(CUSTOMERS.key, f"struct(xxhash64(1, {values}), xxhash64(2, {values})) AS signature")
+    # Spark would size both sides of this join by the table before it was unpivoted, so it is not left
+    # to choose a broadcast.
+    counted = lookup(values, values.groupBy("field", "text").count().hint("shuffle_hash"), ["field", "text"])
+    per_row = counted.groupBy(CUSTOMERS.key).agg(F.map_from_entries(F.collect_list(F.struct("field", bits))))
+    return plain.join(per_row.toDF(CUSTOMERS.key, "bits"), CUSTOMERS.key)
+
+
+def _candidates(weighted: DataFrame) -> DataFrame:
+    """The rows `a` and `b` that share a blocking key and lie close together in the order of their fields."""
+    blocks = (
+        F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(number), *names))
+        for number, names in enumerate(BLOCKING_KEYS)
     )
+    blocked = weighted.withColumn("block", F.explode(F.array_compact(F.array(*blocks))))
+    order = ["block", "customer_postal_code", "customer_pet_name", *_NAMES, "customer_age", CUSTOMERS.key]
+    placed = number_rows(blocked.drop("bits"), "place", order).select("block", "place", CUSTOMERS.key)
+    reaching = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEIGHBOURS)))
+    pairs = reaching.toDF("block", "place", "a_key").join(placed.toDF("block", "place", "b_key"), ["block", "place"])
+    pairs = pairs.select("a_key", "b_key").distinct()
+    for side in "ab":
+        pairs = pairs.join(weighted.select(CUSTOMERS.key, F.struct("*")).toDF(f"{side}_key", side), f"{side}_key")
+    return pairs
+
+
+def _evidence(name: str) -> str:
+    """The bits that one field of a candidate pair shares, or null.
+
+    Names a slip apart count too, unless the ages or the emails differ as those of two relatives would.
+    """
+    shared = f"WHEN a.{name} = b.{name} THEN a.bits.{name}"
+    if name not in _NAMES:
+        return f"CASE {shared} END"
+    slips = f"least({MAX_EDITS}, least(length(a.{name}), length(b.{name})) DIV 3)"
+    relatives = "abs(try_cast(a.customer_age AS int) - try_cast(b.customer_age AS int)) > 3"
+    return f"""CASE {shared}
+        WHEN levenshtein(a.{name}, b.{name}, {MAX_EDITS}) BETWEEN 1 AND {slips}
+            AND ({relatives} OR a.customer_email != b.customer_email) IS NOT TRUE
+        THEN least(a.bits.{name}, b.bits.{name}) - {MISSPELLING_BITS} END"""
 
 
 def master_keys(customers: DataFrame) -> DataFrame:
     """Each `customer_key` with its `master_key`, the lowest key among the rows of the same person."""
     row_count = max(customers.count(), 1)
-    needed_bits = math.log2(row_count / CHANCE_MATCH)
-    signed = materialize(_sufficient_combinations(_weighted_values(customers, row_count), needed_bits))
-    shared = signed.groupBy("signature").agg(F.min(CUSTOMERS.key).alias("first_key"), F.count("*").alias("rows"))
-    links = lookup(signed, shared.where("rows > 1"), ["signature"], "inner").select(CUSTOMERS.key, "first_key")
-    return with_component(customers.select(CUSTOMERS.key), CUSTOMERS.key, links, "master_key")
+    weighted = stage(_with_bits(_plain_values(customers), row_count))
+    links = (
+        _candidates(weighted)
+        .selectExpr("a_key", "b_key", *(f"{_evidence(name)} AS {name}" for name in _FIELDS))
+        .where(F.coalesce(*PERSONAL_FIELDS).isNotNull())
+        .where(sum(F.coalesce(name, F.lit(0)) for name in _FIELDS) >= math.log2(row_count / CHANCE_MATCH))
+    )
+    return with_component(customers.select(CUSTOMERS.key), CUSTOMERS.key, links.select("a_key", "b_key"), "master_key")
 
 
 def master_records(matched: DataFrame) -> DataFrame:
@@ -107,8 +140,8 @@ def master_records(matched: DataFrame) -> DataFrame:
 @job
 def customer_record_matching(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Store one master record per person, and return every customer row's key beside its master."""
-    customers = Star(spark, source).dimension(CUSTOMERS)
-    with open_target(spark, target).load() as load:
+    customers, store = Star(spark, source).dimension(CUSTOMERS), open_target(spark, target)
+    with store.load() as load:
         keys = load.replace(MASTER_KEYS_TABLE, master_keys(customers))
-        masters = load.replace(MASTERS_TABLE, master_records(customers.join(keys, CUSTOMERS.key)))
-    return lookup(keys, masters, ["master_key"])
+        load.replace(MASTERS_TABLE, master_records(customers.join(keys, CUSTOMERS.key)))
+    return lookup(store.read(MASTER_KEYS_TABLE), store.read(MASTERS_TABLE), ["master_key"])
