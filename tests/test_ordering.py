@@ -8,14 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, executed_plan
-from tillstar.operators.ordering import (
-    first_rows,
-    number_rows,
-    order_statistics,
-    running_totals,
-    value_ranks,
-    with_band,
-)
+from tillstar.operators.ordering import first_rows, number_rows, order_statistics, running_totals, value_ranks
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -79,14 +72,6 @@ def test_order_statistics_are_exact(rows):
     assert_same_rows(order_statistics(rows, ["group"], "value", positions), expected)
 
 
-def test_bands_rise_with_the_key_and_are_even_despite_outliers(spark):
-    keys = [-(2**63), *range(1_000), 2**63 - 2, 2**63 - 1]
-    banded = with_band(spark.createDataFrame([(key,) for key in keys], "key bigint"), "key", "band", bands=10)
-    bands = [row.band for row in banded.orderBy("key").collect()]
-    assert bands == sorted(bands)
-    assert max(Counter(bands).values()) <= len(keys) / 5
-
-
 def test_first_rows_are_cut_before_the_shuffle(rows):
     best = first_rows(rows, ["group"], [F.desc("value"), "key"], 2)
     expected = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import money
 from tillstar.jobs import job
 from tillstar.operators.joins import lookup
-from tillstar.operators.ordering import value_ranks, with_band
+from tillstar.operators.ordering import running_totals, value_ranks
 from tillstar.operators.totals import sum_sales
 from tillstar.session import materialize
 from tillstar.sources.star import Star
@@ -82,30 +82,19 @@ def customer_cohort_retention(spark: SparkSession, source: Location) -> DataFram
 def customer_running_spend(spark: SparkSession, source: Location) -> DataFrame:
     """Each sale's number in its customer's history, the spending so far and the days since the last visit.
 
-    A history is cut into pieces by day and by band of sale keys. Sales are only ever ordered within a
-    piece, and what came before is summed over the pieces, whose number the calendar bounds.
+    The sales are summed up in sorted ranges, which part even one customer's single day over many tasks.
     """
-    star = Star(spark, source)
-    piece = [CUSTOMER, "sale_date", "band"]
-    sales = star.dated(with_band(star.sales, "sale_key", "band").where(F.isnotnull(CUSTOMER)))
-
-    history = Window.partitionBy(CUSTOMER).orderBy("sale_date", "band")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    gap = F.nullif(F.datediff("sale_date", F.lag("sale_date").over(history)), F.lit(0))
-    pieces = sum_sales(sales, piece).withColumn("gap", gap).select(
-        *piece,
-        money.or_zero(F.sum("orders_count").over(earlier)).alias("purchases_before"),
-        money.or_zero(F.sum("amount").over(earlier)).cast(money.EXACT).alias("spent_before"),
-        F.last("gap", ignorenulls=True).over(history).alias("days_since_previous"),
-    )
-
-    within = Window.partitionBy(*piece).orderBy("sale_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spent_within = F.sum(money.exact(money.or_zero(money.usable()))).over(within).cast(money.EXACT)
-    return sales.join(pieces, piece).select(
+    star, day = Star(spark, source), [CUSTOMER, "sale_date"]
+    sales = star.dated(star.sales.where(F.isnotnull(CUSTOMER)))
+    spent = money.exact(money.or_zero(money.usable())).alias("spent")
+    lines = sales.select("sale_key", *day, F.lit(1).cast("bigint").alias("purchases"), spent)
+    previous_day = F.lag("sale_date").over(Window.partitionBy(CUSTOMER).orderBy("sale_date"))
+    gaps = sales.select(*day).distinct().withColumn("days_since_previous", F.datediff("sale_date", previous_day))
+    running = running_totals(lines, [CUSTOMER], ["sale_date", "sale_key"], ["purchases", "spent"])
+    return lookup(running, gaps, day).select(
         "sale_key",
-        CUSTOMER,
-        "sale_date",
-        (F.col("purchases_before") + F.row_number().over(within)).alias("purchase_no"),
-        money.reported(F.col("spent_before") + spent_within).alias("running_spent"),
+        *day,
+        F.col("running_purchases").alias("purchase_no"),
+        money.reported(F.col("running_spent")).alias("running_spent"),
         "days_since_previous",
     )

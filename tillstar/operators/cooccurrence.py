@@ -5,10 +5,13 @@ The input is a materialized table of `members`: one row per `basket` and `item`,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_few, lookup, union_all
+from tillstar.operators.joins import broadcast_if_few, lookup, tiled_join, union_all
 from tillstar.operators.pair_counts import LISTED_BASKET, frequent_pairs
 from tillstar.session import materialize, stage
 
@@ -18,40 +21,62 @@ FEW_LINKS = 250_000
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def _grow(branches: DataFrame) -> DataFrame:
-    """Move each of a branch's `rest` items to its `prefix`, leaving the items after it as the rest."""
-    return (
-        branches.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, item)")
-        .selectExpr("array_append(prefix, item) AS prefix", "slice(rest, index + 2, size(rest)) AS rest", "copies")
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets, one item longer, that stay frequent without their first item and without either of their last two."""
+    heads = sets.selectExpr("prefix AS stem", "array_append(prefix, item) AS whole")
+    heads = heads.withColumn("prefix", F.slice("whole", 2, F.size("stem")))
+    joined = tiled_join(heads, sets.select("prefix", "item"), ["prefix"])
+    pruned = joined.join(sets.selectExpr("prefix AS stem", "item"), ["stem", "item"], "semi")
+    return pruned.selectExpr("whole AS prefix", "item")
+
+
+def _extended(held: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A row for each basket and each of the `candidates` in it, given the prefixes that are `held` by each.
+
+    A small basket tries each of its own items. A large one tries those that the candidates offer, in
+    tiles, and is then asked whether it has them; no step is keyed by such a basket alone.
+    """
+    is_small = F.col("basket_size") <= LISTED_BASKET
+    own_items = held.where(is_small).join(members.where(is_small).select("basket", "item").hint("merge"), "basket")
+    offered = tiled_join(held.where(~is_small), candidates, ["prefix"])
+    return union_all(
+        [
+            lookup(own_items.where("item > element_at(prefix, -1)"), candidates, ["prefix", "item"], "semi"),
+            offered.join(members.where(~is_small), ["basket", "item"], "semi"),
+        ]
     )
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, largest: int) -> DataFrame:
     """All sorted sets of two to `largest` `items` that lie in at least `min_baskets` `baskets`.
 
-    Sets grow level by level, and within a basket only by items that made the same prefix frequent on
-    the level before. A list of items is thus bounded by the number of frequent items, which a support
-    that is a share of all baskets keeps from growing with the data.
+    Sets grow level by level as rows of a basket, a frequent `prefix` and one more `item`.
     """
     pairs = frequent_pairs(members, min_baskets)
     levels = [stage(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
-    paired = levels[0].select(F.explode(F.array_append("prefix", F.col("item"))).alias("item")).distinct()
-    baskets = lookup(members, paired, ["item"], "semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    alike = baskets.where("size(items) > 2").groupBy(F.sort_array("items").alias("rest"))
-    branches = _grow(alike.agg(F.count("*").alias("copies")).withColumn("prefix", F.slice("rest", 1, 0)))
-
-    for _ in range(2, largest):
-        extensions = levels[-1].groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
-        pruned = lookup(branches, extensions, ["prefix"], "inner").withColumn(
-            "rest", F.array_intersect("frequent", "rest")
-        )
-        merged = pruned.groupBy("prefix", "rest").agg(F.sum("copies").alias("copies")).where("size(rest) > 1")
-        branches = _grow(materialize(merged))
-        counted = branches.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
-        levels.append(stage(counted.agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)))
+    singles = members.where("basket_size > 2").selectExpr("basket", "basket_size", "array(item) AS prefix")
+    found = stage(_extended(singles, members, levels[0].drop("baskets")))
+    for size in range(3, largest + 1):
+        held = found.where(F.col("basket_size") >= size)
+        held = held.selectExpr("basket", "basket_size", "array_append(prefix, item) AS prefix")
+        found = _extended(held, members, stage(_candidates(levels[-1])))
+        found = stage(found) if size < largest else found
+        counted = found.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+        levels.append(stage(counted.where(F.col("baskets") >= min_baskets)))
     return union_all(levels).selectExpr("array_append(prefix, item) AS items", "baskets")
 
 
+@contextmanager
+def _kept_by_giver(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep materialized rows partitioned and sorted by `giver`, so that no join on it shuffles them again."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, "giver").sortWithinPartitions("giver").persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank `score` of each `item`, two items being linked once for every basket they share.
 
@@ -67,6 +92,7 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     is_listed = size <= LISTED_BASKET if has_pools else F.lit(True)
     giving = lookup(members, broadcast_if_few(items, item_count), ["item"]).withColumnRenamed("item", "giver")
     pooled = materialize(giving.where(~is_listed).select("basket", "giver", "share"))
+    pool_count = pooled.select("basket").distinct().count() if has_pools else 0
     listed = giving.where(is_listed).join(members.where(is_listed).select("basket", "item").hint("merge"), "basket")
     own = pooled.selectExpr("giver", "giver AS item", "-share AS share")
     links = union_all([listed.where("giver != item"), own])
@@ -76,14 +102,16 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = items.select("item", F.lit(even_share).alias("score"))
     given = F.col("share") * F.col("score")
     score = (F.sum("amount") * damping + (1 - damping) * even_share).alias("score")
-    for iteration in range(1, iterations + 1):
-        givers = broadcast_if_few(scores.toDF("giver", "score"), item_count)
-        received = lookup(links, givers, ["giver"]).select("item", given.alias("amount"))
-        if has_pools:
-            pools = lookup(pooled, givers, ["giver"]).groupBy("basket").agg(F.sum(given).alias("amount"))
-            received = received.union(lookup(pooled, pools, ["basket"]).select("giver", "amount"))
-        scores = received.groupBy("item").agg(score)
-        # With pools the scores are used twice, so the plan would double with every iteration.
-        if has_pools or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with _kept_by_giver(links) as links, _kept_by_giver(pooled) as paying:
+        for iteration in range(1, iterations + 1):
+            givers = broadcast_if_few(scores.toDF("giver", "score"), item_count)
+            received = links.join(givers, "giver").select("item", given.alias("amount"))
+            if has_pools:
+                pools = paying.join(givers, "giver").groupBy("basket").agg(F.sum(given).alias("amount"))
+                drawn = lookup(pooled, broadcast_if_few(pools, pool_count), ["basket"])
+                received = received.union(drawn.select("giver", "amount"))
+            scores = received.groupBy("item").agg(score)
+            # With pools the scores are used twice, so the plan would double with every iteration.
+            if has_pools or (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     return scores

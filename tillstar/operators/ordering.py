@@ -7,12 +7,10 @@ the ranges are checkpointed: after the loss of an executor they still agree with
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ from tillstar.session import materialize
 # `monotonically_increasing_id` keeps the partition above these bits and the row within it below.
 _ROW_BITS = 33
 
-BANDS = 1_000
-
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0) -> DataFrame:
     """Add the bigint column `name`, running from `after + 1` without gaps.
@@ -87,14 +83,6 @@ def running_totals(
     return lookup(placed, F.broadcast(carried), piece).withColumns(totals).drop(*piece, "_pieces")
 
 
-def with_band(rows: DataFrame, column: str, name: str, bands: int = BANDS) -> DataFrame:
-    """Add `name`, which cuts the rows into about equally large bands that rise with a numeric `column`."""
-    shares = ", ".join(f"{number / bands}D" for number in range(1, bands))
-    estimate = F.expr(f"percentile_approx(double(`{column}`), array({shares}), {2 * bands})")
-    bounds = sorted(set(rows.agg(estimate).first()[0] or [0.0]))
-    return Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name).transform(rows)
-
-
 def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct `value`, placing it among the group's rows, nulls lowest.
 
