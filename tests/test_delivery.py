@@ -4,15 +4,16 @@ import json
 import math
 import os
 import urllib.request
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_sql, assert_same_rows, column
+from tests.support import assert_matches_sql, assert_same_rows, calendar, column, write_tables
 from tillstar.plans.crosscheck import PRODUCT_CATALOGUE
-from tillstar.plans.delivery import deliver_reports, load_report_json_batches
+from tillstar.plans.delivery import copy_star_to_column_store, deliver_reports, load_report_json_batches
 from tillstar.plans.publishing import write_reports
 from tillstar.plans.reports import REPORTS
 from tillstar.sources.json_batches import FolderReceiver, HttpReceiver, cut_batches, deliver, encode_json_rows
@@ -50,7 +51,7 @@ def test_a_delivery_replaces_the_last_one_and_sends_no_empty_batch(spark, tmp_pa
     deliver(spark.range(100, 103), receiver, "numbers")
     assert deliver(spark.range(0, 80, 1, 8).where("id < 20"), receiver, "numbers", max_rows=4) == 20
     assert received_ids(receiver) == list(range(20))
-    batches = tmp_path.glob("numbers/delivery-00000002/*.jsonl")
+    batches = tmp_path.glob("numbers/**/*.jsonl")
     assert sorted(len(batch.read_text().splitlines()) for batch in batches) == [2, 2, 4, 4, 4, 4]
 
 
@@ -70,14 +71,34 @@ def test_rows_that_cannot_be_computed_leave_the_receiver_untouched(spark, tmp_pa
 
 
 def test_delivered_reports_equal_the_published_tables(spark, awkward, tmp_path):
-    deliver_reports(spark, awkward, tmp_path / "batches")
+    for _ in range(2):
+        deliver_reports(spark, awkward, tmp_path / "batches")
     write_reports(spark, awkward, tmp_path / "mart")
     for report in REPORTS:
         published = read_table(spark, tmp_path / "mart", report.table)
-        delivered = spark.read.json(str(tmp_path / "batches" / report.table / "*"), published.schema)
+        delivered = spark.read.json(str(tmp_path / "batches" / report.table), published.schema)
         assert_same_rows(delivered, published)
 
 
+def test_a_column_store_gets_whole_statements_and_each_row_once(spark, tmp_path):
+    write_tables(tmp_path, mart_dates=[*calendar(date(2024, 2, 29), 1), {}])
+    for _ in range(2):
+        copy_star_to_column_store(spark, tmp_path, tmp_path / "requests", types={"date": "Date"})
+    requests = {path.name: path.read_text() for path in (tmp_path / "requests" / "mart_dates").glob("[!._]*")}
+    assert requests.pop("drop.sql") == "DROP TABLE IF EXISTS mart_dates"
+    assert requests.pop("create.sql") == (
+        "CREATE TABLE mart_dates (date_key Nullable(Int64), sale_date Nullable(Date), year Nullable(Int32), "
+        "quarter Nullable(Int32), month Nullable(Int32), day Nullable(Int32), day_of_week Nullable(String)) "
+        "ENGINE = MergeTree ORDER BY tuple()"
+    )
+    assert list(requests.values()) == [
+        "INSERT INTO mart_dates FORMAT JSONEachRow\n"
+        '{"date_key":20240229,"sale_date":"2024-02-29","year":2024,"quarter":1,"month":2,"day":29,'
+        '"day_of_week":"Thu"}\n{}\n'
+    ]
+    assert not list((tmp_path / "requests" / "mart_sales").glob("*.insert"))
+
+
 def test_http_requests_recreate_the_table_and_carry_the_batch_id(spark):
     # The address and the credential are made up for the test, and no request leaves the process.
     receiver = HttpReceiver(

@@ -17,7 +17,7 @@ from tillstar.jobs import Job, all_jobs
 from tillstar.plans.refresh import STAGES
 from tillstar.session import build_session
 from tillstar.sources.database import Database
-from tillstar.sources.json_batches import HttpReceiver
+from tillstar.sources.json_batches import COLUMN_STORE, HttpReceiver
 from tillstar.sources.stores import Location, replace_table
 from tillstar.streaming.runner import CATCH_UP, Pace
 
@@ -34,7 +34,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _http_receiver(path: str) -> HttpReceiver:
-    return HttpReceiver(**json.loads(Path(path).read_text()))
+    described = json.loads(Path(path).read_text())
+    dialect = COLUMN_STORE if described.pop("column_store", False) else {}
+    return HttpReceiver(**dialect | described)
 
 
 # How each job parameter is given on the command line. An option that is left out keeps the job's default.
@@ -47,6 +49,8 @@ OPTIONS = {
     "seed": {"type": int, "help": "the seed of random choices"},
     "grace": {"type": _hours, "metavar": "HOURS", "help": "how long after its end a day stays open"},
     "receiver": {"type": _http_receiver, "metavar": "FILE", "help": "JSON object that describes an HTTP receiver"},
+    "types": {"type": json.loads, "metavar": "JSON", "help": 'other names for column types, e.g. {"date": "Date"}'},
+    "namespace": {"help": "the catalog namespace in which tables are registered"},
 }
 
 

@@ -7,23 +7,35 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillstar.errors import MissingTable
 from tillstar.session import materialize
-from tillstar.sources.files import Folder, put_file
+from tillstar.sources.files import Folder, put_file, require_table_name
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 50_000
 BATCH_BYTES = 16 << 20
 
+# How a column store with MergeTree tables spells its statements and types, as arguments of `HttpReceiver`.
+COLUMN_STORE = {
+    "statements": (
+        "DROP TABLE IF EXISTS {table}",
+        "CREATE TABLE {table} ({columns}) ENGINE = MergeTree ORDER BY tuple()",
+    ),
+    "types": {"bigint": "Int64", "int": "Int32", "double": "Float64", "string": "String", "date": "Date32"},
+    "nullable": "Nullable({type})",
+    "required": "{type}",
+    "insert": "INSERT INTO {table} FORMAT JSONEachRow",
+}
+
 # Takes the id and the body of one batch. A retry repeats both and must add no row.
 Send = Callable[[str, bytes], None]
 
@@ -35,59 +47,69 @@ class Receiver(Protocol):
         """Make `table` an empty table with these columns, and return the function that tasks send batches with."""
 
 
+def _emptied(spark: SparkSession, root: str, table: str) -> str:
+    """A table's own subfolder, once Spark has overwritten it with no rows. Partitioned, that leaves no data file."""
+    require_table_name(table)
+    spark.range(0).withColumn("value", F.lit("")).write.partitionBy("id").mode("overwrite").text(f"{root}/{table}")
+    return f"{root}/{table}"
+
+
 class FolderReceiver:
-    """Keeps each batch as a file on shared storage. Every delivery starts a new, empty subfolder."""
+    """Keeps each batch of a table as a file of JSON lines in `<folder>/<table>`, on shared storage."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._root = Folder(spark, folder)
 
     def recreate(self, table: str, schema: StructType) -> Send:
-        previous = int((self._latest(table) or "0").rpartition("-")[2])
-        delivery = f"{table}/delivery-{previous + 1:08d}"
-        self._root.create_text(f"{delivery}/_schema.json", schema.json())
-        uri = self._root / delivery
+        uri = _emptied(self._spark, self._root.uri, table)
+        self._root.create_text(f"{table}/_schema.json", schema.json())
         return lambda batch_id, body: put_file(uri, f"{batch_id}.jsonl", body)
 
     def lines(self, table: str) -> DataFrame:
-        """What the receiver holds of a table: the lines of its latest delivery, as `json_row`."""
-        if (delivery := self._latest(table)) is None:
+        """What the receiver holds of a table, as `json_row`."""
+        if not self._root.exists(table):
             raise MissingTable(f"no delivery of {table} in {self._root.uri}")
-        return self._spark.read.text(self._root / delivery).toDF("json_row")
-
-    def _latest(self, table: str) -> str | None:
-        return self._root.find_last(f"{table}/delivery-*")
-
-
-def _column_definition(column: StructField) -> str:
-    kind = "VARCHAR" if isinstance(column.dataType, StringType) else column.dataType.simpleString().upper()
-    return f"{column.name} {kind} {'NULL' if column.nullable else 'NOT NULL'}"
+        return self._spark.read.text(self._root / table).toDF("json_row")
 
 
 @dataclass(frozen=True)
 class HttpReceiver:
     """Posts each of `statements` to `statement_url` to recreate a table, and then its batches to `load_url`.
 
-    `{table}` is filled in everywhere, and `{columns}` in statements with the SQL column definitions. The
-    batch id is sent as the `Idempotency-Key` header and takes the place of `{batch_id}` in `load_url`,
-    for servers that expect their deduplication token there. Credentials go in `headers`.
+    `{table}` is filled in everywhere, and `{columns}` in statements with the column definitions. These
+    use `types`, the server's name for each of Spark's, within the template `nullable` or `required`.
+    Each batch starts with the line `insert`, if there is one. Its id is sent as the `Idempotency-Key`
+    header and takes the place of `{batch_id}` in `load_url`, for servers that expect their
+    deduplication token there. Credentials go in `headers`.
     """
 
     load_url: str
     statement_url: str
     statements: Sequence[str] = ("DROP TABLE IF EXISTS {table}", "CREATE TABLE {table} ({columns})")
+    types: Mapping[str, str] = field(default_factory=lambda: {"string": "VARCHAR"})
+    nullable: str = "{type} NULL"
+    required: str = "{type} NOT NULL"
+    insert: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 300
 
+    def _definition(self, column: StructField) -> str:
+        kind, template = column.dataType.simpleString(), self.nullable if column.nullable else self.required
+        return f"{column.name} {template.format(type=self.types.get(kind, kind.upper()))}"
+
+    def statements_for(self, table: str, schema: StructType) -> list[str]:
+        columns = ", ".join(map(self._definition, schema))
+        return [statement.format(table=table, columns=columns) for statement in self.statements]
+
     def recreate(self, table: str, schema: StructType) -> Send:
-        columns = ", ".join(map(_column_definition, schema))
-        for statement in self.statements:
-            text = statement.format(table=table, columns=columns)
-            self.post(self.statement_url.format(table=table), text.encode(), {"Content-Type": "text/plain"})
+        for statement in self.statements_for(table, schema):
+            self.post(self.statement_url.format(table=table), statement.encode(), {"Content-Type": "text/plain"})
+        first_line = f"{self.insert}\n".format(table=table).encode() if self.insert else b""
 
         def send(batch_id: str, body: bytes) -> None:
             headers = {"Content-Type": "application/x-ndjson", "Idempotency-Key": batch_id}
-            self.post(self.load_url.format(table=table, batch_id=batch_id), body, headers)
+            self.post(self.load_url.format(table=table, batch_id=batch_id), first_line + body, headers)
 
         return send
 
@@ -97,6 +119,35 @@ class HttpReceiver:
         urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
+class _FileWriter(HttpReceiver):
+    """Takes its addresses for folders. A statement's file is named after its first word, a batch's after its id."""
+
+    def post(self, url: str, body: bytes, headers: Mapping[str, str]) -> None:
+        batch_id = headers.get("Idempotency-Key")
+        put_file(url, f"{batch_id}.insert" if batch_id else f"{body.split()[0].decode().lower()}.sql", body)
+
+
+class RequestFolder:
+    """Keeps the requests of an `HttpReceiver` with the given `dialect` as files in `<folder>/<table>`."""
+
+    def __init__(self, spark: SparkSession, folder: str, dialect: Mapping[str, Any]):
+        self._spark = spark
+        self._root = Folder(spark, folder)
+        self._dialect = dialect
+
+    def recreate(self, table: str, schema: StructType) -> Send:
+        template = _emptied(self._spark, self._root.uri, table).replace("{", "{{").replace("}", "}}")
+        return _FileWriter(template, template, **self._dialect).recreate(table, schema)
+
+    def create_statement(self, table: str) -> str:
+        return self._root.read_text(f"{table}/create.sql")
+
+    def lines(self, table: str) -> DataFrame:
+        """The rows in a table's insert requests, as `json_row`."""
+        lines = self._spark.read.text(self._root / table, pathGlobFilter="*.insert").toDF("json_row")
+        return lines.where(F.col("json_row").startswith("{"))
+
+
 def encode_json_rows(rows: DataFrame) -> DataFrame:
     """Each row as a one-line JSON object in `json_row`. Nulls are left out; NaN and infinities are text."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("json_row"))
@@ -116,17 +167,23 @@ def cut_batches(lines: Iterable[bytes], max_rows: int, max_bytes: int) -> Iterat
 
 
 def deliver(
-    rows: DataFrame, receiver: Receiver, table: str, max_rows: int = BATCH_ROWS, max_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    receiver: Receiver,
+    table: str,
+    schema: StructType | None = None,
+    max_rows: int = BATCH_ROWS,
+    max_bytes: int = BATCH_BYTES,
 ) -> int:
     """Replace a table of `receiver` by `rows`, sent from all tasks at once, and return their number.
 
-    The lines are checkpointed first. So the table is emptied only once the rows are known to exist,
-    and a task that is run again cuts the very same batches under the very same ids.
+    The table is declared with `schema`, or else that of the rows. The lines are checkpointed first, so
+    the table is emptied only once the rows are known to exist, and a task that is run again cuts the
+    very same batches under the very same ids.
     """
     line = F.concat("json_row", F.lit("\n")).cast("binary").alias("line")
     lines = materialize(encode_json_rows(rows).select(line))
     delivery = uuid.uuid4().hex
-    send = receiver.recreate(table, rows.schema)
+    send = receiver.recreate(table, schema or rows.schema)
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
