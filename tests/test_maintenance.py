@@ -1,22 +1,27 @@
 """Incremental loads can be repeated and interrupted without losing, doubling or re-keying a row."""
 
+import shutil
 from datetime import UTC, date, datetime
 
+import pytest
+
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     calendar,
     column,
+    data_files,
     facts,
     stop_before_writing,
     tuples,
     write_tables,
 )
-from tillstar.maintenance import crosscheck, history, incremental, layout, repair
+from tillstar.maintenance import crosscheck, erasure, history, incremental, layout, repair
+from tillstar.plans.publishing import publish_reports
 from tillstar.quality.tables import star_integrity_audit
 from tillstar.schema import DATES, DIMENSIONS, FACT_TABLE, PRODUCTS, STAR_TABLES
 from tillstar.sources.star import Star
-from tillstar.sources.stores import read_table, replace_table
+from tillstar.sources.stores import read_table
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -100,22 +105,56 @@ def test_replacing_a_month_leaves_the_other_folders_untouched(spark, tmp_path):
     write_tables(tmp_path, mart_sales=sales, mart_dates=calendar(date(2024, 1, 31), 2))
     layout.write_sales_by_month(spark, tmp_path, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
-    before = set(warehouse.folders(layout.BY_MONTH_TABLE))
-    assert warehouse.partitions(layout.BY_MONTH_TABLE) == ["2024-01", "2024-02", "undated"]
+    before = data_files(tmp_path / layout.BY_MONTH_TABLE)
+    assert {path.parent.name.removeprefix("sale_month=") for path in before} == {"2024-01", "2024-02", "undated"}
 
     layout.replace_month(warehouse, "2024-02", warehouse.read("mart_sales").where("sale_key = 3"))
-    [replaced] = before.difference(warehouse.folders(layout.BY_MONTH_TABLE))
-    assert replaced.endswith("2024-02")
+    assert {path.parent.name for path in before if not path.exists()} == {"sale_month=2024-02"}
     assert column(warehouse.read(layout.BY_MONTH_TABLE), "sale_key") == [1, 3, 4]
 
 
-def test_a_repaired_star_keeps_its_rows_and_has_no_dangling_key(spark, awkward, tmp_path):
+@pytest.fixture
+def own_star(awkward, tmp_path):
+    return shutil.copytree(awkward, tmp_path / "star")
+
+
+def test_all_reports_run_after_renumbering_in_place(spark, awkward, own_star):
+    layout.renumber_product_keys(spark, own_star, own_star)
+    keys = column(Star(spark, own_star).dimension(PRODUCTS), PRODUCTS.key)
+    assert keys == list(range(1, len(keys) + 1))
+    unaffected = "report_name NOT LIKE '%product%'"
+    assert_same_rows(*(publish_reports(spark, star).where(unaffected) for star in (own_star, awkward)))
+
+
+def test_erasure_in_place_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
+    # These people are made up for the test.
+    names = {1: "Recent", 2: "Same account", 3: "Lapsed", 4: "Never bought"}
+    sales = [(1, 10, 20240101), (2, 10, 20230101), (3, 30, 20230101), (3, None, None), (5, 50, 20230102), (6, 60, None)]
+    write_tables(
+        tmp_path,
+        mart_customers=[{"customer_key": key, "customer_first_name": name} for key, name in names.items()],
+        mart_sales=facts(dict(zip(["customer_key", "sale_customer_id", "date_key"], sale)) for sale in sales),
+        mart_dates=calendar(date(2023, 1, 1), 366),
+    )
+    with stop_before_writing("mart_sales"):
+        erasure.erase_lapsed_customers(spark, tmp_path, tmp_path)
+    for _ in range(2):
+        stored = erasure.erase_lapsed_customers(spark, tmp_path, tmp_path)
+        assert_same_rows(
+            stored.select("customer_first_name", "erased", "orders_count", "identified_orders"),
+            [("Recent", False, 1, 1), ("Same account", False, 1, 1), (None, True, 2, 0), (None, True, 0, 0)],
+        )
+    assert column(Star(spark, tmp_path).sales.dropna(subset="sale_customer_id"), "sale_customer_id") == [10, 10, 50]
+    contents = b"".join(path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    assert b"Recent" in contents and b"Lapsed" not in contents
+
+
+def test_a_star_repaired_in_place_keeps_its_rows_and_has_no_dangling_key(spark, awkward, own_star):
     broken = Star(spark, awkward)
-    assert not repair.repair_dangling_keys(spark, awkward, tmp_path).isEmpty()
-    replace_table(broken.sales, tmp_path, FACT_TABLE)
-    assert repair.repair_dangling_keys(spark, tmp_path, tmp_path).isEmpty()
+    assert not repair.repair_dangling_keys(spark, own_star, own_star).isEmpty()
+    assert set(column(star_integrity_audit(spark, own_star), "dangling_sales")) == {0}
 
-    mended = Star(spark, tmp_path)
+    mended = Star(spark, own_star)
     assert all(broken.dimension(each).exceptAll(mended.dimension(each)).isEmpty() for each in DIMENSIONS)
     added_day = mended.dimension(DATES).where("date_key = 19990101")
     assert tuples(added_day) == [(19990101, date(1999, 1, 1), 1999, 1, 1, 1, "Fri")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillstar.functions.calendar import WEEKDAYS
-from tillstar.functions.crosscheck import DATED_SALES, MEAN, QUANTITY, SALES, TOTAL, TOTAL_OR_ZERO, cents, money
+from tillstar.functions.crosscheck import DATED_SALES, LANDED, MEAN, QUANTITY, SALES, TOTAL, TOTAL_OR_ZERO, cents, money
 
 SELLER_RANKING = f"""
 SELECT *, rank() OVER (ORDER BY total_sales_amount DESC NULLS LAST) AS sales_rank
@@ -229,3 +229,16 @@ SELECT sale_product_id,
     units_returned / nullif(units_sold, 0) AS return_rate
 FROM {SALES} WHERE sale_product_id IS NOT NULL AND sale_quantity != 0
 GROUP BY sale_product_id"""
+
+STOCK_COVER = f"""
+WITH sales AS (
+    SELECT *, max(sale_date) OVER () AS latest,
+        max(sale_date) FILTER (product_quantity >= 0) OVER (PARTITION BY sale_product_id) AS stock_date
+    FROM {LANDED} WHERE sale_product_id IS NOT NULL AND sale_date IS NOT NULL
+)
+SELECT sale_product_id, stock_date,
+    min(product_quantity) FILTER (product_quantity >= 0 AND sale_date = stock_date) AS stock_units,
+    coalesce(sum(sale_quantity) FILTER (latest - sale_date < 28), 0)::BIGINT AS units_28d,
+    CASE WHEN units_28d > 0 THEN 28 * stock_units::DOUBLE / units_28d END AS days_of_cover,
+    CASE WHEN stock_units IS NOT NULL THEN greatest(units_28d - stock_units, 0) END AS reorder_units
+FROM sales GROUP BY sale_product_id, stock_date"""

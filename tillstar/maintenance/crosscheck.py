@@ -113,3 +113,19 @@ SELECT coalesce(strftime(sale_date, '%Y-%m'), 'undated') AS sale_month, count(*)
     min(sale_key) AS min_sale_key, max(sale_key) AS max_sale_key, {TOTAL} AS total_sales_amount
 FROM {SALES} LEFT JOIN mart_dates USING (date_key)
 GROUP BY ALL"""
+
+_ERASED = [name for name in CUSTOMERS.attributes if name not in ("customer_country", "customer_pet_type")]
+
+CUSTOMERS_AFTER_ERASURE = f"""
+WITH sales AS (
+    SELECT *, max(sale_date) OVER () - sale_date < 365 AS recent FROM mart_sales LEFT JOIN mart_dates USING (date_key)
+), orders AS (
+    SELECT customer_key, count(*) AS lines, count(sale_customer_id) AS identified,
+        bool_or(recent OR sale_customer_id IN (SELECT sale_customer_id FROM sales WHERE recent)) AS active
+    FROM sales GROUP BY ALL
+)
+SELECT * EXCLUDE (lines, identified, active) REPLACE ({listed(_ERASED, "if(erased, NULL, {0}) AS {0}")}),
+    coalesce(lines, 0) AS orders_count, if(erased, 0, coalesce(identified, 0)) AS identified_orders
+FROM (
+    SELECT *, active IS NOT TRUE AND EXISTS (FROM sales WHERE recent) AS erased
+    FROM mart_customers LEFT JOIN orders USING (customer_key))"""

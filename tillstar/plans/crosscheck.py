@@ -173,3 +173,61 @@ FROM mart_sales LEFT JOIN mart_products USING (product_key)
 GROUP BY ALL"""
 
 STORED_CUSTOMERS = "SELECT * FROM mart_customers"
+
+
+def _lookup_table(key: str, columns: str, *sources: str) -> str:
+    tuples = " UNION ALL ".join(f"SELECT {source}" for source in sources)
+    order = listed(columns.split(", "), "{0} NULLS LAST")
+    return f"""(
+        SELECT DISTINCT dense_rank() OVER (ORDER BY {order}) AS {key}, [{columns}] AS tuple
+        FROM ({tuples}) tuples({columns}))"""
+
+
+def _lookup_keys(entity: str, **tuples: str) -> str:
+    keys = (
+        f"(SELECT {name}_key FROM {name} WHERE tuple IS NOT DISTINCT FROM [{tuples[name]}])"
+        if name in tuples
+        else "NULL"
+        for name in ("country", "city", "breed", "category", "brand")
+    )
+    return f"SELECT 'mart_{entity}s', {entity}_key, {', '.join(keys)} FROM mart_{entity}s"
+
+
+_COUNTRIES = [f"{entity}_country FROM mart_{entity}s" for entity in ("customer", "seller", "store", "supplier")]
+_CITIES = [f"{entity}_country, {entity}_city FROM mart_{entity}s" for entity in ("store", "supplier")]
+
+SNOWFLAKE_KEYS = f"""
+WITH country AS {_lookup_table("country_key", "a", *_COUNTRIES)},
+    city AS {_lookup_table("city_key", "a, b", *_CITIES)},
+    breed AS {_lookup_table("breed_key", "a, b", "customer_pet_type, customer_pet_breed FROM mart_customers")},
+    category AS {_lookup_table("category_key", "a, b", "pet_category, product_category FROM mart_products")},
+    brand AS {_lookup_table("brand_key", "a", "product_brand FROM mart_products")}
+FROM (
+    {_lookup_keys("customer", country="customer_country", breed="customer_pet_type, customer_pet_breed")}
+    UNION ALL {_lookup_keys("seller", country="seller_country")}
+    UNION ALL {_lookup_keys("product", category="pet_category, product_category", brand="product_brand")}
+    UNION ALL {_lookup_keys("store", country="store_country", city="store_country, store_city")}
+    UNION ALL {_lookup_keys("supplier", country="supplier_country", city="supplier_country, supplier_city")}
+) keys(dimension, row_key, country_key, city_key, breed_key, category_key, brand_key)"""
+
+
+def _copied_table(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name,
+    (
+        SELECT 'CREATE TABLE {table} (' || string_agg(column_name || ' ' || if(
+            column_name LIKE '%_key' AND column_name != 'date_key', kind, 'Nullable(' || kind || ')'
+        ), ', ') || ') ENGINE = MergeTree ORDER BY tuple()'
+        FROM (
+            SELECT column_name, CASE column_type WHEN 'BIGINT' THEN 'Int64' WHEN 'INTEGER' THEN 'Int32'
+                WHEN 'DOUBLE' THEN 'Float64' WHEN 'VARCHAR' THEN 'String' WHEN 'DATE' THEN 'Date32' END AS kind
+            FROM (DESCRIBE {table}))
+    ) AS create_statement,
+    count(*) AS row_count, count(DISTINCT {key}) AS distinct_keys,
+    (SELECT count(*) FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*))) AS field_count
+FROM {table}"""
+
+
+COPIED_STAR = " UNION ALL ".join(
+    _copied_table(f"mart_{entity}s", f"{entity}_key") for entity in ("sale", *(each.entity for each in DIMENSIONS))
+)

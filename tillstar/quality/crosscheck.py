@@ -14,7 +14,16 @@ from tillstar.functions.crosscheck import (
     units,
 )
 from tillstar.functions.parsing import PARSED_COLUMNS
-from tillstar.schema import CUSTOMERS, DIMENSIONS, PRODUCTS, RAW_COLUMNS, RAW_TYPES, SELLERS, Dimension
+from tillstar.schema import (
+    ATTRIBUTE_DIMENSIONS,
+    CUSTOMERS,
+    DIMENSIONS,
+    PRODUCTS,
+    RAW_COLUMNS,
+    RAW_TYPES,
+    SELLERS,
+    Dimension,
+)
 
 
 def _is_unreadable(column: str) -> str:
@@ -152,3 +161,27 @@ RESENT_EXPORTS = f"""
 SELECT file_name, min(file_name) OVER (PARTITION BY contents) AS original_file, len(contents) AS records_count
 FROM (SELECT file_name, list_sort(list([{listed(RAW_COLUMNS)}])) AS contents FROM {ACCEPTED_ROWS} GROUP BY ALL)
 QUALIFY file_name != original_file"""
+
+
+def _drift(name: str) -> str:
+    value = f"CASE WHEN isfinite({name}) THEN {name} END" if RAW_TYPES[name] == "double" else name
+    so_far = "{0}" if RAW_TYPES[name] == "string" else "sum({0}) OVER (ORDER BY value)"
+    gap = f"abs({so_far.format('old')} / sum(old) OVER () - {so_far.format('new')} / sum(new) OVER ())"
+    return f"""
+SELECT '{name}' AS column_name,
+    (SELECT avg(({value} IS NULL)::INT) FROM history) AS history_missing,
+    (SELECT avg(({value} IS NULL)::INT) FROM batch) AS batch_missing,
+    if(sum(old) * sum(new) > 0, sum(if(old = 0, new, 0)) / sum(new), NULL) AS unseen_share,
+    if(sum(old) * sum(new) > 0, {"sum(gap) / 2" if RAW_TYPES[name] == "string" else "max(gap)"}, NULL) AS distance
+FROM (
+    SELECT *, {gap} AS gap FROM (
+        SELECT value, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new
+        FROM (SELECT {value}, false FROM history UNION ALL SELECT {value}, true FROM batch) sides(value, is_new)
+        WHERE value IS NOT NULL GROUP BY value))"""
+
+
+COLUMN_DRIFT = f"""
+WITH batch AS MATERIALIZED {LANDED}, history AS MATERIALIZED (
+    FROM mart_sales {" ".join(f"LEFT JOIN mart_{each.entity}s USING ({each.key})" for each in ATTRIBUTE_DIMENSIONS)})
+{" UNION ALL ".join(_drift(name) for each in ATTRIBUTE_DIMENSIONS for name in each.attributes)}
+UNION ALL {_drift("sale_quantity")} UNION ALL {_drift("sale_total_price")}"""
