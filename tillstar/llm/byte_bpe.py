@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, text_function, with_fields
+from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, text_function
+from tillstar.llm.columns import with_fields
 from tillstar.llm.prefix_arrays import BatchEncoder
 from tillstar.llm.prefix_table import PrefixTable, Vocabulary
 from tillstar.llm.pretokens import split_texts

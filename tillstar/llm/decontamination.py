@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import private_name, text_function
+from tillstar.llm.batches import text_function
+from tillstar.llm.columns import private_name
 from tillstar.llm.joins import with_findings
 from tillstar.llm.words import plain_words
 from tillstar.operators.joins import union_all

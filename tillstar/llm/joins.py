@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import private_name
+from tillstar.llm.columns import private_name
 from tillstar.operators import joins
 from tillstar.session import stage
 

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import text_function, with_fields
+from tillstar.llm.batches import text_function
+from tillstar.llm.columns import with_fields
 from tillstar.llm.license_terms import MalformedExpression, Terms, evaluate, terms_of
 from tillstar.llm.words import FOLD_ASCII
 

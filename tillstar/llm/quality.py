@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import private_name
+from tillstar.llm.columns import private_name
 from tillstar.llm.joins import salted_lookup, with_findings
 from tillstar.operators.joins import lookup
 from tillstar.session import stage

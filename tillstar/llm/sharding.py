@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import private_name
+from tillstar.llm.columns import private_name
 from tillstar.llm.joins import salted_lookup, with_findings
 from tillstar.llm.label_propagation import PASSES, balance_shards
 from tillstar.operators.joins import lookup

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillstar.llm.batches import private_name, text_function
+from tillstar.llm.batches import text_function
+from tillstar.llm.columns import private_name
 from tillstar.llm.hamming import link_fingerprints
 from tillstar.llm.joins import salted_lookup, with_findings
 from tillstar.operators.components import with_component

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillstar.llm.batches import number_items, private_name, slices, text_function
+from tillstar.llm.batches import number_items, slices, text_function
+from tillstar.llm.columns import private_name
 from tillstar.llm.words import plain_words
 from tillstar.session import stage
 
