@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from pathlib import Path
 
@@ -73,10 +73,11 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillstar", description="Run one job of the sales mart.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser for `jobs`, or else for those of the sales mart."""
+    parser = argparse.ArgumentParser(prog="tillstar", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         _add_job(commands, name, function)
     return parser
 
@@ -101,8 +102,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     with build_session(f"tillstar {arguments.job}", dict(arguments.conf)) as spark:
