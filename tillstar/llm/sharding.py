@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import private_name
 from tillstar.llm.joins import salted_lookup, with_findings
 from tillstar.llm.label_propagation import PASSES, balance_shards
 from tillstar.operators.joins import lookup
-from tillstar.operators.ordering import first_rows, number_rows
+from tillstar.operators.ordering import first_rows, running_totals
 from tillstar.session import stage
 
 _CONTENT = ["version", "text_crc32", "weight"]
 
 
+def _numbered(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `name`, which runs from 0 without gaps in each group, however many tasks the group takes."""
+    counted = running_totals(rows.withColumn(name, F.lit(1).cast("long")), groups, order, [name])
+    return counted.select(*rows.columns, (F.col(f"running_{name}") - 1).alias(name))
+
+
 def _copy_links(nodes: DataFrame) -> DataFrame:
     """Tie each copy of a text to the first, which takes one link per row however large the group."""
     firsts = nodes.groupBy(*_CONTENT).agg(F.min("node").alias("first"), F.count("*").alias("copies"))
@@ -44,15 +52,11 @@ def assign_shards(docs: DataFrame, shards: int, links: DataFrame | None = None,
     data = F.coalesce("text", F.lit("")).cast("binary")
     content = F.xxhash64(data), F.crc32(data), F.length(data).cast("long") + 1
     measured = stage(docs.select("doc_id", *content).toDF("doc_id", *_CONTENT))
-    nodes = number_rows(measured, "node", measured.columns)
+    nodes = stage(_numbered(measured, "node", [], measured.columns))
     all_links = _copy_links(nodes) if links is None else _copy_links(nodes).union(_node_links(links, nodes))
     placed = stage(balance_shards(nodes, all_links, shards, passes))
-
-    numbered = number_rows(placed, "slot", ["shard", F.hash("node", "version"), "node"])
-    starts = F.broadcast(numbered.groupBy("shard").agg(F.min("slot").alias("start")))
-    return numbered.join(starts, "shard").selectExpr(
-        "doc_id", "weight AS size", "text_crc32", "version", "shard", "slot - start AS slot"
-    )
+    slotted = _numbered(placed, "slot", ["shard"], [F.hash("node", "version"), "node"])
+    return slotted.selectExpr("doc_id", "weight AS size", "text_crc32", "version", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
