@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tillstar.llm.batches import number_items, slices, text_function
 from tillstar.llm.columns import private_name
 from tillstar.llm.words import plain_words
+from tillstar.operators.ordering import first_rows
 from tillstar.session import stage
 
 FEATURE_BITS = 22
@@ -40,13 +41,14 @@ _SLICE_BYTES = 2 << 20
 class Training:
     """How a model is fitted.
 
-    At most `max_examples` labelled documents, chosen by a hash of their ids, are dealt to learners of
-    about `learner_examples` each. A learner is one task; the model is the mean of their weights.
-    It passes over its examples `epochs` times, or more often if that makes fewer than `min_updates`.
-    Toxic examples are rare, so each counts `toxic_weight` times.
+    At most `max_examples` labelled documents are chosen by a hash of their ids. Those of up to
+    `max_example_bytes` are dealt to learners of about `learner_examples` each, and the model is the mean
+    of their weights. A learner is one task. It passes over its examples `epochs` times, or more often
+    if that makes fewer than `min_updates`. Toxic examples are rare, so each counts `toxic_weight` times.
     """
 
     max_examples: int = 40_000
+    max_example_bytes: int = 256 << 10
     learner_examples: int = 7_000
     epochs: int = 6
     min_updates: int = 8_000
@@ -103,7 +105,7 @@ def _probability(margin: np.ndarray) -> np.ndarray:
 
 def _learn(examples: pa.Table, training: Training) -> pa.Table:
     """Run FTRL-proximal over one learner's examples, in an order that doesn't depend on how they arrived."""
-    examples = examples.sort_by([(name, "ascending") for name in ("doc_id", "text")])
+    examples = examples.sort_by("doc_id")
     toxic = examples["toxic"].to_pylist()
     feature_sets = []
     for part in slices(examples["text"].combine_chunks(), _SLICE_BYTES):
@@ -138,8 +140,8 @@ def _learn(examples: pa.Table, training: Training) -> pa.Table:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of the documents that `labels` (`doc_id`, `toxic` as 0 or 1) names.
 
-    Null labels and ids teach nothing, and a document labelled both ways counts as toxic. With no
-    example at all the model is empty.
+    Null labels and ids teach nothing, and a document labelled both ways counts as toxic. Of rows that
+    share an id, one is used. With no example at all the model is empty.
     """
     chosen = stage(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -154,11 +156,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         weights = _learn(examples, training)
         return weights.append_column("learner", pa.repeat(examples["learner"][0], len(weights)))
 
-    learnt = (
-        docs.select("doc_id", "text")
+    dealt = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .where(F.octet_length("text") <= training.max_example_bytes)
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("learner", F.pmod(F.hash("doc_id"), F.lit(learners)))
         .repartitionById(learners, "learner")
+    )
+    learnt = (
+        first_rows(dealt, ["learner", "doc_id"], ["text"], 1)
         .groupBy("learner")
         .applyInArrow(learn, "feature long, weight double, learner int")
         .toArrow()
