@@ -32,7 +32,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td colspan=2>Imprint</table>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{ONE}</p><div class="ad-slot">{ASIDE}</div>
         <p>Yes.</p><form><p>Join our list</p></form><aside>{TWO}</aside><p>{TWO}</p>
-        <footer>Filed under pets</footer><div class="comments"><p>{ASIDE}</p></div></article>""",
+        <span class="sponsored">Buy <b>now</b></span><footer>Filed under pets</footer>
+        <div class="comments"><p>{ASIDE}</p></div></article>""",
     "all in a form": f'<form id="f1"><nav>{MENU}</nav><div id="content">{STORY}</div><footer>Imprint</footer></form>',
     "bare": f"<nav>{MENU}</nav>{STORY}<footer>Imprint</footer>",
 }

@@ -16,6 +16,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
 )
+_LINES = _HEADINGS | {"li", "p", "pre"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose contents are not shown as text. In the raw ones, nothing but their end tag is markup.
@@ -131,7 +132,7 @@ class _TreeBuilder:
 
     def _close_innermost(self) -> str:
         tag, _, shown = self._open[-1]
-        if shown and tag in _BLOCKS:
+        if shown:
             self.end_run()
         self._open.pop()
         self._open_tags[tag] -= 1
@@ -148,12 +149,14 @@ class _TreeBuilder:
         shown = shown and tag not in _SILENT and not (attributes and _is_hidden(attributes))
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        if shown and not is_block:
-            return
         if shown:
+            # An inline element that stands between blocks and is named like a region counts as one.
+            stands_alone = is_block or self._open[-1][0] not in _LINES and not any(map(str.strip, self._run[-3:]))
+            hints = _hints(attributes) if attributes and stands_alone else frozenset()
+            if not is_block and hints <= {"content"}:
+                return
             self.end_run()
-            hints = _hints(attributes) if attributes else frozenset()
-            self.nodes.append(Node(node, self.nodes[node].depth + 1, tag, hints))
+            self.nodes.append(Node(node, self.nodes[node].depth + 1, tag if is_block else "div", hints))
             node = len(self.nodes) - 1
         self._open.append((tag, node, shown))
         self._open_tags[tag] += 1
@@ -240,7 +243,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     prose = max(1, nodes[0].size - nodes[0].link_size)
     features = []
     for node in nodes:
-        kind = "text" if node.tag == TEXT else "line" if node.tag in ("p", "li") or node.tag in _HEADINGS else "box"
+        kind = "text" if node.tag == TEXT else "line" if node.tag in _LINES else "box"
         features.append(
             [
                 f"text in {nodes[node.parent].tag}" if node.tag == TEXT else node.tag,
