@@ -10,7 +10,9 @@ import corpus_pipeline
 from tests.llm.corpus import SCHEMAS, frame, prose, write_corpus
 from tests.llm.test_odd_rows import ITEM, ROWS, with_clashing_columns
 from tests.support import column, tuples
+from tillstar import cli
 from tillstar.llm.byte_bpe import ID_TYPE
+from tillstar.llm.jobs import JOBS
 from tillstar.session import concurrently, stage
 from tillstar.sources.stores import read_table
 
@@ -52,6 +54,12 @@ def test_a_run_ends_with_the_ids_of_the_cleaned_texts(spark, planted, vocabulary
     assert decoded == CLEAN | {600: f"{prose(600)} password: [SECRET]"}
 
 
+def test_a_single_job_runs_from_the_command_line(spark, planted, tmp_path):
+    words = ["benchmark_quotations", "--source", str(planted), "--save-to", str(tmp_path), "--show", "0"]
+    cli.run(spark, cli.build_parser({job.__name__: job for job in JOBS}).parse_args(words))
+    assert column(read_table(spark, tmp_path, "benchmark_quotations"), "doc_id") == list(QUOTING)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(write_corpus(tmp_path))).count() == 0
 

@@ -170,3 +170,17 @@ def page_texts(spark: SparkSession, source: Location) -> DataFrame:
     """The main text of each web page."""
     extracted = extract_main_text(read_table(spark, source, "pages"), fit_extractor())
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = (
+    document_quality,
+    document_licenses,
+    document_secrets,
+    document_token_counts,
+    document_encodings,
+    document_shards,
+    document_toxicity,
+    document_near_duplicates,
+    benchmark_quotations,
+    page_texts,
+)
