@@ -4,6 +4,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus.
 Its result is written as Parquet and read again, so the loss of an executor costs part of one stage.
+
+Every stage takes nulls in any column and texts of any length, passes extra columns through whatever their
+names, and gives no rows for no rows. Repeated rows are treated alike, until de-duplication leaves one.
 """
 
 from __future__ import annotations
