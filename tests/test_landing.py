@@ -15,7 +15,7 @@ from tests.support import (
     tuples,
     write_files,
 )
-from tillstar.errors import MissingColumns
+from tillstar.errors import MissingColumns, MissingTable
 from tillstar.plans.landing import EXPORT_FOLDER, REFUSED_TABLE, export_raw_to_csv, load_csv_to_raw, read_landing
 from tillstar.quality import crosscheck
 from tillstar.quality.exports import csv_header_audit, csv_ragged_records, resent_exports
@@ -132,6 +132,12 @@ def test_a_strict_load_fails_before_writing(spark, drop_folder, tmp_path):
     assert not (tmp_path / "mart").exists()
 
 
+@pytest.mark.parametrize("source", ["misspelt", "no match*"])
+def test_a_missing_drop_folder_is_not_taken_for_an_empty_one(spark, tmp_path, source):
+    with pytest.raises(MissingTable, match="no drop folder"):
+        load_csv_to_raw(spark, tmp_path / source)
+
+
 def test_a_rerun_replaces_the_table(spark, tmp_path):
     folder = write_files(tmp_path / "drop", {})
     assert load_csv_to_raw(spark, folder, tmp_path, strict=True).count() == 0

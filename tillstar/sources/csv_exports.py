@@ -24,11 +24,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import MissingTable
 from tillstar.functions.csv_text import stripped
 from tillstar.operators.headers import audit_headers, is_accepted, with_positions
 from tillstar.operators.joins import broadcast_if_few
 from tillstar.schema import RAW_COLUMNS
-from tillstar.session import materialize
+from tillstar.session import concurrently, materialize
 from tillstar.sources.files import Folder, task_file_system
 
 SUFFIX = ".csv"
@@ -43,7 +44,7 @@ TASK_BYTES = 128 << 20
 UNOPENED_FILES = 10_000
 
 # Spark's reader knows one line end per file. Told LF, it cuts at CRLF too: an empty CRLF line is then
-# skipped as a comment, and `_field_with_line_end` finds the carriage return that other lines leave behind.
+# skipped as a comment, and `_without_line_end` removes the carriage return that other lines leave behind.
 _DIALECT = {
     "header": True,
     "multiLine": True,
@@ -97,6 +98,8 @@ class DropFolder:
                     yield pa.record_batch({"file_name": names, "bytes": [each.size for each in found]})
 
         matches = [""] if self._folders == base else self._base.find(self._folders.removeprefix(f"{base}/"))
+        if not matches or not self._base.exists(""):
+            raise MissingTable(f"there is no drop folder {self.source}")
         folders = self._spark.createDataFrame(pa.table({"match": pa.array(matches, pa.string())}))
         return folders.mapInArrow(list_files, "file_name string, bytes bigint")
 
@@ -155,17 +158,19 @@ def _header(system: FileSystem, path: str) -> list[str]:
     return []
 
 
-def _field_with_line_end(width: int) -> Column:
-    """The position of a record's last field if that has one carriage return more than was `written` in the record."""
+def _without_line_end(width: int) -> Column:
+    """A record's `fields`, less the last one's final carriage return if that is one more than was `written`."""
 
     def returns_in(text: str) -> str:
         return rf"octet_length({text}) - octet_length(replace({text}, '\r'))"
 
-    last = " ".join(f"WHEN fields[{at}] IS NOT NULL THEN {at}" for at in reversed(range(width)))
+    last = f"CASE {' '.join(f'WHEN fields[{at}] IS NOT NULL THEN {at}' for at in reversed(range(width)))} END"
     read, written = returns_in("concat_ws('', fields)"), returns_in(r"trim(LEADING '\r\n' FROM written)")
     return F.expr(rf"""
-        if(endswith(fields[CASE {last} END], '\r') AND (NOT contains(written, '\r') OR {read} > {written}),
-           CASE {last} END, NULL)""")
+        transform(array({last}), at -> if(
+            endswith(fields[at], '\r') AND (NOT contains(written, '\r') OR {read} > {written}),
+            slice(fields, 1, at) || array(if(fields[at] = '\r', NULL, substr(fields[at], 1, length(fields[at]) - 1))),
+            fields))[0]""")
 
 
 @dataclass(frozen=True)
@@ -189,27 +194,26 @@ class Exports:
         Values stay untrimmed text. Empty and absent fields are null; surplus fields are dropped.
         """
         spark, layouts = self.headers.sparkSession, with_positions(self.accepted())
-        files, size, last = layouts.selectExpr("count(*)", "sum(bytes)", "max(array_max(positions))").first()
         refused = self.headers.where("problem IS NOT NULL").orderBy(F.desc("bytes")).limit(UNOPENED_FILES)
-        unopened = [row.file_name for row in refused.select("file_name").collect()]
+        (files, size, last), unopened = concurrently(
+            spark,
+            layouts.selectExpr("count(*)", "sum(bytes)", "max(array_max(positions))").first,
+            lambda: [row.file_name for row in refused.select("file_name").collect()],
+        )
 
         fields = [*RAW_COLUMNS, *(f"field_{position}" for position in range(len(RAW_COLUMNS), (last or 0) + 1))]
         # With a spare column, the reader hands over the text of every record that ends within the others.
         schema = ", ".join(f"{name} string" for name in (*fields, "spare", "written"))
         scan = spark.read.csv(list(self.paths), schema, **_DIALECT, **_ONLY_EXPORTS)
         records = scan.select(self.folder.file_name().alias("file_name"), "written", F.array(*fields, "spare"))
-
-        def value(position: str) -> str:
-            field = f"fields[{position}]"
-            return f"if({position} = line_end, nullif(left({field}, length({field}) - 1), ''), {field})"
-
-        values = (f"{value(f'coalesce(positions[{at}], {at})')} AS {name}" for at, name in enumerate(RAW_COLUMNS))
+        in_order = "if(positions IS NULL, fields, transform(positions, at -> get(fields, at)))"
         return (
             records.toDF("file_name", "written", "fields")
             .where(~F.col("file_name").isin(unopened))
             .join(broadcast_if_few(layouts.select("file_name", "positions"), files), "file_name")
-            .withColumn("line_end", _field_with_line_end(len(fields)))
-            .selectExpr("file_name", *values)
+            .withColumn("fields", _without_line_end(len(fields)))
+            .withColumn("fields", F.expr(in_order))
+            .selectExpr("file_name", *(f"get(fields, {at}) AS {name}" for at, name in enumerate(RAW_COLUMNS)))
             .coalesce(max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / TASK_BYTES)))
         )
 
