@@ -69,8 +69,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  WORDS\n",
-    "a b c\x85d\x1ce \x00",
-    "İstanbul ſ K STRASSE Straße é é",
+    "a\xa0b\u2003c\x85d\x1ce \x00",
+    "İstanbul ſ \u212a STRASSE Straße é e\u0301",
     "日本語のテキスト、句読点。🐾🐾 ١٢٣ ½",
     "it's 'twas I'LL they're''d <|endoftext|><|endoftext|> x",
     "same line\nsame line\n\n\n \n \nsame line\r\nother",

@@ -25,7 +25,7 @@ def test_flat_bytes_respect_the_bounds_of_a_slice():
 
 
 def test_plain_words_ignore_case_and_punctuation_in_any_script():
-    [words] = plain_words(pa.array(["«Über»—DIE,Straße ¡12! 猫が"]))
+    [words] = plain_words(pa.array(["«Über»—DIE,Straße\xa0¡12! 猫が"]))
     assert [word.decode() for word in words] == ["über", "die", "straße", "12", "猫", "が"]
 
 

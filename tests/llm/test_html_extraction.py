@@ -92,7 +92,7 @@ def test_labelled_pages_teach_the_habits_of_a_site(spark, extractor):
         ('<title>a<b</title><SCRIPT>s="</p>"</SCRIPT ><style>p{}</style><!-- <p>no --><![if x]>1 < 2', ["1 < 2"]),
         ('<p title="a>b">kept<span hidden>no</span><svg/><svg><text>no</text></svg>!</div>', ["kept!"]),
         ('<div style="DISPLAY: none"><div>no</div>no</div>yes<select><option>no</select><script>no', ["yes"]),
-        pytest.param("<div>" * 20_000 + "deep&#" + "9" * 5_000, ["deep�"], id="deep and long"),
+        pytest.param("<div>" * 20_000 + "deep&#" + "9" * 5_000, ["deep\ufffd"], id="deep and long"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, runs):

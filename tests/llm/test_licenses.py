@@ -16,7 +16,7 @@ from tillstar.llm.licenses import BASE_PHRASES, PHRASES, scan_licenses
 NOTICES = [
     "CC-BY-NC cc by nc\ncc_by.nc-sa 4.0",
     "Released UNDER the\tMIT   license; Apache License, Version 2.0",
-    "thunder the mit license, under the mit licenses, cc by ncé, cc by nc, apache license version 20",
+    "thunder the mit license, under the mit licenses, cc by ncé, cc\xa0by nc, apache license version 20",
     "é🐾 under the MİT license under the mit license",
 ]
 

@@ -18,7 +18,7 @@ from tillstar.llm.secret_scan import MIN_LOG_ODDS, find_secrets, fit_formats, la
 HEX = "0123456789abcdef01234567"
 EDGE_CASES = [
     f'é🐾 TOKEN = "{HEX}" and {HEX[:-1]} and x{HEX}0',
-    "password=short passwd: 'sixsix' Api_Key\":\"a.b=c/d\" apikey =\tnotthis paſſword=notthis toKen=notthis",
+    "password=short passwd: 'sixsix' Api_Key\":\"a.b=c/d\" apikey =\tnotthis paſſword=notthis to\u212aen=notthis",
     "secret=token=abcdef token=token: abcdef",
     f"AKIA{'A' * 15} xAKIA{'A' * 16} AKIAAKIA{'7' * 12} secret=AKIA{'1' * 24}",
 ]

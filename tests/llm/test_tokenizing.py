@@ -27,7 +27,7 @@ from tillstar.llm.pretokens import SPLIT_PATTERN, split_texts
 from tillstar.llm.token_counts import TokenCounter
 from tillstar.llm.vocabularies import read_merge_rules, read_ranks, vocabulary_file
 
-FRAGMENTS = [*"abstdm' \n\t\x1c\x85  é1½-=日🐾", "  ", "re", "ll", "the", "00", "<|endoftext|>"]
+FRAGMENTS = [*"abstdm' \n\t\x1c\x85\xa0\u2003é1½-=日🐾", "  ", "re", "ll", "the", "00", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 pieces = st.lists(st.sampled_from([b"a", b"b", b"aa", b"in", b"g", b"0", b"-", b"\xe6", b"\x97"])).map(b"".join)
 
