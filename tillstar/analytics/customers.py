@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import money
 from tillstar.jobs import job
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordering import running_totals, value_ranks
 from tillstar.operators.totals import sum_sales
 from tillstar.session import materialize
@@ -83,18 +83,21 @@ def customer_running_spend(spark: SparkSession, source: Location) -> DataFrame:
     """Each sale's number in its customer's history, the spending so far and the days since the last visit.
 
     The sales are summed up in sorted ranges, which part even one customer's single day over many tasks.
+    The gap reaches them the same way, as a row before each day that adds the change from the last gap.
     """
     star, day = Star(spark, source), [CUSTOMER, "sale_date"]
     sales = star.dated(star.sales.where(F.isnotnull(CUSTOMER)))
-    spent = money.exact(money.or_zero(money.usable())).alias("spent")
-    lines = sales.select("sale_key", *day, F.lit(1).cast("bigint").alias("purchases"), spent)
-    previous_day = F.lag("sale_date").over(Window.partitionBy(CUSTOMER).orderBy("sale_date"))
-    gaps = sales.select(*day).distinct().withColumn("days_since_previous", F.datediff("sale_date", previous_day))
-    running = running_totals(lines, [CUSTOMER], ["sale_date", "sale_key"], ["purchases", "spent"])
-    return lookup(running, gaps, day).select(
+    by_day = Window.partitionBy(CUSTOMER).orderBy("sale_date")
+    gap = money.or_zero(F.datediff("sale_date", F.lag("sale_date").over(by_day)))
+    days = sales.select(*day).distinct().withColumn("gap", gap)
+    openings = days.withColumn("gap", F.col("gap") - F.lag("gap", default=0).over(by_day))
+    lines = sales.select("sale_key", *day, F.expr("1L AS purchases"), money.exact(money.usable()).alias("spent"))
+    measures = ["purchases", "spent", "gap"]
+    steps = union_all([lines, openings]).fillna(0, measures)
+    return running_totals(steps, [CUSTOMER], ["sale_date", "sale_key"], measures).where("purchases = 1").select(
         "sale_key",
         *day,
         F.col("running_purchases").alias("purchase_no"),
         money.reported(F.col("running_spent")).alias("running_spent"),
-        "days_since_previous",
+        F.nullif("running_gap", F.lit(0)).alias("days_since_previous"),
     )
