@@ -39,7 +39,8 @@ def _edges(links: DataFrame) -> DataFrame:
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `at_home`, the neighbours in a node's own shard, and the `target` that has most, with the `gain` in links.
 
-    The `anchor` is the lowest neighbour in the target, and the node `follows` if that is lower than itself.
+    The `anchor` is the lowest neighbour in the target. The node `follows` if that is lower than itself, or
+    if several neighbours draw it there and it is not the lowest in its neighbourhood.
     """
     offers = placed.selectExpr("node AS neighbour", "explode(salts) AS salt", "shard AS target")
     votes = (
@@ -53,9 +54,11 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(if(target = shard, votes, 0)) AS at_home"),
             F.min(F.struct(-F.col("votes"), "anchor", "target", "votes")).alias("best"),
+            F.min("anchor").alias("lowest"),
         )
-        .selectExpr(*_PLACED, "at_home", "best.target", "best.anchor", "coalesce(best.votes - at_home, 0) AS gain")
-        .withColumn("follows", F.when(F.col("gain") > 0, F.col("anchor") < F.col("node")))
+        .selectExpr(*_PLACED, "at_home", "lowest", "best.target", "best.anchor", "best.votes")
+        .withColumn("gain", F.expr("coalesce(votes - at_home, 0)"))
+        .withColumn("follows", F.when(F.col("gain") > 0, F.expr("if(votes > 1, lowest, anchor) < node")))
     )
 
 
