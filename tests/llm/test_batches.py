@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, many_examples
 from tests.support import assert_same_rows, column, executed_plan
 from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, slices, text_function
 from tillstar.llm.joins import salted_lookup
-from tillstar.llm.words import plain_words
+from tillstar.llm.words import hashed_words, plain_words
 
 
 def test_slices_hold_every_text_once_and_at_most_one_beyond_the_limit():
@@ -24,6 +26,18 @@ def test_flat_bytes_respect_the_bounds_of_a_slice():
     assert join_runs(part, np.array([2, 1, 2]), np.array([0, 0, 3])).to_pylist() == [b"", b"xyxy"]
 
 
+@many_examples
+@given(st.lists(st.text("aAbé猫 .\0", max_size=30), max_size=6))
+def test_words_have_one_hash_wherever_they_stand(texts):
+    batch = pa.array(["skipped", *texts])[1:]
+    split, hashed = list(plain_words(batch)), hashed_words(batch)
+    assert np.diff(hashed.offsets).tolist() == list(map(len, split))
+    pairs = set(zip(sum(split, []), hashed.hashes.tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs))
+    fully_hashed = [value for word, value in pairs if len(word) <= 16]
+    assert len(fully_hashed) == len(set(fully_hashed))
+
+
 def test_plain_words_ignore_case_and_punctuation_in_any_script():
     [words] = plain_words(pa.array(["«Über»—DIE,Straße\xa0¡12! 猫が"]))
     assert [word.decode() for word in words] == ["über", "die", "straße", "12", "猫", "が"]

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, frame, many_examples, prose, stored_texts
-from tests.support import assert_same_rows, column, tuples
+from tests.support import assert_same_rows, column, executed_plan, tuples
 from tillstar.llm.decontamination import Matching, best_match, drop_contaminated, find_contamination
 from tillstar.llm.jobs import benchmark_quotations
 from tillstar.sources.stores import read_table
@@ -63,6 +63,24 @@ def test_form_does_not_hide_a_quotation_and_short_items_match_only_whole_texts(s
     assert_same_rows(found.select("doc_id", "item_id", "distance"), [(0, 1, 0), (1, 2, 0), (3, 3, 0)])
 
 
+def test_hits_on_part_of_a_piece_on_a_lookalike_or_across_two_texts_prove_nothing(spark):
+    words = [*prose(1, 5).split(), "abcdefgh1stuvwxyz", *prose(2, 24).split()]
+    lookalike = [word.replace("h1s", "h2s") for word in words]
+    texts = [words[:20], lookalike, words[:3], words[3:], ["so", *words]]
+    docs = documents(spark, map(" ".join, texts)).coalesce(1)
+    found = find_contamination(docs, frame(spark, "benchmark", [(7, " ".join(words))]), Matching(error_percent=0))
+    assert_same_rows(found, [(4, 7, 30, 0, 31)])
+
+
+def test_a_benchmark_of_many_megabytes_takes_one_pass(spark):
+    items = [(item, " ".join(f"w{item}x{word}" for word in range(40))) for item in range(15_000)] + [(-1, "The end.")]
+    assert sum(len(text) for _, text in items) > 5 << 20
+    docs = documents(spark, [items[0][1], items[14_999][1].replace("x7 ", "y "), "the end", prose(1)])
+    found = find_contamination(docs, frame(spark, "benchmark", items))
+    assert_same_rows(found.select("doc_id", "item_id", "distance"), [(0, 0, 0), (1, 14_999, 1), (2, -1, 0)])
+    assert executed_plan(found).count("ArrowEvalPython") == 1
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [prose(1), None]), frame(spark, "benchmark", [])).count() == 2
 

@@ -1,32 +1,36 @@
 """Benchmark decontamination by pigeonhole edit matching.
 
 An item that occurs in a document with at most k words changed, added or dropped has one of any k + 1
-pieces intact. One automaton finds the pieces of all items in a pass over a text, and Myers' bit-parallel
-edit distance (1999) verifies the words around each hit. No match within the budget is missed, and no
-document is shuffled.
+pieces intact. The runs of words in a text are looked up among the hashed pieces of all items, and Myers'
+bit-parallel edit distance (1999) verifies the words around each hit. No match within the budget is
+missed, and no document is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import text_function
+from tillstar.llm.batches import slices, text_function
 from tillstar.llm.columns import private_name
 from tillstar.llm.joins import with_findings
-from tillstar.llm.words import plain_words
+from tillstar.llm.words import MIX, HashedWords, hashed_words
 from tillstar.operators.joins import union_all
 from tillstar.operators.ordering import running_totals
 from tillstar.session import stage
 
+# A longer piece is looked up by this many of its words, which can only add hits.
+KEY_WORDS = 8
+
+_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -35,11 +39,12 @@ class Matching:
     An item's budget is `error_percent` of its words, rounded down. One with fewer than `min_words` would
     be found in innocent prose, so it matches only a document that consists of it. A benchmark of more
     than `block_bytes` is searched in blocks of that size, with a pass over the documents for each.
+    The index of a block takes about twice its size.
     """
 
     error_percent: int = 25
     min_words: int = 8
-    block_bytes: int = 4 << 20
+    block_bytes: int = 32 << 20
 
 
 def best_match(pattern: Sequence[bytes], words: Iterable[bytes]) -> tuple[int, int]:
@@ -73,46 +78,89 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
+def _run_hashes(words: HashedWords, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of `lengths`, the hash of the run of so many words that starts at each word."""
+    runs = words.hashes
+    for length in range(1, max(lengths, default=0) + 1):
+        if length in lengths:
+            yield length, runs
+        runs = runs[:-1] * MIX + words.hashes[length:]
+
+
+def _pieces(words: HashedWords, matching: Matching, first_item: int) -> tuple[np.ndarray, ...]:
+    """Cut each item into one piece more than its budget: their hashes, lengths, items and first words."""
+    sizes = np.diff(words.offsets)
+    counts = np.where(sizes >= max(matching.min_words, 1), sizes * matching.error_percent // 100 + 1, 0)
+    items = np.repeat(np.arange(len(sizes)), counts)
+    numbers = np.arange(len(items)) - (np.cumsum(counts) - counts)[items]
+    starts, stops = (sizes[items] * cut // counts[items] for cut in (numbers, numbers + 1))
+    lengths, keys = np.minimum(stops - starts, KEY_WORDS), np.zeros(len(items), np.uint64)
+    for length, runs in _run_hashes(words, np.unique(lengths).tolist()):
+        keys[lengths == length] = runs[(words.offsets[items] + starts)[lengths == length]]
+    return keys, lengths, (items + first_item).astype(np.int32), starts.astype(np.int32)
+
+
 class _ItemIndex:
-    """The pieces of one block of items."""
+    """One block of items, with their pieces in flat arrays that are sorted by hash."""
 
     def __init__(self, block: pa.Table, matching: Matching):
-        self._ids = block["item_id"].to_pylist()
-        self._items = list(plain_words(block["text"]))
-        self._budgets = [len(words) * matching.error_percent // 100 for words in self._items]
+        self._matching, self._ids = matching, block["item_id"].combine_chunks()
         self._short: dict[bytes, list[int]] = defaultdict(list)
-        owners = defaultdict(list)
-        for item, (words, budget) in enumerate(zip(self._items, self._budgets)):
-            if len(words) >= max(matching.min_words, 1):
-                for start, stop in pairwise(len(words) * piece // (budget + 1) for piece in range(budget + 2)):
-                    owners[b" ".join(words[start:stop])].append((item, stop))
-            elif words:
-                self._short[b" ".join(words)].append(item)
-        self._pieces = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            self._pieces.add_word(f" {piece.decode()} ", places)
-        self._pieces.make_automaton()
-
-    def _windows(self, spaced: str) -> dict[int, set[tuple[int, int]]]:
-        """Per item, the ranges of words in which it could lie, given the hits of its pieces."""
-        windows, counted, words_passed = defaultdict(set), 0, 0
-        for closing_blank, places in self._pieces.iter(spaced) if len(self._pieces) else ():
-            words_passed += spaced.count(" ", counted, closing_blank)
-            counted = closing_blank
-            for item, piece_stop in places:
-                start, budget = words_passed - piece_stop, self._budgets[item]
-                windows[item].add((max(0, start - budget), start + len(self._items[item]) + budget))
-        return windows
-
-    def matches(self, words: list[bytes]) -> list[tuple]:
-        joined = b" ".join(words)
-        found = [(self._ids[item], len(words), 0, len(words)) for item in self._short.get(joined, ())]
-        for item, windows in self._windows(f" {joined.decode()} ").items():
-            pattern = self._items[item]
-            verified = ((best_match(pattern, words[start:stop]), start) for start, stop in _merged(windows))
+        wordings, pieces, passed = [], [], 0
+        for words in map(hashed_words, slices(block["text"].combine_chunks(), _SLICE_BYTES)):
+            for row in np.flatnonzero(np.diff(words.offsets) < matching.min_words).tolist():
+                if wording := b" ".join(words.spaced[row].as_py().split()):
+                    self._short[wording].append(passed + row)
+            wordings.append(words.spaced)
+            pieces.append(_pieces(words, matching, passed))
+            passed += len(words.spaced)
+        self._wordings = pa.concat_arrays(wordings)
+        keys, lengths, items, starts = map(np.concatenate, zip(*pieces))
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], np.column_stack((items, starts))[order]
+        self._lengths = np.unique(lengths).tolist()
+        # A table of the hashes' top bits spares nearly all runs the binary search.
+        self._shift = np.uint64(64 - max(20, (8 * len(keys)).bit_length()))
+        self._occupied = np.zeros(1 << 64 - int(self._shift), bool)
+        self._occupied[keys >> self._shift] = True
+
+    def _hits(self, words: HashedWords) -> np.ndarray:
+        """A row for each run that is a piece, in order: its first word, and the range of its owners."""
+        hits = [np.empty((0, 3), np.int64)]
+        for _, runs in _run_hashes(words, self._lengths):
+            places = np.flatnonzero(self._occupied[(runs >> self._shift).view(np.int64)])
+            first, stop = (np.searchsorted(self._keys, runs[places], side) for side in ("left", "right"))
+            hits.append(np.column_stack((places, first, stop))[first < stop])
+        found = np.concatenate(hits)
+        return found[np.argsort(found[:, 0])]
+
+    def _verified(self, words: list[bytes], hits: np.ndarray) -> Iterator[tuple]:
+        """The items that lie within their budgets around the `hits` in one text."""
+        origins = defaultdict(set)
+        for place, first, stop in hits.tolist():
+            for item, start in self._owners[first:stop].tolist():
+                origins[item].add(place - start)
+        for item in sorted(origins):
+            pattern = self._wordings[item].as_py().split()
+            budget = len(pattern) * self._matching.error_percent // 100
+            windows = _merged((max(0, origin - budget), origin + len(pattern) + budget) for origin in origins[item])
+            verified = ((best_match(pattern, words[start:stop]), start) for start, stop in windows)
             distance, end = min((distance, start + end) for (distance, end), start in verified)
-            if distance <= self._budgets[item]:
-                found.append((self._ids[item], len(pattern), distance, end))
+            if distance <= budget:
+                yield item, len(pattern), distance, end
+
+    def matches(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text the id and the words of each item that it quotes, the distance, and where it ends."""
+        hashed, found = hashed_words(texts), [[] for _ in range(len(texts))]
+        hits = self._hits(hashed)
+        hit_offsets = np.searchsorted(hits[:, 0], hashed.offsets)
+        is_short = np.diff(hashed.offsets) < self._matching.min_words
+        for row in np.flatnonzero(is_short | (np.diff(hit_offsets) > 0)).tolist():
+            words = hashed.spaced[row].as_py().split()
+            own_hits = hits[hit_offsets[row] : hit_offsets[row + 1]] - (hashed.offsets[row], 0, 0)
+            whole = self._short.get(b" ".join(words), ()) if is_short[row] else ()
+            quoted = [*((item, len(words), 0, len(words)) for item in whole), *self._verified(words, own_hits)]
+            found[row] = [(self._ids[item].as_py(), *figures) for item, *figures in quoted]
         return found
 
 
@@ -132,7 +180,7 @@ def _matches_with(block: DataFrame, matching: Matching) -> Column:
     index = _ItemIndex(items, matching)
     counts = dict.fromkeys(("item_words", "distance", "end_word"), pa.int32())
     match = pa.struct({"item_id": items["item_id"].type, **counts})
-    return text_function(lambda texts: list(map(index.matches, plain_words(texts))), pa.list_(match))("text")
+    return text_function(index.matches, pa.list_(match), _SLICE_BYTES)("text")
 
 
 def _search(docs: DataFrame, carried: list[Column | str], blocks: list[DataFrame], matching: Matching) -> DataFrame:

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillstar.llm.batches import number_items, slices, text_function
 from tillstar.llm.columns import private_name
-from tillstar.llm.words import plain_words
+from tillstar.llm.words import MIX, plain_words
 from tillstar.operators.ordering import first_rows
 from tillstar.session import stage
 
@@ -33,7 +33,6 @@ STEM_BYTES = (5, 7)
 
 # Every text has this feature. Its large value lets it, rather than common words, carry the base rate.
 _BIAS, _BIAS_VALUE = 1 << FEATURE_BITS, 3.0
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 2 << 20
 
 
@@ -71,7 +70,7 @@ def _feature_places(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the row and the hashed feature at each of its places."""
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes * _MIX) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+        return ((hashes * MIX) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
     words = number_items(plain_words(texts))
     rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
@@ -80,7 +79,7 @@ def _feature_places(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield rows, bucket(hashes)
     for distance in PAIR_DISTANCES:
         within = rows[distance:] == rows[:-distance]
-        pairs = (hashes[:-distance] + np.uint64(distance)) * _MIX ^ hashes[distance:]
+        pairs = (hashes[:-distance] + np.uint64(distance)) * MIX ^ hashes[distance:]
         yield rows[distance:][within], bucket(pairs[within])
     heads = np.array(words.distinct, "S8").view("<u8")[words.numbers]
     for length in STEM_BYTES:

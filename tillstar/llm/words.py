@@ -3,18 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillstar.llm.batches import flat_bytes, from_flat_bytes
+
 # For `bytes.translate`: A-Z become a-z, and all other ASCII but letters and digits becomes a blank.
 FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 # Punctuation beyond ASCII, or a character of a script that is written without blanks.
 _WIDE_BREAK = r"[^\x00-\x7f\pL\pM\pN]|([\p{Han}\p{Hiragana}\p{Katakana}])"
 
+# An odd multiplier that spreads the bits of a hash: 2^64 divided by the golden ratio.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class HashedWords(NamedTuple):
+    """The words of text `i` stand between the blanks of `spaced[i]`, and have `hashes[offsets[i]:offsets[i + 1]]`."""
+
+    spaced: pa.Array
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts in lower case as bytes, with nothing but blanks between their words and a blank at the end."""
+    parted = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAK, r" \1 ")
+    data, offsets = flat_bytes(parted)
+    folded = np.insert(data, offsets[1:], ord(" ")).tobytes().translate(FOLD_ASCII)
+    return from_flat_bytes(np.frombuffer(folded, np.uint8), offsets + np.arange(len(offsets)))
+
 
 def plain_words(texts: pa.Array) -> Iterator[list[bytes]]:
     """The lower-case runs of letters and digits of each text, in UTF-8. A Chinese or Japanese character is a word."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAK, r" \1 ")
-    return (text.translate(FOLD_ASCII).split() for text in spaced.cast(pa.large_binary()).to_pylist())
+    return map(bytes.split, _spaced(texts).to_pylist())
+
+
+def hashed_words(texts: pa.Array) -> HashedWords:
+    """The same words as hashes of their length and their first and last eight bytes, with no Python object for any."""
+    spaced = _spaced(texts)
+    data, offsets = flat_bytes(spaced)
+    starts, stops = np.flatnonzero(np.diff(data != ord(" "), prepend=False)).reshape(-1, 2).T
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    sizes = (stops - starts).astype(np.uint64)
+    own_bytes = ~np.uint64(0) >> 8 * (8 - np.minimum(sizes, 8))
+    hashes = sizes * MIX
+    for places in (starts, np.maximum(stops - 8, starts)):
+        hashes = (hashes ^ hashes >> 32 ^ eight_bytes[places] & own_bytes) * MIX
+    return HashedWords(spaced, hashes, np.searchsorted(starts, offsets))
