@@ -1,5 +1,7 @@
 """Slices stay bounded, and a salted join equals a plain one while no task gets a whole hot key."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
@@ -10,7 +12,7 @@ from tests.llm.corpus import documents, many_examples
 from tests.support import assert_same_rows, column, executed_plan
 from tillstar.llm.batches import flat_bytes, from_flat_bytes, join_runs, slices, text_function
 from tillstar.llm.joins import salted_lookup
-from tillstar.llm.words import hashed_words, plain_words
+from tillstar.llm.words import hashed_words
 
 
 def test_slices_hold_every_text_once_and_at_most_one_beyond_the_limit():
@@ -29,8 +31,9 @@ def test_flat_bytes_respect_the_bounds_of_a_slice():
 @many_examples
 @given(st.lists(st.text("aAbé猫 .\0", max_size=30), max_size=6))
 def test_words_have_one_hash_wherever_they_stand(texts):
-    batch = pa.array(["skipped", *texts])[1:]
-    split, hashed = list(plain_words(batch)), hashed_words(batch)
+    hashed = hashed_words(pa.array(["skipped", *texts])[1:])
+    split = [[word.encode() for word in re.findall("[abé]+|猫", text.lower())] for text in texts]
+    assert [text.split() for text in hashed.spaced.to_pylist()] == split
     assert np.diff(hashed.offsets).tolist() == list(map(len, split))
     pairs = set(zip(sum(split, []), hashed.hashes.tolist(), strict=True))
     assert len(pairs) == len(dict(pairs))
@@ -38,8 +41,8 @@ def test_words_have_one_hash_wherever_they_stand(texts):
     assert len(fully_hashed) == len(set(fully_hashed))
 
 
-def test_plain_words_ignore_case_and_punctuation_in_any_script():
-    [words] = plain_words(pa.array(["«Über»—DIE,Straße\xa0¡12! 猫が"]))
+def test_words_ignore_case_and_punctuation_in_any_script():
+    words = hashed_words(pa.array(["«Über»—DIE,Straße\xa0¡12! 猫が"])).spaced[0].as_py().split()
     assert [word.decode() for word in words] == ["über", "die", "straße", "12", "猫", "が"]
 
 

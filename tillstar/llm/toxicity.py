@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tillstar.llm.batches import number_items, slices, text_function
+from tillstar.llm.batches import slices, text_function
 from tillstar.llm.columns import private_name
-from tillstar.llm.words import MIX, plain_words
+from tillstar.llm.words import MIX, hashed_words
 from tillstar.operators.ordering import first_rows
 from tillstar.session import stage
 
@@ -72,16 +71,14 @@ def _feature_places(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     def bucket(hashes: np.ndarray) -> np.ndarray:
         return ((hashes * MIX) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
-    words = number_items(plain_words(texts))
-    rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.distinct), np.uint64)[words.numbers]
+    _, hashes, heads, offsets = hashed_words(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
     yield np.arange(len(texts)), np.full(len(texts), _BIAS)
     yield rows, bucket(hashes)
     for distance in PAIR_DISTANCES:
         within = rows[distance:] == rows[:-distance]
         pairs = (hashes[:-distance] + np.uint64(distance)) * MIX ^ hashes[distance:]
         yield rows[distance:][within], bucket(pairs[within])
-    heads = np.array(words.distinct, "S8").view("<u8")[words.numbers]
     for length in STEM_BYTES:
         long_enough = heads >> np.uint64(8 * (length - 1)) > 0
         yield rows[long_enough], bucket(heads[long_enough] & np.uint64(256**length - 1))

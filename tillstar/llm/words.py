@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +21,14 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class HashedWords(NamedTuple):
-    """The words of text `i` stand between the blanks of `spaced[i]`, and have `hashes[offsets[i]:offsets[i + 1]]`."""
+    """The words of text `i` stand between the blanks of `spaced[i]`, and have `hashes[offsets[i]:offsets[i + 1]]`.
+
+    `heads` has the first eight bytes of each word as a little-endian number.
+    """
 
     spaced: pa.Array
     hashes: np.ndarray
+    heads: np.ndarray
     offsets: np.ndarray
 
 
@@ -37,20 +40,19 @@ def _spaced(texts: pa.Array) -> pa.Array:
     return from_flat_bytes(np.frombuffer(folded, np.uint8), offsets + np.arange(len(offsets)))
 
 
-def plain_words(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The lower-case runs of letters and digits of each text, in UTF-8. A Chinese or Japanese character is a word."""
-    return map(bytes.split, _spaced(texts).to_pylist())
-
-
 def hashed_words(texts: pa.Array) -> HashedWords:
-    """The same words as hashes of their length and their first and last eight bytes, with no Python object for any."""
+    """The lower-case runs of letters and digits of each text. A Chinese or Japanese character is a word.
+
+    A hash covers a word's length and its first and last eight bytes in UTF-8. No word becomes a Python object.
+    """
     spaced = _spaced(texts)
     data, offsets = flat_bytes(spaced)
     starts, stops = np.flatnonzero(np.diff(data != ord(" "), prepend=False)).reshape(-1, 2).T
     eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     sizes = (stops - starts).astype(np.uint64)
     own_bytes = ~np.uint64(0) >> 8 * (8 - np.minimum(sizes, 8))
+    heads, tails = (eight_bytes[places] & own_bytes for places in (starts, np.maximum(stops - 8, starts)))
     hashes = sizes * MIX
-    for places in (starts, np.maximum(stops - 8, starts)):
-        hashes = (hashes ^ hashes >> 32 ^ eight_bytes[places] & own_bytes) * MIX
-    return HashedWords(spaced, hashes, np.searchsorted(starts, offsets))
+    for part in (heads, tails):
+        hashes = (hashes ^ hashes >> 32 ^ part) * MIX
+    return HashedWords(spaced, hashes, heads, np.searchsorted(starts, offsets))
