@@ -185,3 +185,16 @@ WITH batch AS MATERIALIZED {LANDED}, history AS MATERIALIZED (
     FROM mart_sales {" ".join(f"LEFT JOIN mart_{each.entity}s USING ({each.key})" for each in ATTRIBUTE_DIMENSIONS)})
 {" UNION ALL ".join(_drift(name) for each in ATTRIBUTE_DIMENSIONS for name in each.attributes)}
 UNION ALL {_drift("sale_quantity")} UNION ALL {_drift("sale_total_price")}"""
+
+DELIVERY_DELAYS = """
+WITH firsts AS (
+    SELECT *, count(*) OVER (PARTITION BY message_id) AS deliveries,
+        epoch_us(received_at) - epoch_us(sent_at) AS delay, delay BETWEEN -300e6 AND 30 * 86400e6 AS credible,
+        if(credible, greatest(delay, 0) // 1000000, NULL) AS whole_seconds,
+        make_timestamp(epoch_us(received_at)) >= make_timestamp(epoch_us(sent_at))::DATE + 2 AS closed
+    FROM till_deliveries QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, delivery_id) = 1
+)
+SELECT store_name, store_city, count(*) AS messages, sum(deliveries - 1)::BIGINT AS redeliveries,
+    count(*) FILTER (NOT credible) AS wrong_clock, count(*) FILTER (credible AND closed) AS after_grace,
+    avg(whole_seconds) AS mean_delay_seconds, max(whole_seconds) AS longest_delay_seconds
+FROM firsts GROUP BY ALL"""

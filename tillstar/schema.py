@@ -12,6 +12,7 @@ from tillstar.errors import MissingColumns
 
 RAW_TABLE = "raw_sales"
 FEED_TABLE = "sales_feed"
+DELIVERIES_TABLE = "till_deliveries"
 FACT_TABLE = "fact_sales"
 
 # The columns of a till export in file order, each with the type that its text stands for.
