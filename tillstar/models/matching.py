@@ -4,9 +4,9 @@ This is frequency-weighted record linkage. What an agreement proves is learned f
 a value that one row in 2^b has is b bits of evidence, so a rare surname says much and a placeholder
 email little. Two rows match if they share more evidence than strangers would in a table of this size.
 
-Candidates come from sorted neighbourhoods (Hernández and Stolfo, 1995): under each of a few blocking
-keys, a row is scored against the next few rows that have the same key. The work is thus linear however
-large a block is, and the many rows of one person still form a chain.
+Each row lists the smallest combinations of its values that would be enough, and rows meet on these.
+Names a slip apart meet under the commoner spelling, which an exact search of the distinct names finds.
+No match is missed, whichever fields are unknown and however many rows share a value.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tillstar.jobs import job
 from tillstar.operators.components import with_component
-from tillstar.operators.joins import lookup
-from tillstar.operators.ordering import number_rows
-from tillstar.operators.similarity import MAX_EDITS
+from tillstar.operators.joins import lookup, tiled_join, within_reach
+from tillstar.operators.similarity import near_duplicates
 from tillstar.quality.customers import MAX_ACCOUNTS_PER_EMAIL
 from tillstar.schema import CUSTOMERS, RAW_TYPES
 from tillstar.session import stage
@@ -39,22 +38,22 @@ PERSONAL_EMAIL_BITS = 10
 # Members of a household share all else, so a match must rest on at least one of these.
 PERSONAL_FIELDS = ("customer_first_name", "customer_age", "customer_email")
 
-# A misspelt name proves this much less than the commoner of its two spellings would.
+# A misspelt name proves this much less than the commoner of its two spellings would, and at worst nothing.
 MISSPELLING_BITS = 2
 
-BLOCKING_KEYS = (
-    ("customer_email",),
-    ("customer_first_name", "customer_last_name"),
-    ("customer_last_name", "customer_postal_code"),
-    ("customer_postal_code", "customer_pet_name"),
-    ("customer_pet_name", "customer_pet_breed", "customer_country", "customer_age"),
-)
-NEIGHBOURS = 4
+# A name may have one slip for so many letters, up to the two that the search for near texts allows.
+LETTERS_PER_SLIP = 3
 
 _FIELDS = CUSTOMERS.attributes
 _NAMES = ("customer_first_name", "customer_last_name")
 _UNKNOWN = "('', 'null')"
 
+# A set of fields is the sum of their flags.
+_FLAGS = {name: 1 << index for index, name in enumerate(_FIELDS)}
+
+# Keeps rounding from passing off a needed field as one to spare.
+_ROUNDING_BITS = 1e-9
+
 
 def _plain_values(customers: DataFrame) -> DataFrame:
     """The fields without case, blanks and punctuation; null where that leaves nothing known."""
@@ -66,62 +65,119 @@ def _plain_values(customers: DataFrame) -> DataFrame:
     return customers.select(CUSTOMERS.key, *map(plain, _FIELDS))
 
 
-def _with_bits(plain: DataFrame, row_count: int) -> DataFrame:
-    """Add `bits`, which maps each known field of a row to the evidence that sharing its value would be."""
-    values = plain.unpivot(CUSTOMERS.key, list(_FIELDS), "field", "text").where("text IS NOT NULL")
+def _weights(values: DataFrame, row_count: int) -> DataFrame:
+    """Each `field` and `text` with its `count` of rows and the `bits` of evidence that sharing it would be."""
     is_personal_email = f"field = 'customer_email' AND count <= {MAX_ACCOUNTS_PER_EMAIL}"
     bits = F.expr(f"log2({row_count} / count) + if({is_personal_email}, {PERSONAL_EMAIL_BITS}, 0)")
-    # Spark would size both sides of this join by the table before it was unpivoted, so it is not left
-    # to choose a broadcast.
-    counted = lookup(values, values.groupBy("field", "text").count().hint("shuffle_hash"), ["field", "text"])
-    per_row = counted.groupBy(CUSTOMERS.key).agg(F.map_from_entries(F.collect_list(F.struct("field", bits))))
-    return plain.join(per_row.toDF(CUSTOMERS.key, "bits"), CUSTOMERS.key)
-
-
-def _candidates(weighted: DataFrame) -> DataFrame:
-    """The rows `a` and `b` that share a blocking key and lie close together in the order of their fields."""
-    blocks = (
-        F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(number), *names))
-        for number, names in enumerate(BLOCKING_KEYS)
+    return values.groupBy("field", "text").count().withColumn("bits", bits)
+
+
+def _with_bits(plain: DataFrame, values: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add `<field>_bits` for each field; it is null where the value is unknown or no other row has it."""
+    shared = lookup(values, weights.where("count > 1").hint("shuffle_hash"), ["field", "text"], "inner")
+    bits = (F.expr(f"max(bits) FILTER (WHERE field = '{name}') AS {name}_bits") for name in _FIELDS)
+    return plain.join(shared.groupBy(CUSTOMERS.key).agg(*bits), CUSTOMERS.key, "left")
+
+
+def _near_spellings(weights: DataFrame) -> DataFrame:
+    """For each name that is a slip from others, the commoner `spellings` of those pairs and what they prove."""
+    names = weights.where(F.col("field").isin(*_NAMES) & (F.length("text") >= LETTERS_PER_SLIP))
+    # With the count leading the key, `name_b` is the commoner spelling of a pair.
+    names = names.withColumn("name", F.struct("count", "field", "text", "bits"))
+    bits = F.greatest(F.col("name_b.bits") - MISSPELLING_BITS, F.lit(0.0))
+    return (
+        near_duplicates(names, "name", ["field"], "text")
+        .where(f"distance <= least(length(name_a.text), length(name_b.text)) DIV {LETTERS_PER_SLIP}")
+        .withColumn("text", F.explode(F.array("name_a.text", "name_b.text")))
+        .groupBy("name_b.field", "text")
+        .agg(F.collect_set(F.struct("name_b.text", bits.alias("bits"))).alias("spellings"))
     )
-    blocked = weighted.withColumn("block", F.explode(F.array_compact(F.array(*blocks))))
-    order = ["block", "customer_postal_code", "customer_pet_name", *_NAMES, "customer_age", CUSTOMERS.key]
-    placed = number_rows(blocked.drop("bits"), "place", order).select("block", "place", CUSTOMERS.key)
-    reaching = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEIGHBOURS)))
-    pairs = reaching.toDF("block", "place", "a_key").join(placed.toDF("block", "place", "b_key"), ["block", "place"])
-    pairs = pairs.select("a_key", "b_key").distinct()
-    for side in "ab":
-        pairs = pairs.join(weighted.select(CUSTOMERS.key, F.struct("*")).toDF(f"{side}_key", side), f"{side}_key")
-    return pairs
 
 
-def _evidence(name: str) -> str:
-    """The bits that one field of a candidate pair shares, or null.
+def _readings(weighted: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each row as it stands, and again for every way of taking its names as one of their near spellings.
 
-    Names a slip apart count too, unless the ages or the emails differ as those of two relatives would.
+    `near` is the set of names so taken, and `respelt` those of them that then differ from `own_names`.
     """
-    shared = f"WHEN a.{name} = b.{name} THEN a.bits.{name}"
-    if name not in _NAMES:
-        return f"CASE {shared} END"
-    slips = f"least({MAX_EDITS}, least(length(a.{name}), length(b.{name})) DIV 3)"
+    rows = weighted.withColumns({"near": F.lit(0), "respelt": F.lit(0), "own_names": F.struct(*_NAMES)})
+    for name in _NAMES:
+        of_field = spellings.where(F.col("field") == name).select(F.col("text").alias(name), "spellings")
+        reading = {
+            name: F.coalesce("spelling.text", name),
+            f"{name}_bits": F.coalesce("spelling.bits", f"{name}_bits"),
+            "near": F.expr(f"near + if(spelling IS NULL, 0, {_FLAGS[name]})"),
+            "respelt": F.expr(f"respelt + if(spelling.text != own_names.{name}, {_FLAGS[name]}, 0)"),
+        }
+        rows = (
+            lookup(rows, of_field, [name])
+            .withColumn("spelling", F.expr("explode(concat(array(NULL), coalesce(spellings, array())))"))
+            .withColumns(reading)
+            .drop("spellings", "spelling")
+        )
+    return rows
+
+
+def _signed(readings: DataFrame, needed_bits: float) -> DataFrame:
+    """Repeat a reading with the `signature` of each set of fields that makes a match and has no field to spare."""
+
+    def chosen(name: str, value: str, otherwise: str = "NULL") -> str:
+        return f"if(fields & {_FLAGS[name]} != 0, {value}, {otherwise})"
+
+    personal = f"fields & {sum(_FLAGS[name] for name in PERSONAL_FIELDS)}"
+    evidence = " + ".join(chosen(name, f"{name}_bits", "0") for name in _FIELDS)
+    # The only personal field of a set cannot be spared, however little it proves.
+    spare = ", ".join(chosen(name, f"if({personal} = {_FLAGS[name]}, NULL, {name}_bits)") for name in _FIELDS)
+    values = ", ".join(["fields", "near", *(chosen(name, name) for name in _FIELDS)])
+    return (
+        readings.where(sum(F.coalesce(f"{name}_bits", F.lit(0)) for name in _FIELDS) >= needed_bits)
+        .withColumn("fields", F.explode(F.sequence(F.lit(1), F.lit(sum(_FLAGS.values())))))
+        .where(f"fields & near = near AND {personal} != 0 AND {evidence} >= {needed_bits}D")
+        .where(f"({evidence} - least({spare}) >= {needed_bits + _ROUNDING_BITS}D) IS NOT TRUE")
+        .withColumn("signature", F.expr(f"struct(xxhash64(1, {values}), xxhash64(2, {values}))"))
+    )
+
+
+def _exact_links(signed: DataFrame) -> DataFrame:
+    """Tie each row to the first one with which it agrees exactly in enough fields."""
+    exact = stage(signed.where("near = 0").select(CUSTOMERS.key, "signature"))
+    shared = exact.groupBy("signature").agg(F.min(CUSTOMERS.key).alias("first_key"), F.count("*").alias("rows"))
+    return lookup(exact, shared.where("rows > 1"), ["signature"], "inner").select(CUSTOMERS.key, "first_key")
+
+
+def _near_links(signed: DataFrame) -> DataFrame:
+    """Tie rows that match by near names, unless the ages or the emails differ as those of two relatives would."""
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        """Rows alike in all this match each other exactly, so the first can stand for them."""
+        alike = rows.groupBy("signature", "respelt", "customer_age", "customer_email", "own_names")
+        return stage(alike.agg(F.min(CUSTOMERS.key).alias(CUSTOMERS.key)).drop("own_names"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*on, F.struct(CUSTOMERS.key, "customer_age", "customer_email").alias(name))
+
+    on = ["signature", "respelt"]
+    respelt = one_of_each(signed.where("respelt != 0"))
+    as_spelt = one_of_each(within_reach(signed.where("near != 0 AND respelt = 0"), respelt, ["signature"]))
+    # Two slips of a name need not be near each other, so a row seeks those that have respelt none of the same names.
+    sought = F.expr("explode(filter(sequence(0, respelt - 1), other -> other & respelt = 0))")
     relatives = "abs(try_cast(a.customer_age AS int) - try_cast(b.customer_age AS int)) > 3"
-    return f"""CASE {shared}
-        WHEN levenshtein(a.{name}, b.{name}, {MAX_EDITS}) BETWEEN 1 AND {slips}
-            AND ({relatives} OR a.customer_email != b.customer_email) IS NOT TRUE
-        THEN least(a.bits.{name}, b.bits.{name}) - {MISSPELLING_BITS} END"""
+    return (
+        tiled_join(side(respelt.withColumn("respelt", sought), "a"), side(as_spelt.union(respelt), "b"), on)
+        .where(f"({relatives} OR a.customer_email != b.customer_email) IS NOT TRUE")
+        .selectExpr(f"a.{CUSTOMERS.key} AS a_key", f"b.{CUSTOMERS.key} AS b_key")
+    )
 
 
 def master_keys(customers: DataFrame) -> DataFrame:
     """Each `customer_key` with its `master_key`, the lowest key among the rows of the same person."""
     row_count = max(customers.count(), 1)
-    weighted = stage(_with_bits(_plain_values(customers), row_count))
-    links = (
-        _candidates(weighted)
-        .selectExpr("a_key", "b_key", *(f"{_evidence(name)} AS {name}" for name in _FIELDS))
-        .where(F.coalesce(*PERSONAL_FIELDS).isNotNull())
-        .where(sum(F.coalesce(name, F.lit(0)) for name in _FIELDS) >= math.log2(row_count / CHANCE_MATCH))
-    )
-    return with_component(customers.select(CUSTOMERS.key), CUSTOMERS.key, links.select("a_key", "b_key"), "master_key")
+    plain = _plain_values(customers)
+    values = plain.unpivot(CUSTOMERS.key, list(_FIELDS), "field", "text").where("text IS NOT NULL")
+    weights = stage(_weights(values, row_count))
+    readings = stage(_readings(_with_bits(plain, values, weights), stage(_near_spellings(weights))))
+    signed = _signed(readings, math.log2(row_count / CHANCE_MATCH))
+    links = _exact_links(signed).union(_near_links(signed))
+    return with_component(customers.select(CUSTOMERS.key), CUSTOMERS.key, links, "master_key")
 
 
 def master_records(matched: DataFrame) -> DataFrame:
