@@ -64,6 +64,16 @@ def test_a_line_in_four_of_ten_documents(spark, limits, removed):
     assert in_order(apply_quality_rules(docs, limits=limits), "removed_lines") == [[1] * removed] * 4 + [[]] * 6
 
 
+def test_a_large_host_allows_a_long_line_no_more_often_than_a_small_one(spark):
+    notice, quotation = prose(5_000, 30), prose(5_001, 30)
+    texts = [f"{prose(seed, 5)}\n{notice}" for seed in range(6)]
+    texts += [f"{prose(seed)}\n{FOOTER}\nThank you" for seed in range(6, 12)]
+    texts += [f"{prose(seed)}\n{quotation}" for seed in range(12, 17)]
+    docs = documents(spark, texts + [f"page {number}" for number in range(2_000)])
+    judged = apply_quality_rules(docs).where(f"doc_id < {len(texts)}").orderBy("doc_id")
+    assert tuples(judged.select("removed_lines", "kept")) == [([1], False)] * 6 + [([1], True)] * 6 + [([], True)] * 5
+
+
 def test_the_report_runs_no_python_and_shuffles_no_text(spark, sample, nothing_is_small):
     report = document_quality(spark, sample)
     plan = executed_plan(report)

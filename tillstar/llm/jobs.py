@@ -47,11 +47,12 @@ WITH texts AS (
         FROM texts
     ) WHERE line != ''
 ), removals AS (
-    SELECT doc_id, sum(if(in_docs > 5 AND in_docs > least(0.005 * of_host, 1000), strlen(line), 0))
+    SELECT doc_id, sum(if(in_docs > 5 AND in_docs > least(0.005 * of_host, at_most), strlen(line), 0))
                    / sum(strlen(line)) AS removed
     FROM (
         SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, line) AS in_docs,
-               count(DISTINCT doc_id) OVER (PARTITION BY source) AS of_host
+               count(DISTINCT doc_id) OVER (PARTITION BY source) AS of_host,
+               if(strlen(line) >= 20, 5, 1000) AS at_most
         FROM bare
     ) GROUP BY doc_id
 )

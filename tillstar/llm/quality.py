@@ -28,6 +28,8 @@ class QualityLimits:
 
     A line is boilerplate if it is in more than `line_share` of its host's documents. However small
     the host, it may be in `always_allowed` documents; however large, in no more than `most_allowed`.
+    Only short lines recur by chance as a host grows, so one with `long_line_bytes` of letters and digits,
+    about four words, may be in no more than `long_line_allowed` documents, or `always_allowed` if that is more.
     """
 
     min_words: int = 20
@@ -36,6 +38,8 @@ class QualityLimits:
     always_allowed: int = 5
     most_allowed: int = 1_000
     max_removed_share: float = 0.5
+    long_line_bytes: int = 20
+    long_line_allowed: int = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -114,8 +118,9 @@ def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """The hosts and lines above the limits. Distinct counts are first shuffled by document, so no key is hot."""
     documents = F.count_distinct(F.coalesce("doc_id", "version"))
     hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    repeated = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    allowed = F.least(F.col("host_documents") * limits.line_share, F.lit(limits.most_allowed))
+    repeated = lines.groupBy("host", "line", "line_size").agg(documents.alias("documents"))
+    if_long = F.when(F.col("line_size") >= limits.long_line_bytes, limits.long_line_allowed)
+    allowed = F.least(F.col("host_documents") * limits.line_share, F.lit(limits.most_allowed), if_long)
     return (
         lookup(repeated.where(F.col("documents") > limits.always_allowed), hosts, ["host"], "inner")
         .where(F.col("documents") > allowed)
