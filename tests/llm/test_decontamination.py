@@ -55,12 +55,24 @@ def test_every_quotation_within_the_budget_is_found_and_no_other(spark, matching
     assert column(drop_contaminated(docs, benchmark, matching), "doc_id") == clean
 
 
-def test_form_does_not_hide_a_quotation_and_short_items_match_only_whole_texts(spark):
+def test_form_does_not_hide_a_quotation(spark):
     unspaced = "猫は古い壁の上で眠っています"
     items = [(1, "Été comme hiver, le chat dort sur le mur."), (2, "The end."), (3, unspaced)]
     texts = ["«ÉTÉ COMME HIVER» le\nchat -- dort sur le MUR", "the END", "This is the end.", f"今、{unspaced}。"]
     found = find_contamination(documents(spark, texts), frame(spark, "benchmark", items))
-    assert_same_rows(found.select("doc_id", "item_id", "distance"), [(0, 1, 0), (1, 2, 0), (3, 3, 0)])
+    assert_same_rows(found.select("doc_id", "item_id", "distance"), [(0, 1, 0), (1, 2, 0), (2, 2, 0), (3, 3, 0)])
+
+
+@pytest.mark.parametrize(
+    ("matching", "kept"),
+    [(Matching(), [0, 2, 3]), (Matching(block_bytes=30), [0, 2, 3]), (Matching(min_words=6), [2, 3])],
+)
+def test_short_items_are_reported_inside_texts_and_min_words_decides_only_what_is_dropped(spark, matching, kept):
+    question = "What is the capital of Peru?"
+    texts = [f"They asked: {question} Nobody knew.", question, question.replace("Peru", "Chad"), "To Lima, not Limas."]
+    docs, benchmark = documents(spark, texts), frame(spark, "benchmark", [(1, question), (2, "Lima"), (3, "?")])
+    assert_same_rows(find_contamination(docs, benchmark, matching), [(0, 1, 6, 0, 8), (1, 1, 6, 0, 6), (3, 2, 1, 0, 2)])
+    assert column(drop_contaminated(docs, benchmark, matching), "doc_id") == kept
 
 
 def test_hits_on_part_of_a_piece_on_a_lookalike_or_across_two_texts_prove_nothing(spark):

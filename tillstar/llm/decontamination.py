@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +36,21 @@ _SLICE_BYTES = 2 << 20
 class Matching:
     """How closely a document must quote an item, and how much of a benchmark an executor holds at once.
 
-    An item's budget is `error_percent` of its words, rounded down. One with fewer than `min_words` would
-    be found in innocent prose, so it matches only a document that consists of it. A benchmark of more
-    than `block_bytes` is searched in blocks of that size, with a pass over the documents for each.
-    The index of a block takes about twice its size.
+    An item's budget is `error_percent` of its words, rounded down, and 0 if it has fewer than
+    `exact_below`. One with fewer than `min_words` occurs in innocent prose too, so it is reported wherever
+    it stands but drops only a document that consists of it. A benchmark of more than `block_bytes` is
+    searched in blocks of that size, with a pass over the documents for each. The index of a block takes
+    about twice its size.
     """
 
     error_percent: int = 25
     min_words: int = 8
     block_bytes: int = 32 << 20
+    exact_below: int = 8
+
+    def budget(self, words: int | np.ndarray) -> int | np.ndarray:
+        """The edits allowed to an item of so many words, or to each of an array of them."""
+        return (words >= self.exact_below) * (words * self.error_percent // 100)
 
 
 def best_match(pattern: Sequence[bytes], words: Iterable[bytes]) -> tuple[int, int]:
@@ -90,7 +96,7 @@ def _run_hashes(words: HashedWords, lengths: Sequence[int]) -> Iterator[tuple[in
 def _pieces(words: HashedWords, matching: Matching, first_item: int) -> tuple[np.ndarray, ...]:
     """Cut each item into one piece more than its budget: their hashes, lengths, items and first words."""
     sizes = np.diff(words.offsets)
-    counts = np.where(sizes >= max(matching.min_words, 1), sizes * matching.error_percent // 100 + 1, 0)
+    counts = np.where(sizes >= max(matching.min_words, 1), matching.budget(sizes) + 1, 0)
     items = np.repeat(np.arange(len(sizes)), counts)
     numbers = np.arange(len(items)) - (np.cumsum(counts) - counts)[items]
     starts, stops = (sizes[items] * cut // counts[items] for cut in (numbers, numbers + 1))
@@ -142,7 +148,7 @@ class _ItemIndex:
                 origins[item].add(place - start)
         for item in sorted(origins):
             pattern = self._wordings[item].as_py().split()
-            budget = len(pattern) * self._matching.error_percent // 100
+            budget = self._matching.budget(len(pattern))
             windows = _merged((max(0, origin - budget), origin + len(pattern) + budget) for origin in origins[item])
             verified = ((best_match(pattern, words[start:stop]), start) for start, stop in windows)
             distance, end = min((distance, start + end) for (distance, end), start in verified)
@@ -200,12 +206,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The columns are `doc_id`, `item_id`, `item_words`, the least `distance` in words, and `end_word`, the
     number of words up to the end of the first quotation that close. Case and punctuation don't count.
     Null and empty texts and items match nothing, a repeated item counts once, and null ids are carried.
+    Items of any length are reported, whatever `matching.min_words` is.
     """
-    return _search(docs, ["doc_id"], _blocks(benchmark, matching.block_bytes), matching)
+    return _search(docs, ["doc_id"], _blocks(benchmark, matching.block_bytes), replace(matching, min_words=1))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows for which `find_contamination` finds nothing, unchanged."""
+    """The rows that neither quote an item of `matching.min_words` or more nor consist of a shorter one, unchanged."""
     blocks, found = _blocks(benchmark, matching.block_bytes), private_name()
     if len(blocks) == 1:
         return docs.withColumn(found, _matches_with(blocks[0], matching)).where(F.size(found) == 0).drop(found)
