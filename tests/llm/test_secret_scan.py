@@ -31,7 +31,7 @@ BASE = [
 
 def plain_search(doc_id, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
@@ -51,6 +51,20 @@ def test_rule_hits_equal_a_plain_search_and_nothing_else_is_flagged(spark, corpu
         assert_same_rows(document_secrets(spark, folder), [plain_search(*row) for row in stored_texts(folder).items()])
 
 
+def test_an_assignment_is_reported_with_its_name_and_only_its_value_is_redacted(spark, formats, tmp_path):
+    texts = [f'é🐾 token = "{HEX}" password=short', f"{HEX}api_key: sixsix"]
+    spans = ["assign:3:36,hex:12:36", "hex:0:25,assign:24:39"]
+    assert_same_rows(
+        document_secrets(spark, write_corpus(tmp_path, documents=enumerate(texts))),
+        [(doc_id, 1, 0, 1, hashlib.sha256(each.encode()).hexdigest(), each) for doc_id, each in enumerate(spans)],
+    )
+    docs = documents(spark, texts)
+    found = in_order(find_secrets(docs, formats), "secrets")
+    assert [[span["value_start"] for span in each] for each in found] == [[12, 12], [0, 33]]
+    redacted = in_order(redact_secrets(docs, formats), "text")
+    assert redacted == ['é🐾 token = "[SECRET]" password=short', "[SECRET]pi_key: [SECRET]"]
+
+
 def test_a_prefix_stays_a_chain_and_a_random_body_becomes_a_loop():
     draw = random.Random(0)
     automaton = infer_automaton(f"key-{draw.randrange(10 ** math.ceil(draw.expovariate(0.2)))}" for _ in range(500))
