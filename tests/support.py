@@ -195,13 +195,22 @@ def plainly_read(folder: Path) -> pa.Table:
     return duckdb.connect().read_parquet(list(map(str, data_files(folder)))).to_arrow_table()
 
 
-def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """The rows and bytes that the stages of `action` write to shuffles, by the session's own metrics."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = list(map(context.statusStore().lastStageAttempt, ids))
+    return list(map(context.statusStore().lastStageAttempt, ids))
+
+
+def memory_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes of execution memory that the tasks of one stage of `action` claim together."""
+    return max(stage.peakExecutionMemory() for stage in _stages_of(spark, action))
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and bytes that the stages of `action` write to shuffles, by the session's own metrics."""
+    stages = _stages_of(spark, action)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)

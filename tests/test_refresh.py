@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import export_text
-from tests.support import assert_same_rows, data_files, stop_before_writing, write_files
+from tests.support import assert_same_rows, data_files, memory_of, stop_before_writing, write_files
 from tillstar.errors import ConfigurationError, MissingTable, RowCountMismatch
 from tillstar.plans.refresh import ALL_TABLES, full_refresh, verify_mart
 from tillstar.schema import FACT_TABLE, RAW_COLUMNS, RAW_TABLE
@@ -35,6 +35,18 @@ def test_the_mart_can_live_in_another_system(spark, drop_folder, store, job_log)
     assert all(f"{table}: " in job_log.text for table in ALL_TABLES)
 
 
+def test_many_small_exports_take_no_more_memory_to_land_than_a_few(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+
+    def memory(files):
+        contents = {f"{number}.csv": export_of(["1/2/2025", "1", "2", "Bowl"]) for number in range(files)}
+        folder = write_files(tmp_path / str(files), contents)
+        return memory_of(spark, lambda: full_refresh(spark, folder, stage="landing"))
+
+    tasks = spark.sparkContext.defaultParallelism
+    assert memory(10 * tasks) < 2 * memory(tasks)
+
+
 def test_a_restart_goes_on_with_the_unfinished_stage(spark, drop_folder, tmp_path):
     with stop_before_writing(FACT_TABLE):
         full_refresh(spark, drop_folder, tmp_path)

@@ -207,14 +207,15 @@ class Exports:
         scan = spark.read.csv(list(self.paths), schema, **_DIALECT, **_ONLY_EXPORTS)
         records = scan.select(self.folder.file_name().alias("file_name"), "written", F.array(*fields, "spare"))
         in_order = "if(positions IS NULL, fields, transform(positions, at -> get(fields, at)))"
+        # Merging comes before the join, which would otherwise claim its memory anew for every merged piece.
         return (
             records.toDF("file_name", "written", "fields")
             .where(~F.col("file_name").isin(unopened))
+            .coalesce(max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / TASK_BYTES)))
             .join(broadcast_if_few(layouts.select("file_name", "positions"), files), "file_name")
             .withColumn("fields", _without_line_end(len(fields)))
             .withColumn("fields", F.expr(in_order))
             .selectExpr("file_name", *(f"get(fields, {at}) AS {name}" for at, name in enumerate(RAW_COLUMNS)))
-            .coalesce(max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / TASK_BYTES)))
         )
 
     def land(self, write: Callable[[DataFrame], object]) -> Exports:
