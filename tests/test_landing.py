@@ -11,6 +11,7 @@ from tests.support import (
     assert_same_rows,
     column,
     landed_rows,
+    memory_of,
     shuffled_by,
     tuples,
     write_files,
@@ -100,6 +101,17 @@ def test_a_quote_inside_a_plain_field_is_text_at_any_size_and_no_text_is_shuffle
     assert set(column(csv_ragged_records(spark, folder), "found_fields")) == {3}
 
 
+def test_the_memory_of_a_load_does_not_grow_with_the_files_that_a_task_reads(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+
+    def memory(files_per_task):
+        names = (f"{number}.csv" for number in range(files_per_task * spark.sparkContext.defaultParallelism))
+        folder = write_files(tmp_path / str(files_per_task), dict.fromkeys(names, export_text(HEADER, [["1"]])))
+        return memory_of(spark, lambda: load_csv_to_raw(spark, folder))
+
+    assert memory(10) < 2 * memory(1)
+
+
 def test_a_broken_file_affects_only_its_own_rows(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     contents = {
