@@ -14,6 +14,7 @@ from tillstar.functions.parsing import PARSED_COLUMNS, PARSERS, parsed
 from tillstar.functions.wide_rows import in_own_method
 from tillstar.jobs import job
 from tillstar.operators.cleansing import TYPED_COLUMNS, typed
+from tillstar.operators.copies import count_copies
 from tillstar.operators.joins import union_all
 from tillstar.schema import CUSTOMERS, PRODUCTS, RAW_COLUMNS, RAW_TABLE, RAW_TYPES, SELLERS, Dimension
 from tillstar.session import concurrently
@@ -92,7 +93,7 @@ def quarantine_bad_sales(spark: SparkSession, source: Location, target: Location
 @job
 def dedupe_raw_sales(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `distinct_raw_sales`: each landing row once, with its number of exact `copies`."""
-    distinct = read_table(spark, source, RAW_TABLE).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = count_copies(read_table(spark, source, RAW_TABLE).select(*RAW_COLUMNS))
     return replace_table(distinct, target, DISTINCT_TABLE)
 
 
