@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_by, tuples
 from tillstar.operators import cooccurrence, pair_counts
 from tillstar.operators.cooccurrence import frequent_sets, page_rank
 from tillstar.operators.pair_counts import frequent_pairs, neighbour_counts
@@ -73,6 +73,15 @@ def test_page_rank(baskets, members):
     assert_same_rows(page_rank(members.where("basket_size > 1"), 5, 0.85), list(scores.items()))
 
 
+def test_further_iterations_shuffle_arrays_and_no_row_per_item(spark):
+    parts = spark.sparkContext.defaultParallelism
+    rows = spark.range(400 * parts**2)
+    members = stage(rows.selectExpr("id DIV 4 AS basket", f"id % {100 * parts**2 + 1} AS item", "4L AS basket_size"))
+    one, _ = shuffled_by(spark, lambda: page_rank(members, 1, 0.85))
+    three, _ = shuffled_by(spark, lambda: page_rank(members, 3, 0.85))
+    assert three - one <= 4 * parts * (parts + 1)
+
+
 def test_a_basket_with_billions_of_pairs_is_never_paired_with_itself(spark):
     size = 100_000
     huge = spark.range(size).selectExpr("-1L AS basket", "id AS item", f"{size}L AS basket_size")

@@ -5,19 +5,24 @@ The input is a materialized table of `members`: one row per `basket` and `item`,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_few, lookup, tiled_join, union_all
+from tillstar.operators.edge_sums import EDGE, MESSAGE, Part, packed
+from tillstar.operators.joins import lookup, tiled_join, union_all
 from tillstar.operators.pair_counts import LISTED_BASKET, frequent_pairs
 from tillstar.session import materialize, stage
 
-# Up to this many links in all large baskets, listing them is cheaper than a second join per iteration.
+# A basket with up to this many links is added up by one task.
 FEW_LINKS = 250_000
 
+# The members that one task is given to rank: some tens of megabytes while it does.
+PART_MEMBERS = 1_000_000
+
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -66,52 +71,58 @@ def frequent_sets(members: DataFrame, min_baskets: int, largest: int) -> DataFra
     return union_all(levels).selectExpr("array_append(prefix, item) AS items", "baskets")
 
 
-@contextmanager
-def _kept_by_giver(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep materialized rows partitioned and sorted by `giver`, so that no join on it shuffles them again."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = rows.repartition(partitions, "giver").sortWithinPartitions("giver").persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+def _edges(members: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """The edges of the items, with their number of `baskets` and of `links`, and those of the baskets.
+
+    An item has one slot for all ordinary baskets of a part. A basket with very many links is a pool,
+    with one slot for all its items in a part. So neither a hot item nor a huge basket fills one task.
+    """
+    is_pool = F.col("basket_size") * (F.col("basket_size") - 1) > FEW_LINKS
+    placed = members.withColumns(
+        {
+            **{f"{side}_part": F.pmod(F.xxhash64(side), F.lit(parts)).cast("int") for side in ("item", "basket")},
+            "is_pool": is_pool,
+            "slot": F.when(is_pool, F.col("basket")).otherwise(F.col("item")),
+        }
+    )
+    of_items = placed.groupBy("item_part", "basket_part", "is_pool", "slot", "item").agg(
+        F.count("*"), F.sum(F.col("basket_size") - 1)
+    )
+    of_baskets = placed.select("basket_part", "item_part", "is_pool", "slot", "basket").toDF(*EDGE)
+    return (
+        of_items.toDF(*EDGE, "baskets", "links"),
+        of_baskets.where("NOT is_pool").union(of_baskets.where("is_pool").distinct()),
+    )
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank `score` of each `item`, two items being linked once for every basket they share.
 
-    Baskets must hold at least two items. Only the links of small baskets are listed. A larger one is a
-    pool that each of its items pays into and draws the total of, which is linear in its size; a negative
-    link takes off what an item would draw from itself.
+    Baskets must hold at least two items. No link is listed: an item gives each of its baskets its score
+    per link, and receives their totals less its own gifts, which is linear in the size of a basket.
+    The members are shuffled once; an iteration moves only arrays of sums.
     """
-    size = F.col("basket_size")
-    large_links = F.sum(F.when(size > LISTED_BASKET, size - 1)).alias("large_links")
-    items = materialize(members.groupBy("item").agg((1 / F.sum(size - 1)).alias("share"), large_links))
-    item_count, has_pools = items.agg(F.count("*"), F.sum("large_links") > FEW_LINKS).first()
-
-    is_listed = size <= LISTED_BASKET if has_pools else F.lit(True)
-    giving = lookup(members, broadcast_if_few(items, item_count), ["item"]).withColumnRenamed("item", "giver")
-    pooled = materialize(giving.where(~is_listed).select("basket", "giver", "share"))
-    pool_count = pooled.select("basket").distinct().count() if has_pools else 0
-    listed = giving.where(is_listed).join(members.where(is_listed).select("basket", "item").hint("merge"), "basket")
-    own = pooled.selectExpr("giver", "giver AS item", "-share AS share")
-    links = union_all([listed.where("giver != item"), own])
-    links = materialize(links.groupBy("giver", "item").agg(F.sum("share").alias("share")))
-
-    even_share = 1 / max(item_count, 1)
-    scores = items.select("item", F.lit(even_share).alias("score"))
-    given = F.col("share") * F.col("score")
-    score = (F.sum("amount") * damping + (1 - damping) * even_share).alias("score")
-    with _kept_by_giver(links) as links, _kept_by_giver(pooled) as paying:
+    spark = members.sparkSession
+    parts = max(math.ceil(members.count() / PART_MEMBERS), spark.sparkContext.defaultParallelism)
+    item_edges, basket_edges = _edges(members, parts)
+    with packed(item_edges, parts) as items, packed(basket_edges, parts) as baskets:
+        even_share = 1 / (items.rows.agg(F.sum(F.size("ids"))).first()[0] or 1)
+
+        def scores(part: Part) -> np.ndarray:
+            if part.note is None:
+                return np.full(len(part["ids"]), even_share)
+            return (1 - damping) * even_share + damping * (part.received() - part["baskets"] * part.note)
+
+        def give(part: Part) -> pa.Table:
+            per_link = scores(part) / part["links"]
+            return part.send(per_link, note=per_link)
+
+        totals = spark.createDataFrame([], MESSAGE).limit(0)
         for iteration in range(1, iterations + 1):
-            givers = broadcast_if_few(scores.toDF("giver", "score"), item_count)
-            received = links.join(givers, "giver").select("item", given.alias("amount"))
-            if has_pools:
-                pools = paying.join(givers, "giver").groupBy("basket").agg(F.sum(given).alias("amount"))
-                drawn = lookup(pooled, broadcast_if_few(pools, pool_count), ["basket"])
-                received = received.union(drawn.select("giver", "amount"))
-            scores = received.groupBy("item").agg(score)
-            # With pools the scores are used twice, so the plan would double with every iteration.
-            if has_pools or (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-    return scores
+            totals = baskets.step(items.step(totals, give), Part.answer)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                totals = materialize(totals)
+        ranked = items.step(
+            totals, lambda part: pa.table({"item": part["ids"], "score": scores(part)}), "item bigint, score double"
+        )
+        return materialize(ranked)
